@@ -1,10 +1,3 @@
 """Knowledge graphs on Spark: from triple dumps to dictionaries, ranks, embeddings and their evaluation."""
 
-import sys
-
-from pyspark import cloudpickle
-
 __version__ = "0.1.0"
-
-# The few functions that run inside tasks travel with the task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,7 +1,5 @@
 """Helpers for code that runs inside tasks: Arrow columns as numpy matrices and back."""
 
-import gc
-
 import numpy as np
 import pyarrow as pa
 
@@ -29,12 +27,3 @@ def groups_of(keys: np.ndarray) -> list[np.ndarray]:
     """The positions of ``keys``, split into one array per distinct key."""
     order = np.argsort(keys, kind="stable")
     return np.split(order, np.flatnonzero(np.diff(keys[order])) + 1) if len(keys) else []
-
-
-def freeze_imports() -> None:
-    """Exempt the loaded modules, once, from the garbage collection that a Python worker runs after each task.
-
-    That collection otherwise takes as long as a small training step itself.
-    """
-    if not gc.get_freeze_count():
-        gc.freeze()

@@ -41,6 +41,7 @@ class ModelStore:
             "notes": checkpoint.notes,
             "parameters": parameters.specs,
             "by": parameters.by,
+            "flawless": parameters.flawless,
             "schemas": {owner: table.schema.jsonValue() for owner, table in parameters.tables.items()},
         }
         self._log.commit(record)
@@ -69,4 +70,5 @@ class ModelStore:
             for owner, schema in record["schemas"].items()
         }
         specs = tuple(Parameter(name, owner, tuple(shape)) for name, owner, shape in record["parameters"])
-        return Checkpoint(Parameters(specs, tables, tuple(record["by"])), record["step"], record["notes"])
+        parameters = Parameters(specs, tables, tuple(record["by"]), record["flawless"])
+        return Checkpoint(parameters, record["step"], record["notes"])

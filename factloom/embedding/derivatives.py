@@ -66,8 +66,8 @@ class Traced(np.lib.mixins.NDArrayOperatorsMixin):
     def T(self) -> "Traced":
         return Traced(self.value.T, [(self, np.transpose)])
 
-    def gradients(self, weights: np.ndarray, inputs: Sequence["Traced"]) -> list[np.ndarray]:
-        """The gradient of ``sum(weights * self)`` with respect to each of ``inputs``."""
+    def gradients(self, weights: np.ndarray) -> Callable[["Traced"], np.ndarray]:
+        """A function that gives the gradient of ``sum(weights * self)`` with respect to any traced array."""
         found = {id(self): weights}
         waiting = [self]
         while waiting:
@@ -80,7 +80,7 @@ class Traced(np.lib.mixins.NDArrayOperatorsMixin):
                 else:
                     waiting.append(source)
                 found[id(source)] = gradient
-        return [found[id(traced)] if id(traced) in found else np.zeros_like(traced.value) for traced in inputs]
+        return lambda traced: found[id(traced)] if id(traced) in found else np.zeros_like(traced.value)
 
 
 def _undo_broadcast(gradient: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:

@@ -11,22 +11,27 @@ losses, and several steps run as one Spark job before the state is written to sh
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from factloom.embedding.checkpoints import Checkpoint
-from factloom.embedding.models import Packing, parameters_of
-from factloom.embedding.objective import GradientDescent, MarginLoss, Optimizer
+from factloom.embedding.models import Packing
+from factloom.embedding.objective import MarginLoss, Objective
+from factloom.embedding.optimizers import GradientDescent, Optimizer
 from factloom.embedding.parameters import Parameters
-from factloom.embedding.parcels import GRADIENT, LOSS, PAIRS, PARCEL_SCHEMA, STATE, StepTasks, home_task
+from factloom.embedding.parcels import GRADIENT, LOSS, PAIRS, PARCEL, STATE, StepTasks, home_task
+from factloom.embedding.tasks import BatchFunction, map_batches
+from factloom.functions.vectors import filled_vector
 from factloom.operators.dictionaries import ENTITY, KINDS, RELATION
 from factloom.operators.numbering import number_rows
 from factloom.operators.sampling import PAIR_ENTITIES, PairSampler
+from factloom.session import run_together, session_with
 from factloom.storage.scratch import LoopState, materialize
 
 # A task holds about this much: less only to give every core some work, and more never.
@@ -36,6 +41,8 @@ SMALL_TASK_BYTES = 2 << 20
 STEPS_PER_JOB = 4
 STEPS_PER_SMALL_JOB = 20
 
+_PARCEL = from_arrow_schema(PARCEL)
+
 
 @dataclass(frozen=True)
 class Batches:
@@ -73,7 +80,7 @@ class Batches:
 
 
 class BatchLoss(NamedTuple):
-    """The summed loss of a batch under each objective, before its update."""
+    """The summed loss of a batch under each model, before its update."""
 
     batch_no: int
     pairs: int
@@ -82,8 +89,7 @@ class BatchLoss(NamedTuple):
 
 def _parcel(task: Column, role: int, owner: int, batch_no: Column, ids: Column, vals: Column) -> list[Column]:
     values = (task, F.lit(role), F.lit(owner), batch_no, ids, vals)
-    fields = [field.split() for field in PARCEL_SCHEMA.split(", ")]
-    return [value.cast(kind).alias(name) for value, (name, kind) in zip(values, fields)]
+    return [value.cast(field.dataType).alias(field.name) for value, field in zip(values, _PARCEL)]
 
 
 def _state_parcels(state: Parameters, tasks: int) -> DataFrame:
@@ -111,75 +117,75 @@ def _task_count(state: Parameters, pairs: int) -> int:
     return max(2, min(cores, size // SMALL_TASK_BYTES), math.ceil(size / TASK_BYTES))
 
 
-def _deliver(parcels: DataFrame, tasks: int, handle: Callable) -> DataFrame:
-    return parcels.repartitionById(tasks, "task").mapInArrow(handle, PARCEL_SCHEMA)
+def _deliver(parcels: DataFrame, tasks: int, handle: BatchFunction) -> DataFrame:
+    return map_batches(parcels.repartitionById(tasks, "task"), handle, _PARCEL)
 
 
-def _with_moments(parameters: Parameters, objectives: Sequence[MarginLoss], optimizer: Optimizer) -> Parameters:
-    """The parameters of the objectives followed by their moments, which start at zero unless they were saved."""
-    values = parameters_of(objective.model for objective in objectives)
-    if len(values) < sum(len(objective.model.parameters) for objective in objectives):
-        raise ValueError("models that are trained together need separate parameters; see Model.with_prefix")
-    moments = [spec._replace(name=f"{spec.name}_{moment}") for moment in optimizer.moments for spec in values]
-    missing = [spec for spec in moments if spec not in parameters.specs]
-    tables = {
-        owner: table.withColumns({spec.name: F.array_repeat(F.lit(0.0), spec.length) for spec in missing if spec.owner == owner})
-        for owner, table in parameters.tables.items()
-    }
-    return Parameters(parameters.specs, tables).only([*values, *moments])
+def _with_moments(parameters: Parameters, objective: Objective, optimizer: Optimizer) -> Parameters:
+    """The parameters of the objective followed by their moments, which start at zero unless they were saved."""
+    moments = [spec._replace(name=f"{spec.name}_{moment}") for moment in optimizer.moments for spec in objective.parameters]
+    tables = dict(parameters.tables)
+    for spec in moments:
+        if spec not in parameters.specs:
+            tables[spec.owner] = tables[spec.owner].withColumn(spec.name, filled_vector(0.0, spec.length))
+    return replace(parameters, tables=tables).only([*objective.parameters, *moments])
+
+
+def _take_steps(parcels: DataFrame, pairs: DataFrame, numbers: Sequence[int], step: int, work: StepTasks, tasks: int) -> DataFrame:
+    """The plan that takes the state in ``parcels``, which has had ``step`` updates, through the given batches."""
+
+    def differentiate_and_request(arrived, index: int):
+        return work.request(work.differentiate(arrived, [numbers[index]]), numbers[index + 1 : index + 2])
+
+    due = pairs.where(F.col("batch_no").between(numbers[0], numbers[-1]))
+    parcels = parcels.union(map_batches(due, partial(work.request, batches=numbers[:1]), _PARCEL))
+    parcels = _deliver(parcels, tasks, work.serve)
+    for index, batch_no in enumerate(numbers):
+        parcels = _deliver(parcels, tasks, partial(differentiate_and_request, index=index))
+        parcels = _deliver(parcels, tasks, partial(work.serve, step=step + index + 1, batch_no=batch_no))
+    return parcels
 
 
-def descend(
-    start: Checkpoint, batches: Batches, objectives: Sequence[MarginLoss], optimizer: Optimizer
-) -> tuple[Checkpoint, list[BatchLoss]]:
-    """Take one step per batch, in ascending order. Several objectives train side by side on the same pairs.
+def descend(start: Checkpoint, batches: Batches, objective: Objective, optimizer: Optimizer) -> tuple[Checkpoint, list[BatchLoss]]:
+    """Take one step per batch, in ascending order.
 
     Ids that lack one of their arrays are left as they are, and no pair may name them.
     """
-    state = _with_moments(start.parameters, objectives, optimizer)
+    state = _with_moments(start.parameters, objective, optimizer)
     order = sorted(batches.sizes)
     if not order:
         return Checkpoint(state, start.step), []
+    spark = batches.pairs.sparkSession
     tasks = _task_count(state, max(batches.sizes.values()))
-    work = StepTasks(objectives, optimizer, tasks)
-    is_small = tasks <= batches.pairs.sparkSession.sparkContext.defaultParallelism
-    steps_per_job = STEPS_PER_SMALL_JOB if is_small else STEPS_PER_JOB
-    pairs = _pair_parcels(batches, tasks)
-    if len(order) > steps_per_job:
-        pairs = materialize(pairs.sortWithinPartitions("batch_no"))
-
-    def differentiate_and_request(parcels, current: int, following: Sequence[int]):
-        return work.request(work.differentiate(parcels, [current]), following)
-
-    parcels, saved, step = _state_parcels(state, tasks), LoopState(), start.step
-    for first in range(0, len(order), steps_per_job):
-        numbers = order[first : first + steps_per_job]
-        due = pairs.where(F.col("batch_no").between(numbers[0], numbers[-1]))
-        parcels = parcels.union(due.mapInArrow(partial(work.request, batches=numbers[:1]), PARCEL_SCHEMA))
-        parcels = _deliver(parcels, tasks, partial(work.serve, step=None))
-        for index, number in enumerate(numbers):
-            step += 1
-            following = numbers[index + 1 : index + 2]
-            parcels = _deliver(parcels, tasks, partial(differentiate_and_request, current=number, following=following))
-            parcels = _deliver(parcels, tasks, partial(work.serve, step=step))
-        parcels = saved.save(parcels)
+    work = StepTasks(objective, optimizer, tasks)
+    steps_per_job = STEPS_PER_SMALL_JOB if tasks <= spark.sparkContext.defaultParallelism else STEPS_PER_JOB
+    parcels, pairs, saved = _state_parcels(state, tasks), _pair_parcels(batches, tasks), LoopState()
+    if len(order) > STEPS_PER_JOB:
+        # The steps' shuffles are fixed. Adaptive execution would only plan the whole chain again after each.
+        fixed = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+        parcels, pairs = run_together(
+            spark, partial(saved.save, parcels, fixed), partial(materialize, pairs.sortWithinPartitions("batch_no"), fixed)
+        )
+    for done in range(0, len(order), steps_per_job):
+        parcels = saved.save(_take_steps(parcels, pairs, order[done : done + steps_per_job], start.step + done, work, tasks))
+    parcels = saved.read(spark)
 
     trained = {
         kind: parcels.where(f"role = {STATE} AND owner = {owner}").select(F.col("ids")[0].alias("id"), "vals")
         for owner, kind in enumerate(KINDS)
     }
-    sums = F.array(*[F.sum(F.col("vals")[index]) for index in range(len(objectives))])
+    sums = F.array(*[F.sum(F.col("vals")[index]) for index in range(objective.model_count)])
     losses = parcels.where(F.col("role") == LOSS).groupBy("batch_no").agg(F.sum(F.col("ids")[0]), sums)
-    return Checkpoint(state.with_packed(trained), step), sorted(BatchLoss(*row) for row in losses.collect())
+    return Checkpoint(state.with_packed(trained), start.step + len(order)), sorted(BatchLoss(*row) for row in losses.collect())
 
 
 def gradients_by_batch(parameters: Parameters, batches: Batches, objective: MarginLoss) -> DataFrame:
     """The summed ``grad`` per ``batch_no``, ``param`` and ``id`` that an active pair names. Nothing is updated."""
-    state = parameters.only(objective.model.parameters)
+    state = parameters.only(objective.parameters)
     tasks = _task_count(state, sum(batches.sizes.values()))
-    work = StepTasks([objective], GradientDescent(), tasks)
-    asking = _pair_parcels(batches, tasks).mapInArrow(partial(work.request, batches=None), PARCEL_SCHEMA)
-    served = _deliver(_state_parcels(state, tasks).union(asking), tasks, partial(work.serve, step=None))
+    work = StepTasks(objective, GradientDescent(), tasks)
+    asking = map_batches(_pair_parcels(batches, tasks), partial(work.request, batches=None), _PARCEL)
+    served = _deliver(_state_parcels(state, tasks).union(asking), tasks, work.serve)
     partial_sums = _deliver(served.where(F.col("role") != STATE), tasks, partial(work.differentiate, batches=None))
     totals = _deliver(partial_sums.where(F.col("role") == GRADIENT), tasks, work.total)
     arrays = [

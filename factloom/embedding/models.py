@@ -31,19 +31,15 @@ class Parameter(NamedTuple):
 
 
 class Model(NamedTuple):
-    """The parameters of a model, at least one per owner, and its score. See ``derivatives`` for what it may use."""
+    """The parameters of a model, at least one per owner, and its score. See ``derivatives`` for what it may use.
+
+    ``rowwise`` promises that the score also works if the arrays of ``relation`` have one row per triple.
+    Training then needs no separate call for each relation.
+    """
 
     parameters: tuple[Parameter, ...]
     score: Callable[[Arrays, Arrays, Arrays], np.ndarray]
-
-    def with_prefix(self, prefix: str) -> "Model":
-        """The same model under other parameter names, so that it can share tables with other models."""
-
-        def score(*arrays: Arrays) -> np.ndarray:
-            own = [{name[len(prefix) :]: named[name] for name in named if name.startswith(prefix)} for named in arrays]
-            return self.score(*own)
-
-        return Model(tuple(spec._replace(name=prefix + spec.name) for spec in self.parameters), score)
+    rowwise: bool = False
 
 
 def parameters_of(models: Iterable[Model]) -> tuple[Parameter, ...]:
@@ -89,7 +85,7 @@ def _translation(head: Arrays, relation: Arrays, tail: Arrays) -> np.ndarray:
 def _hyperplane(head: Arrays, relation: Arrays, tail: Arrays) -> np.ndarray:
     """A translation between the projections of head and tail onto a hyperplane of the relation."""
     normal = relation["normal"]
-    unit = normal / np.sqrt(np.maximum((normal * normal).sum(-1), MIN_SQUARED_LENGTH))
+    unit = normal / np.sqrt(np.maximum((normal * normal).sum(-1, keepdims=True), MIN_SQUARED_LENGTH))
     gap = head["entity"] - tail["entity"]
     return gap - (gap * unit).sum(-1, keepdims=True) * unit + relation["relation"]
 
@@ -125,4 +121,4 @@ def built_in_model(name: str = "translation", norm: str = "l1", dimension: int =
         raise ValueError(f"expected a model among {list(BUILT_IN)} and a norm among {list(NORMS)}")
     (miss, names), penalty = BUILT_IN[name], NORMS[norm]
     parameters = tuple(spec for spec in standard_parameters(dimension) if spec.name in names)
-    return Model(parameters, lambda head, relation, tail: penalty(miss(head, relation, tail)).sum(-1))
+    return Model(parameters, lambda *arrays: penalty(miss(*arrays)).sum(-1), rowwise="matrix" not in names)

@@ -1,87 +1,109 @@
-"""The margin loss and the optimizers, as they act on the rows that one task holds."""
+"""What training minimises, as it is computed on the rows that one task holds."""
 
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from factloom.embedding.arrays import add_rows, groups_of
 from factloom.embedding.derivatives import Traced
-from factloom.embedding.models import Model, Packing
-from factloom.embedding.scoring import MARGIN
-from factloom.operators.dictionaries import ENTITY, RELATION
+from factloom.embedding.models import Arrays, Model, Packing, Parameter
+from factloom.operators.dictionaries import ENTITY, KINDS, RELATION
 
-RATE = 0.001
-_PAIRS_PER_PASS = 512
+MARGIN = 1.0
+_PAIRS_PER_PASS = 256
+
+
+class Gradients(NamedTuple):
+    """The loss of some pairs under each model, which pairs are active, and the packed gradients."""
+
+    losses: list[float]
+    active: np.ndarray
+    of_entities: np.ndarray
+    of_relations: np.ndarray
 
 
 class MarginLoss(NamedTuple):
     """The sum over pairs of ``max(0, positive - negative + margin)``.
 
-    A pair is *active*, and contributes its gradient, if that term is at least ``-slack``.
+    A pair is *active*, and contributes its gradient, if that difference is at least ``-slack``.
     """
 
     model: Model
     margin: float = MARGIN
     slack: float = 0.0
 
-    def differentiate(self, entities: np.ndarray, relations: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each pair's term before the maximum, and the loss gradients of the packed ``entities`` and ``relations``.
-
-        ``pairs`` has the columns ``h, t, nh, nt, r``, as row numbers of those two matrices.
-        """
-        entity, relation = (Packing(self.model.parameters, owner) for owner in (ENTITY, RELATION))
-        terms, by_entity, by_relation = np.empty(len(pairs)), np.zeros(entities.shape), np.zeros(relations.shape)
-        for same_relation in groups_of(pairs[:, 4]):
-            for start in range(0, len(same_relation), _PAIRS_PER_PASS):
-                some = same_relation[start : start + _PAIRS_PER_PASS]
-                heads, tails, r = pairs[some][:, [0, 2]].ravel(), pairs[some][:, [1, 3]].ravel(), pairs[some[0], 4]
-                inputs = [
-                    {name: Traced(array) for name, array in packing.unpack(rows).items()}
-                    for packing, rows in ((entity, entities[heads]), (relation, relations[r]), (entity, entities[tails]))
-                ]
-                scores = self.model.score(*inputs)
-                terms[some] = scores.value[0::2] - scores.value[1::2] + self.margin
-                weights = np.outer(terms[some] >= -self.slack, [1.0, -1.0]).ravel()
-                flat = iter(scores.gradients(weights, [traced for named in inputs for traced in named.values()]))
-                by_head, by_r, by_tail = (
-                    np.hstack([next(flat).reshape(rows, -1) for _ in named])
-                    for named, rows in zip(inputs, (len(heads), 1, len(tails)))
-                )
-                add_rows(by_entity, heads, by_head)
-                add_rows(by_entity, tails, by_tail)
-                by_relation[r] += by_r[0]
-        return terms, by_entity, by_relation
-
-
-class GradientDescent(NamedTuple):
-    """Subtracts ``rate`` times the gradient."""
-
-    rate: float = RATE
-
-    moments = ()
-
-    def update(self, state: np.ndarray, gradient: np.ndarray, step: int) -> np.ndarray:
-        """The packed values after update number ``step``."""
-        return state - self.rate * gradient
-
-
-class Adam(NamedTuple):
-    """Adam in its dense form: every number moves in every step, also where its gradient is zero."""
-
-    rate: float = RATE
-    first_decay: float = 0.9
-    second_decay: float = 0.999
-    epsilon: float = 1e-8
-
-    moments = ("first_moment", "second_moment")
-
-    def update(self, state: np.ndarray, gradient: np.ndarray, step: int) -> np.ndarray:
-        """The packed values, first moments and second moments after update number ``step``, from 1."""
-        values, first, second = np.hsplit(state, 3)
-        first = self.first_decay * first + (1 - self.first_decay) * gradient
-        second = self.second_decay * second + (1 - self.second_decay) * np.square(gradient)
-        rate = self.rate * np.sqrt(1 - self.second_decay**step) / (1 - self.first_decay**step)
-        return np.hstack([values - rate * first / (np.sqrt(second) + self.epsilon), first, second])
-
-
-Optimizer = GradientDescent | Adam
+    model_count = 1
+
+    @property
+    def parameters(self) -> tuple[Parameter, ...]:
+        return self.model.parameters
+
+    def _passes(self, relation_rows: np.ndarray) -> Iterator[np.ndarray]:
+        """The positions of the pairs, in portions that one call of the score can take."""
+        for group in [np.arange(len(relation_rows))] if self.model.rowwise else groups_of(relation_rows):
+            for start in range(0, len(group), _PAIRS_PER_PASS):
+                yield group[start : start + _PAIRS_PER_PASS]
+
+    def differentiate(self, entities: np.ndarray, relations: np.ndarray, pairs: np.ndarray) -> Gradients:
+        """``pairs`` has the columns ``h, t, nh, nt, r``, as row numbers of the packed ``entities`` and ``relations``."""
+        entity, relation = Packing(self.parameters, ENTITY), Packing(self.parameters, RELATION)
+        terms, of_entities, of_relations = np.empty(len(pairs)), np.zeros(entities.shape), np.zeros(relations.shape)
+        for some in self._passes(pairs[:, 4]):
+            # Each positive is followed by its negative.
+            heads, tails, rs = (pairs[some][:, columns].ravel() for columns in ([0, 2], [1, 3], [4, 4]))
+            lookups = (
+                (entity, entities, heads, of_entities),
+                (relation, relations, rs if self.model.rowwise else rs[0], of_relations),
+                (entity, entities, tails, of_entities),
+            )
+            inputs = [
+                {name: Traced(array) for name, array in packing.unpack(values[rows]).items()}
+                for packing, values, rows, _ in lookups
+            ]
+            scores = self.model.score(*inputs)
+            terms[some] = scores.value[0::2] - scores.value[1::2] + self.margin
+            gradient_of = scores.gradients(np.outer(terms[some] >= -self.slack, [1.0, -1.0]).ravel())
+            for named, (_, _, rows, totals) in zip(inputs, lookups):
+                packed = np.hstack([gradient_of(traced).reshape(rows.size, -1) for traced in named.values()])
+                add_rows(totals, np.atleast_1d(rows), packed)
+        return Gradients([np.maximum(terms, 0).sum()], terms >= -self.slack, of_entities, of_relations)
+
+
+class SideBySide:
+    """Several independent models that are trained on the same pairs, and so share all shuffles.
+
+    Their arrays lie end to end in a single parameter per owner.
+    """
+
+    def __init__(self, losses: Sequence[MarginLoss]):
+        self.losses, self.model_count = losses, len(losses)
+        self._bounds = {
+            owner: np.cumsum([0, *[Packing(loss.parameters, owner).width for loss in losses]]).tolist() for owner in KINDS
+        }
+        self.parameters = tuple(Parameter(f"{owner}_arrays", owner, (self._bounds[owner][-1],)) for owner in KINDS)
+
+    def _own(self, index: int, owner: str, packed: np.ndarray) -> np.ndarray:
+        return packed[..., self._bounds[owner][index] : self._bounds[owner][index + 1]]
+
+    def member(self, index: int) -> Model:
+        """One of the models, for scoring with the shared parameters."""
+        model = self.losses[index].model
+        packings = {owner: Packing(model.parameters, owner) for owner in KINDS}
+
+        def own(owner: str, shared: Arrays) -> Arrays:
+            return packings[owner].unpack(self._own(index, owner, shared[f"{owner}_arrays"]))
+
+        return Model(self.parameters, lambda h, r, t: model.score(own(ENTITY, h), own(RELATION, r), own(ENTITY, t)))
+
+    def differentiate(self, entities: np.ndarray, relations: np.ndarray, pairs: np.ndarray) -> Gradients:
+        """As ``MarginLoss.differentiate``. A pair is active if it is for any model."""
+        each = [
+            loss.differentiate(self._own(index, ENTITY, entities), self._own(index, RELATION, relations), pairs)
+            for index, loss in enumerate(self.losses)
+        ]
+        losses, active, of_entities, of_relations = zip(*each)
+        return Gradients(sum(losses, []), np.any(active, axis=0), np.hstack(of_entities), np.hstack(of_relations))
+
+
+Objective = MarginLoss | SideBySide

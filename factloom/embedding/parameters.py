@@ -1,5 +1,6 @@
 """The values of a model's parameters, as one table for entities and one for relations."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from factloom.embedding.models import Packing, Parameter
 from factloom.functions.draws import random_long, truncated_normals
-from factloom.functions.vectors import is_usable, l1_norm, squared_norm, unit_vector, widen
+from factloom.functions.vectors import filled_vector, is_usable, l1_norm, squared_norm, unit_vector, widen
 from factloom.operators.dictionaries import ENTITY, RELATION, Dictionaries
 from factloom.session import use_all_cores
 from factloom.storage.scratch import materialize
@@ -25,12 +26,17 @@ class Parameters:
     """``tables`` maps 'entity' and 'relation' to a table with a unique ``id`` and one array column per parameter.
 
     An array is *usable* if it has its declared length and only finite numbers; others count as missing.
-    ``by`` names columns that separate independent models within the tables.
+    ``by`` names columns that separate independent models within the tables. ``flawless`` says that all arrays
+    are known to be usable, which spares the checks.
     """
 
     specs: tuple[Parameter, ...]
     tables: Mapping[str, DataFrame]
     by: tuple[str, ...] = ()
+    flawless: bool = False
+
+    def _usable(self, specs: Sequence[Parameter]) -> Column:
+        return F.lit(True) if self.flawless else _all_usable(specs)
 
     def of(self, owner: str) -> list[Parameter]:
         """The parameters of one owner."""
@@ -42,19 +48,19 @@ class Parameters:
             owner: table.select(*self.by, "id", *[spec.name for spec in specs if spec.owner == owner])
             for owner, table in self.tables.items()
         }
-        return Parameters(tuple(specs), tables, self.by)
+        return replace(self, specs=tuple(specs), tables=tables)
 
     def renamed(self, old: str, new: str) -> "Parameters":
         """The same values with one parameter under a new name."""
         specs = tuple(spec._replace(name=new) if spec.name == old else spec for spec in self.specs)
         tables = {owner: table.withColumnRenamed(old, new) for owner, table in self.tables.items()}
-        return Parameters(specs, tables, self.by)
+        return replace(self, specs=specs, tables=tables)
 
     def rows(self) -> DataFrame:
         """One row ``param, id, vals`` per usable array, as doubles."""
         listed = [
             self.tables[spec.owner]
-            .where(_all_usable([spec]))
+            .where(self._usable([spec]))
             .select(*self.by, F.lit(spec.name).alias("param"), "id", widen(F.col(spec.name)).alias("vals"))
             for spec in self.specs
         ]
@@ -62,11 +68,11 @@ class Parameters:
 
     def complete(self, owner: str) -> DataFrame:
         """The rows of one table whose arrays are all usable."""
-        return self.tables[owner].where(_all_usable(self.of(owner)))
+        return self.tables[owner].where(self._usable(self.of(owner)))
 
     def incomplete(self, owner: str) -> DataFrame:
         """The rows of one table that lack a usable array."""
-        return self.tables[owner].where(~_all_usable(self.of(owner)))
+        return self.tables[owner].where(~self._usable(self.of(owner)))
 
     def packed(self, owner: str, optional: Sequence[Parameter] = ()) -> DataFrame:
         """``id`` and ``vals``, all arrays of that id end to end, for the ids that have them all.
@@ -74,12 +80,12 @@ class Parameters:
         An id may lack ``optional`` arrays; NaNs take their place.
         """
         arrays = [
-            F.when(_all_usable([spec]), F.col(spec.name)).otherwise(F.expr(f"array_repeat(float('NaN'), {spec.length})"))
+            F.when(_all_usable([spec]), F.col(spec.name)).otherwise(filled_vector(math.nan, spec.length))
             if spec in optional
             else F.col(spec.name)
             for spec in self.of(owner)
         ]
-        required = _all_usable([spec for spec in self.of(owner) if spec not in optional])
+        required = self._usable([spec for spec in self.of(owner) if spec not in optional])
         return self.tables[owner].where(required).select(*self.by, "id", F.concat(*arrays).alias("vals"))
 
     def with_packed(self, packed: Mapping[str, DataFrame]) -> "Parameters":
@@ -89,7 +95,7 @@ class Parameters:
             places = Packing(self.specs, owner).columns.items()
             arrays = [F.slice("vals", at.start + 1, at.stop - at.start).alias(name) for name, at in places]
             unpacked = rows.select(*self.by, "id", *arrays)
-            tables[owner] = unpacked.union(self.incomplete(owner).select(unpacked.columns))
+            tables[owner] = unpacked if self.flawless else unpacked.unionByName(self.incomplete(owner))
         return replace(self, tables=tables)
 
 
@@ -109,7 +115,7 @@ def random_parameters(specs: Sequence[Parameter], dictionaries: Dictionaries, se
         rows = F.col("count") if by else F.lit(dictionary.count()).cast("long")
         arrays = [_random_array(spec, rows, seed, by).alias(spec.name) for spec in specs if spec.owner == owner]
         tables[owner] = sized.select(*by, "id", *arrays)
-    return Parameters(tuple(specs), tables, tuple(by))
+    return Parameters(tuple(specs), tables, tuple(by), flawless=True)
 
 
 def fill_missing(saved: Parameters, specs: Sequence[Parameter], dictionaries: Dictionaries, seed: int) -> Parameters:
@@ -119,7 +125,7 @@ def fill_missing(saved: Parameters, specs: Sequence[Parameter], dictionaries: Di
     """
 
     def filled(spec: Parameter, rows: Column) -> Column:
-        fresh = _random_array(spec, rows, seed) if spec in specs else F.array_repeat(F.lit(0.0), spec.length)
+        fresh = _random_array(spec, rows, seed) if spec in specs else filled_vector(0.0, spec.length)
         return F.when(_all_usable([spec]), widen(F.col(spec.name))).otherwise(fresh).alias(spec.name)
 
     tables = {}
@@ -127,7 +133,7 @@ def fill_missing(saved: Parameters, specs: Sequence[Parameter], dictionaries: Di
         size = F.lit(dictionary.count()).cast("long")
         arrays = [filled(spec, size) for spec in saved.of(owner)]
         tables[owner] = dictionary.select("id").join(saved.tables[owner], "id", "left").select("id", *arrays)
-    return replace(saved, tables=tables)
+    return replace(saved, tables=tables, flawless=True)
 
 
 def measure_lengths(parameters: Parameters) -> DataFrame:

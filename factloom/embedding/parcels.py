@@ -1,6 +1,7 @@
 """What the tasks of a training step do. ``descent`` describes the step and wires these functions together.
 
 Everything that is shuffled is a *parcel*: a row addressed to a ``task``, whose ``role`` tells what it holds.
+Its ``owner`` is 0 for an entity and 1 for a relation.
 
 =========  ======================================  ===================================
 role       ids                                     vals
@@ -10,23 +11,33 @@ PAIRS      ``h, t, nh, nt, r`` of many pairs
 REQUEST    an id, and the task that needs it
 VALUES     an id                                   its packed values
 GRADIENT   an id                                   its gradient, summed within a task
-LOSS       the number of pairs                     their loss under each objective
+LOSS       the number of pairs                     their loss under each model
 =========  ======================================  ===================================
 """
 
-from collections.abc import Generator, Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from factloom.embedding.arrays import add_rows, freeze_imports, to_lists, to_matrix
-from factloom.embedding.models import Packing, parameters_of
-from factloom.embedding.objective import MarginLoss, Optimizer
+from factloom.embedding.arrays import add_rows, groups_of, to_lists, to_matrix
+from factloom.embedding.models import Packing
+from factloom.embedding.objective import Objective
+from factloom.embedding.optimizers import Optimizer
 from factloom.operators.dictionaries import KINDS
 
-PARCEL_SCHEMA = "task int, role tinyint, owner tinyint, batch_no int, ids array<long>, vals array<double>"
+PARCEL = pa.schema(
+    {
+        "task": pa.int32(),
+        "role": pa.int8(),
+        "owner": pa.int8(),
+        "batch_no": pa.int32(),
+        "ids": pa.list_(pa.int64()),
+        "vals": pa.list_(pa.float64()),
+    }
+)
 STATE, PAIRS, REQUEST, VALUES, GRADIENT, LOSS = range(6)
-OWNERS = range(len(KINDS))
 
 Parcels = Iterable[pa.RecordBatch]
 
@@ -38,140 +49,121 @@ def home_task(ids, tasks: int):
     return (ids % _PRIME + _PRIME) * _MULTIPLIER % _PRIME % tasks
 
 
-def _send(task, role: int, owner: int, batch_no: int, ids: np.ndarray, vals: np.ndarray | None = None) -> pa.RecordBatch:
-    count = len(ids)
-    columns = {
-        "task": np.full(count, task, np.int32),
-        "role": np.full(count, role, np.int8),
-        "owner": np.full(count, owner, np.int8),
-        "batch_no": np.full(count, batch_no, np.int32),
-        "ids": to_lists(ids[:, None] if ids.ndim == 1 else ids),
-        "vals": to_lists(np.empty((count, 0)) if vals is None else vals),
-    }
-    return pa.record_batch(columns)
+def _send(task, role: int, owner: int, batch_no: int, ids: np.ndarray, vals: np.ndarray) -> pa.RecordBatch:
+    """One parcel per row of ``ids`` and ``vals``."""
+    header = [np.full(len(ids), value, field.type.to_pandas_dtype()) for value, field in zip((task, role, owner, batch_no), PARCEL)]
+    return pa.record_batch([*header, to_lists(ids[:, None] if ids.ndim == 1 else ids), to_lists(vals)], schema=PARCEL)
 
 
-def _pass_on(parcels: pa.RecordBatch) -> pa.RecordBatch:
-    """Received parcels in the Arrow schema of new ones, from which they can differ in nullability."""
-    return parcels.cast(_send(0, STATE, 0, 0, np.empty(0, np.int64)).schema)
+def _positions(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each of ``wanted`` stands in ``ids``."""
+    order = np.argsort(ids)
+    places = np.searchsorted(ids[order], wanted)
+    if (places == len(ids)).any() or (ids[order[places]] != wanted).any():
+        raise ValueError("a pair names an id that has no usable parameters")
+    return order[places]
 
 
 class _Inbox:
     """The parcels that a task has taken out of its input."""
 
     def __init__(self) -> None:
-        self._held: list[pa.RecordBatch] = []
-
-    def take(self, parcels: Parcels, roles: Sequence[int], batches: Sequence[int] | None = None) -> Generator:
-        """Keep the parcels of the given roles and batch numbers, and yield all others untouched."""
-        freeze_imports()
-        for some in parcels:
-            mine = np.isin(some["role"].to_numpy(), roles)
-            if batches is not None:
-                mine &= np.isin(some["batch_no"].to_numpy(), batches)
-            if mine.any():
-                self._held.append(some if mine.all() else some.filter(mine))
-            if not mine.all():
-                yield _pass_on(some.filter(~mine) if mine.any() else some)
-
-    def batch_numbers(self) -> list[int]:
-        return sorted({int(number) for some in self._held for number in np.unique(some["batch_no"].to_numpy())})
-
-    def read(self, column: str, width: int, role: int, owner: int = 0, batch_no: int | None = None) -> np.ndarray:
-        """The ``ids`` or ``vals`` of the matching parcels as a matrix of the given width."""
+        self._held: dict[tuple[int, int, int], list[pa.RecordBatch]] = defaultdict(list)
+
+    def take(self, parcels: Parcels, roles: Sequence[int], batches: Sequence[int] | None = None) -> Iterator[pa.RecordBatch]:
+        """Keep the parcels of the given roles and batch numbers (None: all), and yield the others untouched."""
+        for arrived in parcels:
+            arrived = arrived.cast(PARCEL)
+            role, owner, batch_no = (arrived[name].to_numpy().astype(np.int64) for name in ("role", "owner", "batch_no"))
+            mine = np.isin(role, roles) & (batches is None or np.isin(batch_no, batches))
+            for rows in groups_of(np.where(mine, (batch_no * 8 + role) * 2 + owner, -1)):
+                first = rows[0]
+                alike = arrived.slice(first, len(rows)) if rows[-1] - first < len(rows) else arrived.take(rows)
+                if mine[first]:
+                    self._held[role[first], owner[first], batch_no[first]].append(alike)
+                else:
+                    yield alike
+
+    def batch_numbers(self, role: int) -> list[int]:
+        """The batches for which parcels of a role were kept."""
+        return sorted({batch_no for held_role, _, batch_no in self._held if held_role == role})
+
+    def read(self, column: str, width: int, role: int, owner: int, batch_no: int) -> np.ndarray:
+        """The ``ids`` or ``vals`` of the matching parcels as a new matrix of the given width."""
         dtype = np.int64 if column == "ids" else np.float64
-        pieces = [np.empty((0, width), dtype)]
-        for some in self._held:
-            matching = (some["role"].to_numpy() == role) & (some["owner"].to_numpy() == owner)
-            if batch_no is not None:
-                matching &= some["batch_no"].to_numpy() == batch_no
-            pieces.append(to_matrix(some[column].filter(matching), width, dtype))
-        return np.concatenate(pieces)
+        pieces = [to_matrix(alike[column], width, dtype) for alike in self._held.get((role, owner, batch_no), [])]
+        return np.concatenate(pieces) if pieces else np.empty((0, width), dtype)
+
+    def vectors(self, width: int, role: int, owner: int, batch_no: int) -> tuple[np.ndarray, np.ndarray]:
+        """The id and the ``vals`` of each matching parcel."""
+        return self.read("ids", 1, role, owner, batch_no)[:, 0], self.read("vals", width, role, owner, batch_no)
 
-    def read_by_id(self, width: int, role: int, owner: int, batch_no: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the matching parcels in ascending order, and their ``vals``."""
-        ids = self.read("ids", 1, role, owner, batch_no)[:, 0]
-        order = np.argsort(ids, kind="stable")
-        return ids[order], self.read("vals", width, role, owner, batch_no)[order]
+    def summed_gradients(self, width: int, owner: int, batch_no: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ids that were sent a gradient, and the sum for each."""
+        touched, partial_sums = self.vectors(width, GRADIENT, owner, batch_no)
+        ids, index = np.unique(touched, return_inverse=True)
+        gradient = np.zeros((len(ids), width))
+        add_rows(gradient, index, partial_sums)
+        return ids, gradient
 
 
 class StepTasks:
-    """The task functions for some objectives with separate parameters, an optimizer and a number of tasks."""
+    """The task functions for an objective, an optimizer and a number of tasks."""
+
+    def __init__(self, objective: Objective, optimizer: Optimizer, tasks: int):
+        self._objective, self._optimizer, self._tasks = objective, optimizer, tasks
+        self._widths = [Packing(objective.parameters, owner).width for owner in KINDS]
 
-    def __init__(self, objectives: Sequence[MarginLoss], optimizer: Optimizer, tasks: int):
-        self._objectives, self._optimizer, self._tasks = objectives, optimizer, tasks
-        specs = parameters_of(objective.model for objective in objectives)
-        self._widths = [Packing(specs, owner).width for owner in KINDS]
+    def _send_home(self, role: int, owner: int, batch_no: int, ids: np.ndarray, vals: np.ndarray) -> pa.RecordBatch:
+        return _send(home_task(ids if ids.ndim == 1 else ids[:, 0], self._tasks), role, owner, batch_no, ids, vals)
 
     def request(self, parcels: Parcels, batches: Sequence[int] | None) -> Iterator[pa.RecordBatch]:
-        """Pass everything on, and ask once for each id that the pairs of ``batches`` (None: all) name."""
+        """Pass everything on, and ask once for each id that a task's pairs of ``batches`` (None: all) name."""
         for some in parcels:
-            yield _pass_on(some)
-            due = some["role"].to_numpy() == PAIRS
-            if batches is not None:
-                due &= np.isin(some["batch_no"].to_numpy(), batches)
+            yield some.cast(PARCEL)
+            due = (some["role"].to_numpy() == PAIRS) & (batches is None or np.isin(some["batch_no"].to_numpy(), batches))
             for row in np.flatnonzero(due):
                 task, batch_no = some["task"][row].as_py(), some["batch_no"][row].as_py()
                 pairs = to_matrix(some["ids"].slice(row, 1), 5, np.int64)
-                for owner, ids in zip(OWNERS, (np.unique(pairs[:, :4]), np.unique(pairs[:, 4]))):
+                for owner, ids in enumerate((np.unique(pairs[:, :4]), np.unique(pairs[:, 4]))):
                     asked = np.column_stack([ids, np.full(len(ids), task)])
-                    yield _send(home_task(ids, self._tasks), REQUEST, owner, batch_no, asked)
+                    yield self._send_home(REQUEST, owner, batch_no, asked, np.empty((len(ids), 0)))
 
-    def serve(self, parcels: Parcels, step: int | None) -> Iterator[pa.RecordBatch]:
-        """Apply the arrived gradients as update number ``step``, if given, and then answer the requests."""
+    def serve(self, parcels: Parcels, step: int | None = None, batch_no: int = 0) -> Iterator[pa.RecordBatch]:
+        """Apply the gradients of ``batch_no`` as update number ``step``, if that is given, and answer the requests."""
         inbox = _Inbox()
         yield from inbox.take(parcels, (STATE, GRADIENT, REQUEST))
-        for owner, width in zip(OWNERS, self._widths):
-            ids, state = inbox.read_by_id(width * (1 + len(self._optimizer.moments)), STATE, owner)
+        for owner, width in enumerate(self._widths):
+            ids, state = inbox.vectors(width * (1 + len(self._optimizer.moments)), STATE, owner, 0)
             if step is not None:
-                touched, partial_sums = inbox.read_by_id(width, GRADIENT, owner)
-                gradient = np.zeros((len(ids), width))
-                add_rows(gradient, np.searchsorted(ids, touched), partial_sums)
-                state = self._optimizer.update(state, gradient, step)
-            yield _send(home_task(ids, self._tasks), STATE, owner, 0, ids, state)
-            for batch_no in inbox.batch_numbers():
-                wanted, askers = inbox.read("ids", 2, REQUEST, owner, batch_no).T
-                if not np.isin(wanted, ids).all():
-                    raise ValueError(f"a pair of batch {batch_no} names {KINDS[owner]} ids without usable parameters")
-                yield _send(askers, VALUES, owner, batch_no, wanted, state[np.searchsorted(ids, wanted), :width])
+                touched, gradient = inbox.summed_gradients(width, owner, batch_no)
+                self._optimizer.update(state, _positions(ids, touched), gradient, step)
+            yield self._send_home(STATE, owner, 0, ids, state)
+            for asking_batch in inbox.batch_numbers(REQUEST):
+                wanted, askers = inbox.read("ids", 2, REQUEST, owner, asking_batch).T
+                yield _send(askers, VALUES, owner, asking_batch, wanted, state[_positions(ids, wanted), :width])
 
     def differentiate(self, parcels: Parcels, batches: Sequence[int] | None) -> Iterator[pa.RecordBatch]:
         """Turn the pairs of ``batches`` (None: all) and their values into a loss and one gradient per active id."""
         inbox = _Inbox()
         yield from inbox.take(parcels, (PAIRS, VALUES), batches)
-        for batch_no in inbox.batch_numbers():
+        for batch_no in inbox.batch_numbers(PAIRS):
             pairs = inbox.read("ids", 5, PAIRS, 0, batch_no)
-            ids, values = zip(*(inbox.read_by_id(self._widths[owner], VALUES, owner, batch_no) for owner in OWNERS))
-            rows = np.hstack([np.searchsorted(ids[0], pairs[:, :4]), np.searchsorted(ids[1], pairs[:, 4:])])
-            losses, active, gradients = self._differentiate_all(values, rows)
-            for owner, named in zip(OWNERS, (np.unique(rows[active, :4]), np.unique(rows[active, 4]))):
-                touched = ids[owner][named]
-                yield _send(home_task(touched, self._tasks), GRADIENT, owner, batch_no, touched, gradients[owner][named])
-            yield _send(home_task(ids[0][:1], self._tasks), LOSS, 0, batch_no, np.array([len(pairs)]), np.array([losses]))
-
-    def _differentiate_all(self, values: Sequence[np.ndarray], rows: np.ndarray) -> tuple[list, np.ndarray, list]:
-        """The loss of each objective, the pairs active in any of them, and the packed gradients per owner."""
-        losses, active = [], np.zeros(len(rows), bool)
-        gradients, starts = [np.empty_like(packed) for packed in values], np.zeros(len(KINDS), int)
-        for objective in self._objectives:
-            stops = starts + [Packing(objective.model.parameters, owner).width for owner in KINDS]
-            of_entities, of_relations = map(slice, starts, stops)
-            terms, gradients[0][:, of_entities], gradients[1][:, of_relations] = objective.differentiate(
-                values[0][:, of_entities], values[1][:, of_relations], rows
-            )
-            losses.append(np.maximum(terms, 0).sum())
-            active |= terms >= -objective.slack
-            starts = stops
-        return losses, active, gradients
+            entity_ids, entities = inbox.vectors(self._widths[0], VALUES, 0, batch_no)
+            relation_ids, relations = inbox.vectors(self._widths[1], VALUES, 1, batch_no)
+            rows = np.hstack([_positions(entity_ids, pairs[:, :4]), _positions(relation_ids, pairs[:, 4:])])
+            found = self._objective.differentiate(entities, relations, rows)
+            named = np.unique(rows[found.active, :4])
+            yield self._send_home(GRADIENT, 0, batch_no, entity_ids[named], found.of_entities[named])
+            named = np.unique(rows[found.active, 4])
+            yield self._send_home(GRADIENT, 1, batch_no, relation_ids[named], found.of_relations[named])
+            anywhere = home_task(pairs[:1, 0] ^ pairs[:1, 3], self._tasks)
+            yield _send(anywhere, LOSS, 0, batch_no, np.array([len(pairs)]), np.array([found.losses]))
 
     def total(self, parcels: Parcels) -> Iterator[pa.RecordBatch]:
         """Sum the gradients that arrived for each batch and id."""
         inbox = _Inbox()
         yield from inbox.take(parcels, (GRADIENT,))
-        for batch_no in inbox.batch_numbers():
-            for owner, width in zip(OWNERS, self._widths):
-                touched, partial_sums = inbox.read_by_id(width, GRADIENT, owner, batch_no)
-                ids, index = np.unique(touched, return_inverse=True)
-                gradient = np.zeros((len(ids), width))
-                add_rows(gradient, index, partial_sums)
-                yield _send(home_task(ids, self._tasks), GRADIENT, owner, batch_no, ids, gradient)
+        for batch_no in inbox.batch_numbers(GRADIENT):
+            for owner, width in enumerate(self._widths):
+                yield self._send_home(GRADIENT, owner, batch_no, *inbox.summed_gradients(width, owner, batch_no))

@@ -9,12 +9,11 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from factloom.embedding.arrays import to_matrix
 from factloom.embedding.models import Model, Packing, parameters_of
+from factloom.embedding.objective import MARGIN
 from factloom.embedding.parameters import Parameters
 from factloom.embedding.tiles import UsuallySmall
 from factloom.operators.dictionaries import ENTITY, RELATION
 
-MARGIN = 1.0
-
 
 class Scorer:
     """Scores triples ``h, r, t`` under one or more named models, which share the joins for their vectors.

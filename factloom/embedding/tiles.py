@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
+from factloom.embedding.tasks import map_batches, ship_package
 from factloom.storage.scratch import materialize
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
@@ -60,6 +61,7 @@ def meet_in_tiles(
         *right.columns, F.expr("explode(sequence(0, _across - 1))").alias("_x"), _strip(right, "_down").alias("_y")
     )
     tile = [*cell, "_x", "_y"]
+    ship_package(left.sparkSession)
     return left_tiles.groupBy(tile).cogroup(right_tiles.groupBy(tile)).applyInArrow(_conforming(kernel, schema), schema)
 
 
@@ -110,4 +112,4 @@ class UsuallySmall:
                     if key in right_cells:
                         yield from run(chunk.take(positions), right.take(right_cells[key])).to_batches()
 
-        return left.mapInArrow(meet_broadcast, schema)
+        return map_batches(left, meet_broadcast, schema)

@@ -2,14 +2,14 @@
 
 import logging
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import functions as F
 
 from factloom.embedding.checkpoints import Checkpoint, ModelStore
 from factloom.embedding.descent import Batches, descend
-from factloom.embedding.objective import MarginLoss, Optimizer
+from factloom.embedding.objective import MarginLoss, Objective
+from factloom.embedding.optimizers import Optimizer
 from factloom.embedding.parameters import Parameters
 from factloom.embedding.scoring import Scorer
 from factloom.operators.sampling import PairSampler
@@ -46,27 +46,27 @@ class LossTarget:
 def train_epochs(
     start: Checkpoint,
     sampler: PairSampler,
-    objectives: Sequence[MarginLoss],
+    objective: Objective,
     optimizer: Optimizer,
     store: ModelStore,
     epochs: int,
     batches: int = BATCHES_PER_EPOCH,
     target: LossTarget | None = None,
 ) -> Checkpoint:
-    """Train until ``start`` has had ``epochs`` epochs in all or the first objective meets ``target``.
+    """Train until ``start`` has had ``epochs`` epochs in all or meets ``target``.
 
-    Each epoch is saved with the notes ``epoch``, ``pairs`` and ``loss``: its summed loss under each objective.
+    Each epoch is saved with the notes ``epoch``, ``pairs`` and ``loss``: its summed loss under each model.
     """
     state = start
     while state.notes.get("epoch", 0) < epochs and not (target and _should_stop(state, target)):
         epoch = state.notes.get("epoch", 0)
-        trained, losses = descend(state, Batches.drawn(sampler, epoch, batches), objectives, optimizer)
-        totals = [sum(batch.losses[index] for batch in losses) for index in range(len(objectives))]
+        trained, losses = descend(state, Batches.drawn(sampler, epoch, batches), objective, optimizer)
+        totals = [sum(batch.losses[index] for batch in losses) for index in range(objective.model_count)]
         if not all(map(math.isfinite, totals)):
             raise ArithmeticError(f"training diverged in epoch {epoch + 1}; lower the rate or use more batches")
         notes = {"epoch": epoch + 1, "pairs": sum(batch.pairs for batch in losses), "loss": totals}
         if target:
-            measured = target.measure(sampler, trained.parameters, objectives[0], epoch)
+            measured = target.measure(sampler, trained.parameters, objective, epoch)
             notes["fresh_loss"] = [*state.notes.get("fresh_loss", []), measured]
         logger.info("epoch %d: summed loss %s over %d pairs", epoch + 1, totals, notes["pairs"])
         state = store.save(replace(trained, notes=notes))
@@ -97,11 +97,11 @@ def train_on_log(
     A run ends after ``max_steps`` steps, if given; the next goes on from there. Each save notes its
     ``last_batch``, the ``batch_losses`` since the save before and the ``total_loss`` so far.
     """
-    state = store.latest() or Checkpoint(start.only(objective.model.parameters))
+    state = store.latest() or Checkpoint(start.only(objective.parameters))
     due = [number for number in sorted(batches.sizes) if number > state.notes.get("last_batch", -math.inf)][:max_steps]
     for first in range(0, len(due), save_every):
         numbers = due[first : first + save_every]
-        trained, losses = descend(state, batches.only(numbers), [objective], optimizer)
+        trained, losses = descend(state, batches.only(numbers), objective, optimizer)
         notes = {
             "last_batch": numbers[-1],
             "batch_losses": [[batch.batch_no, batch.losses[0]] for batch in losses],

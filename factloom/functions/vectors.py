@@ -20,6 +20,11 @@ def widen(vector: Column) -> Column:
     return vector.cast("array<double>")
 
 
+def filled_vector(value: float, length: int) -> Column:
+    """An array of ``length`` equal floats."""
+    return F.array_repeat(F.lit(value).cast("float"), length)
+
+
 def l1_norm(vector: Column) -> Column:
     """The sum of absolute values."""
     return F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.abs(x))

@@ -1,6 +1,6 @@
 """Session settings, and helpers for keeping a cluster busy."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -13,6 +13,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
+# Training runs many short Python tasks, each of which would wait for a TCP acknowledgement on a network socket.
+STARTUP_SETTINGS = {
+    "spark.app.name": "factloom",
+    "spark.ui.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
+}
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
@@ -23,9 +29,19 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def start_session(name: str = "factloom") -> SparkSession:
-    """The session of a command-line run. Master, memory and checkpoint folder come from ``spark-submit``."""
-    return apply_defaults(SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate())
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for this library. On a cluster, master, memory and checkpoint folder come from ``spark-submit``."""
+    return apply_defaults(SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session with the settings of ``spark`` and some others, which leaves ``spark`` as it is."""
+    other = spark.newSession()
+    inherited = other.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            other.conf.set(key, value)
+    return other
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

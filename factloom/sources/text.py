@@ -60,7 +60,7 @@ def write_in_order(
     finally:
         staging.remove()
     for name in set(expected) - set(parts):
-        files.write_small_file(spark, f"{folder}/{name}", "")
+        files.write_small_file(spark, f"{folder}/{name}", b"")
 
 
 def read_in_order(spark: SparkSession, folders: str, file_names: Sequence[str]) -> DataFrame:

@@ -47,23 +47,23 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def read_small_file(spark: SparkSession, path: str) -> str:
-    """The text of a small metadata file."""
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file, such as a commit record."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small metadata file that readers see either whole or not at all."""
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see either whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     rename(spark, draft, path)

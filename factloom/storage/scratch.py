@@ -46,15 +46,15 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return that table."""
+def write_table(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and return that table, in the session ``reader`` if one is given."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into shared scratch space."""
-    return write_table(rows, work_folder(rows.sparkSession, "table").path)
+    return write_table(rows, work_folder(rows.sparkSession, "table").path, reader)
 
 
 def materialize_by(rows: DataFrame, column: str, values: Sequence[str]) -> list[DataFrame]:
@@ -75,11 +75,17 @@ class LoopState:
 
     def __init__(self) -> None:
         self._folder: files.WorkFolder | None = None
+        self._schema = StructType()
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
         """Write the next state and return it. The previous one can no longer be read."""
-        previous, self._folder = self._folder, work_folder(rows.sparkSession, "state")
-        saved = write_table(rows, self._folder.path)
-        if previous:
-            previous.remove()
-        return saved
+        folder = work_folder(rows.sparkSession, "state")
+        rows.write.parquet(folder.path)
+        if self._folder:
+            self._folder.remove()
+        self._folder, self._schema = folder, rows.schema
+        return self.read(reader or rows.sparkSession)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The latest state."""
+        return spark.read.schema(self._schema).parquet(self._folder.path)

@@ -62,7 +62,8 @@ class CommitLog:
 
     def commit(self, record: dict[str, Any]) -> None:
         """Make ``record`` the latest version."""
-        files.write_small_file(self.spark, self._path(max(self.versions(), default=0) + 1), json.dumps(record))
+        version = max(self.versions(), default=0) + 1
+        files.write_small_file(self.spark, self._path(version), json.dumps(record).encode())
 
     @staticmethod
     def new_part() -> str:
