@@ -24,8 +24,15 @@ MIN_TILE_ROWS = 1024
 
 
 def _conforming(kernel: Kernel, schema: StructType) -> Kernel:
+    """``kernel``, spared the tiles with an empty side, and with its result cut down to ``schema``."""
     arrow_schema = to_arrow_schema(schema)
-    return lambda left, right: kernel(left, right).select(arrow_schema.names).cast(arrow_schema)
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not len(left) or not len(right):
+            return arrow_schema.empty_table()
+        return kernel(left, right).select(arrow_schema.names).cast(arrow_schema)
+
+    return run
 
 
 def _strip(table: DataFrame, strips: str) -> Column:

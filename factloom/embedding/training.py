@@ -42,6 +42,15 @@ class LossTarget:
         bound = F.col("mean") + 4 * F.col("spread") / F.sqrt("rows")
         return groups.where(F.col("rows") >= self.min_rows).agg(F.max(bound)).first()[0] or 0.0
 
+    def ends_training(self, measured: list[float]) -> bool:
+        """Whether to stop, given what ``measure`` returned after each epoch so far."""
+        if not measured:
+            return False
+        if len(measured) - 1 - measured.index(min(measured)) >= self.patience:
+            logger.warning("the loss stays at %.3f, above its target of %.3f", min(measured), self.mean)
+            return True
+        return measured[-1] < self.mean
+
 
 def train_epochs(
     start: Checkpoint,
@@ -58,31 +67,22 @@ def train_epochs(
     Each epoch is saved with the notes ``epoch``, ``pairs`` and ``loss``: its summed loss under each model.
     """
     state = start
-    while state.notes.get("epoch", 0) < epochs and not (target and _should_stop(state, target)):
-        epoch = state.notes.get("epoch", 0)
+    for epoch in range(start.notes.get("epoch", 0), epochs):
+        measured = state.notes.get("fresh_loss", [])
+        if target and target.ends_training(measured):
+            break
         trained, losses = descend(state, Batches.drawn(sampler, epoch, batches), objective, optimizer)
         totals = [sum(batch.losses[index] for batch in losses) for index in range(objective.model_count)]
         if not all(map(math.isfinite, totals)):
             raise ArithmeticError(f"training diverged in epoch {epoch + 1}; lower the rate or use more batches")
         notes = {"epoch": epoch + 1, "pairs": sum(batch.pairs for batch in losses), "loss": totals}
         if target:
-            measured = target.measure(sampler, trained.parameters, objective, epoch)
-            notes["fresh_loss"] = [*state.notes.get("fresh_loss", []), measured]
+            notes["fresh_loss"] = [*measured, target.measure(sampler, trained.parameters, objective, epoch)]
         logger.info("epoch %d: summed loss %s over %d pairs", epoch + 1, totals, notes["pairs"])
         state = store.save(replace(trained, notes=notes))
     return state
 
 
-def _should_stop(state: Checkpoint, target: LossTarget) -> bool:
-    measured = state.notes.get("fresh_loss")
-    if not measured:
-        return False
-    if len(measured) - 1 - measured.index(min(measured)) >= target.patience:
-        logger.warning("the loss stays at %.3f, above its target of %.3f", min(measured), target.mean)
-        return True
-    return measured[-1] < target.mean
-
-
 def train_on_log(
     start: Parameters,
     batches: Batches,

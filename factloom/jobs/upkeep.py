@@ -42,7 +42,7 @@ def merge_bundles(lines: DataFrame, dictionary: VersionedTable, triples: Version
     translation = Dictionaries.from_entries(
         main_ids.select("bundle_id", "kind", "id", F.col("main_id").alias("name")), by=["bundle_id"]
     )
-    triple_lines = lines.where(F.col("file_name") == bundles.TRIPLE_FILES["train"])
+    triple_lines = lines.where((F.col("file_name") == bundles.TRIPLE_FILES["train"]) & ~bundles.is_header())
     decoded = translation.decode(bundles.parse_triples(triple_lines), "inner")
     decoded = materialize(decoded.select("head", "relation", "tail", "bundle_id", "line_no").toDF(*TRIPLE, "bundle_id", "line_no"))
 

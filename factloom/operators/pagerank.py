@@ -15,9 +15,13 @@ from factloom.storage.scratch import LoopState, materialize, materialize_by
 
 RESET = 0.15
 TOLERANCE = 1e-5
-ITERATIONS_PER_SAVE = 5
+# A multiple of the common cycle lengths 1, 2 and 3, so that from save to save their error shrinks without swinging.
+ITERATIONS_PER_SAVE = 6
 # The out-edges of a vertex are cut into slices of about this many, so that no task gets all those of a hub.
 EDGES_PER_SLICE = 1_000_000
+# Extrapolation pays once the change shrinks to no less than the first share per save. Assuming more than the
+# second could amplify other errors by more than the following iterations remove.
+_SLOW_DECAY, _MAX_DECAY = 0.1, 0.4
 
 
 def _slices(degree: str) -> Column:
@@ -46,23 +50,25 @@ class _Iteration:
         self._inner, self._outer = materialize_by(edges, "into", ("sender", "sink"))
 
     def start(self, value: float) -> DataFrame:
+        """The same value ``x`` for every sender."""
         return self._senders.withColumn("x", F.lit(value))
 
     def _pass(self, values: DataFrame, edges: DataFrame) -> DataFrame:
+        """The next ``x``. A sender also keeps its ``previous`` value and, if it has one, its ``first``."""
+        kept = {"previous": "x", "first": "first" if "first" in values.columns else "x"}
         if self._has_hubs:
-            copies = values.select("src", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "x")
-            sent = edges.join(copies, ["src", "slice"])
-        else:
-            sent = edges.join(values.select("src", "x"), "src")
+            values = values.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        sent = edges.join(values.drop("slices"), ["src", "slice"] if self._has_hubs else "src")
         received = sent.groupBy("dst").agg(
             F.max("slices").alias("slices"),
-            (self._reset + (1 - self._reset) * F.sum(F.col("weight") * F.col("x"))).alias("x"),
-            F.max(F.when(F.col("src") == F.col("dst"), F.col("x"))).alias("previous"),
+            F.expr(f"{self._reset}D + {1 - self._reset}D * sum(weight * x) AS x"),
+            *[F.expr(f"max(if(src = dst, {old}, NULL)) AS {new}") for new, old in kept.items()],
         )
         return received.withColumnRenamed("dst", "src")
 
     def advance(self, values: DataFrame, iterations: int) -> DataFrame:
         """The senders' values after some more iterations, which run as one Spark job."""
+        values = values.drop("first")
         for _ in range(iterations):
             values = self._pass(values, self._inner)
         return self._state.save(values)
@@ -91,13 +97,19 @@ def rank_to_convergence(
         raise ValueError("tolerance must be positive, and reset above 0 and at most 1")
     iteration = _Iteration(graph, reset)
     # Starting from below is closer than starting from 1 wherever much rank ends in literals and classes.
-    values, change = iteration.start(reset), math.inf
-    while change > tolerance:
+    values, earlier_change = iteration.start(reset), math.inf
+    x = F.col("x")
+    while True:
         values = iteration.advance(values, ITERATIONS_PER_SAVE)
         # Summing in another order moves the last digits of a very large value. That is no change.
-        moved = F.abs(F.col("x") - F.col("previous")) - 1e-12 * F.col("x")
-        change = values.agg(F.max(moved)).first()[0] or 0.0
-    return iteration.finish(values, by)
+        change = values.agg(F.max(F.abs(x - F.col("previous")) - 1e-12 * x)).first()[0] or 0.0
+        if change <= tolerance:
+            return iteration.finish(values, by)
+        decay = min(change / earlier_change, (1 - reset) ** ITERATIONS_PER_SAVE, _MAX_DECAY)
+        earlier_change = change
+        if decay >= _SLOW_DECAY:
+            # What is left is rank circling in closed groups. It fades as a geometric series, so add that sum at once.
+            values, earlier_change = values.withColumn("x", x + (x - F.col("first")) * (decay / (1 - decay))), math.inf
 
 
 def rank_for_iterations(graph: Graph, iterations: int, by: Sequence[str] = (), reset: float = RESET) -> DataFrame:

@@ -23,15 +23,16 @@ STATEMENTS = {
     "\t <in>\t<p>  <dented> . # note": ("in", "uri", "p", "dented", "uri", None, None),
     "_:x-1 <p> _:y_2.": ("x-1", "blank", "p", "y_2", "blank", None, None),
     "_:a<p><only-of-blank> .": ("a", "blank", "p", "only-of-blank", "uri", None, None),
-    "<é> <p#x> <é> .#": ("é", "uri", "p#x", "é", "uri", None, None),
-    "<\U0001f600> <p> <Ａ$1> .": ("\U0001f600", "uri", "p", "Ａ$1", "uri", None, None),
+    "<caf\u00e9> <p#x> <cafe\u0301> .#": ("caf\u00e9", "uri", "p#x", "cafe\u0301", "uri", None, None),
+    "<\U0001f600> <p> <\uff21$1> .": ("\U0001f600", "uri", "p", "\uff21$1", "uri", None, None),
     '<lonely> <says> "" .': ("lonely", "uri", "says", "", "literal", None, None),
     '<a> <says> "x # <y> ."@en-GB .': ("a", "uri", "says", "x # <y> .", "literal", "en-GB", None),
     '<a> <says> "3"^^<int> .': ("a", "uri", "says", "3", "literal", None, "int"),
-    '<a> <says> "raw\ttab $2" .': ("a", "uri", "says", "raw\ttab $2", "literal", None, None),
+    '<a> <says> "raw\ttab\u2028$2" .': ("a", "uri", "says", "raw\ttab\u2028$2", "literal", None, None),
     r'''<a> <says> "\t\b\n\r\f\"\'\\n\\\\" .''': ("a", "uri", "says", "\t\b\n\r\f\"'\\n\\\\", "literal", None, None),
-    r'<a> <says> "é\U0001F600\n" .': ("a", "uri", "says", "é\U0001f600\\n", "literal", None, None),
-    r'<a> <says> "﻿\u0000￾\U0010FFFF" .': ("a", "uri", "says", "﻿\0￾\U0010ffff", "literal", None, None),
+    r'<a> <says> "\u00e9\U0001F600\u005Cn" .': ("a", "uri", "says", "\u00e9\U0001f600\\n", "literal", None, None),
+    r'<a> <says> "\uFEFF\u0000\uFFFE" .': ("a", "uri", "says", "\ufeff\0\ufffe", "literal", None, None),
+    r'<a> <says> "\U0010FFFF" .': ("a", "uri", "says", "\U0010ffff", "literal", None, None),
     '<a> <says> "' + "x" * 40_000 + '" .': ("a", "uri", "says", "x" * 40_000, "literal", None, None),
     '<a> <says> "' + r"\"" * 20_000 + '" .': ("a", "uri", "says", '"' * 20_000, "literal", None, None),
 }
@@ -42,7 +43,7 @@ MALFORMED = [
     "<a> <p> <b> . x",
     "<a> <p> <b> .\n",
     "<a> <p> <b> .\r",
-    "﻿<a> <p> <b> .",
+    "\ufeff<a> <p> <b> .",
     "<a b> <p> <c> .",
     "<> <p> <b> .",
     "<a> <p> <b{> .",
