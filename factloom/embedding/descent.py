@@ -13,10 +13,10 @@ losses, and several steps run as one Spark job before the state is written to sh
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,7 +25,7 @@ from factloom.embedding.models import Packing
 from factloom.embedding.objective import MarginLoss, Objective
 from factloom.embedding.optimizers import GradientDescent, Optimizer
 from factloom.embedding.parameters import Parameters
-from factloom.embedding.parcels import GRADIENT, LOSS, PAIRS, PARCEL, STATE, StepTasks, home_task
+from factloom.embedding.parcels import GRADIENT, LOSS, PAIRS, PARCEL, STATE, StepTasks
 from factloom.embedding.tasks import BatchFunction, map_batches
 from factloom.functions.vectors import filled_vector
 from factloom.operators.dictionaries import ENTITY, KINDS, RELATION
@@ -34,7 +34,7 @@ from factloom.operators.sampling import PAIR_ENTITIES, PairSampler
 from factloom.session import run_together, session_with
 from factloom.storage.scratch import LoopState, materialize
 
-# A task holds about this much: less only to give every core some work, and more never.
+# A task holds at most about the first of these sizes. A small model uses fewer cores, to stay above the second.
 TASK_BYTES = 64 << 20
 SMALL_TASK_BYTES = 2 << 20
 # The shuffle files of a job stay on disk until it ends, so only a small model gets long jobs.
@@ -87,34 +87,24 @@ class BatchLoss(NamedTuple):
     losses: list[float]
 
 
-def _parcel(task: Column, role: int, owner: int, batch_no: Column, ids: Column, vals: Column) -> list[Column]:
-    values = (task, F.lit(role), F.lit(owner), batch_no, ids, vals)
-    return [value.cast(field.dataType).alias(field.name) for value, field in zip(values, _PARCEL)]
-
-
-def _state_parcels(state: Parameters, tasks: int) -> DataFrame:
-    home, ids = home_task(F.col("id"), tasks), F.array("id")
-    tables = [
-        state.packed(kind).select(_parcel(home, STATE, owner, F.lit(0), ids, F.col("vals")))
-        for owner, kind in enumerate(KINDS)
-    ]
-    return reduce(DataFrame.union, tables)
+def _state_parcels(state: Parameters, work: StepTasks) -> DataFrame:
+    entities, relations = (map_batches(state.packed(kind), partial(work.enter, owner=owner), _PARCEL) for owner, kind in enumerate(KINDS))
+    return entities.union(relations)
 
 
 def _pair_parcels(batches: Batches, tasks: int) -> DataFrame:
     """One parcel per batch and task. The number of tasks bounds its size."""
     shares = batches.pairs.groupBy("batch_no", F.floor(F.col("share") * tasks).alias("task"))
     packed = shares.agg(F.flatten(F.collect_list(F.array(*PAIR_ENTITIES, "r"))).alias("ids"))
-    return packed.select(_parcel(F.col("task"), PAIRS, 0, F.col("batch_no"), F.col("ids"), F.array()))
+    return packed.withColumns({"role": F.lit(PAIRS), "owner": F.lit(0), "vals": F.lit(b"")}).to(_PARCEL)
 
 
-def _task_count(state: Parameters, pairs: int) -> int:
-    """Enough tasks for the state and for the values that ``pairs`` pairs need at once."""
-    size = 0
-    for owner, per_pair in ((ENTITY, len(PAIR_ENTITIES)), (RELATION, 0)):
-        size += 8 * Packing(state.specs, owner).width * max(state.tables[owner].count(), per_pair * pairs)
+def _task_count(state: Parameters, objective: Objective, pairs: int) -> int:
+    """Enough tasks for the state and for the entity values that ``pairs`` pairs need at once, in full waves."""
+    numbers = sum(Packing(state.specs, owner).width * table.count() for owner, table in state.tables.items())
+    size = 8 * (numbers + pairs * len(PAIR_ENTITIES) * Packing(objective.parameters, ENTITY).width)
     cores = state.tables[ENTITY].sparkSession.sparkContext.defaultParallelism
-    return max(2, min(cores, size // SMALL_TASK_BYTES), math.ceil(size / TASK_BYTES))
+    return max(2, min(size // SMALL_TASK_BYTES, cores * math.ceil(size / TASK_BYTES / cores)))
 
 
 def _deliver(parcels: DataFrame, tasks: int, handle: BatchFunction) -> DataFrame:
@@ -131,7 +121,7 @@ def _with_moments(parameters: Parameters, objective: Objective, optimizer: Optim
     return replace(parameters, tables=tables).only([*objective.parameters, *moments])
 
 
-def _take_steps(parcels: DataFrame, pairs: DataFrame, numbers: Sequence[int], step: int, work: StepTasks, tasks: int) -> DataFrame:
+def _take_steps(parcels: DataFrame, pairs: DataFrame, numbers: Sequence[int], step: int, work: StepTasks) -> DataFrame:
     """The plan that takes the state in ``parcels``, which has had ``step`` updates, through the given batches."""
 
     def differentiate_and_request(arrived, index: int):
@@ -139,13 +129,27 @@ def _take_steps(parcels: DataFrame, pairs: DataFrame, numbers: Sequence[int], st
 
     due = pairs.where(F.col("batch_no").between(numbers[0], numbers[-1]))
     parcels = parcels.union(map_batches(due, partial(work.request, batches=numbers[:1]), _PARCEL))
-    parcels = _deliver(parcels, tasks, work.serve)
+    parcels = _deliver(parcels, work.tasks, work.serve)
     for index, batch_no in enumerate(numbers):
-        parcels = _deliver(parcels, tasks, partial(differentiate_and_request, index=index))
-        parcels = _deliver(parcels, tasks, partial(work.serve, step=step + index + 1, batch_no=batch_no))
+        parcels = _deliver(parcels, work.tasks, partial(differentiate_and_request, index=index))
+        parcels = _deliver(parcels, work.tasks, partial(work.serve, step=step + index + 1, batch_no=batch_no))
     return parcels
 
 
+def _packed_state(parcels: DataFrame, work: StepTasks) -> dict[str, DataFrame]:
+    tables = {}
+    for owner, kind in enumerate(KINDS):
+        own = parcels.where((F.col("role") == STATE) & (F.col("owner") == owner))
+        tables[kind] = map_batches(own, partial(work.leave, owner=owner), "id long, vals array<double>")
+    return tables
+
+
+def _losses(parcels: DataFrame, work: StepTasks) -> list[BatchLoss]:
+    per_task = map_batches(parcels.where(F.col("role") == LOSS), work.losses, "batch_no int, pairs long, losses array<double>")
+    sums = F.array(*[F.sum(F.col("losses")[index]) for index in range(work.objective.model_count)])
+    return sorted(BatchLoss(*row) for row in per_task.groupBy("batch_no").agg(F.sum("pairs"), sums).collect())
+
+
 def descend(start: Checkpoint, batches: Batches, objective: Objective, optimizer: Optimizer) -> tuple[Checkpoint, list[BatchLoss]]:
     """Take one step per batch, in ascending order.
 
@@ -156,10 +160,10 @@ def descend(start: Checkpoint, batches: Batches, objective: Objective, optimizer
     if not order:
         return Checkpoint(state, start.step), []
     spark = batches.pairs.sparkSession
-    tasks = _task_count(state, max(batches.sizes.values()))
+    tasks = _task_count(state, objective, max(batches.sizes.values()))
     work = StepTasks(objective, optimizer, tasks)
     steps_per_job = STEPS_PER_SMALL_JOB if tasks <= spark.sparkContext.defaultParallelism else STEPS_PER_JOB
-    parcels, pairs, saved = _state_parcels(state, tasks), _pair_parcels(batches, tasks), LoopState()
+    parcels, pairs, saved = _state_parcels(state, work), _pair_parcels(batches, tasks), LoopState()
     if len(order) > STEPS_PER_JOB:
         # The steps' shuffles are fixed. Adaptive execution would only plan the whole chain again after each.
         fixed = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
@@ -167,31 +171,18 @@ def descend(start: Checkpoint, batches: Batches, objective: Objective, optimizer
             spark, partial(saved.save, parcels, fixed), partial(materialize, pairs.sortWithinPartitions("batch_no"), fixed)
         )
     for done in range(0, len(order), steps_per_job):
-        parcels = saved.save(_take_steps(parcels, pairs, order[done : done + steps_per_job], start.step + done, work, tasks))
-    parcels = saved.read(spark)
-
-    trained = {
-        kind: parcels.where(f"role = {STATE} AND owner = {owner}").select(F.col("ids")[0].alias("id"), "vals")
-        for owner, kind in enumerate(KINDS)
-    }
-    sums = F.array(*[F.sum(F.col("vals")[index]) for index in range(objective.model_count)])
-    losses = parcels.where(F.col("role") == LOSS).groupBy("batch_no").agg(F.sum(F.col("ids")[0]), sums)
-    return Checkpoint(state.with_packed(trained), start.step + len(order)), sorted(BatchLoss(*row) for row in losses.collect())
+        parcels = saved.save(_take_steps(parcels, pairs, order[done : done + steps_per_job], start.step + done, work))
+    final = saved.read(spark)
+    return Checkpoint(state.with_packed(_packed_state(final, work)), start.step + len(order)), _losses(final, work)
 
 
 def gradients_by_batch(parameters: Parameters, batches: Batches, objective: MarginLoss) -> DataFrame:
     """The summed ``grad`` per ``batch_no``, ``param`` and ``id`` that an active pair names. Nothing is updated."""
     state = parameters.only(objective.parameters)
-    tasks = _task_count(state, sum(batches.sizes.values()))
+    tasks = _task_count(state, objective, sum(batches.sizes.values()))
     work = StepTasks(objective, GradientDescent(), tasks)
     asking = map_batches(_pair_parcels(batches, tasks), partial(work.request, batches=None), _PARCEL)
-    served = _deliver(_state_parcels(state, tasks).union(asking), tasks, work.serve)
+    served = _deliver(_state_parcels(state, work).union(asking), tasks, work.serve)
     partial_sums = _deliver(served.where(F.col("role") != STATE), tasks, partial(work.differentiate, batches=None))
-    totals = _deliver(partial_sums.where(F.col("role") == GRADIENT), tasks, work.total)
-    arrays = [
-        F.struct(F.lit(owner).alias("of"), F.lit(name).alias("param"), F.slice("vals", at.start + 1, at.stop - at.start).alias("grad"))
-        for owner, kind in enumerate(KINDS)
-        for name, at in Packing(state.specs, kind).columns.items()
-    ]
-    unpacked = totals.select("*", F.inline(F.array(*arrays))).where(F.col("of") == F.col("owner"))
-    return unpacked.select("batch_no", "param", F.col("ids")[0].alias("id"), "grad")
+    gradients = partial_sums.where(F.col("role") == GRADIENT).repartitionById(tasks, "task")
+    return map_batches(gradients, work.total, "batch_no int, param string, id long, grad array<double>")

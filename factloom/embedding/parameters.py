@@ -10,15 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factloom.embedding.models import Packing, Parameter
-from factloom.functions.draws import random_long, truncated_normals
 from factloom.functions.vectors import filled_vector, is_usable, l1_norm, squared_norm, unit_vector, widen
-from factloom.operators.dictionaries import ENTITY, RELATION, Dictionaries
-from factloom.session import use_all_cores
-from factloom.storage.scratch import materialize
-
-
-def _all_usable(specs: Sequence[Parameter]) -> Column:
-    return reduce(and_, (is_usable(F.col(spec.name), spec.length) for spec in specs), F.lit(True))
 
 
 @dataclass(frozen=True)
@@ -36,7 +28,11 @@ class Parameters:
     flawless: bool = False
 
     def _usable(self, specs: Sequence[Parameter]) -> Column:
-        return F.lit(True) if self.flawless else _all_usable(specs)
+        checks = [] if self.flawless else [is_usable(F.col(spec.name), spec.length) for spec in specs]
+        return reduce(and_, checks, F.lit(True))
+
+    def _or_else(self, spec: Parameter, substitute: Column) -> Column:
+        return F.when(self._usable([spec]), F.col(spec.name)).otherwise(substitute)
 
     def of(self, owner: str) -> list[Parameter]:
         """The parameters of one owner."""
@@ -58,13 +54,11 @@ class Parameters:
 
     def rows(self) -> DataFrame:
         """One row ``param, id, vals`` per usable array, as doubles."""
-        listed = [
-            self.tables[spec.owner]
-            .where(self._usable([spec]))
-            .select(*self.by, F.lit(spec.name).alias("param"), "id", widen(F.col(spec.name)).alias("vals"))
-            for spec in self.specs
-        ]
-        return reduce(DataFrame.union, listed)
+        listed = []
+        for owner, table in self.tables.items():
+            arrays = [F.struct(F.lit(spec.name).alias("param"), widen(self._or_else(spec, F.lit(None))).alias("vals")) for spec in self.of(owner)]
+            listed.append(table.select(*self.by, "id", F.inline(F.array(*arrays))).select(*self.by, "param", "id", "vals"))
+        return reduce(DataFrame.union, listed).dropna(subset="vals")
 
     def complete(self, owner: str) -> DataFrame:
         """The rows of one table whose arrays are all usable."""
@@ -80,9 +74,7 @@ class Parameters:
         An id may lack ``optional`` arrays; NaNs take their place.
         """
         arrays = [
-            F.when(_all_usable([spec]), F.col(spec.name)).otherwise(filled_vector(math.nan, spec.length))
-            if spec in optional
-            else F.col(spec.name)
+            self._or_else(spec, filled_vector(math.nan, spec.length)) if spec in optional else F.col(spec.name)
             for spec in self.of(owner)
         ]
         required = self._usable([spec for spec in self.of(owner) if spec not in optional])
@@ -99,43 +91,6 @@ class Parameters:
         return replace(self, tables=tables)
 
 
-def _random_array(spec: Parameter, rows: Column, seed: int, by: Sequence[str] = ()) -> Column:
-    """Xavier initialisation in its truncated normal form, for a table of ``rows`` arrays."""
-    sigma = F.sqrt(2.6 / (rows + spec.length))
-    return truncated_normals(random_long(seed, spec.name, *by, "id"), spec.length, sigma)
-
-
-def random_parameters(specs: Sequence[Parameter], dictionaries: Dictionaries, seed: int) -> Parameters:
-    """Start values for every dictionary id. They depend on the seed and the id, not on order or partitioning."""
-    by = list(dictionaries.by)
-    tables = {}
-    for owner, dictionary in ((ENTITY, dictionaries.entities), (RELATION, dictionaries.relations)):
-        ids = use_all_cores(dictionary.select(*by, "id"))
-        sized = ids.join(materialize(dictionary.groupBy(by).count()), by) if by else ids
-        rows = F.col("count") if by else F.lit(dictionary.count()).cast("long")
-        arrays = [_random_array(spec, rows, seed, by).alias(spec.name) for spec in specs if spec.owner == owner]
-        tables[owner] = sized.select(*by, "id", *arrays)
-    return Parameters(tuple(specs), tables, tuple(by), flawless=True)
-
-
-def fill_missing(saved: Parameters, specs: Sequence[Parameter], dictionaries: Dictionaries, seed: int) -> Parameters:
-    """Values for exactly the dictionary ids, saved ones where usable.
-
-    Elsewhere, ``specs`` get start values and all other arrays, which are an optimizer's moments, zeros.
-    """
-
-    def filled(spec: Parameter, rows: Column) -> Column:
-        fresh = _random_array(spec, rows, seed) if spec in specs else filled_vector(0.0, spec.length)
-        return F.when(_all_usable([spec]), widen(F.col(spec.name))).otherwise(fresh).alias(spec.name)
-
-    tables = {}
-    for owner, dictionary in ((ENTITY, dictionaries.entities), (RELATION, dictionaries.relations)):
-        size = F.lit(dictionary.count()).cast("long")
-        arrays = [filled(spec, size) for spec in saved.of(owner)]
-        tables[owner] = dictionary.select("id").join(saved.tables[owner], "id", "left").select("id", *arrays)
-    return replace(saved, tables=tables, flawless=True)
-
-
 def measure_lengths(parameters: Parameters) -> DataFrame:
     """Per usable array: its norms ``l1`` and ``l2`` (the sum of squares), and its ``unit``-length form."""
     vals = F.col("vals")

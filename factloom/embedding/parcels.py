@@ -1,7 +1,7 @@
 """What the tasks of a training step do. ``descent`` describes the step and wires these functions together.
 
 Everything that is shuffled is a *parcel*: a row addressed to a ``task``, whose ``role`` tells what it holds.
-Its ``owner`` is 0 for an entity and 1 for a relation.
+Its ``owner`` is 0 for an entity and 1 for a relation, and its ``vals`` are doubles as raw bytes.
 
 =========  ======================================  ===================================
 role       ids                                     vals
@@ -21,7 +21,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from factloom.embedding.arrays import add_rows, groups_of, to_lists, to_matrix
+from factloom.embedding.arrays import add_rows, from_bytes, groups_of, to_bytes, to_lists, to_matrix
 from factloom.embedding.models import Packing
 from factloom.embedding.objective import Objective
 from factloom.embedding.optimizers import Optimizer
@@ -34,25 +34,25 @@ PARCEL = pa.schema(
         "owner": pa.int8(),
         "batch_no": pa.int32(),
         "ids": pa.list_(pa.int64()),
-        "vals": pa.list_(pa.float64()),
+        "vals": pa.binary(),
     }
 )
 STATE, PAIRS, REQUEST, VALUES, GRADIENT, LOSS = range(6)
 
 Parcels = Iterable[pa.RecordBatch]
 
-_PRIME, _MULTIPLIER = 2_147_483_647, 1_327_217_885
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-def home_task(ids, tasks: int):
-    """The task that holds the state of each id. Gives the same for a Spark column and a numpy array."""
-    return (ids % _PRIME + _PRIME) * _MULTIPLIER % _PRIME % tasks
+def _home_task(ids: np.ndarray, tasks: int) -> np.ndarray:
+    """The task that holds the state of each id. Regular gaps in the ids don't make the shares uneven."""
+    return (ids.astype(np.uint64) * _GOLDEN_RATIO >> 32) * tasks >> 32
 
 
 def _send(task, role: int, owner: int, batch_no: int, ids: np.ndarray, vals: np.ndarray) -> pa.RecordBatch:
     """One parcel per row of ``ids`` and ``vals``."""
     header = [np.full(len(ids), value, field.type.to_pandas_dtype()) for value, field in zip((task, role, owner, batch_no), PARCEL)]
-    return pa.record_batch([*header, to_lists(ids[:, None] if ids.ndim == 1 else ids), to_lists(vals)], schema=PARCEL)
+    return pa.record_batch([*header, to_lists(ids[:, None] if ids.ndim == 1 else ids), to_bytes(vals)], schema=PARCEL)
 
 
 def _positions(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -88,15 +88,16 @@ class _Inbox:
         """The batches for which parcels of a role were kept."""
         return sorted({batch_no for held_role, _, batch_no in self._held if held_role == role})
 
-    def read(self, column: str, width: int, role: int, owner: int, batch_no: int) -> np.ndarray:
-        """The ``ids`` or ``vals`` of the matching parcels as a new matrix of the given width."""
-        dtype = np.int64 if column == "ids" else np.float64
-        pieces = [to_matrix(alike[column], width, dtype) for alike in self._held.get((role, owner, batch_no), [])]
-        return np.concatenate(pieces) if pieces else np.empty((0, width), dtype)
+    def ids(self, width: int, role: int, owner: int, batch_no: int) -> np.ndarray:
+        """The ``ids`` of the matching parcels, as a matrix of the given width."""
+        pieces = [to_matrix(alike["ids"], width, np.int64) for alike in self._held.get((role, owner, batch_no), [])]
+        return np.concatenate([np.empty((0, width), np.int64), *pieces])
 
     def vectors(self, width: int, role: int, owner: int, batch_no: int) -> tuple[np.ndarray, np.ndarray]:
-        """The id and the ``vals`` of each matching parcel."""
-        return self.read("ids", 1, role, owner, batch_no)[:, 0], self.read("vals", width, role, owner, batch_no)
+        """Hand out the matching parcels, as their ids and a new matrix of their ``vals``."""
+        ids = self.ids(1, role, owner, batch_no)[:, 0]
+        pieces = [from_bytes(alike["vals"], width) for alike in self._held.pop((role, owner, batch_no), [])]
+        return ids, np.concatenate([np.empty((0, width)), *pieces])
 
     def summed_gradients(self, width: int, owner: int, batch_no: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct ids that were sent a gradient, and the sum for each."""
@@ -111,11 +112,29 @@ class StepTasks:
     """The task functions for an objective, an optimizer and a number of tasks."""
 
     def __init__(self, objective: Objective, optimizer: Optimizer, tasks: int):
-        self._objective, self._optimizer, self._tasks = objective, optimizer, tasks
+        self.objective, self._optimizer, self.tasks = objective, optimizer, tasks
         self._widths = [Packing(objective.parameters, owner).width for owner in KINDS]
+        self._state_widths = [width * (1 + len(optimizer.moments)) for width in self._widths]
 
     def _send_home(self, role: int, owner: int, batch_no: int, ids: np.ndarray, vals: np.ndarray) -> pa.RecordBatch:
-        return _send(home_task(ids if ids.ndim == 1 else ids[:, 0], self._tasks), role, owner, batch_no, ids, vals)
+        return _send(_home_task(ids if ids.ndim == 1 else ids[:, 0], self.tasks), role, owner, batch_no, ids, vals)
+
+    def enter(self, packed: Parcels, owner: int) -> Iterator[pa.RecordBatch]:
+        """Turn rows ``id, vals`` into the state that the steps work on."""
+        for some in packed:
+            yield self._send_home(STATE, owner, 0, some["id"].to_numpy(), to_matrix(some["vals"], self._state_widths[owner]))
+
+    def leave(self, parcels: Parcels, owner: int) -> Iterator[pa.RecordBatch]:
+        """The inverse of ``enter``."""
+        for some in parcels:
+            vals = to_lists(from_bytes(some.cast(PARCEL)["vals"], self._state_widths[owner]))
+            yield pa.record_batch({"id": some["ids"].flatten(), "vals": vals})
+
+    def losses(self, parcels: Parcels) -> Iterator[pa.RecordBatch]:
+        """Turn loss parcels into rows ``batch_no, pairs, losses``."""
+        for some in parcels:
+            losses = to_lists(from_bytes(some.cast(PARCEL)["vals"], self.objective.model_count))
+            yield pa.record_batch({"batch_no": some["batch_no"], "pairs": some["ids"].flatten(), "losses": losses})
 
     def request(self, parcels: Parcels, batches: Sequence[int] | None) -> Iterator[pa.RecordBatch]:
         """Pass everything on, and ask once for each id that a task's pairs of ``batches`` (None: all) name."""
@@ -134,13 +153,13 @@ class StepTasks:
         inbox = _Inbox()
         yield from inbox.take(parcels, (STATE, GRADIENT, REQUEST))
         for owner, width in enumerate(self._widths):
-            ids, state = inbox.vectors(width * (1 + len(self._optimizer.moments)), STATE, owner, 0)
+            ids, state = inbox.vectors(self._state_widths[owner], STATE, owner, 0)
             if step is not None:
                 touched, gradient = inbox.summed_gradients(width, owner, batch_no)
                 self._optimizer.update(state, _positions(ids, touched), gradient, step)
             yield self._send_home(STATE, owner, 0, ids, state)
             for asking_batch in inbox.batch_numbers(REQUEST):
-                wanted, askers = inbox.read("ids", 2, REQUEST, owner, asking_batch).T
+                wanted, askers = inbox.ids(2, REQUEST, owner, asking_batch).T
                 yield _send(askers, VALUES, owner, asking_batch, wanted, state[_positions(ids, wanted), :width])
 
     def differentiate(self, parcels: Parcels, batches: Sequence[int] | None) -> Iterator[pa.RecordBatch]:
@@ -148,22 +167,25 @@ class StepTasks:
         inbox = _Inbox()
         yield from inbox.take(parcels, (PAIRS, VALUES), batches)
         for batch_no in inbox.batch_numbers(PAIRS):
-            pairs = inbox.read("ids", 5, PAIRS, 0, batch_no)
+            pairs = inbox.ids(5, PAIRS, 0, batch_no)
             entity_ids, entities = inbox.vectors(self._widths[0], VALUES, 0, batch_no)
             relation_ids, relations = inbox.vectors(self._widths[1], VALUES, 1, batch_no)
             rows = np.hstack([_positions(entity_ids, pairs[:, :4]), _positions(relation_ids, pairs[:, 4:])])
-            found = self._objective.differentiate(entities, relations, rows)
+            found = self.objective.differentiate(entities, relations, rows)
             named = np.unique(rows[found.active, :4])
             yield self._send_home(GRADIENT, 0, batch_no, entity_ids[named], found.of_entities[named])
             named = np.unique(rows[found.active, 4])
             yield self._send_home(GRADIENT, 1, batch_no, relation_ids[named], found.of_relations[named])
-            anywhere = home_task(pairs[:1, 0] ^ pairs[:1, 3], self._tasks)
+            anywhere = _home_task(pairs[:1, 0] ^ pairs[:1, 3], self.tasks)
             yield _send(anywhere, LOSS, 0, batch_no, np.array([len(pairs)]), np.array([found.losses]))
 
     def total(self, parcels: Parcels) -> Iterator[pa.RecordBatch]:
-        """Sum the gradients that arrived for each batch and id."""
+        """Sum the arrived gradients into rows ``batch_no, param, id, grad``."""
         inbox = _Inbox()
         yield from inbox.take(parcels, (GRADIENT,))
         for batch_no in inbox.batch_numbers(GRADIENT):
             for owner, width in enumerate(self._widths):
-                yield self._send_home(GRADIENT, owner, batch_no, *inbox.summed_gradients(width, owner, batch_no))
+                ids, gradient = inbox.summed_gradients(width, owner, batch_no)
+                for name, at in Packing(self.objective.parameters, KINDS[owner]).columns.items():
+                    labels = {"batch_no": np.full(len(ids), batch_no, np.int32), "param": pa.repeat(name, len(ids))}
+                    yield pa.record_batch({**labels, "id": ids, "grad": to_lists(gradient[:, at])})

@@ -52,7 +52,7 @@ def _freeze_imports() -> None:
     gc.freeze()
 
 
-def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType) -> DataFrame:
+def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
     ship_package(rows.sparkSession)
 

@@ -4,11 +4,12 @@ A *kernel* takes some left rows and some right rows that agree in the ``cell`` c
 summary rows per left row. Each such combination of a left and a right row occurs in exactly one kernel call.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
@@ -21,23 +22,70 @@ Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 BROADCAST_BYTES = 128 << 20
 TILE_BYTES = 16 << 20
 MIN_TILE_ROWS = 1024
+COPIED_BYTES_PER_TASK = 256 << 20
 
 
-def _conforming(kernel: Kernel, schema: StructType) -> Kernel:
-    """``kernel``, spared the tiles with an empty side, and with its result cut down to ``schema``."""
-    arrow_schema = to_arrow_schema(schema)
+def _cells_of(table: pa.Table, cell: Sequence[str]) -> dict[tuple, np.ndarray]:
+    """The row positions of each cell of an Arrow table."""
+    if not cell or not len(table):
+        return {(): np.arange(len(table))} if len(table) else {}
+    return table.select(cell).to_pandas().groupby(list(cell)).indices
+
+
+def _meet(lefts: Iterable[pa.Table], right: pa.Table, cell: Sequence[str], kernel: Kernel, schema: pa.Schema) -> Iterator[pa.Table]:
+    """For each of ``lefts``, the kernel's results over the cells that it shares with ``right``."""
+    right_cells = _cells_of(right, cell)
+    for left in lefts:
+        results = [
+            kernel(left.take(positions), right.take(right_cells[key])).select(schema.names)
+            for key, positions in _cells_of(left, cell).items()
+            if key in right_cells
+        ]
+        yield pa.concat_tables(results).combine_chunks().cast(schema) if results else schema.empty_table()
+
 
-    def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not len(left) or not len(right):
-            return arrow_schema.empty_table()
-        return kernel(left, right).select(arrow_schema.names).cast(arrow_schema)
+def _row_hash(table: DataFrame) -> Column:
+    return F.xxhash64(*[field.name for field in table.schema if not isinstance(field.dataType, ArrayType)])
 
-    return run
 
+def spread_for_copying(rows: DataFrame, count: int, copies: int, width: int) -> DataFrame:
+    """Repartition ``count`` rows that are about to become many more ``copies``, so that no task writes too many."""
+    if copies <= 4 * count:
+        return rows
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(8 * width * copies / COPIED_BYTES_PER_TASK))
+    return rows.repartition(min(tasks, count), _row_hash(rows))
 
-def _strip(table: DataFrame, strips: str) -> Column:
-    scalars = [field.name for field in table.schema if not isinstance(field.dataType, ArrayType)]
-    return F.pmod(F.xxhash64(*scalars), F.col(strips))
+
+def _plan_grid(left: DataFrame, right: DataFrame, cell: list[str], widths: tuple[int, int]) -> tuple[DataFrame, Row]:
+    """Per cell: into how many strips its left and right rows are cut, ``_across`` and ``_down``, and its ``_lot``.
+
+    A large cell is a lot of its own. Small ones are hashed into shared lots, to spare them a Python call each.
+    Also returns how many rows and how many copies of them each side has in all.
+    """
+    sides = left.select(*cell, F.lit(True).alias("is_left")).union(right.select(*cell, F.lit(False)))
+    counts = sides.groupBy(cell).agg(F.count_if("is_left").alias("_left"), F.count_if(~F.col("is_left")).alias("_right"))
+    most_left, most_right = (max(1, TILE_BYTES // (8 * width)) for width in widths)
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    fair = f"greatest(sqrt(_left / {3 * cores} * _right), {MIN_TILE_ROWS})"
+    lot_rows = min(MIN_TILE_ROWS, most_left, most_right)
+    cells = counts.where("_left > 0 AND _right > 0").selectExpr(
+        "*",
+        f"ceil(_left / least({fair}, {most_left})) AS _across",
+        f"ceil(_right / least({fair}, {most_right})) AS _down",
+        f"_left + _right < {lot_rows} AS _small",
+        "monotonically_increasing_id() AS _number",
+    )
+    cells = materialize(cells)
+    totals = cells.selectExpr(
+        "sum(_left) AS left_rows",
+        "sum(_left * _down) AS left_copies",
+        "sum(_right) AS right_rows",
+        "sum(_right * _across) AS right_copies",
+        "sum(_left + _right) FILTER (WHERE _small) AS small_rows",
+    )
+    totals = totals.fillna(0).first()
+    lot = f"if(_small, -1 - pmod(xxhash64(_number), {1 + totals.small_rows // lot_rows}), _number) AS _lot"
+    return cells.selectExpr(*cell, "_across", "_down", lot), totals
 
 
 def meet_in_tiles(
@@ -49,35 +97,26 @@ def meet_in_tiles(
     ``TILE_BYTES`` per side, given the ``widths`` of their rows in numbers. A hot cell thus becomes many tasks.
     Rows go to strips by their scalar columns, which should therefore tell them apart.
     """
-    left, right = (table.withColumn("_all", F.lit(0)) for table in (left, right))
-    cell, schema = [*cell, "_all"], schema.toNullable()
-    counts = left.groupBy(cell).agg(F.count("*").alias("_left")).join(right.groupBy(cell).count(), cell)
-    cores = left.sparkSession.sparkContext.defaultParallelism
-    fair_rows = F.greatest(F.sqrt(F.col("_left") / (3 * cores) * F.col("count")), F.lit(MIN_TILE_ROWS))
+    schema = schema.toNullable()
+    arrow_schema, cell = to_arrow_schema(schema), list(cell)
+    grid, totals = _plan_grid(left, right, cell, widths)
+    only_cell = None if cell else grid.first() or dict.fromkeys(grid.columns, 1)
 
-    def strips(rows: str, width: int) -> Column:
-        return F.ceil(F.col(rows) / F.least(fair_rows, F.lit(max(1, TILE_BYTES // (8 * width)))))
+    def into_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in one strip along its ``own`` axis, and copied to all strips along the ``other``."""
+        placed = rows.join(grid, cell) if cell else rows.withColumns({name: F.lit(only_cell[name]).cast("long") for name in grid.columns})
+        strips = F.pmod(_row_hash(rows), F.col(own)), F.expr(f"explode(sequence(0, {other} - 1))")
+        return placed.select(*rows.columns, "_lot", *strips).toDF(*rows.columns, "_lot", own, other)
 
-    grid = materialize(
-        counts.select(*cell, strips("_left", widths[0]).alias("_across"), strips("count", widths[1]).alias("_down"))
-    )
-    left_tiles = left.join(grid, cell).select(
-        *left.columns, _strip(left, "_across").alias("_x"), F.expr("explode(sequence(0, _down - 1))").alias("_y")
-    )
-    right_tiles = right.join(grid, cell).select(
-        *right.columns, F.expr("explode(sequence(0, _across - 1))").alias("_x"), _strip(right, "_down").alias("_y")
-    )
-    tile = [*cell, "_x", "_y"]
-    ship_package(left.sparkSession)
-    return left_tiles.groupBy(tile).cogroup(right_tiles.groupBy(tile)).applyInArrow(_conforming(kernel, schema), schema)
+    left_tiles = into_tiles(spread_for_copying(left, totals.left_rows, totals.left_copies, widths[0]), "_across", "_down")
+    right_tiles = into_tiles(spread_for_copying(right, totals.right_rows, totals.right_copies, widths[1]), "_down", "_across")
 
+    def meet_tile(some_left: pa.Table, some_right: pa.Table) -> pa.Table:
+        return next(_meet([some_left.combine_chunks()], some_right.combine_chunks(), cell, kernel, arrow_schema))
 
-def _by_cell(table: pa.Table, cell: Sequence[str]) -> dict[tuple, np.ndarray]:
-    """The row positions of each cell of an Arrow table."""
-    if not cell:
-        return {(): np.arange(len(table))} if len(table) else {}
-    groups = table.select(cell).to_pandas().groupby(list(cell)).indices
-    return {key if isinstance(key, tuple) else (key,): positions for key, positions in groups.items()}
+    ship_package(left.sparkSession)
+    tile = ["_lot", "_across", "_down"]
+    return left_tiles.groupBy(tile).cogroup(right_tiles.groupBy(tile)).applyInArrow(meet_tile, schema)
 
 
 def _in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -107,16 +146,12 @@ class UsuallySmall:
     def meet(self, left: DataFrame, cell: Sequence[str], kernel: Kernel, schema: StructType, width: int) -> DataFrame:
         """Run ``kernel`` on ``left`` and this table. If broadcast, a left row meets its whole cell in one call."""
         if not self.is_broadcast:
-            return meet_in_tiles(left, self._table, cell, kernel, schema, (width, self._width))
+            return meet_in_tiles(materialize(left), self._table, cell, kernel, schema, (width, self._width))
         schema = schema.toNullable()
-        shared, run = self._shared, _conforming(kernel, schema)
+        shared, arrow_schema = self._shared, to_arrow_schema(schema)
 
         def meet_broadcast(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            right = shared.value
-            right_cells = _by_cell(right, cell)
-            for chunk in _in_chunks(batches):
-                for key, positions in _by_cell(chunk, cell).items():
-                    if key in right_cells:
-                        yield from run(chunk.take(positions), right.take(right_cells[key])).to_batches()
+            for results in _meet(_in_chunks(batches), shared.value, cell, kernel, arrow_schema):
+                yield from results.to_batches()
 
         return map_batches(left, meet_broadcast, schema)

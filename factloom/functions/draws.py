@@ -3,8 +3,6 @@
 Unlike ``rand()``, they don't depend on how rows are ordered or partitioned, and a retried task repeats them.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,18 +15,3 @@ def random_long(seed: int, purpose: str, *keys: Column | str) -> Column:
 def uniform(bits: Column) -> Column:
     """Random bits as a number strictly between 0 and 1."""
     return (F.shiftrightunsigned(bits, 12) + 0.5) / float(1 << 52)
-
-
-def truncated_normals(bits: Column, length: int, sigma: Column) -> Column:
-    """An array of normal draws with mean 0 and deviation ``sigma``; a draw beyond two sigma is made again.
-
-    About one draw in 22 is rejected, so the spare draws run out with a probability below 1e-28.
-    """
-
-    def standard_normal(index: Column) -> Column:
-        radius = F.sqrt(-2 * F.log(uniform(F.xxhash64(bits, index))))
-        return radius * F.cos(math.tau * uniform(F.xxhash64(bits, -index)))
-
-    draws = F.transform(F.sequence(F.lit(1), F.lit(length + length // 8 + 40)), standard_normal)
-    accepted = F.slice(F.filter(draws, lambda x: F.abs(x) <= 2), 1, length)
-    return F.transform(accepted, lambda x: x * sigma)

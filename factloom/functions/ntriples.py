@@ -13,7 +13,9 @@ _GAP = r"[ \t]*+"
 _HEX4 = "[0-9a-fA-F]{4}"
 _NO_SURROGATE = "(?![dD][89a-fA-F])"
 _ESCAPE = rf"""\\(?:[tbnrf"'\\]|u{_NO_SURROGATE}{_HEX4}|U(?:0000{_NO_SURROGATE}|000[1-9a-fA-F]|0010){_HEX4})"""
-_URI = r'<([^\x00-\x20<>"{}|^`\\]++)>'
+# Java tests single characters through one bit set, which is faster than a range beside it.
+_NOT_IN_URI = "".join(rf"\x{code:02x}" for code in [*range(0x21), *b'<>"{}|^`\\'])
+_URI = f"<([^{_NOT_IN_URI}]++)>"
 _BLANK = r"_:([A-Za-z0-9_-]++)"
 _LITERAL = rf'"((?:[^"\\\r\n]++|{_ESCAPE})*+)"(?:@([A-Za-z]++(?:-[A-Za-z0-9]++)*+)|\^\^{_URI})?'
 

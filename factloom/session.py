@@ -44,10 +44,10 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return other
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan over the cores ahead of CPU-heavy work. A scan with enough splits is left alone."""
+def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread a small scan over the cores by ``key``, ahead of CPU-heavy work. One with enough splits is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump lines, in enough partitions to parse or compress them on all cores."""
-    return use_all_cores(read_table(spark, data_dir, "dump_lines"))
+    return use_all_cores(read_table(spark, data_dir, "dump_lines"), "line_id")
 
 
 def read_dictionaries(spark: SparkSession, data_dir: str) -> Dictionaries:

@@ -51,7 +51,7 @@ class IngestStatements(StreamJob):
         self.counts = BatchTable(spark, f"{output}/load_counts", merge=_merge_load_counts, max_parts=1)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        parsed = parse_lines(use_all_cores(rows)).persist()
+        parsed = parse_lines(use_all_cores(rows, "line_id")).persist()
         classes = (has_status(STATEMENT), has_status(STATEMENT) & is_link(), has_status(MALFORMED), has_status(SKIPPED))
         ones = [holds.cast("long").alias(name) for name, holds in zip(_LOAD_COUNTS, classes)]
         try:
@@ -81,7 +81,7 @@ class FilterCorpus(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         def write_text(folder: str) -> None:
-            write_corpus(use_all_cores(rows), self.namespace, folder)
+            write_corpus(use_all_cores(rows, "line_id"), self.namespace, folder)
 
         run_together(
             self.spark,
@@ -103,7 +103,7 @@ class EncodeDump(StreamJob):
         self.malformed = BatchTable(spark, f"{output}/malformed")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        statements, malformed = sort_out(use_all_cores(rows), literals=False, flush_only=True)
+        statements, malformed = sort_out(use_all_cores(rows, "line_id"), literals=False, flush_only=True)
         names, _ = run_together(
             self.spark,
             lambda: materialize(mentions(statements, PER_LANGUAGE).distinct()),
@@ -129,7 +129,7 @@ class UpsertLinks(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         fetched = F.col("fetched_at")
-        sightings = links(flush_statements(use_all_cores(rows))).select(
+        sightings = links(flush_statements(use_all_cores(rows, "line_id"))).select(
             *_LINK, F.lit(1).alias("copies"), fetched.alias("first_fetched"), fetched.alias("last_fetched")
         )
         self.links.add(sightings, batch)

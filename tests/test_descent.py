@@ -8,7 +8,7 @@ from factloom.embedding.descent import Batches
 from factloom.embedding.models import built_in_model
 from factloom.embedding.objective import MarginLoss
 from factloom.embedding.optimizers import Adam, GradientDescent
-from factloom.embedding.parameters import random_parameters
+from factloom.embedding.start_values import random_parameters
 from factloom.jobs.training import replay_log
 from factloom.operators.sampling import PairSampler
 from factloom.plans import training
@@ -58,7 +58,8 @@ def test_adams_moments_survive_a_restart(spark, odd_dir, tmp_path):
 
 
 def test_a_drawn_epoch_with_more_tasks_than_cores(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(descent, "TASK_BYTES", 8000)
+    monkeypatch.setattr(descent, "TASK_BYTES", 10_000)
+    monkeypatch.setattr(descent, "SMALL_TASK_BYTES", 10_000)
     training_set, objective = read_training_set(spark, small_dir), MarginLoss(built_in_model("hyperplane", dimension=8))
     start = random_parameters(objective.parameters, training_set.dictionaries, seed=3)
     batches = Batches.drawn(PairSampler.over(training_set.valid(), training_set.dictionaries.entity_ids, seed=3), 0, 6)

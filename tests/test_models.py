@@ -80,7 +80,7 @@ def test_models_side_by_side_do_not_affect_each_other():
 
 
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
-@given(st.integers(0, 1000), st.sampled_from([0.0, 1e-40, 1.0, 1e38]), st.sampled_from([0.0, 1e-9, 0.3]), st.integers(1, 40))
+@given(st.integers(0, 1000), st.sampled_from([0.0, 1e-40, 1.0, 1e38]), st.sampled_from([0.0, 1e-9, 0.3]), st.integers(1, 900))
 def test_screening_in_single_precision_changes_no_result(seed, scale, noise, count):
     rng = np.random.default_rng(seed)
     points, vectors = (scale * (rng.integers(2, size=(n, 5)) + noise * rng.random((n, 5))) for n in (7, count))
