@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from factloom.embedding.checkpoints import ModelStore
 from factloom.embedding.models import BUILT_IN, DIMENSION, NORMS, built_in_model
 from factloom.embedding.scoring import Scorer
-from factloom.embedding.training import LossTarget
+from factloom.embedding.training import LossTarget, Settings
 from factloom.jobs import corpus, embed, encoding, evaluation, ranking, training
 from factloom.operators import pagerank
 from factloom.operators.terms import Term
@@ -35,7 +35,7 @@ _SETTINGS = {
 }
 
 
-def _settings(args: Arguments, defaults: training.Settings) -> training.Settings:
+def _settings(args: Arguments, defaults: Settings) -> Settings:
     chosen = {name: getattr(args, name) for name in _SETTINGS if getattr(args, name) is not None}
     if args.target_loss is not None:
         chosen["target"] = replace(defaults.target or LossTarget(args.target_loss), mean=args.target_loss)
@@ -56,7 +56,7 @@ def _encode(spark: SparkSession, args: Arguments) -> None:
 def _training_files(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn dump files into the three counted training files of each language."""
     lines = dumps.read_editions(spark, args.source, args.languages, args.datasets)
-    return encoding.make_training_files(lines, args.output, single=not args.parts)
+    return encoding.make_training_files(lines, args.output)
 
 
 def _embed(spark: SparkSession, args: Arguments) -> None:
@@ -93,7 +93,7 @@ def _train(spark: SparkSession, args: Arguments) -> None:
     else:
         training_set = bundles.read_training_files(spark, args.folder, f"{args.output}/unreadable", args.order)
     run = training.train_further if args.further else training.train
-    run(training_set, args.output, _settings(args, training.Settings()), export=True)
+    run(training_set, args.output, _settings(args, Settings()), export=True)
 
 
 def _encode_tests(spark: SparkSession, args: Arguments) -> None:
@@ -164,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     folder, cutoff = {"folder": {}}, {"--k": {"type": int, "default": 1, "help": "the worst rank that is a hit"}}
 
     command(_encode, editions, switch("--strict", "fail on a malformed line"))
-    command(_training_files, editions, switch("--parts", "leave each file as a folder of ordered parts"))
+    command(_training_files, editions)
     command(_embed, editions, settings)
     command(_filter_corpus, corpus_files, {"--namespace": {"required": True}})
     command(_index_corpus, corpus_files)

@@ -21,7 +21,8 @@ def to_bytes(matrix: np.ndarray) -> pa.BinaryArray:
     """A matrix of doubles as a binary column. Spark copies such a value at once, and an array number by number."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int64) * (8 * matrix.shape[1])
     content = np.ascontiguousarray(matrix, np.float64).reshape(-1)
-    return pa.Array.from_buffers(pa.large_binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(content)]).cast(pa.binary())
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(matrix), buffers).cast(pa.binary())
 
 
 def from_bytes(column: pa.BinaryArray, width: int) -> np.ndarray:

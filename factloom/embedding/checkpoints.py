@@ -31,9 +31,8 @@ class ModelStore:
     def save(self, checkpoint: Checkpoint) -> Checkpoint:
         """Write a checkpoint, make it the latest, and return it as read from its files."""
         parameters, part = checkpoint.parameters, self._log.new_part()
-        writes = [
-            partial(table.write.parquet, f"{self._log.data}/{part}/{owner}") for owner, table in parameters.tables.items()
-        ]
+        folder = f"{self._log.data}/{part}"
+        writes = [partial(table.write.parquet, f"{folder}/{owner}") for owner, table in parameters.tables.items()]
         run_together(self._log.spark, *writes)
         record = {
             "part": part,

@@ -51,8 +51,12 @@ class Traced(np.lib.mixins.NDArrayOperatorsMixin):
         def pass_back(rule: Callable, gradient: np.ndarray) -> np.ndarray:
             return rule(gradient, result, *values)
 
-        rules = zip(operands, RULES[function])
-        return Traced(result, [(operand, partial(pass_back, rule)) for operand, rule in rules if isinstance(operand, Traced)])
+        sources = [
+            (operand, partial(pass_back, rule))
+            for operand, rule in zip(operands, RULES[function])
+            if isinstance(operand, Traced)
+        ]
+        return Traced(result, sources)
 
     def sum(self, axis: int = -1, keepdims: bool = False) -> "Traced":
         """The sum along one axis."""

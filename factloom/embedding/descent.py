@@ -25,7 +25,7 @@ from factloom.embedding.models import Packing
 from factloom.embedding.objective import MarginLoss, Objective
 from factloom.embedding.optimizers import GradientDescent, Optimizer
 from factloom.embedding.parameters import Parameters
-from factloom.embedding.parcels import GRADIENT, LOSS, PAIRS, PARCEL, STATE, StepTasks
+from factloom.embedding.parcels import GRADIENT, LOSS, PAIRS, PARCEL, STATE, Parcels, StepTasks
 from factloom.embedding.tasks import BatchFunction, map_batches
 from factloom.functions.vectors import filled_vector
 from factloom.operators.dictionaries import ENTITY, KINDS, RELATION
@@ -88,7 +88,9 @@ class BatchLoss(NamedTuple):
 
 
 def _state_parcels(state: Parameters, work: StepTasks) -> DataFrame:
-    entities, relations = (map_batches(state.packed(kind), partial(work.enter, owner=owner), _PARCEL) for owner, kind in enumerate(KINDS))
+    entities, relations = (
+        map_batches(state.packed(kind), partial(work.enter, owner=owner), _PARCEL) for owner, kind in enumerate(KINDS)
+    )
     return entities.union(relations)
 
 
@@ -113,7 +115,9 @@ def _deliver(parcels: DataFrame, tasks: int, handle: BatchFunction) -> DataFrame
 
 def _with_moments(parameters: Parameters, objective: Objective, optimizer: Optimizer) -> Parameters:
     """The parameters of the objective followed by their moments, which start at zero unless they were saved."""
-    moments = [spec._replace(name=f"{spec.name}_{moment}") for moment in optimizer.moments for spec in objective.parameters]
+    moments = [
+        spec._replace(name=f"{spec.name}_{moment}") for moment in optimizer.moments for spec in objective.parameters
+    ]
     tables = dict(parameters.tables)
     for spec in moments:
         if spec not in parameters.specs:
@@ -124,7 +128,7 @@ def _with_moments(parameters: Parameters, objective: Objective, optimizer: Optim
 def _take_steps(parcels: DataFrame, pairs: DataFrame, numbers: Sequence[int], step: int, work: StepTasks) -> DataFrame:
     """The plan that takes the state in ``parcels``, which has had ``step`` updates, through the given batches."""
 
-    def differentiate_and_request(arrived, index: int):
+    def differentiate_and_request(arrived: Parcels, index: int) -> Parcels:
         return work.request(work.differentiate(arrived, [numbers[index]]), numbers[index + 1 : index + 2])
 
     due = pairs.where(F.col("batch_no").between(numbers[0], numbers[-1]))
@@ -145,15 +149,19 @@ def _packed_state(parcels: DataFrame, work: StepTasks) -> dict[str, DataFrame]:
 
 
 def _losses(parcels: DataFrame, work: StepTasks) -> list[BatchLoss]:
-    per_task = map_batches(parcels.where(F.col("role") == LOSS), work.losses, "batch_no int, pairs long, losses array<double>")
+    schema = "batch_no int, pairs long, losses array<double>"
+    per_task = map_batches(parcels.where(F.col("role") == LOSS), work.losses, schema)
     sums = F.array(*[F.sum(F.col("losses")[index]) for index in range(work.objective.model_count)])
     return sorted(BatchLoss(*row) for row in per_task.groupBy("batch_no").agg(F.sum("pairs"), sums).collect())
 
 
-def descend(start: Checkpoint, batches: Batches, objective: Objective, optimizer: Optimizer) -> tuple[Checkpoint, list[BatchLoss]]:
+def descend(
+    start: Checkpoint, batches: Batches, objective: Objective, optimizer: Optimizer, scratch: LoopState | None = None
+) -> tuple[Checkpoint, list[BatchLoss]]:
     """Take one step per batch, in ascending order.
 
-    Ids that lack one of their arrays are left as they are, and no pair may name them.
+    Ids that lack one of their arrays are left as they are, and no pair may name them. A caller that stores each
+    result elsewhere passes the same ``scratch`` every time, which frees the space of the result before.
     """
     state = _with_moments(start.parameters, objective, optimizer)
     order = sorted(batches.sizes)
@@ -163,12 +171,14 @@ def descend(start: Checkpoint, batches: Batches, objective: Objective, optimizer
     tasks = _task_count(state, objective, max(batches.sizes.values()))
     work = StepTasks(objective, optimizer, tasks)
     steps_per_job = STEPS_PER_SMALL_JOB if tasks <= spark.sparkContext.defaultParallelism else STEPS_PER_JOB
-    parcels, pairs, saved = _state_parcels(state, work), _pair_parcels(batches, tasks), LoopState()
+    parcels, pairs, saved = _state_parcels(state, work), _pair_parcels(batches, tasks), scratch or LoopState()
     if len(order) > STEPS_PER_JOB:
         # The steps' shuffles are fixed. Adaptive execution would only plan the whole chain again after each.
         fixed = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
         parcels, pairs = run_together(
-            spark, partial(saved.save, parcels, fixed), partial(materialize, pairs.sortWithinPartitions("batch_no"), fixed)
+            spark,
+            partial(saved.save, parcels, fixed),
+            partial(materialize, pairs.sortWithinPartitions("batch_no"), fixed),
         )
     for done in range(0, len(order), steps_per_job):
         parcels = saved.save(_take_steps(parcels, pairs, order[done : done + steps_per_job], start.step + done, work))

@@ -46,7 +46,7 @@ class MarginLoss(NamedTuple):
                 yield group[start : start + _PAIRS_PER_PASS]
 
     def differentiate(self, entities: np.ndarray, relations: np.ndarray, pairs: np.ndarray) -> Gradients:
-        """``pairs`` has the columns ``h, t, nh, nt, r``, as row numbers of the packed ``entities`` and ``relations``."""
+        """``pairs`` has the columns ``h, t, nh, nt, r``: row numbers of the packed ``entities`` and ``relations``."""
         entity, relation = Packing(self.parameters, ENTITY), Packing(self.parameters, RELATION)
         terms, of_entities, of_relations = np.empty(len(pairs)), np.zeros(entities.shape), np.zeros(relations.shape)
         for some in self._passes(pairs[:, 4]):
@@ -78,9 +78,8 @@ class SideBySide:
 
     def __init__(self, losses: Sequence[MarginLoss]):
         self.losses, self.model_count = losses, len(losses)
-        self._bounds = {
-            owner: np.cumsum([0, *[Packing(loss.parameters, owner).width for loss in losses]]).tolist() for owner in KINDS
-        }
+        widths = {owner: [Packing(loss.parameters, owner).width for loss in losses] for owner in KINDS}
+        self._bounds = {owner: np.cumsum([0, *widths[owner]]).tolist() for owner in KINDS}
         self.parameters = tuple(Parameter(f"{owner}_arrays", owner, (self._bounds[owner][-1],)) for owner in KINDS)
 
     def _own(self, index: int, owner: str, packed: np.ndarray) -> np.ndarray:

@@ -56,8 +56,12 @@ class Parameters:
         """One row ``param, id, vals`` per usable array, as doubles."""
         listed = []
         for owner, table in self.tables.items():
-            arrays = [F.struct(F.lit(spec.name).alias("param"), widen(self._or_else(spec, F.lit(None))).alias("vals")) for spec in self.of(owner)]
-            listed.append(table.select(*self.by, "id", F.inline(F.array(*arrays))).select(*self.by, "param", "id", "vals"))
+            arrays = [
+                F.struct(F.lit(spec.name).alias("param"), widen(self._or_else(spec, F.lit(None))).alias("vals"))
+                for spec in self.of(owner)
+            ]
+            stacked = table.select(*self.by, "id", F.inline(F.array(*arrays)))
+            listed.append(stacked.select(*self.by, "param", "id", "vals"))
         return reduce(DataFrame.union, listed).dropna(subset="vals")
 
     def complete(self, owner: str) -> DataFrame:

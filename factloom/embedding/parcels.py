@@ -51,10 +51,17 @@ def _home_task(ids: np.ndarray, tasks: int) -> np.ndarray:
 
 def _send(task, role: int, owner: int, batch_no: int, ids: np.ndarray, vals: np.ndarray) -> pa.RecordBatch:
     """One parcel per row of ``ids`` and ``vals``."""
-    header = [np.full(len(ids), value, field.type.to_pandas_dtype()) for value, field in zip((task, role, owner, batch_no), PARCEL)]
+    labels = zip((task, role, owner, batch_no), PARCEL)
+    header = [np.full(len(ids), value, field.type.to_pandas_dtype()) for value, field in labels]
     return pa.record_batch([*header, to_lists(ids[:, None] if ids.ndim == 1 else ids), to_bytes(vals)], schema=PARCEL)
 
 
+def _matches(parcels: pa.RecordBatch, roles: Sequence[int], batches: Sequence[int] | None) -> np.ndarray:
+    """Which parcels have one of the roles and, unless they are None, one of the batch numbers."""
+    in_batches = batches is None or np.isin(parcels["batch_no"].to_numpy(), batches)
+    return np.isin(parcels["role"].to_numpy(), roles) & in_batches
+
+
 def _positions(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where each of ``wanted`` stands in ``ids``."""
     order = np.argsort(ids)
@@ -70,13 +77,16 @@ class _Inbox:
     def __init__(self) -> None:
         self._held: dict[tuple[int, int, int], list[pa.RecordBatch]] = defaultdict(list)
 
-    def take(self, parcels: Parcels, roles: Sequence[int], batches: Sequence[int] | None = None) -> Iterator[pa.RecordBatch]:
+    def take(
+        self, parcels: Parcels, roles: Sequence[int], batches: Sequence[int] | None = None
+    ) -> Iterator[pa.RecordBatch]:
         """Keep the parcels of the given roles and batch numbers (None: all), and yield the others untouched."""
         for arrived in parcels:
             arrived = arrived.cast(PARCEL)
-            role, owner, batch_no = (arrived[name].to_numpy().astype(np.int64) for name in ("role", "owner", "batch_no"))
-            mine = np.isin(role, roles) & (batches is None or np.isin(batch_no, batches))
-            for rows in groups_of(np.where(mine, (batch_no * 8 + role) * 2 + owner, -1)):
+            role, owner, batch_no = (arrived[name].to_numpy() for name in ("role", "owner", "batch_no"))
+            mine = _matches(arrived, roles, batches)
+            label = batch_no.astype(np.int64) << 8 | role << 1 | owner
+            for rows in groups_of(np.where(mine, label, -1)):
                 first = rows[0]
                 alike = arrived.slice(first, len(rows)) if rows[-1] - first < len(rows) else arrived.take(rows)
                 if mine[first]:
@@ -122,7 +132,8 @@ class StepTasks:
     def enter(self, packed: Parcels, owner: int) -> Iterator[pa.RecordBatch]:
         """Turn rows ``id, vals`` into the state that the steps work on."""
         for some in packed:
-            yield self._send_home(STATE, owner, 0, some["id"].to_numpy(), to_matrix(some["vals"], self._state_widths[owner]))
+            state = to_matrix(some["vals"], self._state_widths[owner])
+            yield self._send_home(STATE, owner, 0, some["id"].to_numpy(), state)
 
     def leave(self, parcels: Parcels, owner: int) -> Iterator[pa.RecordBatch]:
         """The inverse of ``enter``."""
@@ -140,8 +151,7 @@ class StepTasks:
         """Pass everything on, and ask once for each id that a task's pairs of ``batches`` (None: all) name."""
         for some in parcels:
             yield some.cast(PARCEL)
-            due = (some["role"].to_numpy() == PAIRS) & (batches is None or np.isin(some["batch_no"].to_numpy(), batches))
-            for row in np.flatnonzero(due):
+            for row in np.flatnonzero(_matches(some, (PAIRS,), batches)):
                 task, batch_no = some["task"][row].as_py(), some["batch_no"][row].as_py()
                 pairs = to_matrix(some["ids"].slice(row, 1), 5, np.int64)
                 for owner, ids in enumerate((np.unique(pairs[:, :4]), np.unique(pairs[:, 4]))):

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -64,12 +64,12 @@ class Scorer:
             F.struct(F.col("nh").alias("h"), F.col("nt").alias("t"), F.lit(-1.0).alias("sign")),
         )
         scored = self.score(pairs.select(*key, "r", F.inline(both)))
-        return scored.groupBy(*key).agg(
-            *[
-                F.when(F.count(name) == 2, F.greatest(F.sum(F.col("sign") * F.col(name)) + margin, F.lit(0.0))).alias(name)
-                for name in self.models
-            ]
-        )
+
+        def loss(model: str) -> Column:
+            difference = F.sum(F.col("sign") * F.col(model))
+            return F.when(F.count(model) == 2, F.greatest(difference + margin, F.lit(0.0))).alias(model)
+
+        return scored.groupBy(*key).agg(*map(loss, self.models))
 
 
 def losses_by_batch(pairs: DataFrame, scorer: Scorer, margin: float = MARGIN) -> DataFrame:
@@ -77,7 +77,9 @@ def losses_by_batch(pairs: DataFrame, scorer: Scorer, margin: float = MARGIN) ->
     hinges = scorer.hinge(pairs, ["pair_id", "batch_no"], margin)
     every_batch = hinges.unionByName(pairs.select("batch_no"), allowMissingColumns=True)
     summaries = [
-        F.struct(F.lit(name).alias("model"), F.count(name).alias("pairs"), F.coalesce(F.sum(name), F.lit(0.0)).alias("loss"))
+        F.struct(
+            F.lit(name).alias("model"), F.count(name).alias("pairs"), F.coalesce(F.sum(name), F.lit(0.0)).alias("loss")
+        )
         for name in scorer.models
     ]
     per_batch = every_batch.groupBy("batch_no").agg(F.array(*summaries).alias("models"))

@@ -32,7 +32,9 @@ def _cells_of(table: pa.Table, cell: Sequence[str]) -> dict[tuple, np.ndarray]:
     return table.select(cell).to_pandas().groupby(list(cell)).indices
 
 
-def _meet(lefts: Iterable[pa.Table], right: pa.Table, cell: Sequence[str], kernel: Kernel, schema: pa.Schema) -> Iterator[pa.Table]:
+def _meet(
+    lefts: Iterable[pa.Table], right: pa.Table, cell: Sequence[str], kernel: Kernel, schema: pa.Schema
+) -> Iterator[pa.Table]:
     """For each of ``lefts``, the kernel's results over the cells that it shares with ``right``."""
     right_cells = _cells_of(right, cell)
     for left in lefts:
@@ -52,7 +54,8 @@ def spread_for_copying(rows: DataFrame, count: int, copies: int, width: int) ->
     """Repartition ``count`` rows that are about to become many more ``copies``, so that no task writes too many."""
     if copies <= 4 * count:
         return rows
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(8 * width * copies / COPIED_BYTES_PER_TASK))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(8 * width * copies / COPIED_BYTES_PER_TASK))
     return rows.repartition(min(tasks, count), _row_hash(rows))
 
 
@@ -63,7 +66,7 @@ def _plan_grid(left: DataFrame, right: DataFrame, cell: list[str], widths: tuple
     Also returns how many rows and how many copies of them each side has in all.
     """
     sides = left.select(*cell, F.lit(True).alias("is_left")).union(right.select(*cell, F.lit(False)))
-    counts = sides.groupBy(cell).agg(F.count_if("is_left").alias("_left"), F.count_if(~F.col("is_left")).alias("_right"))
+    counts = sides.groupBy(cell).agg(F.expr("count_if(is_left) AS _left"), F.expr("count_if(NOT is_left) AS _right"))
     most_left, most_right = (max(1, TILE_BYTES // (8 * width)) for width in widths)
     cores = left.sparkSession.sparkContext.defaultParallelism
     fair = f"greatest(sqrt(_left / {3 * cores} * _right), {MIN_TILE_ROWS})"
@@ -104,12 +107,16 @@ def meet_in_tiles(
 
     def into_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         """Each row in one strip along its ``own`` axis, and copied to all strips along the ``other``."""
-        placed = rows.join(grid, cell) if cell else rows.withColumns({name: F.lit(only_cell[name]).cast("long") for name in grid.columns})
+        if cell:
+            placed = rows.join(grid, cell)
+        else:
+            placed = rows.withColumns({name: F.lit(only_cell[name]).cast("long") for name in grid.columns})
         strips = F.pmod(_row_hash(rows), F.col(own)), F.expr(f"explode(sequence(0, {other} - 1))")
         return placed.select(*rows.columns, "_lot", *strips).toDF(*rows.columns, "_lot", own, other)
 
-    left_tiles = into_tiles(spread_for_copying(left, totals.left_rows, totals.left_copies, widths[0]), "_across", "_down")
-    right_tiles = into_tiles(spread_for_copying(right, totals.right_rows, totals.right_copies, widths[1]), "_down", "_across")
+    left = spread_for_copying(left, totals.left_rows, totals.left_copies, widths[0])
+    right = spread_for_copying(right, totals.right_rows, totals.right_copies, widths[1])
+    left_tiles, right_tiles = into_tiles(left, "_across", "_down"), into_tiles(right, "_down", "_across")
 
     def meet_tile(some_left: pa.Table, some_right: pa.Table) -> pa.Table:
         return next(_meet([some_left.combine_chunks()], some_right.combine_chunks(), cell, kernel, arrow_schema))

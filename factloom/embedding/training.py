@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from factloom.embedding.checkpoints import Checkpoint, ModelStore
 from factloom.embedding.descent import Batches, descend
-from factloom.embedding.objective import MarginLoss, Objective
-from factloom.embedding.optimizers import Optimizer
+from factloom.embedding.models import DIMENSION, Model, built_in_model
+from factloom.embedding.objective import MARGIN, MarginLoss, Objective
+from factloom.embedding.optimizers import RATE, Adam, GradientDescent, Optimizer
 from factloom.embedding.parameters import Parameters
 from factloom.embedding.scoring import Scorer
 from factloom.operators.sampling import PairSampler
+from factloom.storage.scratch import LoopState
 
 logger = logging.getLogger(__name__)
 
@@ -52,26 +54,52 @@ class LossTarget:
         return measured[-1] < self.mean
 
 
+@dataclass(frozen=True)
+class Settings:
+    """How to train. ``model`` is the name of a built-in model, or a ``Model``, which brings its own norm and sizes.
+
+    An epoch is ``batches`` steps that together draw about as many facts as there are. ``adam`` defaults to
+    true for the matrix model and to plain gradient descent for all others.
+    """
+
+    model: str | Model = "translation"
+    dimension: int = DIMENSION
+    norm: str = "l1"
+    margin: float = MARGIN
+    batches: int = BATCHES_PER_EPOCH
+    epochs: int = 1
+    rate: float = RATE
+    seed: int = 0
+    adam: bool | None = None
+    target: LossTarget | None = None
+
+    def __post_init__(self) -> None:
+        if min(self.dimension, self.batches, self.epochs) < 1 or self.rate <= 0:
+            raise ValueError("dimension, batches, epochs and rate must be positive")
+
+    def objective(self) -> MarginLoss:
+        model = self.model if isinstance(self.model, Model) else built_in_model(self.model, self.norm, self.dimension)
+        return MarginLoss(model, self.margin)
+
+    def optimizer(self) -> Optimizer:
+        use_adam = self.model == "matrix" if self.adam is None else self.adam
+        return Adam(self.rate) if use_adam else GradientDescent(self.rate)
+
+
 def train_epochs(
-    start: Checkpoint,
-    sampler: PairSampler,
-    objective: Objective,
-    optimizer: Optimizer,
-    store: ModelStore,
-    epochs: int,
-    batches: int = BATCHES_PER_EPOCH,
-    target: LossTarget | None = None,
+    start: Checkpoint, sampler: PairSampler, objective: Objective, settings: Settings, store: ModelStore
 ) -> Checkpoint:
-    """Train until ``start`` has had ``epochs`` epochs in all or meets ``target``.
+    """Train until ``start`` has had ``settings.epochs`` epochs in all, or meets the target.
 
     Each epoch is saved with the notes ``epoch``, ``pairs`` and ``loss``: its summed loss under each model.
     """
-    state = start
-    for epoch in range(start.notes.get("epoch", 0), epochs):
+    state, target, scratch = start, settings.target, LoopState()
+    for epoch in range(start.notes.get("epoch", 0), settings.epochs):
         measured = state.notes.get("fresh_loss", [])
         if target and target.ends_training(measured):
             break
-        trained, losses = descend(state, Batches.drawn(sampler, epoch, batches), objective, optimizer)
+        batches = Batches.drawn(sampler, epoch, settings.batches)
+        trained, losses = descend(state, batches, objective, settings.optimizer(), scratch)
         totals = [sum(batch.losses[index] for batch in losses) for index in range(objective.model_count)]
         if not all(map(math.isfinite, totals)):
             raise ArithmeticError(f"training diverged in epoch {epoch + 1}; lower the rate or use more batches")
@@ -99,9 +127,10 @@ def train_on_log(
     """
     state = store.latest() or Checkpoint(start.only(objective.parameters))
     due = [number for number in sorted(batches.sizes) if number > state.notes.get("last_batch", -math.inf)][:max_steps]
+    scratch = LoopState()
     for first in range(0, len(due), save_every):
         numbers = due[first : first + save_every]
-        trained, losses = descend(state, batches.only(numbers), objective, optimizer)
+        trained, losses = descend(state, batches.only(numbers), objective, optimizer, scratch)
         notes = {
             "last_batch": numbers[-1],
             "batch_losses": [[batch.batch_no, batch.losses[0]] for batch in losses],

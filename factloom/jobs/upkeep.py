@@ -1,6 +1,7 @@
 """Bringing stored triples, dictionaries and training sets up to date. Each job can be rerun after a stop."""
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,13 @@ from factloom.storage.versions import VersionedTable, set_aside
 
 
 def merge_release(store: VersionedTable, lines: DataFrame, release: str, quarantine: str) -> DataFrame:
-    """Upsert the statements of a dump into the triple store, unless that ``release`` is already in, and return it."""
+    """Upsert the statements of a dump into the triple store, unless that ``release`` is its latest, and return it.
+
+    The malformed lines of each release go to a folder of their own in the table ``quarantine``.
+    """
     if store.notes().get("release") != release:
-        store.replace(releases.upsert(store.read(), load_statements(lines, quarantine)), release=release)
+        statements = load_statements(lines, f"{quarantine}/release={quote(release, safe='')}")
+        store.replace(releases.upsert(store.read(), statements), release=release)
     return store.read()
 
 
@@ -44,17 +49,19 @@ def merge_bundles(lines: DataFrame, dictionary: VersionedTable, triples: Version
     )
     triple_lines = lines.where((F.col("file_name") == bundles.TRIPLE_FILES["train"]) & ~bundles.is_header())
     decoded = translation.decode(bundles.parse_triples(triple_lines), "inner")
-    decoded = materialize(decoded.select("head", "relation", "tail", "bundle_id", "line_no").toDF(*TRIPLE, "bundle_id", "line_no"))
+    decoded = materialize(decoded.selectExpr("head AS h", "relation AS r", "tail AS t", "bundle_id", "line_no"))
 
     sources = decoded.drop("line_no").unionByName(triples.read(), allowMissingColumns=True)
     facts = sources.groupBy(*TRIPLE).agg(
         F.count_distinct("bundle_id").alias("bundles"), F.every(F.col("bundle_id").isNotNull()).alias("inserted")
     )
     facts = materialize(facts)
+    undecodable = triple_lines.join(decoded, ["bundle_id", "line_no"], "left_anti")
+    this_merge = f"{rejects}/into_version={triples.version()}"
     names, *_ = run_together(
         lines.sparkSession,
         lambda: Dictionaries.from_entries(entries),
         lambda: triples.append(facts.where("inserted").select(*TRIPLE)),
-        lambda: set_aside(triple_lines.join(decoded, ["bundle_id", "line_no"], "left_anti"), rejects),
+        lambda: set_aside(undecodable, this_merge),
     )
     return names.decode(facts).select("head", "relation", "tail", "bundles", "inserted")

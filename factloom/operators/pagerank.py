@@ -19,9 +19,6 @@ TOLERANCE = 1e-5
 ITERATIONS_PER_SAVE = 6
 # The out-edges of a vertex are cut into slices of about this many, so that no task gets all those of a hub.
 EDGES_PER_SLICE = 1_000_000
-# Extrapolation pays once the change shrinks to no less than the first share per save. Assuming more than the
-# second could amplify other errors by more than the following iterations remove.
-_SLOW_DECAY, _MAX_DECAY = 0.1, 0.4
 
 
 def _slices(degree: str) -> Column:
@@ -47,7 +44,9 @@ class _Iteration:
         # A weightless loop keeps each sender in the result and brings its previous value along, sparing a join.
         loops = self._senders.select("src", F.lit(0), "src", "slices", F.lit(0.0))
         edges = weighted.union(loops).withColumn("into", F.when(F.col("slices") > 0, "sender").otherwise("sink"))
-        self._inner, self._outer = materialize_by(edges, "into", ("sender", "sink"))
+        inner, self._outer = materialize_by(edges, "into", ("sender", "sink"))
+        # Spark infers this filter for all but a job's last iteration. Stating it lets all share one edge shuffle.
+        self._inner = inner.where(F.col("dst").isNotNull())
 
     def start(self, value: float) -> DataFrame:
         """The same value ``x`` for every sender."""
@@ -85,6 +84,32 @@ class _Iteration:
         return with_mean.select(*self._graph.vertices.columns, (F.col("x") / F.col("mean")).alias("rank"))
 
 
+class _Extrapolation:
+    """Shortens the slow end of the iterations, in which only rank that circles in closed groups still moves.
+
+    From save to save, that movement fades as a geometric series, so the rest of the series can be added at once.
+    """
+
+    # Below the first decay per save there is little to gain. Assuming more than the second amplifies other errors.
+    _SLOW_DECAY, _MAX_DECAY = 0.1, 0.4
+
+    def __init__(self, reset: float):
+        self._limit = min((1 - reset) ** ITERATIONS_PER_SAVE, self._MAX_DECAY)
+        self._earlier = self._expected = math.inf
+
+    def factor(self, change: float) -> float:
+        """How many times the movement since the last save to add, given the latest iteration's largest change."""
+        if change > self._expected:
+            # It did not help, as on a longer cycle, so it is not tried again.
+            self._limit = 0.0
+        decay = min(change / self._earlier, self._limit)
+        if decay < self._SLOW_DECAY:
+            self._earlier, self._expected = change, math.inf
+            return 0.0
+        self._earlier, self._expected = math.inf, change * decay
+        return decay / (1 - decay)
+
+
 def rank_to_convergence(
     graph: Graph, by: Sequence[str] = (), tolerance: float = TOLERANCE, reset: float = RESET
 ) -> DataFrame:
@@ -97,19 +122,15 @@ def rank_to_convergence(
         raise ValueError("tolerance must be positive, and reset above 0 and at most 1")
     iteration = _Iteration(graph, reset)
     # Starting from below is closer than starting from 1 wherever much rank ends in literals and classes.
-    values, earlier_change = iteration.start(reset), math.inf
-    x = F.col("x")
+    values, x = iteration.start(reset), F.col("x")
+    shortcut = _Extrapolation(reset)
     while True:
         values = iteration.advance(values, ITERATIONS_PER_SAVE)
         # Summing in another order moves the last digits of a very large value. That is no change.
         change = values.agg(F.max(F.abs(x - F.col("previous")) - 1e-12 * x)).first()[0] or 0.0
         if change <= tolerance:
             return iteration.finish(values, by)
-        decay = min(change / earlier_change, (1 - reset) ** ITERATIONS_PER_SAVE, _MAX_DECAY)
-        earlier_change = change
-        if decay >= _SLOW_DECAY:
-            # What is left is rank circling in closed groups. It fades as a geometric series, so add that sum at once.
-            values, earlier_change = values.withColumn("x", x + (x - F.col("first")) * (decay / (1 - decay))), math.inf
+        values = values.withColumn("x", x + (x - F.col("first")) * shortcut.factor(change))
 
 
 def rank_for_iterations(graph: Graph, iterations: int, by: Sequence[str] = (), reset: float = RESET) -> DataFrame:

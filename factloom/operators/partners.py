@@ -7,7 +7,7 @@ one of them in the partner's place gives a triple that is sure to be no known fa
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factloom.operators.id_sets import IdSet
@@ -21,18 +21,23 @@ GROUP = ("side", "anchor", "r")
 
 # The known partners of a group are stored in rows of at most this many, however large the group is.
 PARTNERS_PER_ROW = 64
+# A group with more partners than about this many is sorted across tasks instead of within one.
+LARGE_GROUP = 32_768
+_SAMPLED_PER_LARGE_GROUP = 128
 
 
 def by_side(triples: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
     """One row per triple and side, with the added columns ``side, anchor, partner``."""
-    ends = {TAIL: ("h", "t"), HEAD: ("t", "h")}
-    views = [
-        F.struct(F.lit(side).alias("side"), F.col(ends[side][0]).alias("anchor"), F.col(ends[side][1]).alias("partner"))
-        for side in sides
-    ]
+    ends = {TAIL: "h AS anchor, t AS partner", HEAD: "t AS anchor, h AS partner"}
+    views = [F.expr(f"struct('{side}' AS side, {ends[side]})") for side in sides]
     return triples.select("*", F.inline(F.array(*views)))
 
 
+def of_side(side: str, column: str) -> Column:
+    """When the two rows that ``by_side`` made of a triple are grouped again: the value in that of one side."""
+    return F.max(F.when(F.col("side") == side, F.col(column)))
+
+
 def sort_both_ways(triples: DataFrame) -> DataFrame:
     """The distinct triples with their ``copies`` and four positions, all from 0.
 
@@ -44,71 +49,94 @@ def sort_both_ways(triples: DataFrame) -> DataFrame:
     for name, within in (("position", ["side"]), ("nth", GROUP)):
         shifted = numbered.join(group_shifts(ranged, within), ["_range", *within])
         numbered = shifted.withColumn(name, F.col("_row") + F.col("_shift")).drop("_shift", "_size")
-    positions = (
-        ("head_pos", TAIL, "position"),
-        ("tail_pos", HEAD, "position"),
-        ("nth_tail", TAIL, "nth"),
-        ("nth_head", HEAD, "nth"),
-    )
     return numbered.groupBy(*TRIPLE, "copies").agg(
-        *[F.max(F.when(F.col("side") == side, F.col(column))).alias(name) for name, side, column in positions]
+        of_side(TAIL, "position").alias("head_pos"),
+        of_side(HEAD, "position").alias("tail_pos"),
+        of_side(TAIL, "nth").alias("nth_tail"),
+        of_side(HEAD, "nth").alias("nth_head"),
     )
 
 
-def _numbered_partners(facts: DataFrame, entities: IdSet, sides: Sequence[str]) -> DataFrame:
-    """Per distinct known partner: it is the ``nth`` of ``known``, with ``free_before`` pool entities below it."""
-    partners = entities.to_positions(by_side(facts.distinct(), sides).drop("h", "t"), "partner")
-    numbered = number_rows(partners, "nth", ["partner"], GROUP, size="known")
-    return numbered.withColumns(
-        {"free_before": F.col("partner") - F.col("nth"), "pool": F.lit(entities.size) - F.col("known")}
+def _large_groups(partners: DataFrame) -> DataFrame:
+    """The groups that a sample shows to be large. This chooses only how a group is sorted, never its result."""
+    one_in = max(1, LARGE_GROUP // _SAMPLED_PER_LARGE_GROUP)
+    sample = partners.where(F.pmod(F.xxhash64(*GROUP, "partner"), F.lit(one_in)) == 0)
+    sizes = sample.groupBy(*GROUP).agg(F.count_distinct("partner").alias("sampled"))
+    return sizes.where(F.col("sampled") * one_in > LARGE_GROUP).select(*GROUP)
+
+
+def _rows_of_small_groups(partners: DataFrame) -> DataFrame:
+    free = F.transform(F.sort_array(F.collect_set("partner")), lambda partner, nth: partner - nth)
+    groups = partners.groupBy(*GROUP, "entities").agg(free.alias("free"))
+    rows = groups.selectExpr("*", f"explode(sequence(0, (size(free) - 1) div {PARTNERS_PER_ROW})) AS row")
+    own = F.slice("free", F.col("row").cast("int") * PARTNERS_PER_ROW + 1, PARTNERS_PER_ROW + 1)
+    return rows.select(*GROUP, "entities", F.size("free").cast("long").alias("known"), "row", own.alias("free"))
+
+
+def _rows_of_large_groups(partners: DataFrame) -> DataFrame:
+    numbered = number_rows(partners.distinct(), "nth", ["partner"], GROUP, size="known")
+    nth, own_row = F.col("nth"), F.expr(f"nth div {PARTNERS_PER_ROW}")
+    rows = F.when((nth > 0) & (nth % PARTNERS_PER_ROW == 0), F.array(own_row, own_row - 1)).otherwise(F.array(own_row))
+    in_rows = numbered.withColumn("row", F.explode(rows)).groupBy(*GROUP, "entities", "known", "row")
+    return in_rows.agg(F.collect_list(F.col("partner") - nth).alias("free"))
+
+
+def _partner_rows(facts: DataFrame, entities: IdSet, sides: Sequence[str]) -> DataFrame:
+    """The distinct partners of every group in ascending order, cut into short rows.
+
+    For each partner of a row, and for the first of the next, ``free`` holds the number of pool entities below it.
+    ``earlier`` partners come before the row. It locates the pool's entities from number ``start`` up to ``stop``.
+    """
+    partners = entities.to_positions(by_side(facts, sides), "partner")
+    partners = partners.select(*GROUP, "partner", F.lit(entities.size).cast("long").alias("entities"))
+    large = materialize(_large_groups(partners))
+    if large.isEmpty():
+        rows = _rows_of_small_groups(partners)
+    else:
+        rows = _rows_of_small_groups(partners.join(large, list(GROUP), "left_anti"))
+        rows = rows.union(_rows_of_large_groups(partners.join(large, list(GROUP), "left_semi")))
+    intervals = rows.selectExpr(
+        *GROUP,
+        "known",
+        "entities - known AS pool",
+        "free",
+        f"row * {PARTNERS_PER_ROW} AS earlier",
+        "if(row = 0, 0, array_min(free)) AS start",
+        # An empty pool keeps its last row, which tells that it is empty.
+        f"if((row + 1) * {PARTNERS_PER_ROW} >= known, greatest(entities - known, 1), array_max(free)) AS stop",
     )
+    return intervals.where(F.col("start") < F.col("stop"))
+
+
+def _position_in_row(n: Column) -> Column:
+    """The position among all entities of a pool's entity number ``n``, given the row that locates it, if any."""
+    partners_below = F.col("earlier") + F.size(F.filter("free", lambda free: free <= n))
+    return n + F.coalesce(partners_below, F.lit(0))
 
 
 def pool_sizes(facts: DataFrame, entities: IdSet) -> DataFrame:
     """Per group: its ``known`` partners, the size of its ``pool`` and the smallest id in it, ``first_free``."""
-    groups = _numbered_partners(facts, entities, SIDES).groupBy(*GROUP, "known", "pool")
-    first_free = F.when(F.col("pool") > 0, F.count_if(F.col("free_before") == 0))
-    return entities.to_ids(groups.agg(first_free.alias("first_free")), "first_free")
+    first_rows = _partner_rows(facts, entities, SIDES).where(F.col("start") == 0)
+    first_free = F.when(F.col("pool") > 0, _position_in_row(F.lit(0)))
+    return entities.to_ids(first_rows.select(*GROUP, "known", "pool", first_free.alias("first_free")), "first_free")
 
 
 class Pools:
     """Finds the n-th entity of any pool without listing the pool and without trial and error.
 
-    Entity number ``n`` of a pool lies at position ``n`` plus the number of partners with ``free_before <= n``.
-    A group's sorted partners are cut into short rows, each of which answers one interval of draws. The draws
-    are also cut into equal cells, as many as there are rows, so that a draw finds its row by an equi-join on
-    its cell and meets at most two rows on average. A hub that knows nearly every entity thus costs no more per
-    draw than any other group.
+    Entity number ``n`` of a pool lies at position ``n`` plus the number of partners that have at most ``n`` pool
+    entities below them. Each short row of partners answers that for one interval of ``n``. The pool is also cut
+    into equal cells, about as many as there are rows, so that a draw finds its row by an equi-join on its cell
+    and meets about two rows on average. A hub that knows nearly every entity thus costs no more per draw than
+    any other group.
     """
 
     def __init__(self, facts: DataFrame, entities: IdSet, sides: Sequence[str] = SIDES):
         self._entities = entities
-        self._rows = materialize(self._cut_into_rows(_numbered_partners(facts, entities, sides)))
-
-    @staticmethod
-    def _cut_into_rows(partners: DataFrame) -> DataFrame:
-        nth, row, pool, free = F.col("nth"), F.col("row"), F.col("pool"), F.col("free")
-        own_row = F.expr(f"nth div {PARTNERS_PER_ROW}")
-        # The first partner of a row also joins the row before, to tell it where its interval ends.
-        rows = F.when((nth > 0) & (nth % PARTNERS_PER_ROW == 0), F.array(own_row, own_row - 1))
-        packed = (
-            partners.withColumn("row", F.explode(rows.otherwise(F.array(own_row))))
-            .groupBy(*GROUP, "known", "pool", "row")
-            .agg(F.collect_list("free_before").alias("free"))
-        )
-        last_row = F.expr(f"(known - 1) div {PARTNERS_PER_ROW}")
-        intervals = packed.select(
-            *GROUP,
-            "pool",
-            "free",
-            (row * PARTNERS_PER_ROW).alias("earlier"),
-            F.when(row == 0, 0).otherwise(F.array_min(free)).alias("start"),
-            # An empty pool keeps one row, which tells that it is empty.
-            F.when(row == last_row, F.greatest(pool, F.lit(1))).otherwise(F.array_max(free)).alias("stop"),
-            (F.floor(pool / (last_row + 1)) + 1).alias("cell_width"),
-        ).where(F.col("start") < F.col("stop"))
+        rows = _partner_rows(facts, entities, sides)
+        rows = rows.withColumn("cell_width", F.expr(f"pool div (known div {PARTNERS_PER_ROW} + 1) + 1"))
         cells = F.expr("sequence(start div cell_width, (stop - 1) div cell_width)")
-        return intervals.withColumn("cell", F.explode(cells))
+        self._rows = materialize(rows.withColumn("cell", F.explode(cells)))
 
     def pick(self, requests: DataFrame) -> DataFrame:
         """For rows with ``side, anchor, r, draw``, add the ``pool`` size and the ``negative`` that the draw selects.
@@ -127,6 +155,5 @@ class Pools:
         n = F.col("_n")
         same_cell = [F.col(name) == F.col(f"_{name}") for name in key]
         matched = located.join(rows, [*same_cell, n >= F.col("start"), n < F.col("stop")], "left")
-        partners_below = F.col("earlier") + F.size(F.filter("free", lambda free_before: free_before <= n))
-        picked = matched.select(*requests.columns, "pool", (n + F.coalesce(partners_below, F.lit(0))).alias("negative"))
+        picked = matched.select(*requests.columns, "pool", _position_in_row(n).alias("negative"))
         return self._entities.to_ids(picked, "negative")

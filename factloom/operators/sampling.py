@@ -7,14 +7,14 @@ is no known fact. The same seed gives the same pairs, however the input is order
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factloom.functions.draws import random_long, uniform
 from factloom.operators.id_sets import IdSet
 from factloom.operators.numbering import number_repeated_rows
-from factloom.operators.partners import HEAD, TAIL, Pools, by_side
-from factloom.operators.training_set import TRIPLE, TrainingSet, count_relations, tail_probability
+from factloom.operators.partners import HEAD, TAIL, Pools, by_side, of_side
+from factloom.operators.training_set import TRIPLE, TrainingSet, count_ends, count_relations, tail_probability
 from factloom.session import run_together
 from factloom.storage.scratch import materialize
 
@@ -102,14 +102,38 @@ def corrupt_side(training: TrainingSet, side: str, seed: int) -> DataFrame:
 
 def negatives_for(training: TrainingSet, triples: DataFrame, draw: str) -> DataFrame:
     """For triples with known ids, the negative tail and head that their unique ``draw`` column selects."""
-    requests = by_side(training.dictionaries.keep_known(triples)).select(F.col(draw).alias("draw"), "side", "anchor", "r")
+    known = training.dictionaries.keep_known(triples)
+    requests = by_side(known).select(F.col(draw).alias("draw"), "side", "anchor", "r")
     picked = Pools(training.valid(), training.dictionaries.entity_ids).pick(requests)
-    wanted = (("tail_pool", TAIL, "pool"), ("nt", TAIL, "negative"), ("head_pool", HEAD, "pool"), ("nh", HEAD, "negative"))
     return picked.groupBy(F.col("draw").alias(draw)).agg(
-        *[F.max(F.when(F.col("side") == side, F.col(column))).alias(name) for name, side, column in wanted]
+        of_side(TAIL, "pool").alias("tail_pool"),
+        of_side(TAIL, "negative").alias("nt"),
+        of_side(HEAD, "pool").alias("head_pool"),
+        of_side(HEAD, "negative").alias("nh"),
     )
 
 
+def hold_out(facts: DataFrame, share: float, seed: int) -> DataFrame:
+    """The distinct facts with their ``split``: 'test' for up to about ``share`` of them, and else 'train'.
+
+    All facts between the same two entities, in either direction, stay together, so that no test can be answered
+    by recalling its reverse. A fact is held out only if its entities and its relation remain in training.
+    """
+    ends = F.least("h", "t"), F.greatest("h", "t")
+    marked = materialize(facts.distinct().withColumn("drawn", uniform(random_long(seed, "hold out", *ends)) < share))
+    kept, drawn = marked.where(~F.col("drawn")), marked.where("drawn")
+    entities = materialize(count_ends(kept).select("id", "freq"))
+    counted = (
+        drawn.join(materialize(kept.groupBy("r").count()), "r", "left")
+        .join(entities.toDF("h", "h_count"), "h", "left")
+        .join(entities.toDF("t", "t_count"), "t", "left")
+    )
+    # Two entities have at most two distinct facts per relation, which bounds this window.
+    learnable = F.every(F.expr("count + h_count + t_count IS NOT NULL")).over(Window.partitionBy(*ends))
+    decided = counted.select(*TRIPLE, F.when(learnable, "test").otherwise("train").alias("split"))
+    return decided.union(kept.select(*TRIPLE, F.lit("train")))
+
+
 def audit_pairs(training: TrainingSet, pairs: DataFrame) -> DataFrame:
     """Add a ``verdict`` to logged pairs: 'ok', or the first rule of sampling that the pair breaks."""
     facts = materialize(training.triples.select(*TRIPLE).dropna().distinct()).withColumn("found", F.lit(True))

@@ -22,8 +22,8 @@ def _in_lanes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
 
 
-def _merged(sketch: str) -> Column:
-    return F.theta_union_agg(sketch, THETA_BITS)
+def _estimate(sketches: str) -> Column:
+    return F.theta_sketch_estimate(F.theta_union_agg(sketches, THETA_BITS)).alias(sketches)
 
 
 def dictionary_sizes(triples: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ def dictionary_sizes(triples: DataFrame) -> DataFrame:
     lanes = materialize(lanes)
     sizes = [
         F.coalesce(F.sum("statements"), F.lit(0)).alias("statements"),
-        *[F.theta_sketch_estimate(_merged(name)).alias(name) for name in ("entities", "relations")],
+        _estimate("entities"),
+        _estimate("relations"),
     ]
     return lanes.groupBy("lang").agg(*sizes).unionByName(lanes.agg(*sizes), allowMissingColumns=True)
 
@@ -52,9 +53,7 @@ def relation_counts(triples: DataFrame) -> DataFrame:
         F.theta_sketch_agg("h", THETA_BITS).alias("heads"),
         F.theta_sketch_agg("t", THETA_BITS).alias("tails"),
     )
-    counts = lanes.groupBy("r").agg(
-        F.sum("freq").alias("freq"), *[F.theta_sketch_estimate(_merged(name)).alias(name) for name in ("heads", "tails")]
-    )
+    counts = lanes.groupBy("r").agg(F.sum("freq").alias("freq"), _estimate("heads"), _estimate("tails"))
     return counts.withColumn("p_tail", tail_probability())
 
 

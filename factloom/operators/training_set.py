@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from factloom.operators.dictionaries import Dictionaries
 
 TRIPLE = ("h", "r", "t")
+# The customary mean number of partners from which an end of a relation counts as many.
+MANY_PARTNERS = 1.5
 
 
 @dataclass(frozen=True)
@@ -82,6 +84,16 @@ def tail_probability() -> Column:
     return F.try_divide("heads", F.col("heads") + F.col("tails"))
 
 
+def relation_categories(triples: DataFrame) -> DataFrame:
+    """Per relation ``r`` that occurs: its ``category``, such as 'N-1' for many heads that share one tail."""
+
+    def side(other_ends: str) -> Column:
+        return F.when(F.col("freq") / F.col(other_ends) < MANY_PARTNERS, "1").otherwise("N")
+
+    category = F.concat_ws("-", side("tails"), side("heads"))
+    return count_relations(triples.distinct()).select("r", category.alias("category"))
+
+
 def relation_profile(training: TrainingSet) -> DataFrame:
     """Every dictionary relation with its counts and ratios. An unused one has zero counts and null ratios."""
     relations = training.dictionaries.relations.select(F.col("id").alias("r"))

@@ -8,13 +8,12 @@ from factloom.embedding.models import NORMS, built_in_model
 from factloom.embedding.relation_prediction import rank_relations
 from factloom.embedding.scoring import Scorer
 from factloom.jobs import evaluation
-from factloom.operators.training_set import TRIPLE, count_ends
+from factloom.operators.training_set import TRIPLE, count_ends, relation_categories
 from factloom.sources.tables import read_dictionaries, read_parameters, read_table, read_training_set
 from factloom.storage.scratch import output_folder
 
 
-def translation_scorer(spark: SparkSession, data_dir: str) -> Scorer:
-    """The saved translation model under the L1 norm."""
+def _translation_scorer(spark: SparkSession, data_dir: str) -> Scorer:
     return Scorer(read_parameters(spark, data_dir), {"translation": built_in_model()})
 
 
@@ -34,46 +33,46 @@ def encode_test_names(spark: SparkSession, data_dir: str, output: str | None = N
 
 def evaluate_named_tests(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 1) -> DataFrame:
     """The hit rate on the named tests, once with unknown names as id 0 and once with their lines dropped."""
-    lines, scorer = read_table(spark, data_dir, "test_lines"), translation_scorer(spark, data_dir)
+    lines, scorer = read_table(spark, data_dir, "test_lines"), _translation_scorer(spark, data_dir)
     return evaluation.evaluate_named(lines, read_dictionaries(spark, data_dir), scorer, output_folder(spark, output), k)
 
 
 def predict_relations(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` most plausible relations, by name, for each held-out head and tail."""
     pairs = _tests(spark, data_dir).select("test_id", "h", "t")
-    best = relation_prediction.best_relations(pairs, translation_scorer(spark, data_dir), k)
+    best = relation_prediction.best_relations(pairs, _translation_scorer(spark, data_dir), k)
     named = best.join(read_table(spark, data_dir, "relation_names"), "relation_id", "left")
     return named.select("test_id", "position", "relation_id", "name", "score")
 
 
 def rank_true_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank of each test's true relation, raw and with the other known facts of its head and tail left out."""
-    ranks = rank_relations(_tests(spark, data_dir), translation_scorer(spark, data_dir), _all_facts(spark, data_dir))
+    ranks = rank_relations(_tests(spark, data_dir), _translation_scorer(spark, data_dir), _all_facts(spark, data_dir))
     return ranks.select("test_id", "score", F.col("rank").alias("raw_rank"), "filtered_rank", "best")
 
 
 def hits_at_k(spark: SparkSession, data_dir: str, max_k: int = 10) -> DataFrame:
     """The hit rate of relation prediction for every k up to ``max_k``, under both norms."""
     scorer = Scorer(read_parameters(spark, data_dir), {norm: built_in_model(norm=norm) for norm in NORMS})
-    curve = relation_prediction.hit_curve(rank_relations(_tests(spark, data_dir), scorer), list(NORMS), range(1, max_k + 1))
-    return curve.withColumnRenamed("model", "norm")
+    ranks = rank_relations(_tests(spark, data_dir), scorer)
+    return relation_prediction.hit_curve(ranks, list(NORMS), range(1, max_k + 1)).withColumnRenamed("model", "norm")
 
 
 def hits_by_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit rate per true relation, with the relation it is most often mistaken for."""
-    ranks = rank_relations(_tests(spark, data_dir), translation_scorer(spark, data_dir))
+    ranks = rank_relations(_tests(spark, data_dir), _translation_scorer(spark, data_dir))
     return relation_prediction.hit_rates_by_relation(ranks)
 
 
 def hits_by_entity_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit rate on unseen, rare and frequent entities."""
-    ranks = rank_relations(_tests(spark, data_dir), translation_scorer(spark, data_dir))
+    ranks = rank_relations(_tests(spark, data_dir), _translation_scorer(spark, data_dir))
     return relation_prediction.hit_rates_by_frequency(ranks, count_ends(read_training_set(spark, data_dir).valid()))
 
 
 def _evaluate(spark: SparkSession, data_dir: str, output: str | None, model: str) -> DataFrame:
-    saved = read_parameters(spark, data_dir)
-    return evaluation.evaluate_model(_tests(spark, data_dir), saved, built_in_model(model), output_folder(spark, output))
+    tests, saved = _tests(spark, data_dir), read_parameters(spark, data_dir)
+    return evaluation.evaluate_model(tests, saved, built_in_model(model), output_folder(spark, output))
 
 
 def evaluate_hyperplane(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -97,6 +96,15 @@ def rank_true_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_prediction.rank_entities(_tests(spark, data_dir), _all_facts(spark, data_dir), saved).drop(*TRIPLE)
 
 
+def link_prediction_by_category(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Link prediction quality on 1-1, 1-N, N-1 and N-N relations, which shows where a plain translation fails."""
+    ranks = link_prediction.rank_entities(
+        _tests(spark, data_dir), _all_facts(spark, data_dir), read_parameters(spark, data_dir)
+    )
+    categories = relation_categories(read_training_set(spark, data_dir).valid())
+    return link_prediction.summarize_by_category(ranks, categories, k)
+
+
 def approx_tail_prediction(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Complete each held-out head and relation with ``k`` plausible tails, without scoring every entity."""
     return neighbors.likely_tails(_tests(spark, data_dir), read_parameters(spark, data_dir), k)

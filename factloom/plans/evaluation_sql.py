@@ -102,3 +102,13 @@ SELECT test_id, side, row_number() OVER ranking AS raw_rank,
 FROM scored LEFT JOIN facts f ON f.h = new_h AND f.r = scored.r AND f.t = new_t
 WINDOW ranking AS (PARTITION BY test_id, side ORDER BY score, id)
 QUALIFY id = truth"""
+
+LINK_PREDICTION_BY_CATEGORY = f"""
+WITH {VALID},
+categories AS (
+    SELECT r, if(count(*) / count(DISTINCT t) < 1.5, '1', 'N') || '-'
+        || if(count(*) / count(DISTINCT h) < 1.5, '1', 'N') AS label
+    FROM (SELECT DISTINCT * FROM valid) GROUP BY r)
+SELECT coalesce(label, 'unseen') AS category, side, count(*) AS tests, avg(filtered_rank) AS mean_rank,
+    avg(1 / filtered_rank) AS mean_reciprocal_rank, 100 * count(*) FILTER (filtered_rank <= 10) / count(*) AS hit_rate
+FROM ({RANK_TRUE_ENTITIES}) JOIN test_triples USING (test_id) LEFT JOIN categories USING (r) GROUP BY ALL"""

@@ -24,21 +24,22 @@ def merge_bundles(spark: SparkSession, data_dir: str, output: str | None = None)
         dictionary.replace(training.dictionaries.entries())
         # A stale id must not be copied: it could come to mean one of the new names.
         triples.replace(training.valid())
-    return upkeep.merge_bundles(read_table(spark, data_dir, "bundle_lines"), dictionary, triples, f"{output}/undecodable")
+    lines = read_table(spark, data_dir, "bundle_lines")
+    return upkeep.merge_bundles(lines, dictionary, triples, f"{output}/undecodable")
 
 
-def export_training_files(spark: SparkSession, data_dir: str, output: str | None = None, single: bool = True) -> DataFrame:
+def export_training_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the training set as the three counted text files, with gap-free ids, and return their lines."""
     output, training = output_folder(spark, output), read_training_set(spark, data_dir)
     set_aside(training.invalid(), f"{output}/unknown_ids")
     compact = training.without_gaps()
-    return bundle_writer.write_training_files(compact.triples, compact.dictionaries, output, single)
+    return bundle_writer.write_training_files(compact.triples, compact.dictionaries, output)
 
 
-def export_vector_files(spark: SparkSession, data_dir: str, output: str | None = None, single: bool = True) -> DataFrame:
+def export_vector_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the saved entity and relation vectors as text, and return each line as read back, with its id."""
     output = output_folder(spark, output)
-    line_ids = bundle_writer.write_vector_files(read_parameters(spark, data_dir), output, single)
+    line_ids = bundle_writer.write_vector_files(read_parameters(spark, data_dir), output)
     lines = bundles.with_vector(read_in_order(spark, output, list(bundles.VECTOR_FILES.values())))
     return lines.join(line_ids, ["file_name", "line_no"]).select("file_name", "line_no", "id", "line", "vals")
 

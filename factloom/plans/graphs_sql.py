@@ -12,7 +12,8 @@ _ITERATION = """
 x{after} AS MATERIALIZED (
     SELECT entity_id, name, out_degree, 0.15 + 0.85 * coalesce(inflow, 0) AS x
     FROM x{before} LEFT JOIN (
-        SELECT t, sum(x / out_degree) AS inflow FROM valid JOIN x{before} ON h = entity_id GROUP BY t) ON t = entity_id)"""
+        SELECT t, sum(x / out_degree) AS inflow
+        FROM valid JOIN x{before} ON h = entity_id GROUP BY t) ON t = entity_id)"""
 
 RANK_FIXED_ITERATIONS = f"""
 WITH {VALID},

@@ -56,7 +56,8 @@ def summed_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged batch's loss gradient per entity and relation, for translation under the squared norm."""
     model = built_in_model(norm="l2")
     saved = read_parameters(spark, data_dir).only(model.parameters)
-    return gradients_by_batch(saved, Batches.logged(read_table(spark, data_dir, "example_pairs"), saved), MarginLoss(model))
+    batches = Batches.logged(read_table(spark, data_dir, "example_pairs"), saved)
+    return gradients_by_batch(saved, batches, MarginLoss(model))
 
 
 def normalize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

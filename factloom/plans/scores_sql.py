@@ -56,7 +56,8 @@ active AS (
 summed AS (
     SELECT batch_no, param, id, i, sum(g) AS g
     FROM (SELECT batch_no, 'relation' AS param, r AS id, i, 2 * x - 2 * y AS g FROM active
-          UNION ALL SELECT batch_no, 'entity', unnest([h, t, nh, nt]), i, unnest([2 * x, -2 * x, -2 * y, 2 * y]) FROM active)
+          UNION ALL
+          SELECT batch_no, 'entity', unnest([h, t, nh, nt]), i, unnest([2 * x, -2 * x, -2 * y, 2 * y]) FROM active)
     GROUP BY ALL)
 SELECT batch_no, param, id, list(g ORDER BY i) AS grad FROM summed GROUP BY ALL"""
 

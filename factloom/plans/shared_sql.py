@@ -6,7 +6,8 @@ _ESCAPE = rf"""\\(?:[tbnrf"''\\]|(?:u|U0000){_NO_SURROGATE}|U(?:000[1-9a-fA-F]|0
 _URI = r'<([^\x00-\x20<>"{}|^`\\]+)>'
 _BLANK = "_:([A-Za-z0-9_-]+)"
 _LITERAL = rf'"((?:[^"\\\r\n]|{_ESCAPE})*)"(?:@([A-Za-z]+(?:-[A-Za-z0-9]+)*)|\^\^{_URI})?'
-_STATEMENT = r"[ \t]*".join(["^", f"(?:{_URI}|{_BLANK})", _URI, f"(?:{_URI}|{_BLANK}|{_LITERAL})", r"\.", r"(?:#[^\r\n]*)?$"])
+_TERMS = [f"(?:{_URI}|{_BLANK})", _URI, f"(?:{_URI}|{_BLANK}|{_LITERAL})"]
+_STATEMENT = r"[ \t]*".join(["^", *_TERMS, r"\.", r"(?:#[^\r\n]*)?$"])
 
 # parsed: every dump line with its status; statements: its triples; flush: those of lines that start with '<'.
 PARSED = rf"""
@@ -24,7 +25,8 @@ parsed AS (
             regexp_extract_all(m.body, '[^\\]+|\\u.{{4}}|\\U.{{8}}|\\.'),
             lambda piece: CASE WHEN piece[1] <> '\' THEN piece
                 WHEN length(piece) > 2 THEN chr(('0x' || piece[3:])::INTEGER)
-                ELSE translate(piece[2], 'tbnrf', chr(9) || chr(8) || chr(10) || chr(13) || chr(12)) END), ''), '') AS o,
+                ELSE translate(piece[2], 'tbnrf', chr(9) || chr(8) || chr(10) || chr(13) || chr(12))
+                END), ''), '') AS o,
         CASE WHEN m.o_uri <> '' THEN 'uri' WHEN m.o_blank <> '' THEN 'blank' ELSE 'literal' END AS o_kind,
         nullif(m.tag, '') AS o_lang, nullif(m.datatype, '') AS o_datatype
     FROM matched),
@@ -69,7 +71,7 @@ relations AS MATERIALIZED (
 
 
 def miss(model: str, head: str = "head", relation: str = "relation", tail: str = "tail") -> str:
-    """The list by which a triple misses under a model, given three table aliases. It holds nulls if an array is null."""
+    """The list by which a triple misses under a model, given three table aliases; nulls if an array is null."""
     step = f"{head}.vec[i] + {relation}.vec[i] - {tail}.vec[i]"
     translation = f"list_transform(range(1, 101), lambda i: {step})"
     if model == "translation":
@@ -84,7 +86,8 @@ def miss(model: str, head: str = "head", relation: str = "relation", tail: str =
     else:
         direction = f"{relation}.transfer"
         factor = f"list_dot_product({head}.vec, {head}.transfer) - list_dot_product({tail}.vec, {tail}.transfer)"
-    return f"list_transform([{factor}], lambda c: list_transform(range(1, 101), lambda i: {step} + c * {direction}[i]))[1]"
+    moved = f"list_transform(range(1, 101), lambda i: {step} + c * {direction}[i])"
+    return f"list_transform([{factor}], lambda c: {moved})[1]"
 
 
 def l1(vector: str) -> str:

@@ -48,10 +48,13 @@ JOIN relation_ids relation ON relation.lang = links.lang AND relation.name = p
 JOIN entity_ids tail ON tail.lang = links.lang AND tail.name = o"""
 
 _COMPARABLE_FACTS = """
-SELECT lang, dataset, s, p, o, o_kind, o_lang, o_datatype FROM {} WHERE s_kind = 'uri' AND o_kind IN ('uri', 'literal')"""
+SELECT lang, dataset, s, p, o, o_kind, o_lang, o_datatype
+FROM {} WHERE s_kind = 'uri' AND o_kind IN ('uri', 'literal')"""
 
 RELEASE_DIFF = f"""
-WITH {PARSED}, earlier AS ({_COMPARABLE_FACTS.format("stored_triples")}), later AS ({_COMPARABLE_FACTS.format("statements")})
+WITH {PARSED},
+earlier AS ({_COMPARABLE_FACTS.format("stored_triples")}),
+later AS ({_COMPARABLE_FACTS.format("statements")})
 SELECT 'added' AS change, * FROM (FROM later EXCEPT FROM earlier)
 UNION ALL SELECT 'removed', * FROM (FROM earlier EXCEPT FROM later)"""
 

@@ -9,6 +9,7 @@ from factloom.operators.partners import HEAD, TAIL
 from factloom.session import run_together
 from factloom.sources.tables import read_table, read_training_set
 from factloom.storage.scratch import materialize, output_folder, write_table
+from factloom.storage.versions import write_split
 
 
 def decode_triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,14 @@ def sorted_triples(spark: SparkSession, data_dir: str, output: str | None = None
     return triples
 
 
+def split_held_out(
+    spark: SparkSession, data_dir: str, output: str | None = None, share: float = 0.1, seed: int = 0
+) -> DataFrame:
+    """Split the distinct valid triples into a training set and a fair test set, stored in a folder each."""
+    split = sampling.hold_out(read_training_set(spark, data_dir).valid(), share, seed)
+    return write_split(split, output_folder(spark, output), ["split"])
+
+
 def negative_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per head and relation, and per tail and relation: the known partners and the entities left as negatives."""
     training = read_training_set(spark, data_dir)
@@ -57,7 +66,8 @@ def negative_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negatives_by_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable negative tail and head for each held-out triple, selected by its ``test_id``."""
-    return sampling.negatives_for(read_training_set(spark, data_dir), read_table(spark, data_dir, "test_triples"), "test_id")
+    tests = read_table(spark, data_dir, "test_triples")
+    return sampling.negatives_for(read_training_set(spark, data_dir), tests, "test_id")
 
 
 def draw_triples(spark: SparkSession, data_dir: str, draws: int | None = None, seed: int = 0) -> DataFrame:

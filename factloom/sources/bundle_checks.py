@@ -61,11 +61,13 @@ def validate(lines: DataFrame, offenders: str) -> DataFrame:
         F.count_if("record").alias("records"),
         F.count_if(~F.col("header") & ~F.col("record")).alias("bad_lines"),
     )
+    id_uses = entries.groupBy(*_FILE, "id").agg(F.count("*").alias("id_uses"))
+    name_uses = entries.groupBy(*_FILE, "name").agg(F.count("*").alias("name_uses"))
     summary, ids, repeated_names = run_together(
         lines.sparkSession,
         lambda: materialize(counts),
-        lambda: materialize(entries.groupBy(*_FILE, "id").agg(F.count("*").alias("id_uses"))),
-        lambda: materialize(entries.groupBy(*_FILE, "name").agg(F.count("*").alias("name_uses")).where("name_uses > 1")),
+        lambda: materialize(id_uses),
+        lambda: materialize(name_uses.where(F.col("name_uses") > 1)),
     )
     faults = _faulty_entries(entries, summary, ids, repeated_names).union(_faulty_triples(lines, ids))
     unreadable = unreadable_lines(lines).select(*_LINE, F.lit("neither header nor record"), F.lit(False))

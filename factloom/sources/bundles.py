@@ -75,7 +75,8 @@ def is_triple() -> Column:
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:
     """The lines of dictionary and triple files that are no header, entry or triple."""
-    return lines.where((_in_files(DICTIONARY_FILES) | _in_files(TRIPLE_FILES)) & ~(is_header() | is_entry() | is_triple()))
+    readable = is_header() | is_entry() | is_triple()
+    return lines.where((_in_files(DICTIONARY_FILES) | _in_files(TRIPLE_FILES)) & ~readable)
 
 
 def parse_entries(lines: DataFrame) -> DataFrame:
@@ -109,7 +110,8 @@ def with_vector(lines: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     """Add ``vals``: the line's numbers if it has exactly ``dimension`` finite decimals, and otherwise null."""
     line = F.col("line")
     numbers = F.when(has_fields(line, one_or_more(DECIMAL)), split_fields(line).try_cast("array<double>"))
-    return lines.withColumn("vals", numbers).withColumn("vals", F.when(is_usable(F.col("vals"), dimension), F.col("vals")))
+    vals = F.col("vals")
+    return lines.withColumn("vals", numbers).withColumn("vals", F.when(is_usable(vals, dimension), vals))
 
 
 def parse_vectors(lines: DataFrame, dimension: int = DIMENSION) -> DataFrame:
@@ -126,7 +128,9 @@ def parse_models(lines: DataFrame, dimension: int = DIMENSION) -> Parameters:
     return Parameters(built_in_model(dimension=dimension).parameters, tables, by=("bundle_id",))
 
 
-def read_training_files(spark: SparkSession, folder: str, rejects: str | None = None, order: str = "htr") -> TrainingSet:
+def read_training_files(
+    spark: SparkSession, folder: str, rejects: str | None = None, order: str = "htr"
+) -> TrainingSet:
     """The training set in one folder. Unreadable lines go to the table ``rejects``, if that is given."""
     files.require(spark, *[f"{folder}/{name}" for name in TRAINING_FILES])
     lines = read_bundles(spark, folder, TRAINING_FILES)

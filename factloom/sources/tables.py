@@ -37,7 +37,8 @@ def read_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_dictionaries(spark: SparkSession, data_dir: str) -> Dictionaries:
     """The dictionaries of the training set."""
-    return Dictionaries(*[read_table(spark, data_dir, name).toDF("id", "name") for name in ("entity_names", "relation_names")])
+    entities = read_table(spark, data_dir, "entity_names").toDF("id", "name")
+    return Dictionaries(entities, read_table(spark, data_dir, "relation_names").toDF("id", "name"))
 
 
 def read_training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
@@ -47,6 +48,9 @@ def read_training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
 
 def read_parameters(spark: SparkSession, data_dir: str) -> Parameters:
     """The saved state of the four built-in models. It stays in single precision until it is computed with."""
-    entities = read_table(spark, data_dir, "entity_params").toDF("id", "entity", "entity_transfer")
-    relations = read_table(spark, data_dir, "relation_params").toDF("id", "relation", "normal", "relation_transfer", "matrix")
-    return Parameters(standard_parameters(), {ENTITY: entities, RELATION: relations})
+    entities, relations = read_table(spark, data_dir, "entity_params"), read_table(spark, data_dir, "relation_params")
+    tables = {
+        ENTITY: entities.toDF("id", "entity", "entity_transfer"),
+        RELATION: relations.toDF("id", "relation", "normal", "relation_transfer", "matrix"),
+    }
+    return Parameters(standard_parameters(), tables)

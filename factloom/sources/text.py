@@ -41,7 +41,8 @@ def write_in_order(
     """Write the files ``folder/file_name``, each with its ``line`` values by ascending ``line_no``.
 
     The lines are sorted and written in parallel, as numbered parts. With ``single``, the parts of a file are
-    then joined; otherwise ``file_name`` becomes a folder of them, which ``read_in_order`` reads just as well.
+    then joined, within the limit of ``WorkFolder.join_parts``. Otherwise ``file_name`` becomes a folder of them,
+    which ``read_in_order`` reads just as well.
     The ``expected`` files are created even if they have no lines.
     """
     spark = lines.sparkSession
@@ -56,7 +57,8 @@ def write_in_order(
             parts[bytes.fromhex(name).decode()].append((int(task), path))
         for name, numbered in parts.items():
             paths = [path for _, path in sorted(numbered)]
-            files.rename(spark, staging.join_parts(paths) if single else paths[0].rpartition("/")[0], f"{folder}/{name}")
+            joined = staging.join_parts(paths) if single else None
+            files.rename(spark, joined or paths[0].rpartition("/")[0], f"{folder}/{name}")
     finally:
         staging.remove()
     for name in set(expected) - set(parts):
@@ -78,11 +80,15 @@ def read_in_order(spark: SparkSession, folders: str, file_names: Sequence[str])
     )
     lines = materialize(scanned)
     location = f"/([^/]*)/({'|'.join(map(re.escape, file_names))})(?:/part-[^/]*)?$"
-    splits = lines.groupBy("path", "offset").agg(F.count("*").alias("lines"), F.min("row").alias("first")).withColumns(
-        {"folder": decode_path(F.regexp_extract("path", location, 1)), "file_name": F.regexp_extract("path", location, 2)}
+    splits = lines.groupBy("path", "offset").agg(
+        F.count("*").alias("lines"),
+        F.min("row").alias("first"),
+        decode_path(F.regexp_extract("path", location, 1)).alias("folder"),
+        F.regexp_extract("path", location, 2).alias("file_name"),
     )
-    same_file = Window.partitionBy(F.regexp_replace("path", "/part-[^/]*$", "")).orderBy(F.length("path"), "path", "offset")
-    shift = F.sum("lines").over(same_file) - F.col("lines") - F.col("first") + 1
+    whole_file = F.regexp_replace("path", "/part-[^/]*$", "")
+    in_order = Window.partitionBy(whole_file).orderBy(F.length("path"), "path", "offset")
+    shift = F.sum("lines").over(in_order) - F.col("lines") - F.col("first") + 1
     shifts = materialize(splits.withColumn("shift", shift))
     return lines.join(shifts, ["path", "offset"]).select(
         "folder", "file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line"

@@ -1,10 +1,15 @@
 """File operations on whatever file system a path names (HDFS, object store or local), through Hadoop."""
 
+import logging
 from collections.abc import Sequence
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
+MAX_COPIED_BYTES = 1 << 30
 _COPY_BUFFER_BYTES = 1 << 20
 
 
@@ -50,22 +55,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 def read_small_file(spark: SparkSession, path: str) -> bytes:
     """The content of a small file, such as a commit record."""
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes())
-    finally:
-        stream.close()
 
 
 def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see either whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
     system, location = _locate(spark, draft)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
     rename(spark, draft, path)
 
 
@@ -76,32 +75,33 @@ class WorkFolder:
         self._spark = spark
         self.path = f"{parent}/{label}-{uuid4().hex}"
 
-    def join_parts(self, parts: Sequence[str]) -> str:
+    def join_parts(self, parts: Sequence[str]) -> str | None:
         """Join part files of this folder into one file and return its path.
 
-        HDFS links the blocks without moving them. Elsewhere the bytes are copied through a fixed buffer.
+        HDFS links the blocks without moving them, at any size. Elsewhere one process has to copy the bytes, so
+        parts of more than ``MAX_COPIED_BYTES`` in all are left as they are, and None is returned.
         """
         if len(parts) == 1:
             return parts[0]
-        system, first = _locate(self._spark, parts[0])
+        joined = f"{parts[0].rpartition('/')[0]}/joined"
+        system, target = _locate(self._spark, joined)
         to_path = _hadoop(self._spark, "fs.Path")
-        if system.hasPathCapability(first, "fs.capability.paths.concat"):
-            others = self._spark.sparkContext._gateway.new_array(to_path, len(parts) - 1)
-            for index, part in enumerate(parts[1:]):
-                others[index] = to_path(part)
-            system.concat(first, others)
-            return parts[0]
-        joined = f"{self.path}/joined-{uuid4().hex}"
-        sink = system.create(to_path(joined), False)
-        try:
-            for part in parts:
-                source = system.open(to_path(part))
-                try:
-                    _hadoop(self._spark, "io.IOUtils").copyBytes(source, sink, _COPY_BUFFER_BYTES)
-                finally:
-                    source.close()
-        finally:
-            sink.close()
+        sources = self._spark.sparkContext._gateway.new_array(to_path, len(parts))
+        for index, part in enumerate(parts):
+            sources[index] = to_path(part)
+
+        if system.hasPathCapability(target, "fs.capability.paths.concat"):
+            # File systems differ in whether they keep what the target held, so it starts out empty.
+            system.create(target, False).close()
+            system.concat(target, sources)
+        elif sum(system.getFileStatus(source).getLen() for source in sources) <= MAX_COPIED_BYTES:
+            with closing(system.create(target, False)) as sink:
+                for source in sources:
+                    with closing(system.open(source)) as stream:
+                        _hadoop(self._spark, "io.IOUtils").copyBytes(stream, sink, _COPY_BUFFER_BYTES)
+        else:
+            logger.warning("a file is too large to join on this file system and stays a folder of ordered parts")
+            return None
         return joined
 
     def remove(self) -> None:

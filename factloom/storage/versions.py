@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 from factloom.storage import files
 
 
-def read_split(spark: SparkSession, base: str, parts: Sequence[str], schema: StructType, by: Sequence[str]) -> DataFrame:
+def _read_split(
+    spark: SparkSession, base: str, parts: Sequence[str], schema: StructType, by: Sequence[str]
+) -> DataFrame:
     """Read ``parts``, folders at or under ``base`` that ``write_split`` wrote, with the columns of ``schema``."""
     rows = spark.read.schema(schema).option("basePath", base).parquet(*parts).select(schema.names)
     # Spark reads the folder of an empty string back as null.
@@ -26,7 +28,7 @@ def read_split(spark: SparkSession, base: str, parts: Sequence[str], schema: Str
 def write_split(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
     """Write and return a Parquet table with a folder per value of ``by``. A hot value gets many files."""
     (rows.hint("rebalance", *by) if by else rows).write.partitionBy(*by).parquet(path)
-    return read_split(rows.sparkSession, path, [path], rows.schema, by)
+    return _read_split(rows.sparkSession, path, [path], rows.schema, by)
 
 
 def run_once(spark: SparkSession, folder: str, write: Callable[[str], Any]) -> None:
@@ -81,9 +83,13 @@ class VersionedTable:
         self._log = CommitLog(spark, folder)
         self._split_by = list(split_by)
 
+    def version(self) -> int:
+        """The number of the current version; 0 if none was committed."""
+        return max(self._log.versions(), default=0)
+
     def exists(self) -> bool:
         """Whether any version was committed."""
-        return bool(self._log.versions())
+        return self.version() > 0
 
     def notes(self) -> dict[str, Any]:
         """The notes of the current version."""
@@ -100,7 +106,7 @@ class VersionedTable:
             raise FileNotFoundError(f"no table in {self._log.folder}")
         parts = [f"{self._log.data}/{part}" for part in record["parts"]]
         schema = StructType.fromJson(record["schema"])
-        return read_split(self._log.spark, self._log.data, parts, schema, record["split_by"])
+        return _read_split(self._log.spark, self._log.data, parts, schema, record["split_by"])
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` to the table."""

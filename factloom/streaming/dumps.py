@@ -54,12 +54,13 @@ class IngestStatements(StreamJob):
         parsed = parse_lines(use_all_cores(rows, "line_id")).persist()
         classes = (has_status(STATEMENT), has_status(STATEMENT) & is_link(), has_status(MALFORMED), has_status(SKIPPED))
         ones = [holds.cast("long").alias(name) for name, holds in zip(_LOAD_COUNTS, classes)]
+        hour = full_hour("fetched_at").alias("hour")
         try:
             run_together(
                 self.spark,
                 lambda: self.statements.add(parsed.where(has_status(STATEMENT)).drop("line", "status", "flush"), batch),
                 lambda: self.malformed.add(with_reason(parsed.where(has_status(MALFORMED))), batch),
-                lambda: self.counts.add(parsed.select("file_name", full_hour("fetched_at").alias("hour"), *ones), batch),
+                lambda: self.counts.add(parsed.select("file_name", hour, *ones), batch),
             )
         finally:
             parsed.unpersist()

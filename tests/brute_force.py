@@ -19,13 +19,15 @@ PARAMS = {
 
 def dictionary_ids(data_dir):
     """The entity ids and the relation ids, ascending."""
-    return [sorted(key for (key,) in table_rows(data_dir, f"{kind}_names", f"{kind}_id")) for kind in ("entity", "relation")]
+    tables = [table_rows(data_dir, f"{kind}_names", f"{kind}_id") for kind in ("entity", "relation")]
+    return [sorted(key for (key,) in rows) for rows in tables]
 
 
 def valid_rows(data_dir, table="train_triples"):
     """The ``h, r, t`` rows whose ids are all in the dictionaries."""
     entities, relations = map(set, dictionary_ids(data_dir))
-    return [(h, r, t) for h, r, t in table_rows(data_dir, table, "h", "r", "t") if {h, t} <= entities and r in relations]
+    rows = table_rows(data_dir, table, "h", "r", "t")
+    return [(h, r, t) for h, r, t in rows if {h, t} <= entities and r in relations]
 
 
 def saved_arrays(data_dir, model):
@@ -80,7 +82,7 @@ def logged_batches(data_dir, model, arrays, as_one=False):
     """The logged pairs ``h, r, t, nh, nt`` that a model can use, as one list per batch."""
     batches = defaultdict(list)
     for batch_no, h, r, t, nh, nt in table_rows(data_dir, "example_pairs", "batch_no", "h", "r", "t", "nh", "nt"):
-        needed = [(param, key) for param in PARAMS[model] for key in ((h, t, nh, nt) if param in ENTITY_PARAMS else (r,))]
+        needed = [(name, key) for name in PARAMS[model] for key in ((h, t, nh, nt) if name in ENTITY_PARAMS else (r,))]
         if all(key in arrays for key in needed):
             batches[0 if as_one else batch_no].append((h, r, t, nh, nt))
     return [batches[number] for number in sorted(batches)]
@@ -92,7 +94,8 @@ def descend(model, norm, arrays, batches, adam=False, margin=1.0):
     for k, pairs in enumerate(batches, 1):
         gradient, loss = defaultdict(float), 0.0
         for h, r, t, nh, nt in pairs:
-            (positive, up), (negative, down) = score(model, norm, arrays, h, r, t), score(model, norm, arrays, nh, r, nt)
+            positive, up = score(model, norm, arrays, h, r, t)
+            negative, down = score(model, norm, arrays, nh, r, nt)
             if positive - negative + margin >= -1e-9:
                 loss += positive - negative + margin
                 for sign, parts in ((1, up), (-1, down)):
@@ -121,7 +124,8 @@ def fresh_pairs(facts, entities):
     for h, r, t in facts:
         on_tail = rng.random() < odds[r]
         for candidates in (rng.choices(entities, k=5), entities):
-            options = [ends for e in candidates if ((ends := (h, e) if on_tail else (e, t))[0], r, ends[1]) not in known]
+            tried = [(h, e) if on_tail else (e, t) for e in candidates]
+            options = [(nh, nt) for nh, nt in tried if (nh, r, nt) not in known]
             if options:
                 pairs.append((h, r, t, *rng.choice(options)))
                 break
@@ -130,9 +134,9 @@ def fresh_pairs(facts, entities):
 
 def mean_loss(model, arrays, pairs):
     """The mean margin loss of pairs under the L1 norm."""
-    return np.mean(
-        [max(0, score(model, "l1", arrays, h, r, t)[0] - score(model, "l1", arrays, nh, r, nt)[0] + 1) for h, r, t, nh, nt in pairs]
-    )
+    positives = np.array([score(model, "l1", arrays, h, r, t)[0] for h, r, t, _, _ in pairs])
+    negatives = np.array([score(model, "l1", arrays, nh, r, nt)[0] for _, r, _, nh, nt in pairs])
+    return np.maximum(positives - negatives + 1, 0).mean()
 
 
 def pagerank(edges):

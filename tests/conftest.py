@@ -12,12 +12,14 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "3",
-            # Small tables would otherwise end up in one partition, which hides mistakes at partition borders.
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
             # A zone with daylight saving time shows whether zoneless timestamps are left alone.
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny jobs would spend much of their time on recording call sites and on compiling.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.wholeStage": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
         }
     )
     session.sparkContext.setLogLevel("OFF")
@@ -41,6 +43,12 @@ def set_conf(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def several_partitions(set_conf):
+    """Keeps small tables from ending up in one partition, which would hide mistakes at partition borders."""
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -108,17 +108,21 @@ def _releases(rng):
     old = [(*rng.choice(places), *link()) for _ in range(120)]
     new = [(lang, dataset, f"<{s}> <{p}> <{o}> .") for lang, dataset, s, _, p, o, *_ in old[:50] * 2]
     new += [(*rng.choice(places[:3]), "<{0}> <{2}> <{3}> .".format(*link())) for _ in range(80)]
-    mentions = [f"<{RAW}s> <p> <b> .", f"<a> <p> <{RAW}o> .", f'<a> <p> "{RAW}" .', f"<a> <p> <b> . # {RAW}", f"# {RAW}"]
+    mentions = [f"<{RAW}s> <p> <b> .", f"<a> <p> <{RAW}o> .", f'<a> <p> "{RAW}" .', f"<a> <p> <b> . #{RAW}", f"#{RAW}"]
     loops = ["<l> <p> <l> .", "<m> <p> <n> .", "<n> <p> <m> .", "<a> <p> <m> ."]
     new += [(*rng.choice(places[:2]), line) for line in [*STATEMENTS, *SKIPPED, *MALFORMED, *mentions, *loops]]
     new += [("xx", "labels", '<only> <says> "text" .'), ("yy", "labels", "# nothing else")]
 
     resource = "http://kb.example/resource/a/resource/b"
     old += [("en", dataset, *triple) for triple in list(STATEMENTS.values())[::2] for dataset in ("links", "a_b")]
-    old += [("en", "links", resource, "uri", "says", "b", "literal", tag, None) for tag in ("en", "en-GB", "EN", "", None)]
+    tags = ("en", "en-GB", "EN", "", None)
+    old += [("en", "links", resource, "uri", "says", "b", "literal", tag, None) for tag in tags]
     old += [("", "links", *link()), ("en", "links", "b", "blank", "p", "b", "blank", None, None)] * 2
     rng.shuffle(new)
-    lines = [(5 * n - 20, f"{dataset}_{lang}.ttl", lang, dataset, _moment(rng), line) for n, (lang, dataset, line) in enumerate(new)]
+    lines = [
+        (5 * n - 20, f"{dataset}_{lang}.ttl", lang, dataset, _moment(rng), line)
+        for n, (lang, dataset, line) in enumerate(new)
+    ]
     return {"dump_lines": lines, "stored_triples": old}
 
 
@@ -135,7 +139,8 @@ def _training_data(rng):
     train += [(h, NEARLY_EVERYONES_TAIL, 2) for h in ENTITY_IDS if h != LEFT_OUT_HEAD]
     train += [(36, t, 3) for t in ENTITY_IDS[::2]]
     tests = [triple() for _ in range(25)] + facts[:5] * 2 + dirt
-    tests += [(30, EVERYONES_TAIL, 0), (30, NEARLY_EVERYONES_TAIL, 2), (36, 27, 3), (30, 33, 3), (24, 27, 13), (24, 3, 2)]
+    tests += [(30, EVERYONES_TAIL, 0), (30, NEARLY_EVERYONES_TAIL, 2), (36, 27, 3), (30, 33, 3), (24, 27, 13)]
+    tests += [(24, 3, 2)]
     pairs = [(h, t, r, *rng.choice([(h, entity()), (entity(), t)])) for h, t, r in rng.sample(train, 120) + dirt]
     pairs += [(30, 33, 5, 30, 33), (30, 33, 5, 33, 30), (30, 33, 5, None, 33), (30, 3, 0, 33, 3)] * 2
 
@@ -178,16 +183,18 @@ def _bundles(rng):
 
     tied = vector()
     bad_vectors = [None, "", "nan " + vector(), "1e999 " * 100, ".5 " * 100, "1f " * 100, vector() + "\r"]
+    bad_entries = ["a b 3", None, "", "x\t-1", "7", "y\t4\r"]
+    tests = [f"{h} {t} {r}" for h, t in ((0, 8), (9, 0), (1, 8), (9, 50)) for r in range(5)]
     contents = {
         (1, "entity2id.txt"): ["3", "e0\t0", "e3 1", " new\t 002 "],
         (1, "relation2id.txt"): ["2", "r0\t0", "fresh\t1"],
         (1, "triple2id.txt"): ["3", "0 1 0", "2\t1 1", "2 1 1"],
-        (2, "entity2id.txt"): ["new\t0", "e3\t1", "other\t1", "new\t2", "far\t99", "a b 3", None, "", "x\t-1", "7", "y\t4\r"],
+        (2, "entity2id.txt"): ["new\t0", "e3\t1", "other\t1", "new\t2", "far\t99", *bad_entries],
         (2, "relation2id.txt"): ["5", "fresh\t0"],
         (2, "triple2id.txt"): ["0 1 0", "2 99 0", "0 5 0", "0 1 1", "0 1", "-1 0 0", "1" * 19 + " 0 0", None, "0 1\n0"],
         (3, "ent_embeddings.txt"): [vector(), *bad_vectors, f" {vector(chr(9))} ", vector(), "+1. " * 100],
         (3, "rel_embeddings.txt"): [vector(), tied, "", tied],
-        (3, "test2id.txt"): [f"{h} {t} {r}" for h, t in ((0, 8), (9, 0), (1, 8), (9, 50)) for r in range(5)] + ["3", None],
+        (3, "test2id.txt"): [*tests, "3", None],
         (-4, "test2id.txt"): ["0 0 0"],
         (5, "triple2id.txt"): ["1", "0 0 0"],
         (5, "notes.txt"): ["1 2 3"],

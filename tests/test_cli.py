@@ -10,12 +10,14 @@ from factloom.cli import main
 from factloom.sources.dumps import MalformedLineError
 
 PEOPLE = range(30)
-FACTS = [(f"person{n}", "lives_in", f"town{n % 3}") for n in PEOPLE] + [(f"town{n % 3}", "hosts", f"person{n}") for n in PEOPLE]
+HOMES = [(f"person{n}", "lives_in", f"town{n % 3}") for n in PEOPLE]
+FACTS = HOMES + [(town, "hosts", person) for person, _, town in HOMES]
 
 
 def text_under(folder):
     """The sorted lines of all part files under a folder."""
-    contents = [bz2.decompress(part.read_bytes()) if part.suffix == ".bz2" else part.read_bytes() for part in folder.rglob("part-*")]
+    parts = {part: part.read_bytes() for part in folder.rglob("part-*")}
+    contents = [bz2.decompress(content) if part.suffix == ".bz2" else content for part, content in parts.items()]
     return sorted(line for content in contents for line in content.decode().splitlines())
 
 
@@ -78,10 +80,12 @@ def test_from_dump_to_hit_rate(run, dump, tmp_path):
     assert entity_vectors.shape == (33, 6)
 
     tests.write_text("".join(f"{s}\t{o}\t{p}\n" for s, p, o in FACTS) + "no tabs\n")
-    by_name = run("evaluate", tests, "--dictionaries", files, "--checkpoints", model / "model", "--output", tmp_path / "named")
+    inputs = [tests, "--dictionaries", files, "--checkpoints", model / "model"]
+    by_name = run("evaluate", *inputs, "--output", tmp_path / "named")
     run("encode-tests", tests, "--dictionaries", files, "--output", tmp_path / "ids")
     shutil.copy(tmp_path / "ids/test2id.txt", model / "vectors-6")
-    ((_, count, skipped, hits, rate),) = run("evaluate-files", model / "vectors-6", "--dimension", 6, "--output", tmp_path / "by_id")
+    (by_id,) = run("evaluate-files", model / "vectors-6", "--dimension", 6, "--output", tmp_path / "by_id")
+    _, count, skipped, hits, rate = by_id
     entities = sorted({name for s, _, o in FACTS for name in (s, o)})
     gaps = np.array([entity_vectors[entities.index(s)] - entity_vectors[entities.index(o)] for s, _, o in FACTS])
     best = np.abs(gaps[:, None] + np.loadtxt(model / "vectors-6/rel_embeddings.txt")).sum(axis=2).argmin(axis=1)

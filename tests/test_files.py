@@ -8,22 +8,54 @@ from factloom.plans import exchange
 from factloom.sources import bundles
 from factloom.sources.dumps import read_editions
 from factloom.sources.text import read_in_order, write_in_order
+from factloom.storage import files
 from tests.brute_force import saved_arrays
 from tests.compare import rows_of
 
+pytestmark = pytest.mark.usefixtures("several_partitions")
+
 
 @pytest.mark.parametrize("single", [True, False])
 def test_line_order_survives_many_parts_and_splits(spark, tmp_path, set_conf, single):
     set_conf("spark.sql.files.maxPartitionBytes", "1500")
     lines = [(folder, "x.txt", n, f"é{n}" * (n % 4)) for folder in ("a b+c", "d") for n in range(1, 900)]
-    shuffled = [(f"{folder}/{name}", 10 * n, line) for folder, name, n, line in random.Random(0).sample(lines, len(lines))]
-    write_in_order(spark.createDataFrame(shuffled, "file_name string, line_no long, line string"), str(tmp_path), single=single)
+    rows = [(f"{folder}/{name}", 10 * n, line) for folder, name, n, line in lines]
+    random.Random(0).shuffle(rows)
+    table = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    write_in_order(table, str(tmp_path), single=single)
     assert sorted(rows_of(read_in_order(spark, f"{tmp_path}/*", ["x.txt", "absent.txt"]))) == lines
     assert sorted(path.name for path in tmp_path.iterdir()) == ["a b+c", "d"]
     if single:
         assert (tmp_path / "d" / "x.txt").read_text("utf-8").splitlines() == [row[3] for row in lines if row[0] == "d"]
 
 
+@pytest.fixture
+def file_system_that_concatenates(spark):
+    configuration = spark._jsc.hadoopConfiguration()
+    settings = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    for key, value in settings.items():
+        configuration.set(key, value)
+    yield
+    for key in settings:
+        configuration.unset(key)
+
+
+@pytest.mark.usefixtures("file_system_that_concatenates")
+def test_a_file_system_that_concatenates_joins_any_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "MAX_COPIED_BYTES", 100)
+    lines = spark.range(300).selectExpr("'x.txt' AS file_name", "id AS line_no", "string(id) AS line")
+    write_in_order(lines, str(tmp_path))
+    assert (tmp_path / "x.txt").read_text().split() == [str(n) for n in range(300)]
+
+
+def test_a_file_too_large_to_copy_stays_in_ordered_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "MAX_COPIED_BYTES", 100)
+    lines = spark.range(300).selectExpr("'x.txt' AS file_name", "id AS line_no", "string(id) AS line")
+    write_in_order(lines, str(tmp_path))
+    parts = sorted((tmp_path / "x.txt").glob("part-*"))
+    assert "".join(part.read_text() for part in parts).split() == [str(n) for n in range(300)]
+
+
 def test_an_existing_file_is_never_replaced(spark, tmp_path):
     (tmp_path / "x.txt").write_text("mine")
     with pytest.raises(FileExistsError):
@@ -43,7 +75,8 @@ def test_editions_are_read_plain_or_compressed_and_absent_ones_skipped(spark, tm
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
     lines = read_editions(spark, str(tmp_path), ["en", "zh_yue", "fr"], ["page_links", "types"]).drop("file_name")
-    expected = [("en", "page_links", "one"), ("en", "page_links", "two"), ("en", "types", "four"), ("zh_yue", "types", "three")]
+    expected = [("en", "page_links", "one"), ("en", "page_links", "two"), ("en", "types", "four")]
+    expected += [("zh_yue", "types", "three")]
     assert sorted(rows_of(lines)) == expected
     assert read_editions(spark, str(tmp_path), ["fr"], ["types"]).isEmpty()
 
@@ -58,7 +91,8 @@ def test_training_files_with_and_without_headers(spark, tmp_path):
     training = bundles.read_training_files(spark, str(tmp_path), str(tmp_path / "rejects"), order="hrt")
     assert sorted(rows_of(training.valid())) == [(0, 7, 1), (1, 7, 0)]
     assert sorted(rows_of(training.dictionaries.entities)) == [(0, "a"), (1, "c")]
-    assert rows_of(spark.read.parquet(str(tmp_path / "rejects")).select("file_name", "line_no")) == [("entity2id.txt", 3)]
+    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    assert rows_of(rejects.select("file_name", "line_no")) == [("entity2id.txt", 3)]
 
 
 def test_exported_vectors_read_back_exactly(spark, odd_dir, tmp_path):

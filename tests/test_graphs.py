@@ -11,7 +11,10 @@ from tests.compare import rows_of, run_sql, table_rows
 
 
 def term_edges(triples):
-    return [((s_kind, s, "", ""), (o_kind, o, tag or "", datatype or "")) for s, s_kind, _, o, o_kind, tag, datatype in triples]
+    return [
+        ((s_kind, s, "", ""), (o_kind, o, tag or "", datatype or ""))
+        for s, s_kind, _, o, o_kind, tag, datatype in triples
+    ]
 
 
 def dump_triples(data_dir):
@@ -38,7 +41,8 @@ def test_languages_are_ranked_apart(spark, odd_dir):
         for lang in {link[0] for link in links}
         for name, rank in brute_force.pagerank([(s, o) for own, _, s, _, o in links if own == lang]).items()
     }
-    assert {row[:2]: row[2] for row in rows_of(graphs.rank_per_language(spark, odd_dir))} == pytest.approx(exact, rel=1e-4)
+    ranks = {row[:2]: row[2] for row in rows_of(graphs.rank_per_language(spark, odd_dir))}
+    assert ranks == pytest.approx(exact, rel=1e-4)
 
 
 def test_ranks_of_two_releases_stand_side_by_side(spark, small_dir):
@@ -55,7 +59,8 @@ def test_sliced_hubs_and_closed_cycles(spark, monkeypatch):
     rng = random.Random(2)
     edges = [("hub", f"v{rng.randrange(30)}") for _ in range(60)] + [(f"v{n}", "hub") for n in range(12)]
     for length in (1, 2, 3, 4):
-        edges += [("hub", f"c{length}.0")] + [(f"c{length}.{n}", f"c{length}.{(n + 1) % length}") for n in range(length)]
+        cycle = [f"c{length}.{n}" for n in range(length)]
+        edges += zip(["hub", *cycle], [*cycle, cycle[0]])
     ranks = pagerank.rank_to_convergence(graph_of_links(spark.createDataFrame(edges, "s string, o string")))
     assert dict(rows_of(ranks.select("name", "rank"))) == pytest.approx(brute_force.pagerank(edges), rel=1e-4)
 

@@ -48,7 +48,8 @@ def hub_triples(spark):
 
 
 @pytest.mark.parametrize(
-    "query", [scores.score_transfer, evaluation.predict_relations, evaluation.rank_true_relation, evaluation.rank_true_entities]
+    "query",
+    [scores.score_transfer, evaluation.predict_relations, evaluation.rank_true_relation, evaluation.rank_true_entities],
 )
 def test_tiles_give_the_same_result_as_a_broadcast(spark, odd_dir, monkeypatch, query):
     monkeypatch.setattr(tiles, "BROADCAST_BYTES", 0)
@@ -56,7 +57,7 @@ def test_tiles_give_the_same_result_as_a_broadcast(spark, odd_dir, monkeypatch,
     assert_matches_sql(query(spark, odd_dir), STATED_IN_SQL[query], odd_dir)
 
 
-@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.usefixtures("nothing_is_small", "several_partitions")
 class TestHubsAreSplit:
     def named(self, triples):
         names = [f"string({end}) AS {name}" for end, name in zip("hrt", "spo")]
@@ -76,7 +77,8 @@ class TestHubsAreSplit:
 
     def test_when_looking_up_vectors(self, spark, hub_triples, final_plan):
         model = built_in_model(dimension=1)
-        tables = {owner: materialize(spark.range(9000).withColumn(owner, F.array(F.rand(0)))) for owner in ("entity", "relation")}
+        vectors = materialize(spark.range(9000).select("id", F.array(F.rand(0)).alias("vals")))
+        tables = {owner: vectors.toDF("id", owner) for owner in ("entity", "relation")}
         scorer = Scorer(Parameters(model.parameters, tables), {"score": model})
         assert "skew=true" in final_plan(scorer.score(hub_triples))
 

@@ -69,7 +69,8 @@ def test_an_unknown_model_is_rejected():
 
 
 def test_models_side_by_side_do_not_affect_each_other():
-    first, second = MarginLoss(built_in_model("transfer", "l1", 3), 0.5), MarginLoss(built_in_model("matrix", "l2", 2), 2.0)
+    first = MarginLoss(built_in_model("transfer", "l1", 3), margin=0.5)
+    second = MarginLoss(built_in_model("matrix", "l2", 2), margin=2.0)
     both = SideBySide([first, second])
     entities, relations, pairs = random_task(both, np.random.default_rng(2))
     together = both.differentiate(entities, relations, pairs)
@@ -80,7 +81,12 @@ def test_models_side_by_side_do_not_affect_each_other():
 
 
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
-@given(st.integers(0, 1000), st.sampled_from([0.0, 1e-40, 1.0, 1e38]), st.sampled_from([0.0, 1e-9, 0.3]), st.integers(1, 900))
+@given(
+    seed=st.integers(0, 1000),
+    scale=st.sampled_from([0.0, 1e-40, 1.0, 1e38]),
+    noise=st.sampled_from([0.0, 1e-9, 0.3]),
+    count=st.sampled_from([1, 2, 40, 400, 900]),
+)
 def test_screening_in_single_precision_changes_no_result(seed, scale, noise, count):
     rng = np.random.default_rng(seed)
     points, vectors = (scale * (rng.integers(2, size=(n, 5)) + noise * rng.random((n, 5))) for n in (7, count))

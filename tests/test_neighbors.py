@@ -56,6 +56,7 @@ def test_likely_tails(spark, request, tables):
 @pytest.mark.parametrize("values", [[0.0, 1.0], [1.0] * 200, [1.0] * 100 + [float(n) for n in range(200)]])
 def test_few_vectors_and_crowds_of_copies(spark, values):
     vectors = {key: np.array([value, -value]) for key, value in enumerate(values)}
-    table = spark.createDataFrame([(key, array.tolist()) for key, array in vectors.items()], "id long, vals array<double>")
+    rows = [(key, array.tolist()) for key, array in vectors.items()]
+    table = spark.createDataFrame(rows, "id long, vals array<double>")
     found = neighbors.nearest(table.withColumnRenamed("id", "question"), table, 4, dimension=2)
     assert_good_answers(rows_of(found), {(key,): array for key, array in vectors.items()}, vectors, 4)

@@ -1,12 +1,15 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from factloom.operators.dictionaries import new_entries
 from factloom.operators.numbering import number_repeated_rows, number_rows, sort_in_ranges
 from tests.compare import rows_of
 
+pytestmark = pytest.mark.usefixtures("several_partitions")
+
 
 def test_groups_are_numbered_across_partition_borders(spark):
     rows = [("hot", n) for n in range(500)] + [(f"g{n % 40}", n) for n in range(200)]

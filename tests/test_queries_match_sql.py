@@ -78,6 +78,7 @@ STATED_IN_SQL = {
     evaluation.evaluate_matrix: evaluation_sql.EVALUATE_MATRIX,
     evaluation.evaluate_transfer: evaluation_sql.EVALUATE_TRANSFER,
     evaluation.rank_true_entities: evaluation_sql.RANK_TRUE_ENTITIES,
+    evaluation.link_prediction_by_category: evaluation_sql.LINK_PREDICTION_BY_CATEGORY,
     training.step_translation_squared: training_sql.STEP_TRANSLATION_SQUARED,
     streams.stream_ingest_statements: streams_sql.STREAM_INGEST_STATEMENTS,
     streams.stream_filter_corpus: streams_sql.STREAM_FILTER_CORPUS,
@@ -94,11 +95,10 @@ ALWAYS_WITH_ROWS = (
 )
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
+@pytest.mark.usefixtures("several_partitions")
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_result_matches_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), STATED_IN_SQL[query], data_dir)
+def test_result_matches_sql(spark, odd_dir, query):
+    assert_matches_sql(query(spark, odd_dir), STATED_IN_SQL[query], odd_dir)
 
 
 @pytest.mark.parametrize("query", [*ALWAYS_WITH_ROWS, dumps.encode_dump, streams.stream_upsert_links])

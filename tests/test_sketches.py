@@ -44,7 +44,8 @@ def assert_hubs(rows, counts):
     reported = {name for name, _, _ in rows}
     assert {name for name, count in counts.items() if count >= 0.002 * total} <= reported
     for name, occurrences, stated_total in rows:
-        assert stated_total == total and counts[name] >= 0.001 * total and abs(occurrences - counts[name]) <= 0.0005 * total
+        assert stated_total == total
+        assert counts[name] >= 0.001 * total and abs(occurrences - counts[name]) <= 0.0005 * total
 
 
 def test_hubs_of_a_dump(spark, small_dir):

@@ -82,5 +82,5 @@ def test_merging_bundles_keeps_ids_and_inserts_only_once(spark, odd_dir, tmp_pat
     entities = rows_of(dictionary.read().where("kind = 'entity'").select("id", "name"))
     assert set(table_rows(odd_dir, "entity_names", "entity_id", "name")) < set(entities)
     assert len(dict(entities)) == len(entities)
-    undecodable = spark.read.parquet(str(tmp_path / "undecodable")).select("bundle_id", "line_no")
+    undecodable = spark.read.parquet(str(tmp_path / "undecodable" / "into_version=1")).select("bundle_id", "line_no")
     assert sorted(rows_of(undecodable)) == [*[(2, n) for n in range(3, 10)], (5, 2)]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from factloom.jobs.training import Settings
+from factloom.embedding.training import Settings
 from factloom.plans import dumps_sql, streams, streams_sql
 from factloom.plans.dumps import RAW_PROPERTIES
 from factloom.sources.tables import read_dictionaries, read_parameters, read_table
@@ -93,13 +93,17 @@ def test_online_training_learns_and_takes_no_batch_twice(spark, small_dir, tmp_p
     before, after = (brute_force.mean_loss("translation", model, pairs) for model in (arrays | saved, arrays))
     assert after < 0.9 * before
 
-    job = OnlineTraining(spark, str(tmp_path), read_dictionaries(spark, small_dir), read_parameters(spark, small_dir), Settings())
+    dictionaries, parameters = read_dictionaries(spark, small_dir), read_parameters(spark, small_dir)
+    job = OnlineTraining(spark, str(tmp_path), dictionaries, parameters, Settings())
     job.process(read_table(spark, small_dir, "train_triples"), 2)
     assert [checkpoint.notes["batch"] for checkpoint in job.store.history()] == [0, 1, 2]
 
 
 def test_upserts_are_the_same_before_and_after_compaction(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), merge=lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_parts=2)
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = BatchTable(spark, str(tmp_path), merge=add_up, max_parts=2)
     for batch in range(4):
         for _ in range(2):
             table.add(spark.range(batch + 1).withColumn("n", F.lit(1)), batch)

@@ -4,9 +4,8 @@ import numpy as np
 import pytest
 
 from factloom.embedding.checkpoints import ModelStore
-from factloom.embedding.training import LossTarget
+from factloom.embedding.training import LossTarget, Settings
 from factloom.jobs import embed
-from factloom.jobs.training import Settings
 from factloom.plans import training
 from factloom.plans.shared_sql import PARSED
 from tests import brute_force
@@ -34,7 +33,8 @@ def test_start_values_are_truncated_normal_draws(spark, odd_dir):
         numbers = np.array([array for (name, _), array in arrays.items() if name == param])
         sigma = np.sqrt(2.6 / sum(numbers.shape))
         assert np.abs(numbers).max() <= 2 * sigma
-        assert (numbers.mean(), numbers.std()) == pytest.approx((0, 0.8796 * sigma), abs=5 * sigma / np.sqrt(numbers.size))
+        tolerance = 5 * sigma / np.sqrt(numbers.size)
+        assert (numbers.mean(), numbers.std()) == pytest.approx((0, 0.8796 * sigma), abs=tolerance)
 
 
 def test_start_values_follow_the_seed(spark, odd_dir):
@@ -56,7 +56,8 @@ def test_training_brings_the_loss_down(spark, small_dir, tmp_path, model):
 
 
 @pytest.mark.parametrize(
-    ("measured", "stops"), [([], False), ([0.9], False), ([0.9, 0.4], True), ([0.6, 0.7], False), ([0.6, 0.7, 0.6], True)]
+    ("measured", "stops"),
+    [([], False), ([0.9], False), ([0.9, 0.4], True), ([0.6, 0.7], False), ([0.6, 0.7, 0.6], True)],
 )
 def test_training_stops_at_its_target_or_on_a_plateau(measured, stops):
     assert LossTarget(0.5, patience=2).ends_training(measured) == stops
@@ -79,7 +80,8 @@ def test_continued_training_improves_the_saved_model_and_keeps_it(spark, small_d
         for h, r, t, nh, nt in fresh_pairs(small_dir)
         if ("relation", r) in saved and all(("entity", e) in saved for e in (h, t, nh, nt))
     ]
-    assert brute_force.mean_loss("translation", arrays, pairs) < 0.85 * brute_force.mean_loss("translation", saved, pairs)
+    before, after = (brute_force.mean_loss("translation", model, pairs) for model in (saved, arrays))
+    assert after < 0.85 * before
     moves = [(old, arrays[key]) for key, old in saved.items() if key[0] == "entity" and key in arrays and old.any()]
     assert np.mean([old @ new / np.linalg.norm(old) / np.linalg.norm(new) for old, new in moves]) > 0.8
     assert [checkpoint.step for checkpoint in ModelStore(spark, str(tmp_path / "model")).history()] == [0, 100]
