@@ -10,7 +10,6 @@ A hub therefore costs one row per task, however many pairs name it. Nothing is b
 losses, and several steps run as one Spark job before the state is written to shared storage.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -31,7 +30,7 @@ from factloom.functions.vectors import filled_vector
 from factloom.operators.dictionaries import ENTITY, KINDS, RELATION
 from factloom.operators.numbering import number_rows
 from factloom.operators.sampling import PAIR_ENTITIES, PairSampler
-from factloom.session import run_together, session_with
+from factloom.session import fixed_plan_session, run_together, task_count
 from factloom.storage.scratch import LoopState, materialize
 
 # A task holds at most about the first of these sizes. A small model uses fewer cores, to stay above the second.
@@ -65,10 +64,13 @@ class Batches:
     @classmethod
     def logged(cls, pairs: DataFrame, parameters: Parameters) -> "Batches":
         """The logged pairs, each with a unique ``pair_id``, whose ids have all their ``parameters`` usable."""
-        entities = materialize(parameters.complete(ENTITY).select("id"))
+        pairs = pairs.dropna(subset=list(PAIR_ENTITIES))
+        # The ids that lack parameters are usually few enough to broadcast, unlike those that have them.
+        named = pairs.select(F.explode(F.array(*PAIR_ENTITIES)).alias("id")).distinct()
+        lacking = materialize(named.join(parameters.complete(ENTITY), "id", "left_anti"))
         usable = pairs.join(parameters.complete(RELATION).select(F.col("id").alias("r")), "r", "left_semi")
         for column in PAIR_ENTITIES:
-            usable = usable.join(entities.toDF(column), column, "left_semi")
+            usable = usable.join(lacking.toDF(column), column, "left_anti")
         numbered = number_rows(usable, "nth", ["r", "pair_id"], ["batch_no"], size="size")
         sizes = dict(numbered.select("batch_no", "size").distinct().collect())
         return cls(numbered.withColumn("share", F.col("nth") / F.col("size")), sizes)
@@ -102,11 +104,10 @@ def _pair_parcels(batches: Batches, tasks: int) -> DataFrame:
 
 
 def _task_count(state: Parameters, objective: Objective, pairs: int) -> int:
-    """Enough tasks for the state and for the entity values that ``pairs`` pairs need at once, in full waves."""
+    """Enough tasks for the state and for the entity values that ``pairs`` pairs need at once."""
     numbers = sum(Packing(state.specs, owner).width * table.count() for owner, table in state.tables.items())
     size = 8 * (numbers + pairs * len(PAIR_ENTITIES) * Packing(objective.parameters, ENTITY).width)
-    cores = state.tables[ENTITY].sparkSession.sparkContext.defaultParallelism
-    return max(2, min(size // SMALL_TASK_BYTES, cores * math.ceil(size / TASK_BYTES / cores)))
+    return task_count(state.tables[ENTITY].sparkSession, size, SMALL_TASK_BYTES, TASK_BYTES)
 
 
 def _deliver(parcels: DataFrame, tasks: int, handle: BatchFunction) -> DataFrame:
@@ -173,8 +174,7 @@ def descend(
     steps_per_job = STEPS_PER_SMALL_JOB if tasks <= spark.sparkContext.defaultParallelism else STEPS_PER_JOB
     parcels, pairs, saved = _state_parcels(state, work), _pair_parcels(batches, tasks), scratch or LoopState()
     if len(order) > STEPS_PER_JOB:
-        # The steps' shuffles are fixed. Adaptive execution would only plan the whole chain again after each.
-        fixed = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+        fixed = fixed_plan_session(spark, tasks)
         parcels, pairs = run_together(
             spark,
             partial(saved.save, parcels, fixed),

@@ -48,7 +48,7 @@ def merge_bundles(lines: DataFrame, dictionary: VersionedTable, triples: Version
         main_ids.select("bundle_id", "kind", "id", F.col("main_id").alias("name")), by=["bundle_id"]
     )
     triple_lines = lines.where((F.col("file_name") == bundles.TRIPLE_FILES["train"]) & ~bundles.is_header())
-    decoded = translation.decode(bundles.parse_triples(triple_lines), "inner")
+    decoded = translation.decode(bundles.parse_triples(triple_lines)).dropna()
     decoded = materialize(decoded.selectExpr("head AS h", "relation AS r", "tail AS t", "bundle_id", "line_no"))
 
     sources = decoded.drop("line_no").unionByName(triples.read(), allowMissingColumns=True)

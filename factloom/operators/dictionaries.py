@@ -68,21 +68,21 @@ class Dictionaries:
         known = reduce(and_, (F.col(f"_known_{column}") for column in ("r", *entity_columns)))
         return flagged.select(*rows.columns, known.alias("known"))
 
-    def encode(self, links: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the ids ``h, r, t`` of the names ``s, p, o``. With ``how='left'``, unknown names get null."""
-        return self._translate(links, "name", ("s", "p", "o"), "id", ("h", "r", "t"), how)
+    def encode(self, links: DataFrame) -> DataFrame:
+        """Add the ids ``h, r, t`` of the names ``s, p, o``; null where a name is unknown."""
+        return self._translate(links, "name", ("s", "p", "o"), "id", ("h", "r", "t"))
 
-    def decode(self, triples: DataFrame, how: str = "left") -> DataFrame:
+    def decode(self, triples: DataFrame) -> DataFrame:
         """Add the names ``head, relation, tail`` of the ids ``h, r, t``; null where an id is unknown."""
-        return self._translate(triples, "id", ("h", "r", "t"), "name", ("head", "relation", "tail"), how)
+        return self._translate(triples, "id", ("h", "r", "t"), "name", ("head", "relation", "tail"))
 
     def _translate(
-        self, rows: DataFrame, key: str, given: Sequence[str], value: str, wanted: Sequence[str], how: str
+        self, rows: DataFrame, key: str, given: Sequence[str], value: str, wanted: Sequence[str]
     ) -> DataFrame:
         joined = rows
         for dictionary, source, target in zip((self.entities, self.relations, self.entities), given, wanted):
             lookup = dictionary.select(*self.by, F.col(key).alias(source), F.col(value).alias(target))
-            joined = joined.join(lookup, [*self.by, source], how)
+            joined = joined.join(lookup, [*self.by, source], "left")
         return joined.select(*rows.columns, *wanted)
 
 

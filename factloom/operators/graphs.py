@@ -26,7 +26,8 @@ def _connect(edges: DataFrame, vertices: DataFrame, name: Column) -> DataFrame:
     """Replace the vertex names in ``src`` and ``dst`` by ids, and add the out-degrees."""
     for end in ("src", "dst"):
         ids = vertices.select(name.alias(end), "vertex_id", F.col("out_degree").alias(f"{end}_degree"))
-        edges = edges.join(ids, end).drop(end).withColumnRenamed("vertex_id", end)
+        # Every end has its vertex. An outer join only keeps Spark from ever broadcasting the edges.
+        edges = edges.join(ids, end, "left").drop(end).withColumnRenamed("vertex_id", end)
     return edges
 
 

@@ -28,7 +28,7 @@ def encode_lines(lines: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     named = lines.where(_is_well_formed()).withColumns({name: F.get(fields, index) for index, name in enumerate("sop")})
     unknown = sum(F.col(name).isNull().cast("int") for name in TRIPLE)
     ids = [F.coalesce(name, F.lit(0)).alias(name) for name in ("h", "t", "r")]
-    return dictionaries.encode(named, "left").select(*lines.drop("line").columns, *ids, unknown.alias("unknown"))
+    return dictionaries.encode(named).select(*lines.drop("line").columns, *ids, unknown.alias("unknown"))
 
 
 def under_policies(encoded: DataFrame) -> DataFrame:

@@ -11,54 +11,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factloom.operators.graphs import Graph
+from factloom.session import fixed_plan_session, task_count
 from factloom.storage.scratch import LoopState, materialize, materialize_by
 
 RESET = 0.15
 TOLERANCE = 1e-5
 # A multiple of the common cycle lengths 1, 2 and 3, so that from save to save their error shrinks without swinging.
 ITERATIONS_PER_SAVE = 6
-# The out-edges of a vertex are cut into slices of about this many, so that no task gets all those of a hub.
-EDGES_PER_SLICE = 1_000_000
-
-
-def _slices(degree: str) -> Column:
-    return F.ceil(F.col(degree) / EDGES_PER_SLICE).cast("int")
+# A task gets at most about the first number of edges. A small graph uses fewer cores, to stay above the second.
+EDGES_PER_TASK = 4_000_000
+EDGES_PER_SMALL_TASK = 50_000
 
 
 class _Iteration:
-    """The weighted edges of a graph, and the passes that move rank along them."""
+    """The weighted edges of a graph, and the passes that move rank along them.
+
+    The edges between senders stay cached, partitioned by source, so a pass shuffles only the summed messages.
+    The out-edges of a hub are cut into slices that lie in different partitions and each get a copy of its value.
+    """
 
     def __init__(self, graph: Graph, reset: float):
         self._graph, self._reset, self._state = graph, reset, LoopState()
-        self._senders = graph.vertices.where(F.col("out_degree") > 0).select(
-            F.col("vertex_id").alias("src"), _slices("out_degree").alias("slices")
+        spark = graph.vertices.sparkSession
+        edges, most = graph.vertices.agg(F.sum("out_degree"), F.max("out_degree")).fillna(0).first()
+        tasks = task_count(spark, edges, EDGES_PER_SMALL_TASK, EDGES_PER_TASK)
+        per_slice = max(EDGES_PER_SMALL_TASK, edges // tasks) // 4
+        self._key = ["src", "slice"] if most > per_slice else ["src"]
+        self._inner, self._outer = materialize_by(
+            self._weighted_edges(per_slice), "into", ("sender", "sink"), fixed_plan_session(spark, tasks)
         )
-        self._has_hubs = not self._senders.where(F.col("slices") > 1).isEmpty()
-        weighted = graph.edges.groupBy("src", "dst", "src_degree", "dst_degree").count().select(
+        self._cached = self._inner.repartition(tasks, *self._key).persist()
+
+    def _weighted_edges(self, per_slice: int) -> DataFrame:
+        def slices(degree: str) -> Column:
+            return F.ceil(F.col(degree) / per_slice).cast("int")
+
+        weighted = self._graph.edges.groupBy("src", "dst", "src_degree", "dst_degree").count().select(
             "src",
-            F.pmod(F.xxhash64("dst"), _slices("src_degree")).cast("int").alias("slice"),
+            F.pmod(F.xxhash64("dst"), slices("src_degree")).cast("int").alias("slice"),
             "dst",
-            _slices("dst_degree").alias("slices"),
+            slices("dst_degree").alias("slices"),
             (F.col("count") / F.col("src_degree")).alias("weight"),
         )
         # A weightless loop keeps each sender in the result and brings its previous value along, sparing a join.
-        loops = self._senders.select("src", F.lit(0), "src", "slices", F.lit(0.0))
-        edges = weighted.union(loops).withColumn("into", F.when(F.col("slices") > 0, "sender").otherwise("sink"))
-        inner, self._outer = materialize_by(edges, "into", ("sender", "sink"))
-        # Spark infers this filter for all but a job's last iteration. Stating it lets all share one edge shuffle.
-        self._inner = inner.where(F.col("dst").isNotNull())
+        senders = self._graph.vertices.where(F.col("out_degree") > 0)
+        loops = senders.select("vertex_id", F.lit(0), "vertex_id", slices("out_degree"), F.lit(0.0))
+        return weighted.union(loops).withColumn("into", F.when(F.col("slices") > 0, "sender").otherwise("sink"))
 
     def start(self, value: float) -> DataFrame:
         """The same value ``x`` for every sender."""
-        return self._senders.withColumn("x", F.lit(value))
+        return self._cached.where(F.col("weight") == 0).select("src", "slices", F.lit(value).alias("x"))
 
     def _pass(self, values: DataFrame, edges: DataFrame) -> DataFrame:
         """The next ``x``. A sender also keeps its ``previous`` value and, if it has one, its ``first``."""
         kept = {"previous": "x", "first": "first" if "first" in values.columns else "x"}
-        if self._has_hubs:
+        if "slice" in self._key:
             values = values.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        sent = edges.join(values.drop("slices"), ["src", "slice"] if self._has_hubs else "src")
-        received = sent.groupBy("dst").agg(
+        received = edges.join(values.drop("slices").hint("shuffle_hash"), self._key).groupBy("dst").agg(
             F.max("slices").alias("slices"),
             F.expr(f"{self._reset}D + {1 - self._reset}D * sum(weight * x) AS x"),
             *[F.expr(f"max(if(src = dst, {old}, NULL)) AS {new}") for new, old in kept.items()],
@@ -69,19 +78,22 @@ class _Iteration:
         """The senders' values after some more iterations, which run as one Spark job."""
         values = values.drop("first")
         for _ in range(iterations):
-            values = self._pass(values, self._inner)
+            values = self._pass(values, self._cached)
         return self._state.save(values)
 
     def finish(self, values: DataFrame, by: Sequence[str]) -> DataFrame:
         """One more iteration, for all vertices, scaled so that the ranks of each graph average one."""
-        reached = self._pass(values, self._inner.union(self._outer)).select(F.col("src").alias("vertex_id"), "x")
-        unscaled = materialize(self._graph.vertices.join(reached, "vertex_id", "left").fillna(self._reset, "x"))
+        vertices = self._graph.vertices
+        last = self._pass(values, self._inner.union(self._outer)).select(F.col("src").alias("vertex_id"), "x")
+        reached = self._state.save(last, vertices.sparkSession)
+        self._cached.unpersist()
+        unscaled = vertices.join(reached, "vertex_id", "left").fillna(self._reset, "x")
         means = unscaled.groupBy(*by).agg(F.avg("x").alias("mean"))
         if by:
             with_mean = unscaled.join(materialize(means), list(by))
         else:
             with_mean = unscaled.withColumn("mean", F.lit(means.first()["mean"]).cast("double"))
-        return with_mean.select(*self._graph.vertices.columns, (F.col("x") / F.col("mean")).alias("rank"))
+        return with_mean.select(*vertices.columns, (F.col("x") / F.col("mean")).alias("rank"))
 
 
 class _Extrapolation:

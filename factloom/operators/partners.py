@@ -33,6 +33,11 @@ def by_side(triples: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
     return triples.select("*", F.inline(F.array(*views)))
 
 
+def in_groups_of(facts: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows of ``by_side(facts)`` whose ``side, anchor, r`` also occur in ``others``."""
+    return by_side(facts).join(materialize(others.select(*GROUP).distinct()), list(GROUP), "left_semi")
+
+
 def of_side(side: str, column: str) -> Column:
     """When the two rows that ``by_side`` made of a triple are grouped again: the value in that of one side."""
     return F.max(F.when(F.col("side") == side, F.col(column)))

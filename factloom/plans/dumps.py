@@ -31,7 +31,10 @@ def quarantine_malformed_lines(
 
 
 def encode_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write dictionaries per language and id triples per dataset. Returns each link with its names and ids."""
+    """Write dictionaries per language and id triples per dataset. Returns each link with its names and ids.
+
+    ``encoding.encode_editions`` is the same job for lines that are still in their dump files.
+    """
     dictionaries, triples = encoding.encode_to_text(read_dump(spark, data_dir), output_folder(spark, output))
     return triples.join(materialize(dictionaries.sizes()), "lang").select(
         "line_id", "lang", "dataset", "s", "p", "o", "h", "r", "t", "entities", "relations"
@@ -46,7 +49,10 @@ def dump_to_training_files(spark: SparkSession, data_dir: str, output: str | Non
 def filter_corpus(
     spark: SparkSession, data_dir: str, output: str | None = None, namespace: str = RAW_PROPERTIES
 ) -> DataFrame:
-    """Write the lines of all languages that don't mention ``namespace`` as one compressed corpus."""
+    """Write the lines of all languages that don't mention ``namespace`` as one compressed corpus.
+
+    ``corpus.filter_files`` is the same job for lines that are still in their files.
+    """
     kept = corpus.write_corpus(read_dump(spark, data_dir), namespace, output_folder(spark, output))
     return kept.select("line_id", "lang", "line")
 

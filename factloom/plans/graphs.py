@@ -21,7 +21,10 @@ def term_graph(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def rank_resources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The converged PageRank of every URI, blank node and literal of the dump."""
+    """The converged PageRank of every URI, blank node and literal of the dump.
+
+    ``ranking.rank_file``, behind the ``rank`` command, is the same job for an N-Triples file.
+    """
     return ranking.rank_terms(read_dump(spark, data_dir), f"{output_folder(spark, output)}/malformed")
 
 

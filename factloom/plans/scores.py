@@ -43,7 +43,7 @@ def least_plausible_triples(spark: SparkSession, data_dir: str, count: int = 10)
     training = read_training_set(spark, data_dir)
     scored = Scorer(read_parameters(spark, data_dir), {"score": built_in_model()}).score(training.valid().distinct())
     worst = materialize(top_k(scored, ["r"], [F.desc("score"), "h", "t"], count))
-    return training.dictionaries.decode(worst, "inner").select("r", "position", "head", "relation", "tail", "score")
+    return training.dictionaries.decode(worst).select("r", "position", "head", "relation", "tail", "score")
 
 
 def batch_losses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Session settings, and helpers for keeping a cluster busy."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Hub entities make joins against dictionaries and vectors skewed. Adaptive execution splits the hot
@@ -13,11 +16,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
-# Training runs many short Python tasks, each of which would wait for a TCP acknowledgement on a network socket.
+# Training runs many short Python tasks. Each would wait for a TCP acknowledgement on a network socket, and
+# recording the call site of every column would take as long as planning them.
 STARTUP_SETTINGS = {
     "spark.app.name": "factloom",
     "spark.ui.enabled": "false",
     "spark.python.unix.domain.socket.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -34,13 +39,29 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return apply_defaults(SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
-def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A second session with the settings of ``spark`` and some others, which leaves ``spark`` as it is."""
+def task_count(spark: SparkSession, size: int, least: int, most: int) -> int:
+    """Into how many tasks to cut ``size``: full waves of ``most`` each, or fewer tasks than cores to keep ``least``."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(2, min(size // least, cores * math.ceil(size / most / cores)))
+
+
+def fixed_plan_session(spark: SparkSession, tasks: int) -> SparkSession:
+    """A second session, with the settings of ``spark``, for a long chain of shuffles that is already balanced.
+
+    It neither plans the whole chain again after every stage nor infers filters along it, which gains nothing there.
+    """
+    fixed = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+        "spark.sql.shuffle.partitions": str(tasks),
+    }
     other = spark.newSession()
     inherited = other.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
+    for key, value in {**spark.conf.getAll, **fixed}.items():
         if inherited.get(key) != value:
-            other.conf.set(key, value)
+            # A session can hold settings of the whole context that its builder was given too late to apply.
+            with suppress(AnalysisException):
+                other.conf.set(key, value)
     return other
 
 

@@ -57,9 +57,11 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return write_table(rows, work_folder(rows.sparkSession, "table").path, reader)
 
 
-def materialize_by(rows: DataFrame, column: str, values: Sequence[str]) -> list[DataFrame]:
+def materialize_by(
+    rows: DataFrame, column: str, values: Sequence[str], reader: SparkSession | None = None
+) -> list[DataFrame]:
     """Compute ``rows`` once and return one table per listed value of ``column``, without that column."""
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = work_folder(spark, "tables").path
     rows.write.partitionBy(column).parquet(path)
     schema = rows.drop(column).schema

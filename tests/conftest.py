@@ -16,8 +16,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
-            # Thousands of tiny jobs would spend much of their time on recording call sites and on compiling.
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Thousands of tiny jobs would spend much of their time on compiling.
             "spark.sql.codegen.wholeStage": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
         }

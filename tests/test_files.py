@@ -4,9 +4,11 @@ import random
 import numpy as np
 import pytest
 
+from factloom.jobs.evaluation import evaluate_bundles
 from factloom.plans import exchange
 from factloom.sources import bundles
 from factloom.sources.dumps import read_editions
+from factloom.sources.tables import read_table
 from factloom.sources.text import read_in_order, write_in_order
 from factloom.storage import files
 from tests.brute_force import saved_arrays
@@ -106,3 +108,15 @@ def test_exported_vectors_read_back_exactly(spark, odd_dir, tmp_path):
         assert [row[3] for row in own] == np.loadtxt(tmp_path / name, np.float32).tolist()
         assert np.array_equal([row[3] for row in own], [saved[kind, key] for key in ids])
     assert spark.read.parquet(str(tmp_path / "unusable")).count() == 8
+
+
+def test_problems_with_model_files_are_listed(spark, odd_dir, tmp_path):
+    report = evaluate_bundles(read_table(spark, odd_dir, "bundle_lines"), str(tmp_path))
+    assert sorted(rows_of(report.select("bundle_id", "tests", "skipped"))) == [(-4, 0, 1), (3, 9, 13)]
+    problems = spark.read.parquet(str(tmp_path / "problems")).groupBy("bundle_id", "problem").count()
+    assert sorted(rows_of(problems)) == [
+        (-4, "file is missing", 2),
+        (-4, "id beyond its vector file", 1),
+        (3, "id beyond its vector file", 4),
+        (3, "wrong length or no numbers", 8),
+    ]

@@ -55,7 +55,7 @@ def test_ranks_of_two_releases_stand_side_by_side(spark, small_dir):
 
 
 def test_sliced_hubs_and_closed_cycles(spark, monkeypatch):
-    monkeypatch.setattr(pagerank, "EDGES_PER_SLICE", 7)
+    monkeypatch.setattr(pagerank, "EDGES_PER_SMALL_TASK", 28)
     rng = random.Random(2)
     edges = [("hub", f"v{rng.randrange(30)}") for _ in range(60)] + [(f"v{n}", "hub") for n in range(12)]
     for length in (1, 2, 3, 4):

@@ -7,6 +7,7 @@ from factloom.embedding import tiles
 from factloom.embedding.models import built_in_model
 from factloom.embedding.parameters import Parameters
 from factloom.embedding.scoring import Scorer
+from factloom.embedding.tasks import schema_with
 from factloom.operators.dictionaries import build_dictionaries
 from factloom.operators.graphs import graph_of_links
 from factloom.operators.id_sets import IdRange
@@ -83,6 +84,17 @@ class TestHubsAreSplit:
         assert "skew=true" in final_plan(scorer.score(hub_triples))
 
 
+def test_meeting_all_rows_needs_no_cross_join(hub_triples, final_plan):
+    def count_right(left, right):
+        return left.append_column("met", [[len(right)] * len(left)])
+
+    schema = schema_with(hub_triples, "met long")
+    met = tiles.meet_in_tiles(hub_triples, hub_triples, [], count_right, schema, (100, 100))
+    totals = met.groupBy("h").agg(F.sum("met").alias("all"), F.max("met").alias("at_once"))
+    assert "Join" not in final_plan(totals)
+    assert [(row.all, row.at_once < 4500) for row in totals.collect()] == [(9000, True)] * 9000
+
+
 def test_a_top_k_is_cut_before_the_shuffle(hub_triples, final_plan):
     assert "Partial" in final_plan(top_k(hub_triples, ["t"], ["h"], 3)).split("Exchange")[1]
 
