@@ -123,7 +123,8 @@ def _with_moments(parameters: Parameters, objective: Objective, optimizer: Optim
     for spec in moments:
         if spec not in parameters.specs:
             tables[spec.owner] = tables[spec.owner].withColumn(spec.name, filled_vector(0.0, spec.length))
-    return replace(parameters, tables=tables).only([*objective.parameters, *moments])
+    extended = replace(parameters, specs=(*parameters.specs, *moments), tables=tables)
+    return extended.only([*objective.parameters, *moments])
 
 
 def _take_steps(parcels: DataFrame, pairs: DataFrame, numbers: Sequence[int], step: int, work: StepTasks) -> DataFrame:

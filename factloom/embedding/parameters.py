@@ -40,6 +40,9 @@ class Parameters:
 
     def only(self, specs: Sequence[Parameter]) -> "Parameters":
         """Just the given parameters, in that order."""
+        missing = [f"{spec.name} of shape {spec.shape}" for spec in specs if spec not in self.specs]
+        if missing:
+            raise ValueError(f"these parameters belong to another model: they lack {', '.join(missing)}")
         tables = {
             owner: table.select(*self.by, "id", *[spec.name for spec in specs if spec.owner == owner])
             for owner, table in self.tables.items()

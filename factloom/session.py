@@ -16,12 +16,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
-# Training runs many short Python tasks. Each would wait for a TCP acknowledgement on a network socket, and
-# recording the call site of every column would take as long as planning them.
+# Iterative jobs build thousands of columns, and recording the call site of each would take as long as planning them.
 STARTUP_SETTINGS = {
-    "spark.app.name": "factloom",
     "spark.ui.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

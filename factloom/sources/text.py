@@ -42,8 +42,7 @@ def write_in_order(
 
     The lines are sorted and written in parallel, as numbered parts. With ``single``, the parts of a file are
     then joined, within the limit of ``WorkFolder.join_parts``. Otherwise ``file_name`` becomes a folder of them,
-    which ``read_in_order`` reads just as well.
-    The ``expected`` files are created even if they have no lines.
+    which ``read_in_order`` reads just as well. The ``expected`` files are created even if they have no lines.
     """
     spark = lines.sparkSession
     staging = files.WorkFolder(spark, folder, "_staging")

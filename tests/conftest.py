@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,12 +11,13 @@ from tests import odd_tables
 def spark(tmp_path_factory):
     session = start_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
             "spark.sql.shuffle.partitions": "3",
             # A zone with daylight saving time shows whether zoneless timestamps are left alone.
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.python.unix.domain.socket.enabled": "true",
             # Thousands of tiny jobs would spend much of their time on compiling.
             "spark.sql.codegen.wholeStage": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
@@ -25,6 +27,22 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def for_all_cases(request):
+    """Calls ``work`` with the parameters of each selected case of a test, several at a time.
+
+    Small Spark jobs mostly wait, so this is much faster than one case after the other. It returns a finished
+    future per case, under the value of the case's parameter.
+    """
+
+    def run(test, work):
+        cases = [item.callspec.params for item in request.session.items if item.function is test]
+        with ThreadPoolExecutor(4) as pool:
+            return {value: pool.submit(work, value) for case in cases for value in case.values()}
+
+    return run
+
+
 @pytest.fixture
 def set_conf(spark):
     """Sets session settings until the end of the test."""

@@ -58,8 +58,8 @@ def test_adams_moments_survive_a_restart(spark, odd_dir, tmp_path):
 
 
 def test_a_drawn_epoch_with_more_tasks_than_cores(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(descent, "TASK_BYTES", 10_000)
-    monkeypatch.setattr(descent, "SMALL_TASK_BYTES", 10_000)
+    monkeypatch.setattr(descent, "TASK_BYTES", 5000)
+    monkeypatch.setattr(descent, "SMALL_TASK_BYTES", 5000)
     training_set, objective = read_training_set(spark, small_dir), MarginLoss(built_in_model("hyperplane", dimension=8))
     start = random_parameters(objective.parameters, training_set.dictionaries, seed=3)
     batches = Batches.drawn(PairSampler.over(training_set.valid(), training_set.dictionaries.entity_ids, seed=3), 0, 6)

@@ -95,10 +95,20 @@ ALWAYS_WITH_ROWS = (
 )
 
 
-@pytest.mark.usefixtures("several_partitions")
+@pytest.fixture(scope="module")
+def comparisons(spark, odd_dir, for_all_cases):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def compare(query):
+        assert_matches_sql(query(session, odd_dir), STATED_IN_SQL[query], odd_dir)
+
+    return for_all_cases(test_result_matches_sql, compare)
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_result_matches_sql(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir), STATED_IN_SQL[query], odd_dir)
+def test_result_matches_sql(comparisons, query):
+    comparisons[query].result()
 
 
 @pytest.mark.parametrize("query", [*ALWAYS_WITH_ROWS, dumps.encode_dump, streams.stream_upsert_links])

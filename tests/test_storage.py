@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from factloom.embedding.checkpoints import Checkpoint, ModelStore
+from factloom.embedding.models import built_in_model
 from factloom.plans import exchange, store
 from factloom.sources.tables import read_parameters
 from factloom.storage import scratch
@@ -61,6 +62,11 @@ def test_an_unfinished_checkpoint_is_never_restored(spark, odd_dir, tmp_path, mo
     assert_same_arrays(arrays_of(models.restore().parameters.rows()), arrays_of(saved.rows()))
 
 
+def test_parameters_of_another_model_are_rejected(spark, odd_dir):
+    with pytest.raises(ValueError, match=r"entity of shape \(50,\)"):
+        read_parameters(spark, odd_dir).only(built_in_model(dimension=50).parameters)
+
+
 @pytest.mark.parametrize("query", [store.merge_release, store.extend_dictionaries])
 def test_a_run_after_a_stop_and_a_second_run_give_the_same_table(spark, odd_dir, tmp_path, monkeypatch, query):
     commit = CommitLog.commit

@@ -43,15 +43,24 @@ def test_start_values_follow_the_seed(spark, odd_dir):
     assert all(a != b for a, b in zip(first, other))
 
 
+@pytest.fixture(scope="module")
+def training_runs(spark, small_dir, tmp_path_factory, for_all_cases):
+    def train(model):
+        output = tmp_path_factory.mktemp(model)
+        return output, arrays_of(getattr(training, f"train_{model}")(spark, small_dir, str(output)))
+
+    return for_all_cases(test_training_brings_the_loss_down, train)
+
+
 @pytest.mark.parametrize("model", ["translation", "hyperplane", "matrix", "transfer"])
-def test_training_brings_the_loss_down(spark, small_dir, tmp_path, model):
-    arrays = arrays_of(getattr(training, f"train_{model}")(spark, small_dir, str(tmp_path)))
+def test_training_brings_the_loss_down(spark, small_dir, training_runs, model):
+    output, arrays = training_runs[model].result()
     assert_covers_dictionaries(arrays, small_dir, brute_force.PARAMS[model])
     assert brute_force.mean_loss(model, arrays, fresh_pairs(small_dir)) < 0.92
-    saved = ModelStore(spark, str(tmp_path / "model")).restore()
+    saved = ModelStore(spark, str(output / "model")).restore()
     assert saved.step == 100 * saved.notes["epoch"] and saved.notes["loss"][0] > 0
     if model == "translation":
-        exported = np.loadtxt(tmp_path / "vectors-100" / "ent_embeddings.txt")
+        exported = np.loadtxt(output / "vectors-100" / "ent_embeddings.txt")
         assert np.array_equal(exported, [arrays["entity", key] for key in brute_force.dictionary_ids(small_dir)[0]])
 
 
