@@ -99,7 +99,7 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 def _encode_tests(spark: SparkSession, args: Arguments) -> None:
     """Translate a test file from names to ids."""
     dictionaries = bundles.read_dictionary_files(spark, args.dictionaries)
-    evaluation.make_test_file(_named_tests(spark, args.file), dictionaries, args.output)
+    evaluation.make_test_file(_named_tests(spark, args.file), dictionaries, args.output, args.strict)
 
 
 def _evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -178,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
         switch("--tables", "the folder holds Parquet tables, not the three text files"),
         switch("--further", "add epochs to the model already in the output folder"),
     )
-    command(_encode_tests, named_tests)
+    command(_encode_tests, named_tests, switch("--strict", "fail on an unknown name instead of writing id 0"))
     command(_evaluate, named_tests, saved_model, cutoff)
     command(_evaluate_files, folder, cutoff, {"--dimension": {"type": int, "default": DIMENSION}})
     command(_query, {"name": {"type": _find_query, "help": "such as store.release_diff"}}, folder)

@@ -106,6 +106,17 @@ def test_missing_files_are_named(run, tmp_path):
         run("encode-tests", tmp_path / "test2id.txt", "--dictionaries", tmp_path, "--output", tmp_path / "out")
 
 
+def test_unknown_names_become_zero_unless_strict(run, tmp_path):
+    (tmp_path / "entity2id.txt").write_text("2\nperson0\t0\ntown0\t1\n")
+    (tmp_path / "relation2id.txt").write_text("hosts\t4\n")
+    (tmp_path / "test.txt").write_text("town0\tperson0\thosts\nnobody\ttown0\thosts")
+    inputs = [tmp_path / "test.txt", "--dictionaries", tmp_path]
+    run("encode-tests", *inputs, "--output", tmp_path / "out")
+    assert (tmp_path / "out/test2id.txt").read_text() == "1\t0\t4\n0\t1\t4\n"
+    with pytest.raises(LookupError, match="line 2"):
+        run("encode-tests", *inputs, "--strict", "--output", tmp_path / "strict")
+
+
 def test_query(run, spark, odd_dir, tmp_path):
     run("query", "training_data.relation_statistics", odd_dir, "--output", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 6

@@ -10,7 +10,7 @@ from factloom.plans import dumps_sql, streams, streams_sql
 from factloom.plans.dumps import RAW_PROPERTIES
 from factloom.sources.tables import read_dictionaries, read_parameters, read_table
 from factloom.storage.versions import CommitLog
-from factloom.streaming.dumps import EncodeDump, FilterCorpus, IngestStatements
+from factloom.streaming.dumps import EncodeDump, FilterCorpus, IngestStatements, UpsertLinks
 from factloom.streaming.learning import OnlineTraining, RelationStatistics
 from factloom.streaming.runner import read_arrivals
 from factloom.streaming.sinks import BatchTable
@@ -99,6 +99,16 @@ def test_online_training_learns_and_takes_no_batch_twice(spark, small_dir, tmp_p
     assert [checkpoint.notes["batch"] for checkpoint in job.store.history()] == [0, 1, 2]
 
 
+def test_a_backlog_is_cut_into_batches(spark, odd_dir, tmp_path):
+    lines, job = read_table(spark, odd_dir, "dump_lines"), UpsertLinks(spark, str(tmp_path))
+    lines.repartition(3).write.parquet(str(tmp_path / "inbox"))
+    job.start(read_arrivals(spark, str(tmp_path / "inbox"), lines.schema, max_bytes=1)).awaitTermination()
+    assert job.links.has(2) and not job.links.has(3)
+    assert_matches_sql(job.result(), streams_sql.STREAM_UPSERT_LINKS, odd_dir)
+    with pytest.raises(FileExistsError):
+        job.backfill(lines)
+
+
 def test_upserts_are_the_same_before_and_after_compaction(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
