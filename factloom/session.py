@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -36,6 +37,11 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return apply_defaults(SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the owner of ``spark`` has chosen for large shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, size: int, least: int, most: int) -> int:
     """Into how many tasks to cut ``size``: full waves of ``most`` each, or fewer tasks than cores to keep ``least``."""
     cores = spark.sparkContext.defaultParallelism
@@ -71,5 +77,5 @@ def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

@@ -22,6 +22,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and in absolute form, so that it means the same in every process."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a file or a folder."""
     system, location = _locate(spark, path)

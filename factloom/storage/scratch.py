@@ -8,7 +8,9 @@ shuffle of its own in a join, which adaptive execution needs before it can split
 import atexit
 import shutil
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from factloom.storage import files
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_temporary_folders: ContextVar[list[files.WorkFolder]] = ContextVar("temporary_folders")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -36,6 +41,25 @@ def work_folder(spark: SparkSession, label: str) -> files.WorkFolder:
     return files.WorkFolder(spark, f"{shared_root(spark)}/factloom-{spark.sparkContext.applicationId}", label)
 
 
+def _table_folder(spark: SparkSession, label: str) -> files.WorkFolder:
+    folder = work_folder(spark, label)
+    _temporary_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove, when the block ends, the scratch tables that were made inside it."""
+    folders: list[files.WorkFolder] = []
+    token = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """``chosen``, or a new shared folder if the caller chose none."""
     return chosen or work_folder(spark, "output").path
@@ -54,7 +78,22 @@ def write_table(rows: DataFrame, path: str, reader: SparkSession | None = None)
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into shared scratch space."""
-    return write_table(rows, work_folder(rows.sparkSession, "table").path, reader)
+    return write_table(rows, _table_folder(rows.sparkSession, "table").path, reader)
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a job of several steps, and keep nothing else of it on disk.
+
+    Shuffle files go as soon as the step that wrote them ends, and scratch tables once the result is written.
+    """
+    path = _table_folder(spark, "table").path
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with temporary_tables():
+            return write_table(steps(), path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def materialize_by(
@@ -62,7 +101,7 @@ def materialize_by(
 ) -> list[DataFrame]:
     """Compute ``rows`` once and return one table per listed value of ``column``, without that column."""
     spark = reader or rows.sparkSession
-    path = work_folder(spark, "tables").path
+    path = _table_folder(spark, "tables").path
     rows.write.partitionBy(column).parquet(path)
     schema = rows.drop(column).schema
     parts = [f"{path}/{column}={value}" for value in values]
@@ -81,7 +120,7 @@ class LoopState:
 
     def save(self, rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
         """Write the next state and return it. The previous one can no longer be read."""
-        folder = work_folder(rows.sparkSession, "state")
+        folder = _table_folder(rows.sparkSession, "state")
         rows.write.parquet(folder.path)
         if self._folder:
             self._folder.remove()
