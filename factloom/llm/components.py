@@ -1,0 +1,32 @@
+"""Connected components of a graph of any size, by hooking and pointer jumping."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from factloom.storage.scratch import LoopState
+
+
+def _step(edges: DataFrame) -> DataFrame:
+    """Hook each node's other parents to its lowest one, and point the node at its lowest grandparent.
+
+    Both moves keep the components as they are. Hubs meet only a partial minimum and joins that Spark can split.
+    """
+    lowest = edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+    placed = edges.join(lowest, "node").join(lowest.toDF("parent", "grandparent"), "parent", "left")
+    hooks = F.col("parent") != F.col("lowest")
+    moved = placed.select(
+        F.when(hooks, F.col("parent")).otherwise(F.col("node")).alias("node"),
+        F.when(hooks, F.col("lowest")).otherwise(F.coalesce("grandparent", "parent")).alias("parent"),
+        (hooks | F.col("grandparent").isNotNull()).alias("moved"),
+    )
+    return moved.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """``(node, root)`` for each node of the links ``(a, b)`` that is not itself the smallest of its component."""
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
+    state = LoopState()
+    while True:
+        edges = state.save(_step(edges))
+        if not edges.where("moved").count():
+            return edges.select("node", F.col("parent").alias("root"))
