@@ -1,6 +1,7 @@
 """The tables of a text corpus, and steps that several operators take on them."""
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,3 +64,15 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     contenders = rows.select(key, F.struct("*").alias("row"), order.alias("order")).join(repeated, key, "semi")
     chosen = contenders.groupBy(key).agg(F.max_by("row", "order").alias("row")).select("row.*")
     return rows.join(repeated, rows[key] == repeated[key], "anti").union(chosen)
+
+
+def with_others_aside(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let ``step`` filter the rows or change ``text``, and return the columns of ``docs`` in their order.
+
+    The step sees ``doc_id``, ``text`` and one struct of the rest, so its own columns cannot clash with any of them.
+    """
+    own = ("doc_id", "text")
+    places = [name if name in own else f"_{index}" for index, name in enumerate(docs.columns)]
+    others = F.struct(F.lit(True).alias("_"), *(place for place in places if place not in own))
+    result = step(docs.toDF(*places).select(*own, others.alias("others")))
+    return result.select(*own, "others.*").select(places).toDF(*docs.columns)

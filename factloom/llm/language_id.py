@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factloom.embedding.tasks import map_batches
@@ -117,12 +117,17 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"cell": (number << _GRAM_BITS) + seen, "count": counts[seen]})
 
 
+def has_letter() -> Column:
+    """Whether ``text`` holds a letter of any script."""
+    return F.col("text").rlike(r"\p{L}")
+
+
 def learn_languages(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
     """Count the n-grams of all rows that have a ``lang`` and a letter in their ``text``.
 
     The model takes half a megabyte per language, and more than ``max_languages`` are an error.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = docs.where(F.col("lang").isNotNull() & has_letter())
     languages = sorted(name for (name,) in labelled.select("lang").distinct().take(max_languages + 1))
     if len(languages) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")

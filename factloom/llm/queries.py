@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from factloom.llm import byte_bpe, language_id, token_files, warc, warc_writer
 from factloom.llm.corpus import is_held_out, read_documents, read_table, tokenizer_file
+from factloom.llm.decontamination import find_leaks
 from factloom.llm.jaccard_join import JaccardJoin
 from factloom.llm.substring_dedup import find_repeats
+from factloom.llm.toxicity import score_toxicity
+from factloom.llm.toxicity_training import train_toxicity
 from factloom.llm.words import WORD_PATTERN
 from factloom.session import use_all_cores
 from factloom.storage.scratch import output_folder, work_folder
@@ -24,6 +27,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds a benchmark item, and if so the item and the evidence."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    found = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.isnotnull("leak").alias("contaminated"), "leak.*")
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of the bytes that they decode to."""
     vocabulary = byte_bpe.Vocabulary.load(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
@@ -66,6 +76,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", mixed)
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity under a network trained on labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    model = train_toxicity(read_table(spark, data_dir, "documents"), labels)
+    scored = score_toxicity(read_documents(spark, data_dir).select("doc_id", "text"), model)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def store_token_ids(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
