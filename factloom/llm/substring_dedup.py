@@ -9,8 +9,8 @@ with a smaller id. Windows are judged on the input, and repeats within one docum
    text and the inside of long repeats.
 3. Where they differ, as at the ends of a repeat, their windows are compared one by one.
 
-Both comparisons rest on two 64-bit hashes. Each batch settles what it can by itself and sends one record per anchor
-or window, so a passage that every document holds burdens no single task.
+Both comparisons rest on two 64-bit hashes. Of the documents of a batch that share an anchor or window, only the first
+has to ask the rest of the corpus, so a passage that every document holds burdens no single task.
 """
 
 from dataclasses import dataclass
@@ -42,7 +42,7 @@ def _records(key, check, doc, start, count) -> postings.Columns:
 
 
 def _settle(records: postings.Columns, final: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The states that follow from comparing these records, and a record of the first document of each group.
+    """The states that follow from comparing these records, and which of them follow their group's first document.
 
     A group is the records with one key; if ``final``, with one check as well, so that none stays in doubt.
     """
@@ -53,10 +53,10 @@ def _settle(records: postings.Columns, final: bool) -> tuple[np.ndarray, np.ndar
     later = docs > np.repeat(np.minimum.reduceat(docs, starts), sizes)
     differs = (checks != np.repeat(checks[starts], sizes)) | (states == _DOUBTFUL)
     doubtful = np.repeat(np.logical_or.reduceat(differs, starts), sizes)
-    verdicts = np.empty_like(states)
-    verdicts[order] = np.select([states != _OPEN, doubtful, later], [states, _DOUBTFUL, _REPEATED], _OPEN)
-    earliest = np.flatnonzero(~later)
-    return verdicts, order[earliest[np.searchsorted(earliest, starts)]]
+    verdicts = np.select([states != _OPEN, doubtful, later], [states, _DOUBTFUL, _REPEATED], _OPEN).astype(np.int8)
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return verdicts[places], later[places]
 
 
 def _merged_spans(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, owner_count: int) -> pa.ListArray:
@@ -113,10 +113,9 @@ class _Search:
         return self._post(_records(key, check, docs, ragged.ranges(starts, counts), np.ones_like(at)), final=True)
 
     def _post(self, records: postings.Columns, final: bool) -> pa.RecordBatch:
-        """Send one record per group to its key's bucket. The others are settled, and spread by their documents."""
-        records["state"], delegates = _settle(records, final)
-        routes = records["doc"].copy()
-        routes[delegates] = records["key"][delegates]
+        """Send the records of each group's first document to the key's bucket. The others are settled already."""
+        records["state"], later = _settle(records, final)
+        routes = np.where(later, records["doc"], records["key"])
         return postings.pack(records, routes, self.buckets)
 
     def _verdicts(self, posted: DataFrame, final: bool) -> DataFrame:
