@@ -32,10 +32,10 @@ class Thresholds:
 
     ``overlap`` is the share of the item's terms in their longest common subsequence; ``overlap_with_answer`` is enough
     if the answer stands there too. Common words alone do not count: the terms that both hold must carry ``weight`` of
-    the item's inverse document frequency. ``cosine`` admits candidates.
+    the item's inverse document frequency. ``cosine`` admits candidates, and should be below both overlaps.
     """
 
-    cosine: float = 0.55
+    cosine: float = 0.4
     overlap: float = 0.7
     overlap_with_answer: float = 0.5
     weight: float = 0.5
@@ -75,6 +75,7 @@ class ItemIndex:
         self._items = Passages(texts)
         self._answers = Passages([answer or _SENTENCE_END.split(text)[-1] for text, answer in zip(texts, answers)])
         self._vectors = space.embed(self._items)
+        self._least_shared = _MIN_SHARED_WEIGHT * self._items.times(space.idf[:, None]).ravel()
 
     def search(self, texts: Sequence[bytes]) -> list[list[Leak]]:
         """The leaks in each text."""
@@ -97,10 +98,9 @@ class ItemIndex:
             own, theirs = np.divmod(np.flatnonzero(cosines >= self._thresholds.cosine), len(self._vectors))
             wanted, held = self._items.features(theirs), passages.features(start + own)
             found = np.zeros(wanted.shape, bool)
-            for column in held.T:
-                found |= wanted == column[:, None]
-            weights = self._space.idf[wanted]
-            kept = (weights * found).sum(1) >= _MIN_SHARED_WEIGHT * weights.sum(1)
+            for row in held:
+                found |= wanted == row
+            kept = np.einsum("ij,ij->j", self._space.idf.take(wanted), found) >= self._least_shared[theirs]
             yield from zip(start + own[kept], theirs[kept], np.minimum(cosines[own[kept], theirs[kept]], 1).tolist())
 
     def _check(self, terms: np.ndarray, item: int, start: int, cosine: float) -> Leak | None:

@@ -45,9 +45,9 @@ class Passages:
         return self._terms[self._offsets[text] : self._offsets[text + 1]]
 
     def features(self, chosen: np.ndarray) -> np.ndarray:
-        """A row of features for each of the ``chosen`` passages."""
-        first = self._first_half[chosen]
-        return np.hstack([self.halves[first], self.halves[first + 1]])
+        """A column of features for each of the ``chosen`` passages."""
+        both_halves = self.halves.take(self._first_half[chosen, None] + [0, 1], axis=0)
+        return both_halves.reshape(-1, 2 * STRIDE).T.copy()
 
     def times(self, table: np.ndarray) -> np.ndarray:
         """The matrix of feature counts per passage, times a ``table`` with a row per feature."""
@@ -105,7 +105,7 @@ def _sketch(texts: DataFrame, passages: float, weighted_probes: np.ndarray) -> n
 def _whitening(gram: np.ndarray) -> np.ndarray:
     """Columns that make vectors with this Gram matrix orthonormal, the strongest first, without negligible ones."""
     values, vectors = np.linalg.eigh((gram + gram.T) / 2)
-    kept = np.flatnonzero(values > 1e-6 * values[-1])[::-1]
+    kept = np.flatnonzero(values > 1e-6 * values.max(initial=0))[::-1]
     return vectors[:, kept] / np.sqrt(values[kept])
 
 
