@@ -1,11 +1,11 @@
 """Comparing query results with DuckDB and with plain Python values."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 
-from factloom.sources.tables import SCHEMAS
-
 
 def rows_of(frame):
     """The rows of a DataFrame as tuples."""
@@ -20,8 +20,8 @@ def table_rows(data_dir, name, *columns):
 def run_sql(sql, data_dir):
     """The column names and rows that DuckDB gives for ``sql`` over the tables of ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 
@@ -64,3 +64,8 @@ def assert_same_arrays(actual, expected):
     assert actual.keys() == expected.keys()
     for key, array in expected.items():
         assert np.allclose(actual[key], array, rtol=0, atol=1e-9), key
+
+
+def vectors_in_parts(folder):
+    """The matrix in a text file that is stored as a folder of ordered parts."""
+    return np.loadtxt([line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()])
