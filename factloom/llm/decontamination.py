@@ -127,23 +127,32 @@ def _search_block(docs: DataFrame, index: ItemIndex) -> DataFrame:
     return annotate(docs, search, _LEAK, ("text", "leak"))
 
 
+def _with_leaks_of(docs: DataFrame, searched: DataFrame) -> DataFrame:
+    """Run a search and store only its leaks, so that no task ever holds two blocks of items."""
+    digest = F.unhex(F.md5("text"))
+    leaks = searched.where("leak is not null").groupBy(digest.alias("digest")).agg(F.max("leak").alias("leak"))
+    leaks = broadcast_if_small(materialize(leaks))
+    return docs.drop("leak").join(leaks, digest == leaks["digest"], "left").drop(leaks["digest"])
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, thresholds: Thresholds = Thresholds(), block_bytes: int = 8 << 20
 ) -> DataFrame:
     """``docs`` with a column ``leak``: the strongest ``Leak`` in the text, ties to the smaller id, or null if clean.
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``; without one, an item's last sentence is taken.
-    It is broadcast in blocks of about ``block_bytes``, and documents are never shuffled. Case and punctuation do not
-    matter. A null or empty text is clean and a null or empty item matches nothing. Each row is judged by itself, also
-    a repeated one, and an existing column ``leak`` is replaced.
+    It is broadcast in blocks of about ``block_bytes``, with one pass over the documents each. Case and punctuation do
+    not matter. A null or empty text is clean and a null or empty item matches nothing. Each row is judged by itself,
+    also a repeated one, and an existing column ``leak`` is replaced.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer.alias("answer")).distinct()
     space = fit_space([docs, items])
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", "text", "answer")))).first()[0] or 0
     blocks = math.ceil(size / block_bytes)
-    docs = docs.withColumn("leak", F.lit(None).cast(_LEAK.removeprefix("leak ")))
+    searched = docs.withColumn("leak", F.lit(None).cast(_LEAK.removeprefix("leak ")))
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-        docs = _search_block(docs, ItemIndex(own, space, thresholds))
-    return docs
+        marked = _with_leaks_of(docs, searched) if block else searched
+        searched = _search_block(marked, ItemIndex(own, space, thresholds))
+    return searched

@@ -7,6 +7,7 @@ from hashlib import sha256
 import pytest
 
 from factloom.llm import queries, queries_sql
+from factloom.llm.__main__ import main
 from tests.compare import assert_matches_sql, table_rows
 from tests.llm.samples import by_id
 
@@ -68,3 +69,9 @@ def test_held_out_toxicity(spark, medium_dir):
     for label, least in [(0, 0.95), (1, 0.7)]:
         right = [found[key] == toxic for key, toxic in labels if key in found and toxic == label]
         assert sum(right) >= least * len(right) > 0
+
+
+def test_the_command_line_keeps_result_and_files_together(spark, small_dir, tmp_path):
+    main(["archive_pages", small_dir, "--output", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == len(table_rows(small_dir, "pages", "page_id"))
+    assert list(tmp_path.glob("archives/*.warc.gz.idx"))
