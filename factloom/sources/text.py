@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,17 @@ from factloom.storage import files
 from factloom.storage.scratch import materialize
 
 
+class Layout(StrEnum):
+    """How to store a text file whose order matters. The size of the file never changes the choice.
+
+    ``FILE`` is one file, which any program can read. ``PARTS`` is a folder of that name with numbered parts, which
+    needs no serial copy on an object store and which ``read_in_order`` reads just as well.
+    """
+
+    FILE = "file"
+    PARTS = "parts"
+
+
 def write_fields(
     rows: DataFrame, fields: Sequence[str], path: str, split_by: Sequence[str] = (), compression: str | None = None
 ) -> None:
@@ -36,13 +48,16 @@ def decode_path(path: Column) -> Column:
 
 
 def write_in_order(
-    lines: DataFrame, folder: str, compression: str | None = None, single: bool = True, expected: Sequence[str] = ()
+    lines: DataFrame,
+    folder: str,
+    compression: str | None = None,
+    layout: Layout = Layout.FILE,
+    expected: Sequence[str] = (),
 ) -> None:
     """Write the files ``folder/file_name``, each with its ``line`` values by ascending ``line_no``.
 
-    The lines are sorted and written in parallel, as numbered parts. With ``single``, the parts of a file are
-    then joined, within the limit of ``WorkFolder.join_parts``. Otherwise ``file_name`` becomes a folder of them,
-    which ``read_in_order`` reads just as well. The ``expected`` files are created even if they have no lines.
+    The lines are sorted and written in parallel, as numbered parts, which are then joined if ``layout`` says so.
+    The ``expected`` files are created even if they have no lines.
     """
     spark = lines.sparkSession
     staging = files.WorkFolder(spark, folder, "_staging")
@@ -56,12 +71,12 @@ def write_in_order(
             parts[bytes.fromhex(name).decode()].append((int(task), path))
         for name, numbered in parts.items():
             paths = [path for _, path in sorted(numbered)]
-            joined = staging.join_parts(paths) if single else None
-            files.rename(spark, joined or paths[0].rpartition("/")[0], f"{folder}/{name}")
+            written = staging.join_parts(paths) if layout == Layout.FILE else paths[0].rpartition("/")[0]
+            files.rename(spark, written, f"{folder}/{name}")
     finally:
         staging.remove()
     for name in set(expected) - set(parts):
-        files.write_small_file(spark, f"{folder}/{name}", b"")
+        files.write_small_file(spark, f"{folder}/{name}" + ("" if layout == Layout.FILE else "/part-00000"), b"")
 
 
 def read_in_order(spark: SparkSession, folders: str, file_names: Sequence[str]) -> DataFrame:

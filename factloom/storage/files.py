@@ -1,15 +1,11 @@
 """File operations on whatever file system a path names (HDFS, object store or local), through Hadoop."""
 
-import logging
 from collections.abc import Sequence
 from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-logger = logging.getLogger(__name__)
-
-MAX_COPIED_BYTES = 1 << 30
 _COPY_BUFFER_BYTES = 1 << 20
 
 
@@ -81,11 +77,10 @@ class WorkFolder:
         self._spark = spark
         self.path = f"{parent}/{label}-{uuid4().hex}"
 
-    def join_parts(self, parts: Sequence[str]) -> str | None:
+    def join_parts(self, parts: Sequence[str]) -> str:
         """Join part files of this folder into one file and return its path.
 
-        HDFS links the blocks without moving them, at any size. Elsewhere one process has to copy the bytes, so
-        parts of more than ``MAX_COPIED_BYTES`` in all are left as they are, and None is returned.
+        HDFS links the blocks without moving them. Elsewhere one process streams the bytes through a small buffer.
         """
         if len(parts) == 1:
             return parts[0]
@@ -100,14 +95,11 @@ class WorkFolder:
             # File systems differ in whether they keep what the target held, so it starts out empty.
             system.create(target, False).close()
             system.concat(target, sources)
-        elif sum(system.getFileStatus(source).getLen() for source in sources) <= MAX_COPIED_BYTES:
+        else:
             with closing(system.create(target, False)) as sink:
                 for source in sources:
                     with closing(system.open(source)) as stream:
                         _hadoop(self._spark, "io.IOUtils").copyBytes(stream, sink, _COPY_BUFFER_BYTES)
-        else:
-            logger.warning("a file is too large to join on this file system and stays a folder of ordered parts")
-            return None
         return joined
 
     def remove(self) -> None:

@@ -31,6 +31,7 @@ STATEMENTS = {
     '<a> <says> "raw\ttab\u2028$2" .': ("a", "uri", "says", "raw\ttab\u2028$2", "literal", None, None),
     r'''<a> <says> "\t\b\n\r\f\"\'\\n\\\\" .''': ("a", "uri", "says", "\t\b\n\r\f\"'\\n\\\\", "literal", None, None),
     r'<a> <says> "\u00e9\U0001F600\u005Cn" .': ("a", "uri", "says", "\u00e9\U0001f600\\n", "literal", None, None),
+    '<a> <says> "\ufdd0\ufdd01\ufdd1" .': ("a", "uri", "says", "\ufdd0\ufdd01\ufdd1", "literal", None, None),
     r'<a> <says> "\uFEFF\u0000\uFFFE" .': ("a", "uri", "says", "\ufeff\0\ufffe", "literal", None, None),
     r'<a> <says> "\U0010FFFF" .': ("a", "uri", "says", "\U0010ffff", "literal", None, None),
     '<a> <says> "' + "x" * 40_000 + '" .': ("a", "uri", "says", "x" * 40_000, "literal", None, None),

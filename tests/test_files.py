@@ -9,25 +9,24 @@ from factloom.plans import exchange
 from factloom.sources import bundles
 from factloom.sources.dumps import read_editions
 from factloom.sources.tables import read_table
-from factloom.sources.text import read_in_order, write_in_order
-from factloom.storage import files
+from factloom.sources.text import Layout, read_in_order, write_in_order
 from tests.brute_force import saved_arrays
 from tests.compare import rows_of
 
 pytestmark = pytest.mark.usefixtures("several_partitions")
 
 
-@pytest.mark.parametrize("single", [True, False])
-def test_line_order_survives_many_parts_and_splits(spark, tmp_path, set_conf, single):
+@pytest.mark.parametrize("layout", Layout)
+def test_line_order_survives_many_parts_and_splits(spark, tmp_path, set_conf, layout):
     set_conf("spark.sql.files.maxPartitionBytes", "1500")
     lines = [(folder, "x.txt", n, f"é{n}" * (n % 4)) for folder in ("a b+c", "d") for n in range(1, 900)]
     rows = [(f"{folder}/{name}", 10 * n, line) for folder, name, n, line in lines]
     random.Random(0).shuffle(rows)
     table = spark.createDataFrame(rows, "file_name string, line_no long, line string")
-    write_in_order(table, str(tmp_path), single=single)
+    write_in_order(table, str(tmp_path), layout=layout)
     assert sorted(rows_of(read_in_order(spark, f"{tmp_path}/*", ["x.txt", "absent.txt"]))) == lines
     assert sorted(path.name for path in tmp_path.iterdir()) == ["a b+c", "d"]
-    if single:
+    if layout == Layout.FILE:
         assert (tmp_path / "d" / "x.txt").read_text("utf-8").splitlines() == [row[3] for row in lines if row[0] == "d"]
 
 
@@ -43,19 +42,20 @@ def file_system_that_concatenates(spark):
 
 
 @pytest.mark.usefixtures("file_system_that_concatenates")
-def test_a_file_system_that_concatenates_joins_any_size(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(files, "MAX_COPIED_BYTES", 100)
+def test_a_file_system_that_concatenates_joins_the_parts(spark, tmp_path):
     lines = spark.range(300).selectExpr("'x.txt' AS file_name", "id AS line_no", "string(id) AS line")
     write_in_order(lines, str(tmp_path))
     assert (tmp_path / "x.txt").read_text().split() == [str(n) for n in range(300)]
 
 
-def test_a_file_too_large_to_copy_stays_in_ordered_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(files, "MAX_COPIED_BYTES", 100)
-    lines = spark.range(300).selectExpr("'x.txt' AS file_name", "id AS line_no", "string(id) AS line")
-    write_in_order(lines, str(tmp_path))
-    parts = sorted((tmp_path / "x.txt").glob("part-*"))
-    assert "".join(part.read_text() for part in parts).split() == [str(n) for n in range(300)]
+@pytest.mark.parametrize("count", [0, 1, 400_000])
+@pytest.mark.parametrize("layout", Layout)
+def test_the_layout_is_the_chosen_one_at_every_size(spark, tmp_path, layout, count):
+    lines = spark.range(count).selectExpr("'x.txt' AS file_name", "id AS line_no", "string(id) AS line")
+    write_in_order(lines, str(tmp_path), layout=layout, expected=["x.txt"])
+    assert (tmp_path / "x.txt").is_file() == (layout == Layout.FILE)
+    parts = [tmp_path / "x.txt"] if layout == Layout.FILE else sorted((tmp_path / "x.txt").glob("part-*"))
+    assert "".join(part.read_text() for part in parts).split() == [str(n) for n in range(count)]
 
 
 def test_an_existing_file_is_never_replaced(spark, tmp_path):
