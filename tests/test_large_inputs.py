@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from factloom.embedding import tiles
 from factloom.embedding.models import built_in_model
 from factloom.embedding.parameters import Parameters
+from factloom.embedding.relation_prediction import best_relations, rank_relations
 from factloom.embedding.scoring import Scorer
 from factloom.embedding.tasks import schema_with
 from factloom.operators.dictionaries import build_dictionaries
@@ -15,9 +16,9 @@ from factloom.operators.sampling import PairSampler
 from factloom.operators.statements import statements
 from factloom.operators.top_k import top_k
 from factloom.plans import evaluation, scores, store, training_data
-from factloom.sources.tables import read_table
+from factloom.sources.tables import read_parameters, read_table
 from factloom.storage.scratch import materialize
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.test_queries_match_sql import STATED_IN_SQL
 
 
@@ -58,6 +59,20 @@ def test_tiles_give_the_same_result_as_a_broadcast(spark, odd_dir, monkeypatch,
     assert_matches_sql(query(spark, odd_dir), STATED_IN_SQL[query], odd_dir)
 
 
+def test_repeated_tests_get_the_same_ranks_by_broadcast_and_by_tiles(spark, odd_dir, monkeypatch):
+    tests = read_table(spark, odd_dir, "test_triples").drop("test_id")
+
+    def predictions():
+        scorer = Scorer(read_parameters(spark, odd_dir), {"translation": built_in_model()})
+        twice = tests.union(tests)
+        return rows_of(rank_relations(twice, scorer)) + rows_of(best_relations(twice.drop("r"), scorer, 2))
+
+    by_broadcast = predictions()
+    monkeypatch.setattr(tiles, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(tiles, "TILE_BYTES", 3200)
+    assert_same_rows(predictions(), by_broadcast)
+
+
 @pytest.mark.usefixtures("nothing_is_small", "several_partitions")
 class TestHubsAreSplit:
     def named(self, triples):
