@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from factloom.embedding import neighbors
+from factloom.embedding.cell_tree import Shape
 from factloom.plans import evaluation
 from tests.brute_force import saved_arrays
 from tests.compare import rows_of, table_rows
@@ -60,3 +61,21 @@ def test_few_vectors_and_crowds_of_copies(spark, values):
     table = spark.createDataFrame(rows, "id long, vals array<double>")
     found = neighbors.nearest(table.withColumnRenamed("id", "question"), table, 4, dimension=2)
     assert_good_answers(rows_of(found), {(key,): array for key, array in vectors.items()}, vectors, 4)
+
+
+def test_the_share_of_compared_pairs_falls_as_a_deep_index_grows(spark, monkeypatch):
+    search_cells, shares = neighbors.search_cells, []
+
+    def counting(questions, vectors, cell, *others):
+        if cell:
+            shares.append(questions.select(cell).join(vectors.select(cell), cell).count() / 100 / vectors.count())
+        return search_cells(questions, vectors, cell, *others)
+
+    monkeypatch.setattr(neighbors, "search_cells", counting)
+    search = neighbors.Search(shape=Shape(root_cells=20, iterations=2))
+    for count in (500, 5000):
+        vectors = dict(enumerate(np.random.default_rng(0).normal(size=(count, 6))))
+        table = spark.createDataFrame([(key, array.tolist()) for key, array in vectors.items()], ["id", "vals"])
+        found = neighbors.nearest(table.where("id < 100").toDF("question", "vals"), table, 5, 6, search)
+        assert_good_answers(rows_of(found), {(key,): vectors[key] for key in range(100)}, vectors, 5)
+    assert shares[1] < shares[0] / 3
