@@ -9,15 +9,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from factloom.embedding.checkpoints import ModelStore
-from factloom.embedding.models import BUILT_IN, DIMENSION, NORMS, built_in_model
+from factloom.embedding.models import BUILT_IN, DIMENSION, NORMS
 from factloom.embedding.scoring import Scorer
-from factloom.embedding.training import LossTarget, Settings
+from factloom.embedding.training import MAX_EPOCHS, LossTarget, Settings
 from factloom.jobs import corpus, embed, encoding, evaluation, ranking, training
 from factloom.operators import pagerank
 from factloom.operators.terms import Term
 from factloom.session import start_session
 from factloom.sources import bundle_checks, bundles, dumps, tables
-from factloom.sources.text import read_in_order
+from factloom.sources.text import Layout, read_in_order
 from factloom.storage import files
 
 Arguments = argparse.Namespace
@@ -39,7 +39,8 @@ def _settings(args: Arguments, defaults: Settings) -> Settings:
     chosen = {name: getattr(args, name) for name in _SETTINGS if getattr(args, name) is not None}
     if args.target_loss is not None:
         chosen["target"] = replace(defaults.target or LossTarget(args.target_loss), mean=args.target_loss)
-    return replace(defaults, **chosen)
+        chosen.setdefault("epochs", MAX_EPOCHS)
+    return defaults.changed(**chosen)
 
 
 def _named_tests(spark: SparkSession, path: str) -> DataFrame:
@@ -56,13 +57,13 @@ def _encode(spark: SparkSession, args: Arguments) -> None:
 def _training_files(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn dump files into the three counted training files of each language."""
     lines = dumps.read_editions(spark, args.source, args.languages, args.datasets)
-    return encoding.make_training_files(lines, args.output)
+    return encoding.make_training_files(lines, args.output, args.layout)
 
 
 def _embed(spark: SparkSession, args: Arguments) -> None:
     """Turn dump files into vectors, with one model per language."""
     settings = _settings(args, embed.DEFAULT_SETTINGS)
-    embed.embed_editions(spark, args.languages, args.datasets, args.source, args.output, settings)
+    embed.embed_editions(spark, args.languages, args.datasets, args.source, args.output, settings, args.layout)
 
 
 def _filter_corpus(spark: SparkSession, args: Arguments) -> None:
@@ -93,19 +94,20 @@ def _train(spark: SparkSession, args: Arguments) -> None:
     else:
         training_set = bundles.read_training_files(spark, args.folder, f"{args.output}/unreadable", args.order)
     run = training.train_further if args.further else training.train
-    run(training_set, args.output, _settings(args, Settings()), export=True)
+    run(training_set, args.output, _settings(args, Settings()), export=args.layout)
 
 
 def _encode_tests(spark: SparkSession, args: Arguments) -> None:
     """Translate a test file from names to ids."""
     dictionaries = bundles.read_dictionary_files(spark, args.dictionaries)
-    evaluation.make_test_file(_named_tests(spark, args.file), dictionaries, args.output, args.strict)
+    evaluation.make_test_file(_named_tests(spark, args.file), dictionaries, args.output, args.strict, args.layout)
 
 
 def _evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show the hit rate of a saved model on a test file of names."""
-    parameters = ModelStore(spark, args.checkpoints).restore().parameters
-    scorer = Scorer(parameters, {args.model: built_in_model(args.model, args.norm, parameters.specs[0].length)})
+    named = {key: getattr(args, key) for key in ("model", "norm") if getattr(args, key)}
+    saved = ModelStore(spark, args.checkpoints).restore().following(named)
+    scorer = Scorer(saved.parameters, {"saved": saved.model()})
     dictionaries = bundles.read_dictionary_files(spark, args.dictionaries)
     return evaluation.evaluate_named(_named_tests(spark, args.file), dictionaries, scorer, args.output, args.k)
 
@@ -144,13 +146,17 @@ def _parser() -> argparse.ArgumentParser:
     def switch(flag: str, purpose: str) -> dict[str, dict]:
         return {flag: {"action": "store_true", "help": purpose}}
 
+    def layout(default: Layout) -> dict[str, dict]:
+        purpose = f"write each text file whole, or as a folder of ordered parts; default: {default}"
+        return {"--layout": {"type": Layout, "choices": list(Layout), "default": default, "help": purpose}}
+
     editions = {
         "source": {"help": "folder with LANG/DATASET_LANG.ttl[.bz2] files"},
         "--languages": {"nargs": "+", "required": True},
         "--datasets": {"nargs": "+", "required": True},
     }
     settings = {f"--{name}": details for name, details in _SETTINGS.items()}
-    settings["--target-loss"] = {"type": float, "help": "stop once the mean loss is below this"}
+    settings["--target-loss"] = {"type": float, "help": "stop once the mean loss is below this, or fail"}
     corpus_files = {"files": {"nargs": "+", "help": "files, folders or patterns; plain or bzip2"}}
     named_tests = {
         "file": {"help": "lines of head TAB tail TAB relation"},
@@ -158,14 +164,14 @@ def _parser() -> argparse.ArgumentParser:
     }
     saved_model = {
         "--checkpoints": {"required": True, "help": "the model folder of a training run"},
-        "--model": {"choices": list(BUILT_IN), "default": "translation"},
-        "--norm": {"choices": list(NORMS), "default": "l1"},
+        "--model": {"choices": list(BUILT_IN), "help": "only for a checkpoint that does not name its model"},
+        "--norm": {"choices": list(NORMS), "help": "likewise"},
     }
     folder, cutoff = {"folder": {}}, {"--k": {"type": int, "default": 1, "help": "the worst rank that is a hit"}}
 
     command(_encode, editions, switch("--strict", "fail on a malformed line"))
-    command(_training_files, editions)
-    command(_embed, editions, settings)
+    command(_training_files, editions, layout(Layout.FILE))
+    command(_embed, editions, settings, layout(Layout.PARTS))
     command(_filter_corpus, corpus_files, {"--namespace": {"required": True}})
     command(_index_corpus, corpus_files)
     command(_rank, {"file": {}, "--tolerance": {"type": float, "default": pagerank.TOLERANCE}})
@@ -174,11 +180,12 @@ def _parser() -> argparse.ArgumentParser:
         _train,
         folder,
         settings,
+        layout(Layout.PARTS),
         {"--order": {"choices": ["htr", "hrt"], "default": "htr", "help": "field order of triple2id.txt"}},
         switch("--tables", "the folder holds Parquet tables, not the three text files"),
         switch("--further", "add epochs to the model already in the output folder"),
     )
-    command(_encode_tests, named_tests, switch("--strict", "fail on an unknown name instead of writing id 0"))
+    command(_encode_tests, named_tests, layout(Layout.FILE), switch("--strict", "fail on an unknown name"))
     command(_evaluate, named_tests, saved_model, cutoff)
     command(_evaluate_files, folder, cutoff, {"--dimension": {"type": int, "default": DIMENSION}})
     command(_query, {"name": {"type": _find_query, "help": "such as store.release_diff"}}, folder)

@@ -17,21 +17,6 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def to_bytes(matrix: np.ndarray) -> pa.BinaryArray:
-    """A matrix of doubles as a binary column. Spark copies such a value at once, and an array number by number."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int64) * (8 * matrix.shape[1])
-    content = np.ascontiguousarray(matrix, np.float64).reshape(-1)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.large_binary(), len(matrix), buffers).cast(pa.binary())
-
-
-def from_bytes(column: pa.BinaryArray, width: int) -> np.ndarray:
-    """The inverse of ``to_bytes``, as a read-only view."""
-    _, offsets, content = column.buffers()
-    first = np.frombuffer(offsets, np.int32, 1, 4 * column.offset)[0]
-    return np.frombuffer(content, np.float64, len(column) * width, first).reshape(-1, width)
-
-
 def add_rows(totals: np.ndarray, index: np.ndarray, rows: np.ndarray) -> None:
     """Add each of ``rows`` to the row of ``totals`` that ``index`` names. An index may repeat."""
     width = totals.shape[1]

@@ -1,32 +1,55 @@
 """Saving and restoring models."""
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from factloom.embedding.models import Parameter
+from factloom.embedding.models import Model, Parameter, built_in_model
 from factloom.embedding.parameters import Parameters
 from factloom.session import run_together
+from factloom.storage import files
 from factloom.storage.versions import CommitLog
 
 
 @dataclass(frozen=True)
 class Checkpoint:
-    """Parameters, with the optimizer's moments if it has any, after ``step`` updates. ``notes`` must be JSON."""
+    """Parameters, with the optimizer's moments if it has any, after ``step`` updates.
+
+    ``recipe`` names the model and the settings that trained it. It and ``notes`` must be JSON.
+    """
 
     parameters: Parameters
     step: int = 0
     notes: dict[str, Any] = field(default_factory=dict)
+    recipe: dict[str, Any] = field(default_factory=dict)
+
+    def following(self, recipe: dict[str, Any]) -> "Checkpoint":
+        """This checkpoint under ``recipe``. It is an error if it was made with other values for any of its keys."""
+        differing = [key for key, value in recipe.items() if self.recipe.get(key, value) != value]
+        if differing:
+            details = ", ".join(f"{key} {self.recipe[key]}, not {recipe[key]}" for key in differing)
+            raise ValueError(f"the saved model was trained with {details}")
+        return replace(self, recipe=self.recipe | recipe)
+
+    def model(self) -> Model:
+        """The built-in model that the recipe names."""
+        if not {"model", "norm"} <= self.recipe.keys():
+            raise ValueError("the checkpoint does not say which model and norm it is for")
+        return built_in_model(self.recipe["model"], self.recipe["norm"], self.parameters.specs[0].length)
 
 
 class ModelStore:
-    """A folder of checkpoints. The newest commit points at the latest complete one; older ones are kept."""
+    """A folder of checkpoints. The newest commit points at the latest complete one.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._log = CommitLog(spark, folder)
+    With ``keep``, the store frees the checkpoints that it saved itself once that many newer ones exist.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keep: int | None = None):
+        self._log = CommitLog(spark, folder, keep)
 
     def save(self, checkpoint: Checkpoint) -> Checkpoint:
         """Write a checkpoint, make it the latest, and return it as read from its files."""
@@ -38,12 +61,14 @@ class ModelStore:
             "part": part,
             "step": checkpoint.step,
             "notes": checkpoint.notes,
+            "recipe": checkpoint.recipe,
             "parameters": parameters.specs,
             "by": parameters.by,
             "flawless": parameters.flawless,
             "schemas": {owner: table.schema.jsonValue() for owner, table in parameters.tables.items()},
         }
         self._log.commit(record)
+        self._log.release_all_but([part])
         return self._open(record)
 
     def latest(self) -> Checkpoint | None:
@@ -51,6 +76,10 @@ class ModelStore:
         record = self._log.record()
         return self._open(record) if record else None
 
+    def resume(self, recipe: dict[str, Any], start: Callable[[], Parameters]) -> Checkpoint:
+        """The latest checkpoint, which must follow ``recipe``, or else a new one from ``start``."""
+        return (self.latest() or Checkpoint(start())).following(recipe)
+
     def restore(self) -> Checkpoint:
         """The latest complete checkpoint, which must exist."""
         checkpoint = self.latest()
@@ -59,8 +88,9 @@ class ModelStore:
         return checkpoint
 
     def history(self) -> list[Checkpoint]:
-        """All complete checkpoints, oldest first. Their notes hold the recorded losses."""
-        return [self._open(self._log.record(version)) for version in self._log.versions()]
+        """All complete checkpoints that are still kept, oldest first. Their notes hold the recorded losses."""
+        spark, records = self._log.spark, map(self._log.record, self._log.versions())
+        return [self._open(record) for record in records if files.exists(spark, f"{self._log.data}/{record['part']}")]
 
     def _open(self, record: dict[str, Any]) -> Checkpoint:
         folder = f"{self._log.data}/{record['part']}"
@@ -70,4 +100,4 @@ class ModelStore:
         }
         specs = tuple(Parameter(name, owner, tuple(shape)) for name, owner, shape in record["parameters"])
         parameters = Parameters(specs, tables, tuple(record["by"]), record["flawless"])
-        return Checkpoint(parameters, record["step"], record["notes"])
+        return Checkpoint(parameters, record["step"], record["notes"], record.get("recipe", {}))

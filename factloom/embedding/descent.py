@@ -1,47 +1,49 @@
 """Exact, synchronous mini-batch training with both the parameters and the batches spread over the cluster.
 
-Parameters are hashed to home tasks by id. The pairs of a batch are dealt to tasks in equal shares, in the order
-of their relations, so that a hot relation spreads out and each task needs few relations. A step is two shuffles:
+Parameters are hashed to home tasks by id, and stay there. The pairs of a batch are dealt to tasks in equal shares, in
+the order of their relations, so that a hot relation spreads out and each task needs few relations. A step is two
+shuffles, which carry only the ids that its pairs name:
 
-1. Home tasks apply the previous step's gradients and send each task the values that its pairs need, once each.
-2. Those tasks compute the loss and send one summed gradient per id back home, with their next requests.
+1. Home tasks send each task the values that its pairs need, once each.
+2. Those tasks compute the loss and send one summed gradient per id back home, where it is applied.
 
 A hub therefore costs one row per task, however many pairs name it. Nothing is broadcast or collected except the
 losses, and several steps run as one Spark job before the state is written to shared storage.
+
+The steps use RDDs, because a DataFrame forgets its partitioning in every Python function: it would shuffle the whole
+model to meet the next gradients.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from factloom.embedding import parcels
 from factloom.embedding.checkpoints import Checkpoint
 from factloom.embedding.models import Packing
 from factloom.embedding.objective import MarginLoss, Objective
 from factloom.embedding.optimizers import GradientDescent, Optimizer
 from factloom.embedding.parameters import Parameters
-from factloom.embedding.parcels import GRADIENT, LOSS, PAIRS, PARCEL, STATE, Parcels, StepTasks
-from factloom.embedding.tasks import BatchFunction, map_batches
+from factloom.embedding.tasks import for_tasks, map_batches
 from factloom.functions.vectors import filled_vector
 from factloom.operators.dictionaries import ENTITY, KINDS, RELATION
 from factloom.operators.numbering import number_rows
 from factloom.operators.sampling import PAIR_ENTITIES, PairSampler
-from factloom.session import fixed_plan_session, run_together, task_count
+from factloom.session import task_count
 from factloom.storage.scratch import LoopState, materialize
 
 # A task holds at most about the first of these sizes. A small model uses fewer cores, to stay above the second.
 TASK_BYTES = 64 << 20
 SMALL_TASK_BYTES = 2 << 20
-# The shuffle files of a job stay on disk until it ends, so only a small model gets long jobs.
-STEPS_PER_JOB = 4
+# The executors keep the state after each step of a job until it ends, so only a small model gets long jobs.
+STEPS_PER_JOB = 5
 STEPS_PER_SMALL_JOB = 20
 
-_PARCEL = from_arrow_schema(PARCEL)
-
 
 @dataclass(frozen=True)
 class Batches:
@@ -61,6 +63,14 @@ class Batches:
         share = F.col("position") / max(sampler.urn.size, 1)
         return cls(pairs.withColumn("share", share), dict.fromkeys(range(batches if size else 0), size))
 
+    @classmethod
+    def dealt(cls, sampler: PairSampler, purpose: str, batches: int) -> "Batches":
+        """Every row that has a negative, exactly once, dealt out to the batches in turn."""
+        rows = sampler.urn.size
+        pairs = sampler.every_row(purpose, either_side=True).dropna(subset=["nh", "nt"])
+        places = {"batch_no": (F.col("pair_id") % batches).cast("int"), "share": F.col("pair_id") / max(rows, 1)}
+        return cls(pairs.withColumns(places), dict.fromkeys(range(min(batches, rows)), -(-rows // batches)))
+
     @classmethod
     def logged(cls, pairs: DataFrame, parameters: Parameters) -> "Batches":
         """The logged pairs, each with a unique ``pair_id``, whose ids have all their ``parameters`` usable."""
@@ -89,18 +99,19 @@ class BatchLoss(NamedTuple):
     losses: list[float]
 
 
-def _state_parcels(state: Parameters, work: StepTasks) -> DataFrame:
-    entities, relations = (
-        map_batches(state.packed(kind), partial(work.enter, owner=owner), _PARCEL) for owner, kind in enumerate(KINDS)
-    )
-    return entities.union(relations)
+def _stored_state(state: Parameters) -> DataFrame:
+    packers = {kind: partial(parcels.pack_state, owner=owner) for owner, kind in enumerate(KINDS)}
+    return DataFrame.union(*(map_batches(state.packed(kind), pack, parcels.STORED) for kind, pack in packers.items()))
+
+
+def _unpacked(stored: DataFrame, role: int, owner: int = 0) -> DataFrame:
+    return map_batches(stored.where(f"role = {role} AND owner = {owner}"), parcels.unpack, parcels.UNPACKED)
 
 
-def _pair_parcels(batches: Batches, tasks: int) -> DataFrame:
-    """One parcel per batch and task. The number of tasks bounds its size."""
+def _shares(batches: Batches, tasks: int) -> DataFrame:
+    """One row ``batch_no, task, ids`` per batch and task. The number of tasks bounds its size."""
     shares = batches.pairs.groupBy("batch_no", F.floor(F.col("share") * tasks).alias("task"))
-    packed = shares.agg(F.flatten(F.collect_list(F.array(*PAIR_ENTITIES, "r"))).alias("ids"))
-    return packed.withColumns({"role": F.lit(PAIRS), "owner": F.lit(0), "vals": F.lit(b"")}).to(_PARCEL)
+    return shares.agg(F.flatten(F.collect_list(F.array(*PAIR_ENTITIES, "r"))).alias("ids"))
 
 
 def _task_count(state: Parameters, objective: Objective, pairs: int) -> int:
@@ -110,10 +121,6 @@ def _task_count(state: Parameters, objective: Objective, pairs: int) -> int:
     return task_count(state.tables[ENTITY].sparkSession, size, SMALL_TASK_BYTES, TASK_BYTES)
 
 
-def _deliver(parcels: DataFrame, tasks: int, handle: BatchFunction) -> DataFrame:
-    return map_batches(parcels.repartitionById(tasks, "task"), handle, _PARCEL)
-
-
 def _with_moments(parameters: Parameters, objective: Objective, optimizer: Optimizer) -> Parameters:
     """The parameters of the objective followed by their moments, which start at zero unless they were saved."""
     moments = [
@@ -127,34 +134,58 @@ def _with_moments(parameters: Parameters, objective: Objective, optimizer: Optim
     return extended.only([*objective.parameters, *moments])
 
 
-def _take_steps(parcels: DataFrame, pairs: DataFrame, numbers: Sequence[int], step: int, work: StepTasks) -> DataFrame:
-    """The plan that takes the state in ``parcels``, which has had ``step`` updates, through the given batches."""
+class _Steps:
+    """Builds the shuffles of training steps. All its RDDs hold parcels under the number of a task."""
+
+    def __init__(self, spark: SparkSession, work: parcels.StepTasks):
+        self._spark, self._work = spark, work
+
+    def _run(self, held: RDD, function: Callable, in_place: bool = False) -> RDD:
+        return held.mapPartitionsWithIndex(for_tasks(self._spark, function), preservesPartitioning=in_place)
+
+    def _deliver(self, addressed: RDD) -> RDD:
+        return addressed.partitionBy(self._work.tasks, int)
+
+    def _store(self, held: RDD) -> DataFrame:
+        rows = held.flatMap(lambda one: parcels.to_stored(one[1]))
+        return self._spark.createDataFrame(rows, parcels.STORED, verifySchema=False)
 
-    def differentiate_and_request(arrived: Parcels, index: int) -> Parcels:
-        return work.request(work.differentiate(arrived, [numbers[index]]), numbers[index + 1 : index + 2])
+    def _move_in(self, stored: DataFrame, shares: DataFrame) -> RDD:
+        """Each home task with its state, its pairs, and the requests that it will have to answer."""
+        work = self._work
+        state = stored.rdd.flatMap(lambda row: work.send_home(parcels.from_stored(*row)))
+        requests = shares.rdd.flatMap(lambda row: work.request(*row))
+        return self._run(self._deliver(state.union(requests)), work.update, in_place=True)
 
-    due = pairs.where(F.col("batch_no").between(numbers[0], numbers[-1]))
-    parcels = parcels.union(map_batches(due, partial(work.request, batches=numbers[:1]), _PARCEL))
-    parcels = _deliver(parcels, work.tasks, work.serve)
-    for index, batch_no in enumerate(numbers):
-        parcels = _deliver(parcels, work.tasks, partial(differentiate_and_request, index=index))
-        parcels = _deliver(parcels, work.tasks, partial(work.serve, step=step + index + 1, batch_no=batch_no))
-    return parcels
+    def _gradients(self, homes: RDD, numbers: Sequence[int]) -> RDD:
+        values = self._deliver(self._run(homes, partial(self._work.serve, batches=numbers)))
+        arrived = self._deliver(self._run(values, self._work.differentiate))
+        return arrived.union(self._deliver(self._run(arrived, self._work.relay))) if self._work.sums_twice else arrived
 
+    def summed_gradients(self, stored: DataFrame, shares: DataFrame, numbers: Sequence[int]) -> DataFrame:
+        """The gradients of the given batches, all at the ``stored`` state."""
+        arrived = self._gradients(self._move_in(stored, shares), numbers)
+        return self._store(self._run(arrived, self._work.total))
 
-def _packed_state(parcels: DataFrame, work: StepTasks) -> dict[str, DataFrame]:
-    tables = {}
-    for owner, kind in enumerate(KINDS):
-        own = parcels.where((F.col("role") == STATE) & (F.col("owner") == owner))
-        tables[kind] = map_batches(own, partial(work.leave, owner=owner), "id long, vals array<double>")
-    return tables
+    def take(self, stored: DataFrame, shares: DataFrame, numbers: list[int], step: int, into: LoopState) -> DataFrame:
+        """Take the ``stored`` state, which has had ``step`` updates, through the given batches in one job."""
+        homes, cached = self._move_in(stored, shares.where(F.col("batch_no").between(numbers[0], numbers[-1]))), []
+        try:
+            for number, batch_no in enumerate(numbers, step + 1):
+                cached.append(homes.persist(StorageLevel.DISK_ONLY))
+                # A union of equally partitioned RDDs pairs their partitions, without a shuffle.
+                met = homes.union(self._gradients(homes, [batch_no]))
+                homes = self._run(met, partial(self._work.update, step=number, batch_no=batch_no), in_place=True)
+            return into.save(self._store(homes))
+        finally:
+            for held in cached:
+                held.unpersist()
 
 
-def _losses(parcels: DataFrame, work: StepTasks) -> list[BatchLoss]:
-    schema = "batch_no int, pairs long, losses array<double>"
-    per_task = map_batches(parcels.where(F.col("role") == LOSS), work.losses, schema)
-    sums = F.array(*[F.sum(F.col("losses")[index]) for index in range(work.objective.model_count)])
-    return sorted(BatchLoss(*row) for row in per_task.groupBy("batch_no").agg(F.sum("pairs"), sums).collect())
+def _losses(stored: DataFrame, models: int) -> list[BatchLoss]:
+    sums = F.array(*[F.sum(F.col("vals")[index]) for index in range(models)])
+    totals = _unpacked(stored, parcels.LOSS).groupBy("batch_no").agg(F.sum("id"), sums)
+    return sorted(BatchLoss(*row) for row in totals.collect())
 
 
 def descend(
@@ -168,32 +199,25 @@ def descend(
     state = _with_moments(start.parameters, objective, optimizer)
     order = sorted(batches.sizes)
     if not order:
-        return Checkpoint(state, start.step), []
+        return replace(start, parameters=state), []
     spark = batches.pairs.sparkSession
     tasks = _task_count(state, objective, max(batches.sizes.values()))
-    work = StepTasks(objective, optimizer, tasks)
+    steps, scratch = _Steps(spark, parcels.StepTasks(objective, optimizer, tasks)), scratch or LoopState()
     steps_per_job = STEPS_PER_SMALL_JOB if tasks <= spark.sparkContext.defaultParallelism else STEPS_PER_JOB
-    parcels, pairs, saved = _state_parcels(state, work), _pair_parcels(batches, tasks), scratch or LoopState()
-    if len(order) > STEPS_PER_JOB:
-        fixed = fixed_plan_session(spark, tasks)
-        parcels, pairs = run_together(
-            spark,
-            partial(saved.save, parcels, fixed),
-            partial(materialize, pairs.sortWithinPartitions("batch_no"), fixed),
-        )
+    stored, shares = _stored_state(state), _shares(batches, tasks)
+    if len(order) > steps_per_job:
+        shares = materialize(shares.sortWithinPartitions("batch_no"))
     for done in range(0, len(order), steps_per_job):
-        parcels = saved.save(_take_steps(parcels, pairs, order[done : done + steps_per_job], start.step + done, work))
-    final = saved.read(spark)
-    return Checkpoint(state.with_packed(_packed_state(final, work)), start.step + len(order)), _losses(final, work)
+        stored = steps.take(stored, shares, order[done : done + steps_per_job], start.step + done, scratch)
+    trained = state.with_packed({kind: _unpacked(stored, parcels.STATE, owner) for owner, kind in enumerate(KINDS)})
+    return replace(start, parameters=trained, step=start.step + len(order)), _losses(stored, objective.model_count)
 
 
 def gradients_by_batch(parameters: Parameters, batches: Batches, objective: MarginLoss) -> DataFrame:
     """The summed ``grad`` per ``batch_no``, ``param`` and ``id`` that an active pair names. Nothing is updated."""
     state = parameters.only(objective.parameters)
     tasks = _task_count(state, objective, sum(batches.sizes.values()))
-    work = StepTasks(objective, GradientDescent(), tasks)
-    asking = map_batches(_pair_parcels(batches, tasks), partial(work.request, batches=None), _PARCEL)
-    served = _deliver(_state_parcels(state, work).union(asking), tasks, work.serve)
-    partial_sums = _deliver(served.where(F.col("role") != STATE), tasks, partial(work.differentiate, batches=None))
-    gradients = partial_sums.where(F.col("role") == GRADIENT).repartitionById(tasks, "task")
-    return map_batches(gradients, work.total, "batch_no int, param string, id long, grad array<double>")
+    steps = _Steps(batches.pairs.sparkSession, parcels.StepTasks(objective, GradientDescent(), tasks))
+    stored = materialize(steps.summed_gradients(_stored_state(state), _shares(batches, tasks), list(batches.sizes)))
+    packed = {kind: _unpacked(stored, parcels.GRADIENT, owner) for owner, kind in enumerate(KINDS)}
+    return replace(state, by=("batch_no",), flawless=True).with_packed(packed).rows().withColumnRenamed("vals", "grad")

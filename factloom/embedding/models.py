@@ -34,12 +34,14 @@ class Model(NamedTuple):
     """The parameters of a model, at least one per owner, and its score. See ``derivatives`` for what it may use.
 
     ``rowwise`` promises that the score also works if the arrays of ``relation`` have one row per triple.
-    Training then needs no separate call for each relation.
+    Training then needs no separate call for each relation. Checkpoints record ``name`` and ``norm``.
     """
 
     parameters: tuple[Parameter, ...]
     score: Callable[[Arrays, Arrays, Arrays], np.ndarray]
     rowwise: bool = False
+    name: str = "custom"
+    norm: str | None = None
 
 
 def parameters_of(models: Iterable[Model]) -> tuple[Parameter, ...]:
@@ -121,4 +123,4 @@ def built_in_model(name: str = "translation", norm: str = "l1", dimension: int =
         raise ValueError(f"expected a model among {list(BUILT_IN)} and a norm among {list(NORMS)}")
     (miss, names), penalty = BUILT_IN[name], NORMS[norm]
     parameters = tuple(spec for spec in standard_parameters(dimension) if spec.name in names)
-    return Model(parameters, lambda *arrays: penalty(miss(*arrays)).sum(-1), rowwise="matrix" not in names)
+    return Model(parameters, lambda *arrays: penalty(miss(*arrays)).sum(-1), "matrix" not in names, name, norm)

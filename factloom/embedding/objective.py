@@ -1,7 +1,7 @@
 """What training minimises, as it is computed on the rows that one task holds."""
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping, Sequence
+from typing import Any, NamedTuple
 
 import numpy as np
 
@@ -39,6 +39,10 @@ class MarginLoss(NamedTuple):
     def parameters(self) -> tuple[Parameter, ...]:
         return self.model.parameters
 
+    def recipe(self) -> dict[str, Any]:
+        """What a checkpoint records about this objective."""
+        return {"model": self.model.name, "norm": self.model.norm, "margin": self.margin}
+
     def _passes(self, relation_rows: np.ndarray) -> Iterator[np.ndarray]:
         """The positions of the pairs, in portions that one call of the score can take."""
         for group in [np.arange(len(relation_rows))] if self.model.rowwise else groups_of(relation_rows):
@@ -73,17 +77,32 @@ class MarginLoss(NamedTuple):
 class SideBySide:
     """Several independent models that are trained on the same pairs, and so share all shuffles.
 
-    Their arrays lie end to end in a single parameter per owner.
+    Their arrays lie end to end in a single parameter per owner. An array named in ``paces`` is stored divided by its
+    pace, so that Adam, whose strides are all alike, changes it that much more slowly.
     """
 
-    def __init__(self, losses: Sequence[MarginLoss]):
-        self.losses, self.model_count = losses, len(losses)
+    def __init__(self, losses: Sequence[MarginLoss], paces: Mapping[str, float]):
+        self.losses, self.paces, self.model_count = losses, paces, len(losses)
         widths = {owner: [Packing(loss.parameters, owner).width for loss in losses] for owner in KINDS}
         self._bounds = {owner: np.cumsum([0, *widths[owner]]).tolist() for owner in KINDS}
         self.parameters = tuple(Parameter(f"{owner}_arrays", owner, (self._bounds[owner][-1],)) for owner in KINDS)
 
+    def recipe(self) -> dict[str, Any]:
+        """What a checkpoint records about this objective."""
+        return {"model": "side by side", "members": [loss.recipe() for loss in self.losses]}
+
+    def place(self, index: int, spec: Parameter) -> int:
+        """Where an array of one model starts in the shared parameter of its owner."""
+        own = Packing(self.losses[index].parameters, spec.owner)
+        return self._bounds[spec.owner][index] + own.columns[spec.name].start
+
+    def _paced(self, index: int, owner: str, own: np.ndarray) -> np.ndarray:
+        specs = Packing(self.losses[index].parameters, owner).parameters
+        paces = [self.paces.get(spec.name, 1.0) for spec in specs]
+        return own if set(paces) == {1.0} else own * np.repeat(paces, [spec.length for spec in specs])
+
     def _own(self, index: int, owner: str, packed: np.ndarray) -> np.ndarray:
-        return packed[..., self._bounds[owner][index] : self._bounds[owner][index + 1]]
+        return self._paced(index, owner, packed[..., self._bounds[owner][index] : self._bounds[owner][index + 1]])
 
     def member(self, index: int) -> Model:
         """One of the models, for scoring with the shared parameters."""
@@ -101,8 +120,9 @@ class SideBySide:
             loss.differentiate(self._own(index, ENTITY, entities), self._own(index, RELATION, relations), pairs)
             for index, loss in enumerate(self.losses)
         ]
-        losses, active, of_entities, of_relations = zip(*each)
-        return Gradients(sum(losses, []), np.any(active, axis=0), np.hstack(of_entities), np.hstack(of_relations))
+        losses, active, *found = zip(*each)
+        paced = ([self._paced(index, owner, one) for index, one in enumerate(own)] for owner, own in zip(KINDS, found))
+        return Gradients(sum(losses, []), np.any(active, axis=0), *map(np.hstack, paced))
 
 
 Objective = MarginLoss | SideBySide

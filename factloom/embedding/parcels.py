@@ -1,121 +1,113 @@
 """What the tasks of a training step do. ``descent`` describes the step and wires these functions together.
 
-Everything that is shuffled is a *parcel*: a row addressed to a ``task``, whose ``role`` tells what it holds.
-Its ``owner`` is 0 for an entity and 1 for a relation, and its ``vals`` are doubles as raw bytes.
+Tasks hold and exchange *parcels*: many ids with a row of numbers each. ``owner`` is 0 for entities, 1 for relations.
 
-=========  ======================================  ===================================
+=========  ======================================  ==============================================
 role       ids                                     vals
-=========  ======================================  ===================================
-STATE      an id                                   its packed values and moments
+=========  ======================================  ==============================================
+STATE      ids at home in a task                   their packed values and moments
 PAIRS      ``h, t, nh, nt, r`` of many pairs
-REQUEST    an id, and the task that needs it
-VALUES     an id                                   its packed values
-GRADIENT   an id                                   its gradient, summed within a task
+REQUEST    ids that the task ``asker`` needs
+VALUES     the requested ids                       their packed values
+PARTIAL    relations                               gradients on their way to a first summing
+GRADIENT   ids                                     gradients on their way home
 LOSS       the number of pairs                     their loss under each model
-=========  ======================================  ===================================
+=========  ======================================  ==============================================
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from factloom.embedding.arrays import add_rows, from_bytes, groups_of, to_bytes, to_lists, to_matrix
+from factloom.embedding.arrays import add_rows, groups_of, to_lists, to_matrix
 from factloom.embedding.models import Packing
 from factloom.embedding.objective import Objective
 from factloom.embedding.optimizers import Optimizer
 from factloom.operators.dictionaries import KINDS
 
-PARCEL = pa.schema(
-    {
-        "task": pa.int32(),
-        "role": pa.int8(),
-        "owner": pa.int8(),
-        "batch_no": pa.int32(),
-        "ids": pa.list_(pa.int64()),
-        "vals": pa.binary(),
-    }
-)
-STATE, PAIRS, REQUEST, VALUES, GRADIENT, LOSS = range(6)
-
-Parcels = Iterable[pa.RecordBatch]
+STATE, PAIRS, REQUEST, VALUES, PARTIAL, GRADIENT, LOSS = range(7)
+STORED = "role int, owner int, batch_no int, ids binary, vals binary"
+UNPACKED = "batch_no int, id long, vals array<double>"
+# With more tasks than this, the gradients of relations, which every task may name, are summed in two levels.
+MAX_DIRECT_SENDERS = 64
 
+_PIECE_BYTES = 1 << 20
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _home_task(ids: np.ndarray, tasks: int) -> np.ndarray:
-    """The task that holds the state of each id. Regular gaps in the ids don't make the shares uneven."""
-    return (ids.astype(np.uint64) * _GOLDEN_RATIO >> 32) * tasks >> 32
+class Parcel(NamedTuple):
+    role: int
+    owner: int
+    batch_no: int
+    ids: np.ndarray
+    vals: np.ndarray | None = None
+    asker: int = 0
+
+    def take(self, rows: np.ndarray | slice) -> "Parcel":
+        return self._replace(ids=self.ids[rows], vals=None if self.vals is None else self.vals[rows])
+
+    def pieces(self) -> Iterator["Parcel"]:
+        """The same rows in parcels of bounded size."""
+        step = max(1, _PIECE_BYTES // (8 * self.vals.shape[1]))
+        return (self.take(slice(start, start + step)) for start in range(0, len(self.ids), step))
+
+
+Addressed = Iterable[tuple[int, Parcel]]
+
+
+def to_stored(parcel: Parcel) -> Iterator[tuple]:
+    """A parcel as ``STORED`` rows."""
+    return ((*piece[:3], piece.ids.tobytes(), piece.vals.tobytes()) for piece in parcel.pieces())
+
 
+def from_stored(role: int, owner: int, batch_no: int, ids: bytes, vals: bytes) -> Parcel:
+    """The parcel in a ``STORED`` row."""
+    return Parcel(role, owner, batch_no, np.frombuffer(ids, np.int64), np.frombuffer(vals).reshape(len(ids) // 8, -1))
 
-def _send(task, role: int, owner: int, batch_no: int, ids: np.ndarray, vals: np.ndarray) -> pa.RecordBatch:
-    """One parcel per row of ``ids`` and ``vals``."""
-    labels = zip((task, role, owner, batch_no), PARCEL)
-    header = [np.full(len(ids), value, field.type.to_pandas_dtype()) for value, field in labels]
-    return pa.record_batch([*header, to_lists(ids[:, None] if ids.ndim == 1 else ids), to_bytes(vals)], schema=PARCEL)
 
+def pack_state(batches: Iterable[pa.RecordBatch], owner: int) -> Iterator[pa.RecordBatch]:
+    """Turn rows ``id, vals`` into ``STORED`` rows."""
+    types = [pa.int32()] * 3 + [pa.binary()] * 2
+    for some in filter(len, batches):
+        state = Parcel(STATE, owner, 0, some["id"].to_numpy(), to_matrix(some["vals"], len(some["vals"][0])))
+        yield pa.record_batch(list(map(pa.array, zip(*to_stored(state)), types)), names=Parcel._fields[:5])
 
-def _matches(parcels: pa.RecordBatch, roles: Sequence[int], batches: Sequence[int] | None) -> np.ndarray:
-    """Which parcels have one of the roles and, unless they are None, one of the batch numbers."""
-    in_batches = batches is None or np.isin(parcels["batch_no"].to_numpy(), batches)
-    return np.isin(parcels["role"].to_numpy(), roles) & in_batches
 
+def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn ``STORED`` rows into ``UNPACKED`` ones, one per id."""
+    for some in batches:
+        for parcel in (from_stored(**row) for row in some.to_pylist()):
+            batch_no = np.full(len(parcel.ids), parcel.batch_no, np.int32)
+            yield pa.record_batch({"batch_no": batch_no, "id": parcel.ids, "vals": to_lists(parcel.vals)})
 
-def _positions(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each of ``wanted`` stands in ``ids``."""
-    order = np.argsort(ids)
-    places = np.searchsorted(ids[order], wanted)
-    if (places == len(ids)).any() or (ids[order[places]] != wanted).any():
+
+def _positions(sorted_ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    places = np.searchsorted(sorted_ids, wanted)
+    if (places == len(sorted_ids)).any() or (sorted_ids[places] != wanted).any():
         raise ValueError("a pair names an id that has no usable parameters")
-    return order[places]
-
-
-class _Inbox:
-    """The parcels that a task has taken out of its input."""
-
-    def __init__(self) -> None:
-        self._held: dict[tuple[int, int, int], list[pa.RecordBatch]] = defaultdict(list)
-
-    def take(
-        self, parcels: Parcels, roles: Sequence[int], batches: Sequence[int] | None = None
-    ) -> Iterator[pa.RecordBatch]:
-        """Keep the parcels of the given roles and batch numbers (None: all), and yield the others untouched."""
-        for arrived in parcels:
-            arrived = arrived.cast(PARCEL)
-            role, owner, batch_no = (arrived[name].to_numpy() for name in ("role", "owner", "batch_no"))
-            mine = _matches(arrived, roles, batches)
-            label = batch_no.astype(np.int64) << 8 | role << 1 | owner
-            for rows in groups_of(np.where(mine, label, -1)):
-                first = rows[0]
-                alike = arrived.slice(first, len(rows)) if rows[-1] - first < len(rows) else arrived.take(rows)
-                if mine[first]:
-                    self._held[role[first], owner[first], batch_no[first]].append(alike)
-                else:
-                    yield alike
-
-    def batch_numbers(self, role: int) -> list[int]:
-        """The batches for which parcels of a role were kept."""
-        return sorted({batch_no for held_role, _, batch_no in self._held if held_role == role})
-
-    def ids(self, width: int, role: int, owner: int, batch_no: int) -> np.ndarray:
-        """The ``ids`` of the matching parcels, as a matrix of the given width."""
-        pieces = [to_matrix(alike["ids"], width, np.int64) for alike in self._held.get((role, owner, batch_no), [])]
-        return np.concatenate([np.empty((0, width), np.int64), *pieces])
-
-    def vectors(self, width: int, role: int, owner: int, batch_no: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hand out the matching parcels, as their ids and a new matrix of their ``vals``."""
-        ids = self.ids(1, role, owner, batch_no)[:, 0]
-        pieces = [from_bytes(alike["vals"], width) for alike in self._held.pop((role, owner, batch_no), [])]
-        return ids, np.concatenate([np.empty((0, width)), *pieces])
-
-    def summed_gradients(self, width: int, owner: int, batch_no: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct ids that were sent a gradient, and the sum for each."""
-        touched, partial_sums = self.vectors(width, GRADIENT, owner, batch_no)
-        ids, index = np.unique(touched, return_inverse=True)
-        gradient = np.zeros((len(ids), width))
-        add_rows(gradient, index, partial_sums)
-        return ids, gradient
+    return places
+
+
+def _sort_out(parcels: Addressed) -> dict[tuple[int, int, int], list[Parcel]]:
+    """The parcels by role, owner and batch number."""
+    sorted_out = defaultdict(list)
+    for _, parcel in parcels:
+        sorted_out[parcel[:3]].append(parcel)
+    return sorted_out
+
+
+def _summed(parcels: Sequence[Parcel], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids of the parcels in ascending order, and a new matrix with the sum of the rows of each."""
+    named = np.concatenate([np.empty(0, np.int64), *(parcel.ids for parcel in parcels)])
+    rows = np.concatenate([np.empty((0, width)), *(parcel.vals for parcel in parcels)])
+    ids, first, index = np.unique(named, return_index=True, return_inverse=True)
+    sums, again = rows[first], np.delete(np.arange(len(named)), first)
+    add_rows(sums, index[again], rows[again])
+    return ids, sums
 
 
 class StepTasks:
@@ -123,79 +115,65 @@ class StepTasks:
 
     def __init__(self, objective: Objective, optimizer: Optimizer, tasks: int):
         self.objective, self._optimizer, self.tasks = objective, optimizer, tasks
+        self.sums_twice = tasks > MAX_DIRECT_SENDERS
         self._widths = [Packing(objective.parameters, owner).width for owner in KINDS]
-        self._state_widths = [width * (1 + len(optimizer.moments)) for width in self._widths]
-
-    def _send_home(self, role: int, owner: int, batch_no: int, ids: np.ndarray, vals: np.ndarray) -> pa.RecordBatch:
-        return _send(_home_task(ids if ids.ndim == 1 else ids[:, 0], self.tasks), role, owner, batch_no, ids, vals)
-
-    def enter(self, packed: Parcels, owner: int) -> Iterator[pa.RecordBatch]:
-        """Turn rows ``id, vals`` into the state that the steps work on."""
-        for some in packed:
-            state = to_matrix(some["vals"], self._state_widths[owner])
-            yield self._send_home(STATE, owner, 0, some["id"].to_numpy(), state)
-
-    def leave(self, parcels: Parcels, owner: int) -> Iterator[pa.RecordBatch]:
-        """The inverse of ``enter``."""
-        for some in parcels:
-            vals = to_lists(from_bytes(some.cast(PARCEL)["vals"], self._state_widths[owner]))
-            yield pa.record_batch({"id": some["ids"].flatten(), "vals": vals})
-
-    def losses(self, parcels: Parcels) -> Iterator[pa.RecordBatch]:
-        """Turn loss parcels into rows ``batch_no, pairs, losses``."""
-        for some in parcels:
-            losses = to_lists(from_bytes(some.cast(PARCEL)["vals"], self.objective.model_count))
-            yield pa.record_batch({"batch_no": some["batch_no"], "pairs": some["ids"].flatten(), "losses": losses})
-
-    def request(self, parcels: Parcels, batches: Sequence[int] | None) -> Iterator[pa.RecordBatch]:
-        """Pass everything on, and ask once for each id that a task's pairs of ``batches`` (None: all) name."""
-        for some in parcels:
-            yield some.cast(PARCEL)
-            for row in np.flatnonzero(_matches(some, (PAIRS,), batches)):
-                task, batch_no = some["task"][row].as_py(), some["batch_no"][row].as_py()
-                pairs = to_matrix(some["ids"].slice(row, 1), 5, np.int64)
-                for owner, ids in enumerate((np.unique(pairs[:, :4]), np.unique(pairs[:, 4]))):
-                    asked = np.column_stack([ids, np.full(len(ids), task)])
-                    yield self._send_home(REQUEST, owner, batch_no, asked, np.empty((len(ids), 0)))
-
-    def serve(self, parcels: Parcels, step: int | None = None, batch_no: int = 0) -> Iterator[pa.RecordBatch]:
-        """Apply the gradients of ``batch_no`` as update number ``step``, if that is given, and answer the requests."""
-        inbox = _Inbox()
-        yield from inbox.take(parcels, (STATE, GRADIENT, REQUEST))
+
+    def send_home(self, parcel: Parcel, offset: int = 0) -> Addressed:
+        """Split a parcel among the home tasks of its ids. Regular gaps in the ids don't make the shares uneven."""
+        homes = (parcel.ids.astype(np.uint64) * _GOLDEN_RATIO >> 32) * self.tasks >> 32
+        for rows in groups_of(homes):
+            yield (int(homes[rows[0]]) + offset) % self.tasks, parcel.take(rows)
+
+    def request(self, batch_no: int, task: int, ids: Sequence[int]) -> Addressed:
+        """Give a task its pairs of a batch, and ask once for each id that they name."""
+        pairs = np.array(ids, np.int64).reshape(-1, 5)
+        yield task, Parcel(PAIRS, 0, batch_no, pairs)
+        for owner, named in enumerate((pairs[:, :4], pairs[:, 4])):
+            yield from self.send_home(Parcel(REQUEST, owner, batch_no, np.unique(named), asker=task))
+
+    def update(self, task: int, parcels: Addressed, step: int | None = None, batch_no: int | None = None) -> Addressed:
+        """What a home task holds after applying, if ``step`` is given, the gradients of ``batch_no`` as that update."""
+        held = _sort_out(parcels)
         for owner, width in enumerate(self._widths):
-            ids, state = inbox.vectors(self._state_widths[owner], STATE, owner, 0)
+            ids, state = _summed(held[STATE, owner, 0], width * (1 + len(self._optimizer.moments)))
             if step is not None:
-                touched, gradient = inbox.summed_gradients(width, owner, batch_no)
+                touched, gradient = _summed(held[GRADIENT, owner, batch_no], width)
                 self._optimizer.update(state, _positions(ids, touched), gradient, step)
-            yield self._send_home(STATE, owner, 0, ids, state)
-            for asking_batch in inbox.batch_numbers(REQUEST):
-                wanted, askers = inbox.ids(2, REQUEST, owner, asking_batch).T
-                yield _send(askers, VALUES, owner, asking_batch, wanted, state[_positions(ids, wanted), :width])
-
-    def differentiate(self, parcels: Parcels, batches: Sequence[int] | None) -> Iterator[pa.RecordBatch]:
-        """Turn the pairs of ``batches`` (None: all) and their values into a loss and one gradient per active id."""
-        inbox = _Inbox()
-        yield from inbox.take(parcels, (PAIRS, VALUES), batches)
-        for batch_no in inbox.batch_numbers(PAIRS):
-            pairs = inbox.ids(5, PAIRS, 0, batch_no)
-            entity_ids, entities = inbox.vectors(self._widths[0], VALUES, 0, batch_no)
-            relation_ids, relations = inbox.vectors(self._widths[1], VALUES, 1, batch_no)
+            yield from ((task, piece) for piece in Parcel(STATE, owner, 0, ids, state).pieces())
+        for (role, _, number), alike in held.items():
+            if role == LOSS or (role in (PAIRS, REQUEST) and number != batch_no):
+                yield from ((task, parcel) for parcel in alike)
+
+    def serve(self, task: int, parcels: Addressed, batches: Collection[int]) -> Addressed:
+        """Answer the requests for ``batches`` from what a home task holds, and release its own pairs of them."""
+        held = _sort_out(parcels)
+        yield from ((task, pairs) for batch_no in batches for pairs in held[PAIRS, 0, batch_no])
+        for owner, width in enumerate(self._widths):
+            ids, values = _summed([part._replace(vals=part.vals[:, :width]) for part in held[STATE, owner, 0]], width)
+            for request in (one for batch_no in batches for one in held[REQUEST, owner, batch_no]):
+                yield request.asker, request._replace(role=VALUES, vals=values[_positions(ids, request.ids)])
+
+    def differentiate(self, task: int, parcels: Addressed) -> Addressed:
+        """Turn pairs and their values into a loss and one gradient per active id."""
+        held = _sort_out(parcels)
+        for _, _, batch_no, pairs, *_ in [alike[0] for (role, _, _), alike in held.items() if role == PAIRS]:
+            entity_ids, entities = _summed(held.pop((VALUES, 0, batch_no)), self._widths[0])
+            relation_ids, relations = _summed(held.pop((VALUES, 1, batch_no)), self._widths[1])
             rows = np.hstack([_positions(entity_ids, pairs[:, :4]), _positions(relation_ids, pairs[:, 4:])])
             found = self.objective.differentiate(entities, relations, rows)
-            named = np.unique(rows[found.active, :4])
-            yield self._send_home(GRADIENT, 0, batch_no, entity_ids[named], found.of_entities[named])
-            named = np.unique(rows[found.active, 4])
-            yield self._send_home(GRADIENT, 1, batch_no, relation_ids[named], found.of_relations[named])
-            anywhere = _home_task(pairs[:1, 0] ^ pairs[:1, 3], self.tasks)
-            yield _send(anywhere, LOSS, 0, batch_no, np.array([len(pairs)]), np.array([found.losses]))
-
-    def total(self, parcels: Parcels) -> Iterator[pa.RecordBatch]:
-        """Sum the arrived gradients into rows ``batch_no, param, id, grad``."""
-        inbox = _Inbox()
-        yield from inbox.take(parcels, (GRADIENT,))
-        for batch_no in inbox.batch_numbers(GRADIENT):
-            for owner, width in enumerate(self._widths):
-                ids, gradient = inbox.summed_gradients(width, owner, batch_no)
-                for name, at in Packing(self.objective.parameters, KINDS[owner]).columns.items():
-                    labels = {"batch_no": np.full(len(ids), batch_no, np.int32), "param": pa.repeat(name, len(ids))}
-                    yield pa.record_batch({**labels, "id": ids, "grad": to_lists(gradient[:, at])})
+            of_entities = Parcel(GRADIENT, 0, batch_no, entity_ids, found.of_entities)
+            yield from self.send_home(of_entities.take(np.unique(rows[found.active, :4])))
+            role, offset = (PARTIAL, task // math.isqrt(self.tasks)) if self.sums_twice else (GRADIENT, 0)
+            of_relations = Parcel(role, 1, batch_no, relation_ids, found.of_relations)
+            yield from self.send_home(of_relations.take(np.unique(rows[found.active, 4])), offset)
+            yield task, Parcel(LOSS, 0, batch_no, np.array([len(pairs)]), np.array([found.losses]))
+
+    def relay(self, task: int, parcels: Addressed) -> Addressed:
+        """Sum the partial gradients of a group of tasks and send them home."""
+        for (_, owner, batch_no), alike in _sort_out(one for one in parcels if one[1].role == PARTIAL).items():
+            yield from self.send_home(Parcel(GRADIENT, owner, batch_no, *_summed(alike, self._widths[owner])))
+
+    def total(self, task: int, parcels: Addressed) -> Addressed:
+        """Sum the gradients that have come home."""
+        for (_, owner, batch_no), alike in _sort_out(one for one in parcels if one[1].role == GRADIENT).items():
+            yield task, Parcel(GRADIENT, owner, batch_no, *_summed(alike, self._widths[owner]))

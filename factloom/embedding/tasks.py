@@ -52,15 +52,20 @@ def _freeze_imports() -> None:
     gc.freeze()
 
 
-def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for a function that uses this package."""
-    ship_package(rows.sparkSession)
+def for_tasks(spark: SparkSession, function: Callable) -> Callable:
+    """Make a function that uses this package ready to run in tasks."""
+    ship_package(spark)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(*arguments):
         _freeze_imports()
-        return function(batches)
+        return function(*arguments)
+
+    return run
 
-    return rows.mapInArrow(run, schema)
+
+def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for a function that uses this package."""
+    return rows.mapInArrow(for_tasks(rows.sparkSession, function), schema)
 
 
 def schema_with(rows: DataFrame, columns: str) -> StructType:

@@ -3,6 +3,7 @@
 import logging
 import math
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import functions as F
 
@@ -19,39 +20,46 @@ from factloom.storage.scratch import LoopState
 logger = logging.getLogger(__name__)
 
 BATCHES_PER_EPOCH = 100
+MAX_EPOCHS = 3000
+
+
+class TargetMissed(ArithmeticError):
+    """Training ended above its loss target. The epochs so far are saved."""
 
 
 @dataclass(frozen=True)
 class LossTarget:
-    """Stop training once the mean loss of the facts against fresh negatives is safely below ``mean``.
+    """Train for ``min_epochs``, and then until the mean loss against fresh negatives is safely below ``mean``.
 
-    With ``by``, that must hold in every group of at least ``min_rows`` facts. Training also stops once
-    ``patience`` epochs in a row have not come closer.
+    That must hold in every group, as given by ``by``, of at least ``min_rows`` facts; smaller ones are not judged.
+    With ``patience``, training gives up once that many epochs in a row have not come closer.
     """
 
     mean: float
     by: tuple[str, ...] = ()
     min_rows: int = 1
-    patience: int = 10
+    min_epochs: int = 1
+    patience: int | None = None
 
-    def measure(self, sampler: PairSampler, parameters: Parameters, objective: MarginLoss, epoch: int) -> float:
-        """The worst group's mean loss plus four standard errors, so that other negatives would agree."""
+    def measure(self, sampler: PairSampler, parameters: Parameters, objective: MarginLoss, epoch: int) -> float | None:
+        """The worst judged group's mean loss plus four standard errors, so that other negatives would agree."""
         scorer = Scorer(parameters, {"loss": objective.model})
         hinges = scorer.hinge(sampler.every_row(f"check {epoch}"), ["pair_id", *self.by], objective.margin)
         groups = hinges.groupBy(*self.by).agg(
             F.count("loss").alias("rows"), F.avg("loss").alias("mean"), F.stddev_pop("loss").alias("spread")
         )
         bound = F.col("mean") + 4 * F.col("spread") / F.sqrt("rows")
-        return groups.where(F.col("rows") >= self.min_rows).agg(F.max(bound)).first()[0] or 0.0
+        return groups.where(F.col("rows") >= self.min_rows).agg(F.max(bound)).first()[0]
 
-    def ends_training(self, measured: list[float]) -> bool:
-        """Whether to stop, given what ``measure`` returned after each epoch so far."""
-        if not measured:
-            return False
-        if len(measured) - 1 - measured.index(min(measured)) >= self.patience:
-            logger.warning("the loss stays at %.3f, above its target of %.3f", min(measured), self.mean)
-            return True
-        return measured[-1] < self.mean
+    def is_met(self, measured: list[float | None]) -> bool:
+        """Whether no judged group is above the target, given what ``measure`` returned after each epoch so far."""
+        return bool(measured) and (measured[-1] is None or measured[-1] < self.mean)
+
+    def ends_training(self, measured: list[float | None]) -> bool:
+        """Whether to stop, at the target or for lack of progress."""
+        if self.is_met(measured):
+            return len(measured) >= self.min_epochs
+        return bool(self.patience and measured) and len(measured) - measured.index(min(measured)) > self.patience
 
 
 @dataclass(frozen=True)
@@ -77,6 +85,10 @@ class Settings:
         if min(self.dimension, self.batches, self.epochs) < 1 or self.rate <= 0:
             raise ValueError("dimension, batches, epochs and rate must be positive")
 
+    def changed(self, **fields: Any) -> "Settings":
+        """A copy with other ``fields``. A chosen number of epochs runs in full, unless a target is chosen too."""
+        return replace(self, **({"target": None} if "epochs" in fields else {}) | fields)
+
     def objective(self) -> MarginLoss:
         model = self.model if isinstance(self.model, Model) else built_in_model(self.model, self.norm, self.dimension)
         return MarginLoss(model, self.margin)
@@ -85,11 +97,20 @@ class Settings:
         use_adam = self.model == "matrix" if self.adam is None else self.adam
         return Adam(self.rate) if use_adam else GradientDescent(self.rate)
 
+    def recipe(self, objective: Objective | None = None) -> dict[str, Any]:
+        """What a checkpoint records, and a resumed run must agree with: everything but when to stop."""
+        drawing = {"dimension": self.dimension, "batches": self.batches, "seed": self.seed}
+        return _recipe(objective or self.objective(), self.optimizer()) | drawing
+
+
+def _recipe(objective: Objective, optimizer: Optimizer) -> dict[str, Any]:
+    return objective.recipe() | {"optimizer": type(optimizer).__name__, "rate": optimizer.rate}
+
 
 def train_epochs(
     start: Checkpoint, sampler: PairSampler, objective: Objective, settings: Settings, store: ModelStore
 ) -> Checkpoint:
-    """Train until ``start`` has had ``settings.epochs`` epochs in all, or meets the target.
+    """Train until ``start`` has had ``settings.epochs`` epochs in all, or meets the target, which it then must.
 
     Each epoch is saved with the notes ``epoch``, ``pairs`` and ``loss``: its summed loss under each model.
     """
@@ -108,6 +129,11 @@ def train_epochs(
             notes["fresh_loss"] = [*measured, target.measure(sampler, trained.parameters, objective, epoch)]
         logger.info("epoch %d: summed loss %s over %d pairs", epoch + 1, totals, notes["pairs"])
         state = store.save(replace(trained, notes=notes))
+    if target:
+        epochs = state.notes["epoch"]
+        measured = state.notes.get("fresh_loss") or [target.measure(sampler, state.parameters, objective, epochs)]
+        if not target.is_met(measured):
+            raise TargetMissed(f"after {epochs} epochs the loss is {measured[-1]:.3f}, not below {target.mean}")
     return state
 
 
@@ -125,7 +151,7 @@ def train_on_log(
     A run ends after ``max_steps`` steps, if given; the next goes on from there. Each save notes its
     ``last_batch``, the ``batch_losses`` since the save before and the ``total_loss`` so far.
     """
-    state = store.latest() or Checkpoint(start.only(objective.parameters))
+    state = store.resume(_recipe(objective, optimizer), lambda: start.only(objective.parameters))
     due = [number for number in sorted(batches.sizes) if number > state.notes.get("last_batch", -math.inf)][:max_steps]
     scratch = LoopState()
     for first in range(0, len(due), save_every):

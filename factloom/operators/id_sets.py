@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factloom.operators.numbering import number_rows
+from factloom.storage.scratch import lasting
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class IdList:
 
     @cached_property
     def _positions(self) -> DataFrame:
-        return number_rows(self.ids, "position", ["id"])
+        return lasting(lambda: number_rows(self.ids, "position", ["id"]))
 
     def _replace(self, rows: DataFrame, column: str, old: str, new: str) -> DataFrame:
         lookup = self._positions.select(F.col(old).alias(column), F.col(new).alias("_new"))

@@ -72,13 +72,25 @@ class PairSampler:
             }
         )
 
-    def every_row(self, purpose: str) -> DataFrame:
-        """Each row of the urn once, as a pair with a ``pair_id``. Every purpose gets other negatives."""
-        return self._corrupt(self.urn.rows.withColumnRenamed("position", "pair_id"), "pair_id", purpose)
+    def every_row(self, purpose: str, either_side: bool = False) -> DataFrame:
+        """Each row of the urn once, as a pair with a ``pair_id``. Every purpose gets other negatives.
 
-    def _corrupt(self, positives: DataFrame, key: str, purpose: str) -> DataFrame:
+        With ``either_side``, a row whose drawn side has no negative gets one on its other side, if there is one.
+        """
+        rows = self.urn.rows.withColumnRenamed("position", "pair_id")
+        pairs = self._corrupt(rows, "pair_id", purpose)
+        if not either_side:
+            return pairs
+        pairs, lacking = materialize(pairs), F.isnull("nh") | F.isnull("nt")
+        if pairs.where(lacking).isEmpty():
+            return pairs
+        retried = self._corrupt(pairs.where(lacking).select(rows.columns), "pair_id", purpose, other_side=True)
+        return pairs.where(~lacking).union(retried)
+
+    def _corrupt(self, positives: DataFrame, key: str, purpose: str, other_side: bool = False) -> DataFrame:
         on_tail = F.col("side") == TAIL
-        side = F.when(uniform(random_long(self.seed, f"{purpose} side", key)) < F.col("p_tail"), TAIL).otherwise(HEAD)
+        tail_drawn = uniform(random_long(self.seed, f"{purpose} side", key)) < F.col("p_tail")
+        side = F.when(tail_drawn != other_side, TAIL).otherwise(HEAD)
         requests = positives.join(self.odds, "r").withColumn("side", side).withColumns(
             {
                 "anchor": F.when(on_tail, F.col("h")).otherwise(F.col("t")),

@@ -10,7 +10,7 @@ import shutil
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +60,11 @@ def temporary_tables() -> Iterator[None]:
             folder.remove()
 
 
+def lasting(build: Callable[[], DataFrame]) -> DataFrame:
+    """Build a table that is remembered for later use, so its scratch tables outlive any ``temporary_tables`` block."""
+    return Context().run(build)
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """``chosen``, or a new shared folder if the caller chose none."""
     return chosen or work_folder(spark, "output").path

@@ -1,14 +1,14 @@
 """Parquet tables that can be changed safely by jobs that may stop at any moment.
 
 Data is written to a new folder first; a small numbered commit file then points at it. The highest number is
-the current version, so an unfinished write is never read, and no version is overwritten or deleted.
-A folder has one writer at a time.
+the current version, so an unfinished write is never read, and no version is overwritten.
+A folder has one writer at a time, which can be asked to free the data of old versions that it wrote itself.
 """
 
 import json
+from collections import deque
 from collections.abc import Callable, Sequence
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -45,32 +45,53 @@ def set_aside(rejects: DataFrame, path: str) -> None:
 
 
 class CommitLog:
-    """The numbered commit records of one folder."""
+    """The numbered commit records of one folder. With ``keep``, only that many versions are sure to stay readable."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, keep: int | None = None):
+        if keep is not None and keep < 1:
+            raise ValueError("the latest version must be kept")
         self.spark = spark
         self.folder = folder
         self.data = f"{folder}/data"
-
-    def versions(self) -> list[int]:
+        self._latest: int | None = None
+        self._own_parts: dict[str, files.WorkFolder] = {}
+        self._kept_parts: deque[Sequence[str]] = deque(maxlen=keep or 0)
+
+    def latest(self) -> int:
+        """The highest committed version, or 0. The commits are listed once; later calls only look for newer ones."""
+        if self._latest is None:
+            paths = files.glob(self.spark, f"{self.folder}/commits/[0-9]*.json")
+            self._latest = max((int(path.rpartition("/")[2].removesuffix(".json")) for path in paths), default=0)
+        while files.exists(self.spark, self._path(newer := self._latest + 1)):
+            self._latest = newer
+        return self._latest
+
+    def versions(self) -> range:
         """The committed versions, oldest first."""
-        paths = files.glob(self.spark, f"{self.folder}/commits/[0-9]*.json")
-        return sorted(int(path.rpartition("/")[2].removesuffix(".json")) for path in paths)
+        return range(1, self.latest() + 1)
 
     def record(self, version: int | None = None) -> dict[str, Any]:
         """The record of ``version``, by default the latest; empty if nothing was committed yet."""
-        version = version or max(self.versions(), default=0)
+        version = version or self.latest()
         return json.loads(files.read_small_file(self.spark, self._path(version))) if version else {}
 
     def commit(self, record: dict[str, Any]) -> None:
         """Make ``record`` the latest version."""
-        version = max(self.versions(), default=0) + 1
-        files.write_small_file(self.spark, self._path(version), json.dumps(record).encode())
+        files.write_small_file(self.spark, self._path(self.latest() + 1), json.dumps(record).encode())
 
-    @staticmethod
-    def new_part() -> str:
+    def new_part(self) -> str:
         """An unused folder name for the data of the next commit."""
-        return f"part=p{uuid4().hex}"
+        folder = files.WorkFolder(self.spark, self.data, "part=p")
+        name = folder.path.rpartition("/")[2]
+        if self._kept_parts.maxlen:
+            self._own_parts[name] = folder
+        return name
+
+    def release_all_but(self, parts: Sequence[str]) -> None:
+        """Note the ``parts`` of the version just committed, and free the parts made here that no kept version has."""
+        self._kept_parts.append(parts)
+        for name in set(self._own_parts).difference(*self._kept_parts):
+            self._own_parts.pop(name).remove()
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/commits/{version:010d}.json"
@@ -79,13 +100,13 @@ class CommitLog:
 class VersionedTable:
     """A table with atomic ``append`` and ``replace``. Each version carries notes, such as a batch number."""
 
-    def __init__(self, spark: SparkSession, folder: str, split_by: Sequence[str] = ()):
-        self._log = CommitLog(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, split_by: Sequence[str] = (), keep: int | None = None):
+        self._log = CommitLog(spark, folder, keep)
         self._split_by = list(split_by)
 
     def version(self) -> int:
         """The number of the current version; 0 if none was committed."""
-        return max(self._log.versions(), default=0)
+        return self._log.latest()
 
     def exists(self) -> bool:
         """Whether any version was committed."""
@@ -99,12 +120,12 @@ class VersionedTable:
         """How many separate writes the current version consists of."""
         return len(self._log.record().get("parts", []))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of ``version``, by default the current one."""
+    def read(self, version: int | None = None, first_part: int = 0) -> DataFrame:
+        """The rows of ``version``, by default the current one, without those of the parts before ``first_part``."""
         record = self._log.record(version)
         if not record:
             raise FileNotFoundError(f"no table in {self._log.folder}")
-        parts = [f"{self._log.data}/{part}" for part in record["parts"]]
+        parts = [f"{self._log.data}/{part}" for part in record["parts"][first_part:]]
         schema = StructType.fromJson(record["schema"])
         return _read_split(self._log.spark, self._log.data, parts, schema, record["split_by"])
 
@@ -112,9 +133,9 @@ class VersionedTable:
         """Add ``rows`` to the table."""
         self._commit(rows, self._log.record().get("parts", []), notes)
 
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Make ``rows``, which may be derived from the table itself, its whole content."""
-        self._commit(rows, [], notes)
+    def replace(self, rows: DataFrame, first_part: int = 0, **notes: Any) -> None:
+        """Put ``rows``, which may be derived from the table itself, in place of all parts from ``first_part`` on."""
+        self._commit(rows, self._log.record().get("parts", [])[:first_part], notes)
 
     def _commit(self, rows: DataFrame, kept: list[str], notes: dict[str, Any]) -> None:
         part = self._log.new_part()
@@ -122,3 +143,4 @@ class VersionedTable:
         self._log.commit(
             {"parts": [*kept, part], "schema": rows.schema.jsonValue(), "split_by": self._split_by, "notes": notes}
         )
+        self._log.release_all_but([*kept, part])

@@ -23,7 +23,7 @@ from factloom.sources.dumps import sort_out
 from factloom.storage.scratch import materialize
 from factloom.storage.versions import run_once
 from factloom.streaming.runner import StreamJob
-from factloom.streaming.sinks import COMPACT_AFTER, BatchTable
+from factloom.streaming.sinks import BatchTable
 
 _LOAD_COUNTS = ("statements", "links", "malformed", "skipped")
 _LINK = ("lang", "s", "p", "o")
@@ -41,6 +41,10 @@ def _merge_links(sightings: DataFrame) -> DataFrame:
     )
 
 
+def _highest_ids(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*PER_LANGUAGE, "kind").agg(F.max_by("name", "id").alias("name"), F.max("id").alias("id"))
+
+
 class IngestStatements(StreamJob):
     """Stores parsed ``statements`` and ``malformed`` lines. The result counts the lines per file and hour."""
 
@@ -48,7 +52,7 @@ class IngestStatements(StreamJob):
         super().__init__(spark, output)
         self.statements = BatchTable(spark, f"{output}/statements", split_by=["lang", "dataset"])
         self.malformed = BatchTable(spark, f"{output}/malformed")
-        self.counts = BatchTable(spark, f"{output}/load_counts", merge=_merge_load_counts, max_parts=1)
+        self.counts = BatchTable(spark, f"{output}/load_counts", merge=_merge_load_counts, summary=True)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         parsed = parse_lines(use_all_cores(rows, "line_id")).persist()
@@ -99,7 +103,8 @@ class EncodeDump(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.dictionary = BatchTable(spark, f"{output}/dictionary", max_parts=COMPACT_AFTER)
+        self.dictionary = BatchTable(spark, f"{output}/dictionary", compact=True)
+        self.last_entries = BatchTable(spark, f"{output}/last_entries", merge=_highest_ids, summary=True)
         self.triples = BatchTable(spark, f"{output}/triples", split_by=PER_LANGUAGE)
         self.malformed = BatchTable(spark, f"{output}/malformed")
 
@@ -110,12 +115,22 @@ class EncodeDump(StreamJob):
             lambda: materialize(mentions(statements, PER_LANGUAGE).distinct()),
             lambda: self.malformed.add(malformed, batch),
         )
-        # The ids are committed before any triple that uses them.
-        if not self.dictionary.has(batch):
-            self.dictionary.add(new_entries(names, self.dictionary.read() if self.dictionary.exists() else None), batch)
-        needed = Dictionaries.from_entries(self.dictionary.read().join(names, names.columns, "left_semi"), PER_LANGUAGE)
+        needed = Dictionaries.from_entries(self._entries(names, batch), PER_LANGUAGE)
         self.triples.add(needed.encode(links(statements)).select("line_id", "dataset", *_LINK, *TRIPLE), batch)
 
+    def _entries(self, names: DataFrame, batch: int) -> DataFrame:
+        """The entries of ``names``, from one scan of the dictionary. New ids are committed before their use."""
+        entries = names.selectExpr("*", "0L AS id").limit(0)
+        if self.dictionary.exists():
+            entries = materialize(self.dictionary.read().join(names, names.columns, "left_semi"))
+        if not self.dictionary.has(batch):
+            in_use = entries.unionByName(self.last_entries.read()) if self.dictionary.exists() else None
+            added = new_entries(names, in_use)
+            self.dictionary.add(added, batch)
+            entries = entries.unionByName(added)
+        self.last_entries.add(entries, batch)
+        return entries
+
     def result(self) -> DataFrame:
         sizes = materialize(count_entries(self.dictionary.read(), PER_LANGUAGE))
         return self.triples.read().join(sizes, "lang").select("line_id", *_LINK, *TRIPLE, "entities", "relations")
@@ -126,7 +141,7 @@ class UpsertLinks(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.links = BatchTable(spark, f"{output}/links", merge=_merge_links, max_parts=COMPACT_AFTER)
+        self.links = BatchTable(spark, f"{output}/links", merge=_merge_links, compact=True)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         fetched = F.col("fetched_at")

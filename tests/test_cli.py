@@ -1,13 +1,19 @@
 """The commands, chained from made-up dump files to a hit rate as a user would run them."""
 
 import bz2
+import re
 import shutil
 
 import numpy as np
 import pytest
 
 from factloom.cli import main
+from factloom.embedding.checkpoints import Checkpoint, ModelStore
+from factloom.embedding.models import built_in_model
+from factloom.embedding.parameters import Parameters
+from factloom.embedding.training import Settings
 from factloom.sources.dumps import MalformedLineError
+from tests.compare import vectors_in_parts
 
 PEOPLE = range(30)
 HOMES = [(f"person{n}", "lives_in", f"town{n % 3}") for n in PEOPLE]
@@ -70,13 +76,24 @@ def test_rank(run, tmp_path):
         run("rank", tmp_path / "dump/en/homes_en.ttl", "--output", tmp_path / "other", "--damping=0.5")
 
 
-def test_from_dump_to_hit_rate(run, dump, tmp_path):
+def open_gaps(folder):
+    """Turn every id n of a training set into 3n + 2."""
+    for name, ids in (("entity2id.txt", r"\d+$"), ("relation2id.txt", r"\d+$"), ("triple2id.txt", r"\d+")):
+        header, *lines = (folder / name).read_text().splitlines()
+        spread = [re.sub(ids, lambda found: str(3 * int(found[0]) + 2), line) for line in lines]
+        (folder.parent / name).write_text("\n".join([header, *spread]))
+    return folder.parent
+
+
+@pytest.mark.parametrize("gaps", [False, True])
+def test_from_dump_to_hit_rate(run, dump, tmp_path, gaps):
     files, model, tests = tmp_path / "files/lang=en", tmp_path / "trained", tmp_path / "test.txt"
     run("training-files", *dump, "--output", files.parent)
     assert [row[-1] for row in run("validate", files, "--output", tmp_path / "offenders")] == ["true"] * 3
+    files = open_gaps(files) if gaps else files
     for extra in ([], ["--further"]):
         run("train", files, "--dimension", 6, "--batches", 3, "--rate", 0.01, *extra, "--output", model)
-    entity_vectors = np.loadtxt(model / "vectors-6/ent_embeddings.txt")
+    entity_vectors = vectors_in_parts(model / "vectors-6/ent_embeddings.txt")
     assert entity_vectors.shape == (33, 6)
 
     tests.write_text("".join(f"{s}\t{o}\t{p}\n" for s, p, o in FACTS) + "no tabs\n")
@@ -87,15 +104,35 @@ def test_from_dump_to_hit_rate(run, dump, tmp_path):
     (by_id,) = run("evaluate-files", model / "vectors-6", "--dimension", 6, "--output", tmp_path / "by_id")
     _, count, skipped, hits, rate = by_id
     entities = sorted({name for s, _, o in FACTS for name in (s, o)})
-    gaps = np.array([entity_vectors[entities.index(s)] - entity_vectors[entities.index(o)] for s, _, o in FACTS])
-    best = np.abs(gaps[:, None] + np.loadtxt(model / "vectors-6/rel_embeddings.txt")).sum(axis=2).argmin(axis=1)
+    misses = np.array([entity_vectors[entities.index(s)] - entity_vectors[entities.index(o)] for s, _, o in FACTS])
+    best = np.abs(misses[:, None] + vectors_in_parts(model / "vectors-6/rel_embeddings.txt")).sum(2).argmin(1)
     assert (count, skipped, int(hits)) == ("60", "0", (best == [p == "lives_in" for _, p, _ in FACTS]).sum())
     assert sorted(by_name) == [[policy, "60", "1", hits, rate] for policy in ("drop", "zero")]
 
 
+def test_a_checkpoint_says_which_model_it_is(run, spark, tmp_path):
+    model = built_in_model("hyperplane", "l2", dimension=3)
+    # Only with the projection and the squared norm does relation 2 score best.
+    entities = spark.createDataFrame([(0, [0.0, 0.0, 9.0]), (1, [0.0, 0.0, 0.0])], ["id", "entity"])
+    steps = [[0.0, 0.0, -9.0], [3.0, 0.0, 0.0], [2.0, 2.0, 0.0]]
+    rows = [(key, step, [0.0, 0.0, 1.0]) for key, step in enumerate(steps)]
+    relations = spark.createDataFrame(rows, ["id", "relation", "normal"])
+    saved = Parameters(model.parameters, {"entity": entities, "relation": relations})
+    ModelStore(spark, str(tmp_path / "model")).save(Checkpoint(saved, recipe=Settings(model).recipe()))
+    for name, text in {"entity2id.txt": "a 0\nb 1", "relation2id.txt": "near 2", "test.txt": "a\tb\tnear"}.items():
+        (tmp_path / name).write_text(text)
+    inputs = [tmp_path / "test.txt", "--dictionaries", tmp_path, "--checkpoints", tmp_path / "model"]
+    assert [row[-1] for row in run("evaluate", *inputs, "--output", tmp_path / "out")] == ["100.0"] * 2
+    with pytest.raises(ValueError, match="norm l2, not l1"):
+        run("evaluate", *inputs, "--norm", "l1", "--output", tmp_path / "other")
+
+
 def test_embed(run, dump, tmp_path):
-    run("embed", *dump, "--dimension", 4, "--batches", 2, "--output", tmp_path / "out")
+    options = ["--dimension", 4, "--batches", 2, "--epochs", 1, "--layout", "file", "--output", tmp_path / "out"]
+    run("embed", *dump, *options)
     assert np.loadtxt(tmp_path / "out/result/vectors/lang=en/rel_embeddings.txt").shape == (2, 4)
+    with pytest.raises(ValueError, match="seed 0, not 1"):
+        run("embed", *dump, *options, "--seed", 1)
 
 
 def test_missing_files_are_named(run, tmp_path):

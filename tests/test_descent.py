@@ -1,13 +1,15 @@
 """Distributed steps give the result of taking the same steps one pair at a time."""
 
+import numpy as np
 import pytest
 
-from factloom.embedding import descent
+from factloom.embedding import descent, parcels
 from factloom.embedding.checkpoints import Checkpoint, ModelStore
 from factloom.embedding.descent import Batches
 from factloom.embedding.models import built_in_model
 from factloom.embedding.objective import MarginLoss
 from factloom.embedding.optimizers import Adam, GradientDescent
+from factloom.embedding.parameters import Parameters
 from factloom.embedding.start_values import random_parameters
 from factloom.jobs.training import replay_log
 from factloom.operators.sampling import PairSampler
@@ -57,7 +59,8 @@ def test_adams_moments_survive_a_restart(spark, odd_dir, tmp_path):
     assert_same_arrays(arrays_of(trained.rows()), expected_from_log(odd_dir, "matrix", adam=True)[0])
 
 
-def test_a_drawn_epoch_with_more_tasks_than_cores(spark, small_dir, monkeypatch):
+def test_a_drawn_epoch_with_many_tasks_and_two_levels_of_sums(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(parcels, "MAX_DIRECT_SENDERS", 4)
     monkeypatch.setattr(descent, "TASK_BYTES", 5000)
     monkeypatch.setattr(descent, "SMALL_TASK_BYTES", 5000)
     training_set, objective = read_training_set(spark, small_dir), MarginLoss(built_in_model("hyperplane", dimension=8))
@@ -72,3 +75,24 @@ def test_a_drawn_epoch_with_more_tasks_than_cores(spark, small_dir, monkeypatch)
     assert_same_arrays(arrays_of(trained.parameters.rows()), expected)
     assert [batch.losses[0] for batch in losses] == pytest.approx(expected_losses)
     assert [batch.pairs for batch in losses] == list(map(len, in_order))
+
+
+def shuffled_bytes(spark):
+    """All that the session's executors have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def test_unused_entities_add_nothing_to_the_shuffle_of_a_step(spark):
+    objective = MarginLoss(built_in_model())
+    vectors = spark.range(3000).selectExpr("id", "transform(sequence(1, 100), at -> sin(id * at + 1)) AS vals")
+    tables = {"entity": vectors.toDF("id", "entity"), "relation": vectors.where("id = 0").toDF("id", "relation")}
+    pairs = spark.range(6).selectExpr("int(id) batch_no", "1L h", "2L t", "1L nh", "3L nt", "0L r", "0.0 share")
+    batches, written = Batches(pairs, dict.fromkeys(range(6), 1)), [shuffled_bytes(spark)]
+    start = Checkpoint(Parameters(objective.parameters, tables))
+    for steps in (1, 6):
+        descent.descend(start, batches.only(range(steps)), objective, Adam())
+        written.append(shuffled_bytes(spark))
+    one_step, six_steps = np.diff(written)
+    assert one_step > 3000 * 100 * 8 and six_steps - one_step < 5 * 20_000

@@ -7,6 +7,7 @@ import pytest
 from factloom.embedding.checkpoints import Checkpoint, ModelStore
 from factloom.embedding.models import built_in_model
 from factloom.plans import exchange, store
+from factloom.session import run_together
 from factloom.sources.tables import read_parameters
 from factloom.storage import scratch
 from factloom.storage.versions import CommitLog, VersionedTable
@@ -36,6 +37,18 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert not any(Path(urlparse(path).path).exists() for path in first.inputFiles())
 
 
+def test_only_the_result_of_several_steps_and_lasting_tables_stay(spark):
+    made = {}
+
+    def steps():
+        (made["passing"],) = run_together(spark, lambda: scratch.materialize(spark.range(3)))
+        made["lasting"] = scratch.lasting(lambda: scratch.materialize(spark.range(2)))
+        return made["passing"].union(made["lasting"])
+
+    assert scratch.materialize_steps(spark, steps).count() == 5 and made["lasting"].count() == 2
+    assert not any(Path(urlparse(path).path).exists() for path in made["passing"].inputFiles())
+
+
 def test_versions_of_a_split_table(spark, tmp_path, monkeypatch):
     table = VersionedTable(spark, str(tmp_path), split_by=["lang"])
     rows = [("", 1), ("01", 2), ("a/b=c", 3)]
@@ -62,6 +75,15 @@ def test_an_unfinished_checkpoint_is_never_restored(spark, odd_dir, tmp_path, mo
     assert_same_arrays(arrays_of(models.restore().parameters.rows()), arrays_of(saved.rows()))
 
 
+def test_a_store_frees_only_old_checkpoints_that_it_saved_itself(spark, odd_dir, tmp_path):
+    saved = read_parameters(spark, odd_dir)
+    ModelStore(spark, str(tmp_path)).save(Checkpoint(saved))
+    models = ModelStore(spark, str(tmp_path), keep=2)
+    for step in range(1, 5):
+        models.save(Checkpoint(saved, step))
+    assert [checkpoint.step for checkpoint in models.history()] == [0, 3, 4]
+
+
 def test_parameters_of_another_model_are_rejected(spark, odd_dir):
     with pytest.raises(ValueError, match=r"entity of shape \(50,\)"):
         read_parameters(spark, odd_dir).only(built_in_model(dimension=50).parameters)

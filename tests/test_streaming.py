@@ -1,17 +1,25 @@
 """A streaming job that is stopped between any two commits ends with the tables of an undisturbed run."""
 
+from pathlib import Path
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from factloom.embedding.descent import Batches
+from factloom.embedding.models import built_in_model
+from factloom.embedding.scoring import Scorer
 from factloom.embedding.training import Settings
+from factloom.operators.sampling import PairSampler
 from factloom.plans import dumps_sql, streams, streams_sql
 from factloom.plans.dumps import RAW_PROPERTIES
-from factloom.sources.tables import read_dictionaries, read_parameters, read_table
+from factloom.sources.tables import read_dictionaries, read_parameters, read_table, read_training_set
 from factloom.storage.versions import CommitLog
+from factloom.streaming import sinks
 from factloom.streaming.dumps import EncodeDump, FilterCorpus, IngestStatements, UpsertLinks
-from factloom.streaming.learning import OnlineTraining, RelationStatistics
+from factloom.streaming.learning import HourlyHitRate, OnlineTraining, RelationStatistics
 from factloom.streaming.runner import read_arrivals
 from factloom.streaming.sinks import BatchTable
 from tests import brute_force
@@ -84,6 +92,22 @@ def test_relation_statistics(spark, odd_dir, tmp_path, run_with_crash, crash_aft
     assert_matches_sql(result.withColumnRenamed("r", "relation_id"), streams_sql.STREAM_RELATION_STATISTICS, odd_dir)
 
 
+def test_hourly_hit_rate(spark, odd_dir, tmp_path, run_with_crash):
+    scorer = Scorer(read_parameters(spark, odd_dir), {"translation": built_in_model()})
+    job = HourlyHitRate(spark, str(tmp_path), read_dictionaries(spark, odd_dir), scorer)
+    rates = run_with_crash(job, read_table(spark, odd_dir, "test_lines"), "hit_rates")
+    assert_matches_sql(rates, streams_sql.STREAM_HOURLY_HIT_RATE, odd_dir)
+
+
+def test_every_row_with_a_possible_negative_is_dealt_once(spark, odd_dir):
+    training_set, facts = read_training_set(spark, odd_dir), brute_force.valid_rows(odd_dir)
+    batches = Batches.dealt(PairSampler.over(training_set.valid(), training_set.dictionaries.entity_ids, 0), "test", 3)
+    entities, known = brute_force.dictionary_ids(odd_dir)[0], set(facts)
+    possible = [(h, r, t) for h, r, t in facts if any({(e, r, t), (h, r, e)} - known for e in entities)]
+    assert sorted(rows_of(batches.pairs.select("h", "r", "t"))) == sorted(possible)
+    assert known.isdisjoint(rows_of(batches.pairs.select("nh", "r", "nt")))
+
+
 def test_online_training_learns_and_takes_no_batch_twice(spark, small_dir, tmp_path):
     saved, facts = brute_force.saved_arrays(small_dir, "translation"), brute_force.valid_rows(small_dir)
     arrays = arrays_of(streams.stream_online_training(spark, small_dir, str(tmp_path)))
@@ -97,6 +121,29 @@ def test_online_training_learns_and_takes_no_batch_twice(spark, small_dir, tmp_p
     job = OnlineTraining(spark, str(tmp_path), dictionaries, parameters, Settings())
     job.process(read_table(spark, small_dir, "train_triples"), 2)
     assert [checkpoint.notes["batch"] for checkpoint in job.store.history()] == [0, 1, 2]
+    assert sum(checkpoint.notes["pairs"] for checkpoint in job.store.history()) == len(facts)
+
+
+def test_batches_leave_no_scratch_tables_behind(spark, odd_dir, tmp_path):
+    def scratch_tables():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/table*"))
+
+    job = RelationStatistics(spark, str(tmp_path), read_dictionaries(spark, odd_dir))
+    before = scratch_tables()
+    result = job.backfill(read_table(spark, odd_dir, "train_triples"), instalments=6)
+    assert scratch_tables() == before and job.seen.has(5)
+    assert_matches_sql(result.withColumnRenamed("r", "relation_id"), streams_sql.STREAM_RELATION_STATISTICS, odd_dir)
+
+
+def test_a_growing_table_is_rewritten_logarithmically_often_and_frees_old_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "KEPT_VERSIONS", 1)
+    table, written, on_disk = BatchTable(spark, str(tmp_path), compact=True), {}, []
+    for batch in range(33):
+        table.add(spark.range(batch, batch + 1, numPartitions=1), batch)
+        on_disk.append(len(list(tmp_path.glob("data/*"))))
+        written |= {part: pq.read_table(part).num_rows for part in tmp_path.glob("data/*")}
+    assert sorted(rows_of(table.read())) == [(batch,) for batch in range(33)]
+    assert max(written.values()) == 16 and sum(written.values()) <= 3 * 33 and max(on_disk) <= 7
 
 
 def test_a_backlog_is_cut_into_batches(spark, odd_dir, tmp_path):
@@ -113,8 +160,8 @@ def test_upserts_are_the_same_before_and_after_compaction(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table = BatchTable(spark, str(tmp_path), merge=add_up, max_parts=2)
-    for batch in range(4):
+    table = BatchTable(spark, str(tmp_path), merge=add_up, compact=True)
+    for batch in range(5):
         for _ in range(2):
             table.add(spark.range(batch + 1).withColumn("n", F.lit(1)), batch)
         assert dict(rows_of(table.read())) == {key: batch + 1 - key for key in range(batch + 1)}

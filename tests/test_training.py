@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 
 from factloom.embedding.checkpoints import ModelStore
-from factloom.embedding.training import LossTarget, Settings
+from factloom.embedding.training import LossTarget, Settings, TargetMissed
 from factloom.jobs import embed
 from factloom.plans import training
 from factloom.plans.shared_sql import PARSED
+from factloom.storage.versions import VersionedTable
 from tests import brute_force
-from tests.compare import arrays_of, rows_of, run_sql
+from tests.compare import arrays_of, rows_of, run_sql, table_rows, vectors_in_parts
 
 
 def assert_covers_dictionaries(arrays, data_dir, params):
@@ -44,24 +45,26 @@ def test_start_values_follow_the_seed(spark, odd_dir):
 
 
 @pytest.fixture(scope="module")
-def training_runs(spark, small_dir, tmp_path_factory, for_all_cases):
+def training_runs(spark, medium_dir, tmp_path_factory, for_all_cases):
     def train(model):
         output = tmp_path_factory.mktemp(model)
-        return output, arrays_of(getattr(training, f"train_{model}")(spark, small_dir, str(output)))
+        return output, arrays_of(getattr(training, f"train_{model}")(spark, medium_dir, str(output)))
 
     return for_all_cases(test_training_brings_the_loss_down, train)
 
 
 @pytest.mark.parametrize("model", ["translation", "hyperplane", "matrix", "transfer"])
-def test_training_brings_the_loss_down(spark, small_dir, training_runs, model):
+def test_training_brings_the_loss_down(spark, medium_dir, training_runs, model):
     output, arrays = training_runs[model].result()
-    assert_covers_dictionaries(arrays, small_dir, brute_force.PARAMS[model])
-    assert brute_force.mean_loss(model, arrays, fresh_pairs(small_dir)) < 0.92
+    assert_covers_dictionaries(arrays, medium_dir, brute_force.PARAMS[model])
+    assert brute_force.mean_loss(model, arrays, fresh_pairs(medium_dir)) < 0.75
     saved = ModelStore(spark, str(output / "model")).restore()
     assert saved.step == 100 * saved.notes["epoch"] and saved.notes["loss"][0] > 0
+    invalid = len(table_rows(medium_dir, "train_triples", "h")) - len(brute_force.valid_rows(medium_dir))
+    assert spark.read.parquet(str(output / "unknown_ids")).count() == invalid > 0
     if model == "translation":
-        exported = np.loadtxt(output / "vectors-100" / "ent_embeddings.txt")
-        assert np.array_equal(exported, [arrays["entity", key] for key in brute_force.dictionary_ids(small_dir)[0]])
+        exported = vectors_in_parts(output / "vectors-100" / "ent_embeddings.txt")
+        assert np.array_equal(exported, [arrays["entity", key] for key in brute_force.dictionary_ids(medium_dir)[0]])
 
 
 @pytest.mark.parametrize(
@@ -72,6 +75,34 @@ def test_training_stops_at_its_target_or_on_a_plateau(measured, stops):
     assert LossTarget(0.5, patience=2).ends_training(measured) == stops
 
 
+def test_training_does_not_give_up_unless_told_to():
+    assert not LossTarget(0.5).ends_training([0.6] * 100)
+
+
+def test_a_missed_target_is_an_error_and_other_settings_are_refused(spark, odd_dir, tmp_path):
+    def train(**settings):
+        return training.train_translation(spark, odd_dir, str(tmp_path), dimension=2, batches=1, **settings)
+
+    with pytest.raises(TargetMissed, match="after 1 epochs"):
+        train(target=LossTarget(0.01))
+    for name, value in {"model": "hyperplane", "norm": "l2", "margin": 4, "seed": 1}.items():
+        with pytest.raises(ValueError, match=f"{name} .*, not {value}"):
+            train(**{name: value})
+
+
+def test_chosen_epochs_run_in_full_although_the_usual_target_is_met(spark, small_dir, tmp_path):
+    training.train_transfer(spark, small_dir, str(tmp_path), epochs=2, batches=3, rate=0.01, adam=True)
+    first, second = ModelStore(spark, str(tmp_path / "model")).history()
+    assert brute_force.mean_loss("transfer", arrays_of(first.parameters.rows()), fresh_pairs(small_dir)) < 0.75
+    assert second.notes["epoch"] == 2
+
+
+def test_a_loss_that_was_not_measured_is_not_recorded_as_zero(spark, odd_dir, tmp_path):
+    too_few_rows = LossTarget(0.5, min_rows=10_000, min_epochs=2)
+    training.train_hyperplane(spark, odd_dir, str(tmp_path), dimension=2, batches=1, target=too_few_rows)
+    assert ModelStore(spark, str(tmp_path / "model")).restore().notes["fresh_loss"] == [None, None]
+
+
 def test_settings_are_checked():
     with pytest.raises(ValueError, match="positive"):
         Settings(batches=0)
@@ -96,8 +127,8 @@ def test_continued_training_improves_the_saved_model_and_keeps_it(spark, small_d
     assert [checkpoint.step for checkpoint in ModelStore(spark, str(tmp_path / "model")).history()] == [0, 100]
 
 
-def test_few_large_steps_predict_held_out_relations(spark, medium_dir):
-    arrays = arrays_of(training.train_for_relation_prediction(spark, medium_dir))
+def test_few_large_steps_predict_held_out_relations(spark, medium_dir, tmp_path):
+    arrays = arrays_of(training.train_for_relation_prediction(spark, medium_dir, str(tmp_path)))
     relations = brute_force.dictionary_ids(medium_dir)[1]
     steps = np.array([arrays["relation", r] for r in relations])
     ranks = []
@@ -106,15 +137,29 @@ def test_few_large_steps_predict_held_out_relations(spark, medium_dir):
         ranks.append(order.tolist().index(relations.index(r)) + 1)
     assert np.mean(np.array(ranks) == 1) >= 0.35
     assert np.mean(np.array(ranks) <= 10) >= 0.75
+    stored = VersionedTable(spark, str(tmp_path / "hit_rates")).read().select("k", "hits")
+    assert dict(rows_of(stored)) == {k: sum(rank <= k for rank in ranks) for k in (1, 3, 10)}
 
 
-def test_tuning_marks_the_setting_with_most_hits(spark, small_dir):
-    rows = training.tune_training(spark, small_dir).collect()
+def test_tuning_marks_the_setting_with_most_hits(spark, small_dir, tmp_path):
+    rows = training.tune_training(spark, small_dir, str(tmp_path)).collect()
     assert len({(row.model, row.norm, row.margin) for row in rows}) == len(rows) == 24
     assert {row.tests for row in rows} == {len(brute_force.valid_rows(small_dir, "test_triples"))}
     (best,) = [row for row in rows if row.best]
     assert best.hits == max(row.hits for row in rows)
-    assert best.hit_rate > 10 * 100 / len(brute_force.dictionary_ids(small_dir)[1])
+    relations = brute_force.dictionary_ids(small_dir)[1]
+    for family in ("translation", "hyperplane", "matrix", "transfer"):
+        assert max(row.hit_rate for row in rows if row.model == family) > 10 * 100 / len(relations)
+
+    winner = ModelStore(spark, str(tmp_path / "best")).restore()
+    assert (winner.model().name, winner.model().norm, winner.recipe["margin"]) == (best.model, best.norm, best.margin)
+    arrays = arrays_of(winner.parameters.rows())
+    assert_covers_dictionaries(arrays, small_dir, brute_force.PARAMS[best.model])
+    hits = [
+        r == min(relations, key=lambda other: brute_force.score(best.model, best.norm, arrays, h, other, t)[0])
+        for h, r, t in brute_force.valid_rows(small_dir, "test_triples")
+    ]
+    assert sum(hits) == best.hits
 
 
 def test_embedding_a_dump_goes_on_after_a_stop(spark, medium_dir, tmp_path, monkeypatch):
@@ -135,7 +180,7 @@ def test_embedding_a_dump_goes_on_after_a_stop(spark, medium_dir, tmp_path, monk
         entities = sorted({name for s, _, o in own for name in (s, o) if name})
         arrays = {(kind, name): np.array(vals) for other, kind, name, vals in rows if other == lang}
         assert arrays.keys() == {("entity", name) for name in entities} | {("relation", p) for _, p, _ in own}
-        exported = np.loadtxt(tmp_path / "result" / "vectors" / f"lang={lang}" / "ent_embeddings.txt")
+        exported = vectors_in_parts(tmp_path / "result" / "vectors" / f"lang={lang}" / "ent_embeddings.txt")
         assert np.array_equal(exported, [arrays["entity", name] for name in entities])
         links = [triple for triple in own if triple[2]]
         assert brute_force.mean_loss("translation", arrays, brute_force.fresh_pairs(links, entities)) < 0.85
