@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factloom.jobs import corpus, encoding
+from factloom.jobs import corpus, encoding, unification
 from factloom.operators import namespaces, sketches
 from factloom.operators.statements import TRIPLE_COLUMNS, flush_statements, malformed_lines, statements
 from factloom.sources.dumps import reject_any
@@ -11,6 +11,7 @@ from factloom.storage.scratch import materialize, output_folder, write_table
 from factloom.storage.versions import write_split
 
 RAW_PROPERTIES = "http://kb.example/property/"
+IDENTITY_PREDICATES = ("http://vocab.example/core#sameAs", "http://kb.example/ontology/redirect")
 
 
 def parse_statements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -57,6 +58,12 @@ def filter_corpus(
     return kept.select("line_id", "lang", "line")
 
 
+def unify_language_editions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Make one training set of all languages, in which resources tied by same-as or redirect links are one entity."""
+    lines = namespaces.without_mentions(read_dump(spark, data_dir), RAW_PROPERTIES)
+    return unification.unify(lines, IDENTITY_PREDICATES, output_folder(spark, output))
+
+
 def index_filtered_corpus(
     spark: SparkSession, data_dir: str, output: str | None = None, namespace: str = RAW_PROPERTIES
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the queries in ``dumps``, in DuckDB SQL."""
 
-from factloom.plans.dumps import RAW_PROPERTIES
+from factloom.plans.dumps import IDENTITY_PREDICATES, RAW_PROPERTIES
 from factloom.plans.shared_sql import PARSED
 
 PARSE_STATEMENTS = f"""
@@ -50,6 +50,16 @@ SELECT kind, name, row_number() OVER (PARTITION BY kind ORDER BY name) - 1 AS id
 FROM (SELECT 'entity' AS kind, s AS name FROM links UNION SELECT 'entity', o FROM links
       UNION SELECT 'relation', p FROM links)"""
 
+UNIFY_LANGUAGE_EDITIONS = f"""
+WITH RECURSIVE {PARSED},
+links AS (SELECT * FROM statements WHERE s_kind = 'uri' AND o_kind = 'uri' AND NOT contains(line, '{RAW_PROPERTIES}')),
+ties AS (SELECT DISTINCT unnest([s, o]) AS a, unnest([o, s]) AS b FROM links WHERE p IN {IDENTITY_PREDICATES}),
+reached(uri, low) AS (SELECT a, a FROM ties UNION SELECT b, low FROM reached JOIN ties ON a = uri AND low < b),
+names AS (SELECT uri, min(low) AS name FROM reached GROUP BY uri)
+SELECT coalesce(x.name, s) AS s, p, coalesce(y.name, o) AS o, count(*) AS statements, count(DISTINCT lang) AS langs
+FROM links LEFT JOIN names x ON x.uri = s LEFT JOIN names y ON y.uri = o
+WHERE p NOT IN {IDENTITY_PREDICATES} GROUP BY ALL"""
+
 NAMESPACE_FILTER_AUDIT = f"""
 WITH {PARSED}
 SELECT lang, dataset,

@@ -1,16 +1,19 @@
 """Queries that judge the saved model on held-out facts, or use it to predict."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.embedding import link_prediction, neighbors, relation_prediction
+from factloom.embedding import classification, link_prediction, neighbors, projected_links, relation_prediction
 from factloom.embedding.models import NORMS, built_in_model
 from factloom.embedding.relation_prediction import rank_relations
 from factloom.embedding.scoring import Scorer
 from factloom.jobs import evaluation
 from factloom.operators.training_set import TRIPLE, count_ends, relation_categories
+from factloom.session import run_together
 from factloom.sources.tables import read_dictionaries, read_parameters, read_table, read_training_set
-from factloom.storage.scratch import output_folder
+from factloom.storage.scratch import output_folder, write_table
 
 
 def _translation_scorer(spark: SparkSession, data_dir: str) -> Scorer:
@@ -96,6 +99,26 @@ def rank_true_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_prediction.rank_entities(_tests(spark, data_dir), _all_facts(spark, data_dir), saved).drop(*TRIPLE)
 
 
+def rank_true_entities_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same ranks, with each test's score, under the hyperplane, matrix and transfer models."""
+    tests, facts, saved = _tests(spark, data_dir), _all_facts(spark, data_dir), read_parameters(spark, data_dir)
+
+    def rank(model: str) -> DataFrame:
+        ranks = projected_links.rank_entities(tests, facts, saved, model, evaluation.TIE_TOLERANCE)
+        return ranks.select(F.lit(model).alias("model"), "test_id", "side", "score", "raw_rank", "filtered_rank")
+
+    models = ("hyperplane", "matrix", "transfer")
+    return reduce(DataFrame.union, run_together(spark, *(partial(rank, model) for model in models)))
+
+
+def classify_triples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit a score threshold per relation on the logged pairs, save them, and accept or reject each held-out triple."""
+    scorer = _translation_scorer(spark, data_dir)
+    fitted = classification.fit_thresholds(read_table(spark, data_dir, "example_pairs"), scorer)
+    thresholds = write_table(fitted, f"{output_folder(spark, output)}/thresholds")
+    return classification.classify(_tests(spark, data_dir), scorer, thresholds).drop(*TRIPLE)
+
+
 def link_prediction_by_category(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Link prediction quality on 1-1, 1-N, N-1 and N-N relations, which shows where a plain translation fails."""
     ranks = link_prediction.rank_entities(

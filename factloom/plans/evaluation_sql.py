@@ -112,3 +112,23 @@ categories AS (
 SELECT coalesce(label, 'unseen') AS category, side, count(*) AS tests, avg(filtered_rank) AS mean_rank,
     avg(1 / filtered_rank) AS mean_reciprocal_rank, 100 * count(*) FILTER (filtered_rank <= 10) / count(*) AS hit_rate
 FROM ({RANK_TRUE_ENTITIES}) JOIN test_triples USING (test_id) LEFT JOIN categories USING (r) GROUP BY ALL"""
+
+CLASSIFY_TRIPLES = f"""
+WITH {VECTORS},
+triples AS (
+    SELECT pair_id AS key, r, unnest([h, nh]) AS h, unnest([t, nt]) AS t, unnest([1, -1]) AS sign FROM example_pairs
+    UNION ALL SELECT test_id, r, h, t, 0 FROM test_triples),
+scored AS MATERIALIZED (
+    SELECT key, r, sign, {l1(miss("translation"))} AS score
+    FROM triples
+    JOIN entities head ON head.id = h JOIN entities tail ON tail.id = t JOIN relations relation ON relation.id = r),
+examples AS (
+    SELECT unnest([r, NULL]) AS r, score, sign
+    FROM (SELECT * FROM scored WHERE sign <> 0 QUALIFY count(*) OVER (PARTITION BY key) = 2)),
+gains AS (
+    SELECT *, sum(sign) OVER (PARTITION BY r ORDER BY score RANGE BETWEEN UNBOUNDED PRECEDING AND 1e-9 FOLLOWING) gain
+    FROM examples),
+thresholds AS (SELECT r, first(score ORDER BY gain DESC, score) AS best FROM gains WHERE sign = 1 GROUP BY r)
+SELECT *, score <= threshold + 1e-9 AS accepted FROM (
+    SELECT key AS test_id, score, coalesce(best, (SELECT best FROM thresholds WHERE r IS NULL)) AS threshold
+    FROM scored LEFT JOIN thresholds USING (r) WHERE sign = 0)"""

@@ -31,6 +31,7 @@ STATED_IN_SQL = {
     dumps.dump_to_training_files: dumps_sql.DUMP_TO_TRAINING_FILES,
     dumps.filter_corpus: dumps_sql.FILTER_CORPUS,
     dumps.index_filtered_corpus: dumps_sql.INDEX_FILTERED_CORPUS,
+    dumps.unify_language_editions: dumps_sql.UNIFY_LANGUAGE_EDITIONS,
     dumps.namespace_filter_audit: dumps_sql.NAMESPACE_FILTER_AUDIT,
     store.entity_links: store_sql.ENTITY_LINKS,
     store.literal_attributes: store_sql.LITERAL_ATTRIBUTES,
@@ -78,6 +79,7 @@ STATED_IN_SQL = {
     evaluation.evaluate_matrix: evaluation_sql.EVALUATE_MATRIX,
     evaluation.evaluate_transfer: evaluation_sql.EVALUATE_TRANSFER,
     evaluation.rank_true_entities: evaluation_sql.RANK_TRUE_ENTITIES,
+    evaluation.classify_triples: evaluation_sql.CLASSIFY_TRIPLES,
     evaluation.link_prediction_by_category: evaluation_sql.LINK_PREDICTION_BY_CATEGORY,
     training.step_translation_squared: training_sql.STEP_TRANSLATION_SQUARED,
     streams.stream_ingest_statements: streams_sql.STREAM_INGEST_STATEMENTS,
@@ -93,6 +95,12 @@ ALWAYS_WITH_ROWS = (
     evaluation.evaluate_named_tests,
     evaluation.hits_at_k,
 )
+EMPTY_IF_EMPTY = (
+    dumps.encode_dump,
+    dumps.unify_language_editions,
+    evaluation.classify_triples,
+    streams.stream_upsert_links,
+)
 
 
 @pytest.fixture(scope="module")
@@ -111,6 +119,6 @@ def test_result_matches_sql(comparisons, query):
     comparisons[query].result()
 
 
-@pytest.mark.parametrize("query", [*ALWAYS_WITH_ROWS, dumps.encode_dump, streams.stream_upsert_links])
+@pytest.mark.parametrize("query", [*ALWAYS_WITH_ROWS, *EMPTY_IF_EMPTY])
 def test_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), STATED_IN_SQL[query], empty_dir)
