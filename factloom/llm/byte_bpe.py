@@ -160,33 +160,33 @@ class Vocabulary:
         pairs = [[self._merges[left].get(right, self._none) for right in singles] for left in singles]
         return np.array(singles), np.array(pairs)
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """Merge all ``pieces`` in one list with one queue. A piece that is a token itself is taken as that."""
-        encoded = [piece.encode() for piece in pieces]
-        data = np.frombuffer(b"".join(encoded), np.uint8).astype(np.int64)
-        data = np.insert(data, ragged.offsets_of([len(piece) for piece in encoded]), 256)
+        data = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64)
+        data = np.insert(data, ragged.offsets_of([len(piece) for piece in pieces]), 256)
         singles, pairs = self._byte_tables
         chain = _TokenChain(singles[data], pairs[data, np.roll(data, -1)], self._merges)
         chain.merge_below(self._none)
         tokens = np.array(chain.tokens)
         merged = split_ids(tokens[tokens != _MERGED][1:], self._none)
-        whole = map(self._ranks.get, encoded)
+        whole = map(self._ranks.get, pieces)
         return [ids if rank is None else rank.to_bytes(4, "little") for ids, rank in zip(merged, whole)]
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, and_decode: bool = False) -> DataFrame:
     """``docs`` with the packed ``token_ids`` of ``text`` and their number ``n_tokens``.
 
-    Each row is encoded by itself, without special tokens. A null text is empty and has no tokens. Columns named like
-    the new ones are replaced.
+    ``and_decode`` adds what ``decode`` would, without a second Python process per task. Each row is encoded by itself,
+    without special tokens. A null text is empty and has no tokens. Columns named like the new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(texts):
         packed = shared.value.encode(texts)
-        return packed, [len(ids) // TOKEN_TYPE.itemsize for ids in packed]
+        decoded = [shared.value.decode(packed)] if and_decode else []
+        return packed, [len(ids) // TOKEN_TYPE.itemsize for ids in packed], *decoded
 
-    return annotate(docs, run, "token_ids binary, n_tokens long")
+    return annotate(docs, run, "token_ids binary, n_tokens long" + (", decoded binary" if and_decode else ""))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -37,8 +37,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of the bytes that they decode to."""
     vocabulary = byte_bpe.Vocabulary.load(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
-    encoded = byte_bpe.encode(read_documents(spark, data_dir).select("doc_id", "text"), vocabulary)
-    return byte_bpe.decode(encoded.drop("text"), vocabulary).select(
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return byte_bpe.encode(docs, vocabulary, and_decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
