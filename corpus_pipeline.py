@@ -58,7 +58,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, token_ids, n_tokens)``, and whether the ids decode to the text again. A null text is empty."""
     vocabulary = byte_bpe.Vocabulary.load(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    decoded = byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    decoded = byte_bpe.encode(docs.select("doc_id", "text"), vocabulary, and_decode=True)
     round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "token_ids", "n_tokens", round_trip.alias("round_trip"))
 
