@@ -67,7 +67,7 @@ def test_problems_of_a_template_are_reported_without_a_mask(spark):
 
 
 def test_nulls_ties_and_repeated_rows_have_a_fixed_order(spark):
-    rows = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a"), (1, 0, None, None)]
+    rows = [(1, None, "user", "last"), (1, 1, "user", "b"), *[(1, 1, "user", "a")] * 2, (1, 0, None, None)]
     rows += [(2, number, "assistant", text) for number, text in enumerate(ODD_TEXTS)]
     table = with_clashes(spark.createDataFrame(rows, COLUMNS), "key", "segment", "turns")
     found = {row.conv_id: parse_chatml(row.text) for row in format_conversations(table).collect()}
