@@ -124,7 +124,8 @@ class Vocabulary:
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The packed ids of each text."""
-        return self._cache.encode([self._pattern.findall(text.decode(errors="replace")) for text in texts])
+        pieces = [self._pattern.findall(text.decode(errors="replace"), concurrent=False) for text in texts]
+        return self._cache.encode(pa.array(pieces, pa.list_(pa.string())))
 
     def decode(self, packed: Sequence[bytes]) -> pa.BinaryArray:
         """The bytes that each sequence of packed ids stands for. An unknown id is an error."""

@@ -25,7 +25,7 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
-    """The hash of each non-empty span of the bytes ``data``, which go on for seven bytes after the last span."""
+    """The hash of each span of the bytes ``data``, which go on for seven bytes after the last span."""
     lengths = ends - starts
     pieces = (lengths + 7) >> 3
     firsts = np.cumsum(pieces) - pieces
@@ -34,8 +34,8 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int
     eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     salts = mix(np.arange(lengths.max(initial=0) + 1) + (seed << 32))
     values = (eight_bytes_at[places] & _LOW_BYTES.take(remaining, mode="clip")) ^ salts.take(remaining)
-    totals = np.cumsum(mix(values))[firsts + pieces - 1]
-    return np.diff(totals, prepend=np.uint64(0))
+    totals = np.cumulative_sum(mix(values), include_initial=True)
+    return np.diff(totals[firsts + pieces], prepend=np.uint64(0))
 
 
 def ngram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

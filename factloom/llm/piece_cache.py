@@ -1,12 +1,19 @@
 """Encoding texts piece by piece, with each distinct piece encoded once."""
 
-from collections.abc import Callable, Iterable, Sequence
-from itertools import chain, filterfalse
+from array import array
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from factloom.llm import ragged
+from factloom.llm.hashing import hash_spans
 
 TOKEN_TYPE = np.dtype("<u4")
-_CAPACITY = 400_000
+_CAPACITY_BYTES = 64 << 20
+_SLOT_BITS = 22
 
 
 def split_ids(ids: np.ndarray, separator: int) -> list[bytes]:
@@ -16,19 +23,58 @@ def split_ids(ids: np.ndarray, separator: int) -> list[bytes]:
     return [packed[start:end] for start, end in zip([0, *(ends + width).tolist()], ends.tolist())]
 
 
+class _Shelf:
+    """A growing list of byte strings, without a Python object for each. The first is empty."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets = bytearray(), array("i", [0, 0])
+
+    @property
+    def size(self) -> int:
+        return len(self._data) + self._offsets.itemsize * len(self._offsets)
+
+    def extend(self, values: Sequence[bytes]) -> np.ndarray:
+        """Add ``values`` and return their places."""
+        first = len(self._offsets) - 1
+        self._offsets.extend(accumulate(map(len, values), initial=self._offsets.pop()))
+        self._data += b"".join(values)
+        return np.arange(first, first + len(values))
+
+    def take(self, places: np.ndarray) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self._offsets) - 1, buffers).take(places)
+
+
+def _slots_of(pieces: pa.BinaryArray) -> np.ndarray:
+    offsets = ragged.offsets_of(pc.binary_length(pieces).to_numpy())
+    joined = pc.binary_join(ragged.to_lists([len(pieces)], pieces), b"")[0].as_py() + bytes(8)
+    return (hash_spans(np.frombuffer(joined, np.uint8), offsets[:-1], offsets[1:]) >> (64 - _SLOT_BITS)).view(np.int64)
+
+
 class PieceCache:
-    """Remembers the packed ids of a bounded number of pieces. ``encode`` gives those of many new pieces at once."""
+    """Remembers the packed ids of pieces, in bounded memory. ``encode`` gives those of many new pieces at once.
 
-    def __init__(self, encode: Callable[[list], Iterable[bytes]]):
+    A hash leads to the one remembered piece that may be the same, and the bytes then decide.
+    """
+
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]]):
         self._encode = encode
-        self._known: dict = {}
-
-    def encode(self, texts: Sequence[Sequence]) -> list[bytes]:
-        """The packed ids of texts that are given as their pieces."""
-        known = self._known
-        if len(known) > _CAPACITY:
-            known.clear()
-        new = list(dict.fromkeys(filterfalse(known.__contains__, chain.from_iterable(texts))))
-        if new:
-            known.update(zip(new, self._encode(new), strict=True))
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in texts]
+        self._clear()
+
+    def _clear(self) -> None:
+        self._pieces, self._ids, self._places = _Shelf(), _Shelf(), np.zeros(1 << _SLOT_BITS, np.int32)
+
+    def encode(self, texts: pa.ListArray) -> list[bytes]:
+        """The packed ids of texts that are given as lists of their pieces."""
+        if self._pieces.size + self._ids.size > _CAPACITY_BYTES:
+            self._clear()
+        pieces = texts.flatten().cast(pa.binary()).dictionary_encode()
+        slots = _slots_of(pieces.dictionary)
+        places = self._places[slots]
+        new = pc.indices_nonzero(pc.not_equal(self._pieces.take(places), pieces.dictionary)).to_numpy()
+        if len(new):
+            unknown = pieces.dictionary.take(new).to_pylist()
+            self._ids.extend(self._encode(unknown))
+            places[new] = self._places[slots[new]] = self._pieces.extend(unknown)
+        ids = self._ids.take(places).take(pieces.indices)
+        return pc.binary_join(ragged.to_lists(texts.value_lengths().to_numpy(), ids), b"").to_pylist()

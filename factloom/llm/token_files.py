@@ -5,6 +5,7 @@ committed last and readers go by it alone, so a lost task does no harm.
 """
 
 import json
+import os
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from itertools import chain
@@ -12,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
@@ -25,7 +27,7 @@ from factloom.session import shuffle_partitions
 from factloom.storage import files
 
 _MANIFEST = "file string, first_doc_id long, n_docs long, n_tokens long"
-_WORDS_PER_CALL = 128
+_WORDS_PER_CALL = 32
 _TOKENS_PER_READ = 1 << 20
 
 
@@ -47,11 +49,13 @@ class TextEncoder:
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The packed ids of each text."""
         if self._by_word:
-            return self._cache.encode([text.split() for text in texts])
+            return self._cache.encode(pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string())))
         return [np.array(self._ids(text), TOKEN_TYPE).tobytes() for text in texts]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         if self._by_word:
             # No word holds a line feed, so as a token it shows where each of many words in one call ends.

@@ -66,12 +66,13 @@ def test_very_long_pre_tokens(coders):
 
 @pytest.mark.parametrize("seed", range(20))
 def test_ranks_in_any_order_merge_like_the_library_does(seed, monkeypatch):
-    monkeypatch.setattr(piece_cache, "_CAPACITY", 10)
+    monkeypatch.setattr(piece_cache, "_CAPACITY_BYTES", 6000)
+    monkeypatch.setattr(piece_cache, "_SLOT_BITS", 3)
     generator = random.Random(seed)
     tokens = [bytes(letters) for size in range(2, 6) for letters in product(b"ab", repeat=size)]
     chosen = [*(bytes([byte]) for byte in range(256)), *generator.sample(tokens, 35)]
     coders = both({token: rank for rank, token in enumerate(chosen)})
-    for _ in range(2):
+    for _ in range(4):
         assert_agree(coders, ["".join(generator.choices("ab", k=size)) for size in range(60)])
 
 
