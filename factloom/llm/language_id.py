@@ -8,6 +8,7 @@ largest first, for as long as each raises the likelihood by more than a penalty.
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -123,11 +124,11 @@ def has_letter() -> Column:
 
 
 def learn_languages(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
-    """Count the n-grams of all rows that have a ``lang`` and a letter in their ``text``.
+    """Count the n-grams of all rows that have a ``lang``. A language whose texts have no word is not learned.
 
     The model takes half a megabyte per language, and more than ``max_languages`` are an error.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & has_letter())
+    labelled = docs.where(F.col("lang").isNotNull())
     languages = sorted(name for (name,) in labelled.select("lang").distinct().take(max_languages + 1))
     if len(languages) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
@@ -136,10 +137,11 @@ def learn_languages(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
         numbered = labelled.select((F.array_position(F.lit(languages), F.col("lang")) - 1).alias("language"), "text")
         cells = map_batches(numbered, _count_grams, "cell long, count double").groupBy("cell").sum("count").toArrow()
         counts.ravel()[cells[0].to_numpy()] = cells[1].to_numpy()
-    smoothed = counts + _SMOOTHING
+    learned = counts.any(1)
+    smoothed = counts[learned] + _SMOOTHING
     # An n-gram that no language has seen is evidence for none.
     table = np.log(smoothed / smoothed.sum(1, keepdims=True)) * counts.any(0)
-    return LanguageModel(tuple(languages), table.astype(np.float32))
+    return LanguageModel(tuple(compress(languages, learned)), table.astype(np.float32))
 
 
 def identify(docs: DataFrame, model: LanguageModel, penalty: float = 4.0) -> DataFrame:
