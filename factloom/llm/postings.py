@@ -1,17 +1,20 @@
 """Shuffling many small records, such as one per word, as array columns.
 
-A row holds all records of one batch for one bucket. That saves the bytes and the time that Spark spends per row.
+A task gathers many records and sends one row per bucket. That saves the bytes and the time that Spark spends per row.
 The number of buckets grows with the number of records, so a bucket always fits the memory of a task.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from factloom.embedding.tasks import map_batches
 from factloom.llm import ragged
+from factloom.llm.batches import bounded
 from factloom.llm.hashing import mix
 from factloom.session import shuffle_partitions
 
@@ -44,6 +47,26 @@ def packed_schema(**types: str) -> str:
     return ", ".join(["bucket long", *(f"{name} array<{kind}>" for name, kind in types.items())])
 
 
+def _gathered(parts: Iterable[Columns]) -> Iterator[Columns]:
+    remaining = iter(parts)
+    for first in remaining:
+        waiting, records = [], 0
+        for part in chain([first], remaining):
+            waiting.append(part)
+            records += min(map(len, part.values()))
+            if records >= RECORDS_PER_BUCKET:
+                break
+        yield {name: np.concatenate([part[name] for part in waiting]) for name in first}
+
+
+def post(
+    docs: DataFrame, emit: Callable[[pa.RecordBatch], Columns], send: Callable[[Columns], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """``emit`` makes records of each batch of ``docs``, and ``send`` combines and packs those of many batches."""
+    docs = docs.withColumn("doc_id", docs["doc_id"].cast("long"))
+    return map_batches(docs, lambda batches: map(send, _gathered(map(emit, bounded(batches, "text")))), schema)
+
+
 def reduce_buckets(packed: DataFrame, function: Callable[[Columns], pa.RecordBatch], schema: str) -> DataFrame:
     """The rows that ``function`` makes of all the records of each bucket."""
 

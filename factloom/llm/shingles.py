@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factloom.llm import postings, ragged
-from factloom.llm.batches import map_documents
+from factloom.llm.batches import map_documents, texts_of
 from factloom.llm.hashing import ngram_hashes
 from factloom.llm.words import split_words
 from factloom.storage.scratch import materialize
@@ -74,16 +74,17 @@ def count_private_shingles(docs: DataFrame, words: int, threshold: Fraction, tot
     """``(doc_id, n_private)``: a lower bound on the shingles of a document that no other one holds.
 
     It is exact for a share of the hash space, which is wide enough to show that an unrelated document lacks too
-    much to reach ``threshold`` with any other. A shingle leaves each batch once, however many documents hold it.
+    much to reach ``threshold`` with any other. Equal shingles are merged before the shuffle.
     """
     share = min(1.0, _SIEVE_MARGIN * float(1 - threshold))
     buckets = postings.bucket_count(docs.sparkSession, share * total_shingles)
 
-    def post(ids, texts):
-        sets = shingle_sets(texts, words)
-        shingles = np.concatenate(sets)
-        held = {"shingle": shingles, "doc": np.repeat(ids, [len(one) for one in sets])}
-        held = postings.select(held, (shingles & 0xFFFF) < share * 0x10000)
+    def emit(batch):
+        sets = shingle_sets(texts_of(batch["text"]), words)
+        shingles, ids = np.concatenate(sets), np.repeat(batch["doc_id"].to_numpy(), [len(one) for one in sets])
+        return postings.select({"shingle": shingles, "doc": ids}, (shingles & 0xFFFF) < share * 0x10000)
+
+    def send(held):
         held = _one_per_shingle({**held, "private": np.ones(len(held["doc"]), bool)})
         # Ids compress well when equal ones stand together.
         held = postings.select(held, np.argsort(held["doc"]))
@@ -98,7 +99,8 @@ def count_private_shingles(docs: DataFrame, words: int, threshold: Fraction, tot
         ids, codes = np.unique(found["doc"], return_inverse=True)
         return pa.record_batch({"doc_id": ids, "n_private": np.bincount(codes, found["count"]).astype(np.int64)})
 
-    posted = map_documents(docs, post, postings.packed_schema(shingle="long", doc="long", private="boolean"))
+    schema = postings.packed_schema(shingle="long", doc="long", private="boolean")
+    posted = postings.post(docs.select("doc_id", "text"), emit, send, schema)
     private = postings.reduce_buckets(posted, find_private, postings.packed_schema(doc="long", count="int"))
     return postings.reduce_buckets(private, add_up, "doc_id long, n_private long")
 

@@ -9,10 +9,11 @@ with a smaller id. Windows are judged on the input, and repeats within one docum
    text and the inside of long repeats.
 3. Where they differ, as at the ends of a repeat, their windows are compared one by one.
 
-Both comparisons rest on two 64-bit hashes. Of the documents of a batch that share an anchor or window, only the first
+Both comparisons rest on two 64-bit hashes. Of the documents in a task that share an anchor or window, only the first
 has to ask the rest of the corpus, so a passage that every document holds burdens no single task.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,9 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factloom.embedding.tasks import map_batches
 from factloom.llm import postings, ragged, recompression
-from factloom.llm.batches import annotate, bounded, map_documents, texts_of
+from factloom.llm.batches import annotate, texts_of
 from factloom.llm.corpus import estimate_words, one_row_per_id
 from factloom.llm.hashing import ngram_hashes
 from factloom.llm.words import split_words
@@ -84,14 +84,14 @@ class _Search:
 
     def repeated_starts(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, removed)``: spans of words at which repeated windows start."""
-        by_anchor = materialize(self._verdicts(map_documents(docs, self._post_stretches, _RECORDS), final=False))
-        doubtful = by_anchor.where("size(doubtful) > 0").drop("repeated").join(docs.select("doc_id", "text"), "doc_id")
-        windows = map_batches(doubtful, lambda batches: map(self._post_windows, bounded(batches, "text")), _RECORDS)
-        both = by_anchor.union(self._verdicts(windows, final=True)).where("size(repeated) > 0")
+        texts = docs.select("doc_id", "text")
+        by_anchor = materialize(self._verdicts(texts, self._stretches, final=False))
+        doubtful = by_anchor.where("size(doubtful) > 0").drop("repeated").join(texts, "doc_id")
+        both = by_anchor.union(self._verdicts(doubtful, self._windows, final=True)).where("size(repeated) > 0")
         return both.groupBy("doc_id").agg(F.flatten(F.collect_list("repeated")).alias("removed"))
 
-    def _post_stretches(self, ids: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
-        words = split_words(texts)
+    def _stretches(self, batch: pa.RecordBatch) -> postings.Columns:
+        ids, words = batch["doc_id"].to_numpy(), split_words(texts_of(batch["text"]))
         hashes = words.hashes()
         counts = np.maximum(words.counts - self.window + 1, 0)
         starts, owners = ragged.ranges(words.offsets[:-1], counts), ragged.owners(counts)
@@ -99,9 +99,9 @@ class _Search:
         firsts, lengths = ragged.runs(anchors, owners)
         contents = np.add.reduceat(ngram_hashes(hashes, self.window)[starts], firsts)
         places = starts[firsts] - words.offsets[owners[firsts]]
-        return self._post(_records(anchors[firsts], contents, ids[owners[firsts]], places, lengths), final=False)
+        return _records(anchors[firsts], contents, ids[owners[firsts]], places, lengths)
 
-    def _post_windows(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+    def _windows(self, batch: pa.RecordBatch) -> postings.Columns:
         words = split_words(texts_of(batch["text"]))
         owners, starts, ends = _flat_spans(batch["doubtful"])
         counts = ends - starts
@@ -110,17 +110,16 @@ class _Search:
         at = ragged.ranges(ragged.offsets_of(covered)[:-1], counts)
         key, check = (ngram_hashes(words.hashes(needed, seed), self.window)[at] for seed in (0, 1))
         docs = np.repeat(batch["doc_id"].to_numpy()[owners], counts)
-        return self._post(_records(key, check, docs, ragged.ranges(starts, counts), np.ones_like(at)), final=True)
+        return _records(key, check, docs, ragged.ranges(starts, counts), np.ones_like(at))
 
-    def _post(self, records: postings.Columns, final: bool) -> pa.RecordBatch:
-        """Send the records of each group's first document to the key's bucket. The others are settled already."""
-        records["state"], later = _settle(records, final)
-        routes = np.where(later, records["doc"], records["key"])
-        return postings.pack(records, routes, self.buckets)
-
-    def _verdicts(self, posted: DataFrame, final: bool) -> DataFrame:
+    def _verdicts(self, docs: DataFrame, emit: Callable, final: bool) -> DataFrame:
         """``(doc_id, repeated, doubtful)`` for the documents that have spans of either kind."""
 
+        def send(records):
+            # Only the first document of a group needs the key's bucket. The others are settled, and spread out.
+            records["state"], later = _settle(records, final)
+            return postings.pack(records, np.where(later, records["doc"], records["key"]), self.buckets)
+
         def compare(records):
             places = {name: records[name] for name in _PLACE} | {"state": _settle(records, final)[0]}
             places = postings.select(places, places["state"] != _OPEN)
@@ -133,6 +132,7 @@ class _Search:
             spans = [_merged_spans(owners[kind], starts[kind], ends[kind], len(ids)) for kind in kinds]
             return pa.record_batch([ids, *spans], ["doc_id", "repeated", "doubtful"])
 
+        posted = postings.post(docs, emit, send, _RECORDS)
         compared = postings.reduce_buckets(posted, compare, postings.packed_schema(**_PLACE))
         return postings.reduce_buckets(compared, by_document, f"doc_id long, repeated {_SPANS}, doubtful {_SPANS}")
 
