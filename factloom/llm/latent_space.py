@@ -7,6 +7,7 @@ multiplies a random matrix by ``A'A``. The leading right singular vectors follow
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -89,17 +90,31 @@ def _count_features(total: np.ndarray, texts: list[bytes]) -> None:
     total += np.bincount(Passages(texts).halves.ravel(), minlength=FEATURES)
 
 
-def _sketch(texts: DataFrame, passages: float, weighted_probes: np.ndarray) -> np.ndarray:
-    """``C'C`` times the probes per passage, where ``C`` holds the feature counts of the passages of ``texts``."""
-    context = texts.sparkSession.sparkContext
-    shared = context.broadcast(weighted_probes)
+def _probes(columns: int, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).standard_normal((FEATURES, columns), np.float32)
 
-    def add(total: np.ndarray, batch: list[bytes]) -> None:
-        own = Passages(batch)
-        own.add_transposed(total, own.times(shared.value))
 
-    tasks = max(context.defaultParallelism, int(passages / _PASSAGES_PER_TASK))
-    return sum_over_texts(texts.coalesce(tasks), add, weighted_probes.shape, np.float32) / np.float32(max(passages, 1))
+@dataclass(frozen=True)
+class _Sketcher:
+    """Multiplies the random probes by ``A'A``. Each task draws the same probes, so they need not be sent."""
+
+    idf: np.ndarray
+    columns: int
+    seed: int
+
+    @cached_property
+    def _weighted_probes(self) -> np.ndarray:
+        return self.idf * _probes(self.columns, self.seed)
+
+    def _add(self, total: np.ndarray, texts: list[bytes]) -> None:
+        passages = Passages(texts)
+        passages.add_transposed(total, passages.times(self._weighted_probes))
+
+    def mean_over(self, texts: DataFrame, passages: float) -> np.ndarray:
+        """The product for the passages of ``texts``, divided by about their number."""
+        tasks = max(texts.sparkSession.sparkContext.defaultParallelism, int(passages / _PASSAGES_PER_TASK))
+        total = sum_over_texts(texts.coalesce(tasks), self._add, (FEATURES, self.columns), np.float32)
+        return self.idf * total / np.float32(max(passages, 1))
 
 
 def _whitening(gram: np.ndarray) -> np.ndarray:
@@ -124,6 +139,6 @@ def fit_space(collections: Sequence[DataFrame], rank: int = 128, seed: int = 0)
     halves = [count.sum() / STRIDE for count in counts]
     idf = np.log1p(sum(halves) / (1 + sum(counts))).astype(np.float32)[:, None]
     idf[0] = 0
-    probes = np.random.default_rng(seed).standard_normal((FEATURES, rank + _OVERSAMPLING), np.float32)
-    sketch = idf * sum(_sketch(texts, passages, idf * probes) for texts, passages in zip(collections, halves))
-    return LatentSpace(idf.ravel(), idf * singular_vectors(probes, sketch, rank).astype(np.float32))
+    sketcher = _Sketcher(idf, rank + _OVERSAMPLING, seed)
+    vectors = singular_vectors(_probes(sketcher.columns, seed), sum(map(sketcher.mean_over, collections, halves)), rank)
+    return LatentSpace(idf.ravel(), idf * vectors.astype(np.float32))
