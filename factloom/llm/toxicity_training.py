@@ -5,7 +5,7 @@ each document under the present weights, and then fits those windows to the labe
 document that is the window most easily mistaken.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from factloom.llm import ragged, recurrent
 from factloom.llm.batches import BATCH_BYTES, texts_of
 from factloom.llm.corpus import one_row_per_id
+from factloom.llm.shingles import shingle_sets
 from factloom.llm.toxicity import TABLE_BITS, ToxicityModel, Windows, steps_of
 from factloom.storage.scratch import materialize, temporary_tables
 
+_SHINGLE_WORDS, _SKETCH_SHINGLES = 3, 16
+
 
 @dataclass(frozen=True)
 class Training:
@@ -36,6 +39,16 @@ class Training:
     seed: int = 0
 
 
+def _without_near_copies(labelled: Iterable[tuple[bytes, bool]]) -> Iterator[tuple[bytes, bool]]:
+    """The texts that are mostly new for their label. Many copies of a toxic text would make all its words look so."""
+    seen: dict[bool, set[int]] = {False: set(), True: set()}
+    for text, toxic in labelled:
+        sketch = set(shingle_sets([text], _SHINGLE_WORDS)[0][:_SKETCH_SHINGLES].tolist())
+        if 2 * len(sketch & seen[toxic]) < len(sketch):
+            yield text, toxic
+        seen[toxic] |= sketch
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[list[bytes], np.ndarray]:
     """A sample of distinct texts, drawn by their hashes, and for each whether most of its labels say ``toxic``."""
     with temporary_tables():
@@ -51,7 +64,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> t
             chosen += [(row["doc_id"], toxic) for row in drawn[:fitting]]
     wanted = docs.sparkSession.createDataFrame(chosen, "doc_id long, toxic boolean").coalesce(1)
     sample = texts.join(F.broadcast(wanted), "doc_id").toArrow().sort_by("text")
-    return texts_of(sample["text"]), sample["toxic"].to_numpy().astype(np.float32)
+    kept = list(_without_near_copies(zip(texts_of(sample["text"]), sample["toxic"].to_pylist())))
+    return [text for text, _ in kept], np.array([toxic for _, toxic in kept], np.float32)
 
 
 def _batches(texts: Sequence[bytes]) -> Iterator[tuple[slice, Windows]]:
@@ -128,6 +142,6 @@ def fit(texts: Sequence[bytes], labels: np.ndarray, training: Training = Trainin
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from ``docs`` and their ``labels`` ``(doc_id, toxic)``.
 
-    Null labels, labels without a document and empty texts are left out, and copies of a text count once.
+    Null labels, labels without a document and empty texts are left out, and exact or near copies of a text count once.
     """
     return fit(*labelled_sample(docs, labels, training), training)

@@ -9,7 +9,7 @@ from factloom.llm import recurrent
 from factloom.llm.toxicity import WINDOW, Windows, score_toxicity
 from factloom.llm.toxicity_training import Training, fit, labelled_sample
 from tests.compare import rows_of
-from tests.llm.samples import ODD_TEXTS, documents, random_words, with_clashes
+from tests.llm.samples import ODD_TEXTS, documents, edited, random_words, with_clashes
 
 INSULTS = [f"grumble{ending}" for ending in ("fork", "snout", "wick", "bag", "toe", "pot")]
 
@@ -88,3 +88,8 @@ def test_the_sample_is_bounded_and_counts_copies_once(spark):
     for training, clean in [(Training(sample_documents=7), 7), (Training(sample_bytes=45), 4)]:
         texts, toxic = labelled_sample(docs, labels, training)
         assert texts[0] == b"bad" and toxic.tolist() == [1] + [0] * clean
+
+
+def test_a_crowd_of_near_copies_counts_once(spark):
+    docs = documents(spark, [" ".join(edited(random_words(0, 200), 2, seed)) for seed in range(40)])
+    assert labelled_sample(docs, docs.selectExpr("doc_id", "1 as toxic"), Training())[1].tolist() == [1]
