@@ -36,7 +36,8 @@ def encode_dump(spark: SparkSession, data_dir: str, output: str | None = None) -
 
     ``encoding.encode_editions`` is the same job for lines that are still in their dump files.
     """
-    dictionaries, triples = encoding.encode_to_text(read_dump(spark, data_dir), output_folder(spark, output))
+    lines = read_dump(spark, data_dir)
+    dictionaries, triples = encoding.encode_to_text(lines, output_folder(spark, output), reuse=True)
     return triples.join(materialize(dictionaries.sizes()), "lang").select(
         "line_id", "lang", "dataset", "s", "p", "o", "h", "r", "t", "entities", "relations"
     )

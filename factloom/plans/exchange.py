@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factloom.embedding.checkpoints import Checkpoint, ModelStore
 from factloom.jobs import upkeep
+from factloom.operators.numbering import number_rows
 from factloom.sources import bundle_checks, bundle_writer, bundles
 from factloom.sources.tables import read_parameters, read_table, read_training_set
 from factloom.sources.text import read_in_order
@@ -33,7 +34,8 @@ def export_training_files(spark: SparkSession, data_dir: str, output: str | None
     output, training = output_folder(spark, output), read_training_set(spark, data_dir)
     set_aside(training.invalid(), f"{output}/unknown_ids")
     compact = training.without_gaps()
-    return bundle_writer.write_training_files(compact.triples, compact.dictionaries, output)
+    lines = bundle_writer.write_training_files(compact.triples, compact.dictionaries, output)
+    return number_rows(lines, "nth", ["line_no"], ["file_name"]).selectExpr("file_name", "nth + 1 AS line_no", "line")
 
 
 def export_vector_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
