@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from factloom.llm import ragged
+from factloom.llm import postings, ragged
 from factloom.llm.batches import bounded
 from factloom.llm.corpus import one_row_per_id
 from factloom.llm.words import WORD_PATTERN, split_terms, split_words
@@ -49,3 +49,16 @@ def test_the_greatest_text_stands_for_a_repeated_id(spark):
     docs = documents(spark, [(1, "a"), (1, "b"), (1, None), (2, None), (2, None), (3, "c"), (None, "d")])
     unique = one_row_per_id(with_clashes(docs, "row", "order", "count"))
     assert_same_rows(rows_of(unique), [(*row, *["mine"] * 4) for row in [(1, "b"), (2, None), (3, "c")]])
+
+
+def test_every_posted_record_reaches_the_one_bucket_of_its_key(spark):
+    def emit(batch):
+        return {"key": np.arange(len(batch) * 150_000) % 1000}
+
+    def count(records):
+        return pa.record_batch(list(np.unique(records["key"], return_counts=True)), ["key", "count"])
+
+    docs = documents(spark, ["x" * (1 << 20)] * 7).coalesce(1)
+    posted = postings.post(docs, emit, lambda own: postings.pack(own, own["key"], 300), "bucket long, key array<long>")
+    counts = postings.reduce_buckets(posted, count, "key long, count long")
+    assert sorted(rows_of(counts)) == [(key, 7 * 150) for key in range(1000)]
