@@ -39,7 +39,7 @@ from factloom.storage.scratch import LoopState, materialize
 
 # A task holds at most about the first of these sizes. A small model uses fewer cores, to stay above the second.
 TASK_BYTES = 64 << 20
-SMALL_TASK_BYTES = 2 << 20
+SMALL_TASK_BYTES = 4 << 20
 # The executors keep the state after each step of a job until it ends, so only a small model gets long jobs.
 STEPS_PER_JOB = 5
 STEPS_PER_SMALL_JOB = 20
