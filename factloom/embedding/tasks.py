@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from factloom.session import apply_defaults
 from factloom.storage import files
 from factloom.storage.scratch import work_folder
 
@@ -65,7 +66,7 @@ def for_tasks(spark: SparkSession, function: Callable) -> Callable:
 
 def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
-    return rows.mapInArrow(for_tasks(rows.sparkSession, function), schema)
+    return rows.mapInArrow(for_tasks(apply_defaults(rows.sparkSession), function), schema)
 
 
 def schema_with(rows: DataFrame, columns: str) -> StructType:
