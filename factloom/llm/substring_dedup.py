@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from factloom.llm import postings, ragged, recompression
 from factloom.llm.batches import annotate, texts_of
-from factloom.llm.corpus import estimate_words, one_row_per_id
+from factloom.llm.corpus import broadcast_if_small, estimate_words, one_row_per_id
 from factloom.llm.hashing import ngram_hashes
 from factloom.llm.words import split_words
 from factloom.storage.scratch import materialize, materialize_steps
@@ -75,6 +75,17 @@ def _flat_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return ragged.owners(spans.value_lengths().fill_null(0).to_numpy()), starts.to_numpy(), ends.to_numpy()
 
 
+def _join_spans(docs: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that have spans, with them, and those that have none. If the former are few, only they move.
+
+    The spans themselves are never broadcast: the size of their files says little about their size in memory.
+    """
+    ids = broadcast_if_small(spans.select(F.col("doc_id").alias("id")))
+    marked, unmarked = (docs.join(ids, docs["doc_id"] == ids["id"], how) for how in ("semi", "anti"))
+    spans = spans.withColumnRenamed("doc_id", "id").hint("shuffle_hash")
+    return marked.join(spans, docs["doc_id"] == spans["id"]).drop(spans["id"]), unmarked
+
+
 @dataclass(frozen=True)
 class _Search:
     """The search for the starts of repeated windows."""
@@ -86,7 +97,7 @@ class _Search:
         """``(doc_id, removed)``: spans of words at which repeated windows start."""
         texts = docs.select("doc_id", "text")
         by_anchor = materialize(self._verdicts(texts, self._stretches, final=False))
-        doubtful = by_anchor.where("size(doubtful) > 0").drop("repeated").join(texts, "doc_id")
+        doubtful, _ = _join_spans(texts, by_anchor.where("size(doubtful) > 0").drop("repeated"))
         both = by_anchor.union(self._verdicts(doubtful, self._windows, final=True)).where("size(repeated) > 0")
         return both.groupBy("doc_id").agg(F.flatten(F.collect_list("repeated")).alias("removed"))
 
@@ -165,7 +176,8 @@ def find_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     spark, docs = docs.sparkSession, one_row_per_id(docs)
     search = _Search(window, postings.bucket_count(spark, estimate_words(docs) / 2))
     found = materialize_steps(spark, lambda: search.repeated_starts(docs))
-    marked = docs.drop("removed").join(found, docs["doc_id"] == found["doc_id"], "left").drop(found["doc_id"])
+    shortened, whole = _join_spans(docs.drop("removed"), found)
+    marked = shortened.union(whole.withColumn("removed", F.lit(None)))
     columns = f"n_words long, n_removed long, removed {_SPANS}, kept_text binary"
     cut = annotate(marked, lambda texts, starts: _cut(texts, starts, window), columns, ("text", "removed"))
     return cut.withColumn("kept_text", F.coalesce(F.col("kept_text").cast("string"), "text"))

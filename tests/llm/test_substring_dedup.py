@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from factloom.llm import ragged, recompression
+from factloom.llm import corpus, ragged, recompression
 from factloom.llm.hashing import mix
 from factloom.llm.substring_dedup import find_repeats
 from tests.llm.samples import ODD_TEXTS, by_id, documents, edited, random_words, with_clashes
@@ -58,9 +58,11 @@ def test_removed_words_equal_those_of_a_lookup_of_every_window(spark, set_conf,
     assert split == dict(enumerate(kept_words(texts, window)))
 
 
-def test_layout_and_other_columns_survive_and_a_repeated_row_is_no_repeat(spark):
+@pytest.mark.parametrize("broadcast_rows", [-1, 100])
+def test_layout_and_other_columns_survive_and_a_repeated_row_is_no_repeat(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", broadcast_rows)
     rows = [(1, "a b c a b c"), (1, "a b c a b c"), (2, " é\n\na  b\tc\nz a b c"), (3, None), (None, "é a b")]
-    docs = with_clashes(documents(spark, rows), "removed", "n_words", "doubtful")
+    docs = with_clashes(documents(spark, rows), "removed", "n_words", "doubtful", "id")
     assert by_id(find_repeats(docs, 3), "kept_text", "removed", "doubtful") == {
         1: ("a b c a b c", [], "mine"),
         2: (" é\n\nz ", [{"start": 1, "end": 4}, {"start": 5, "end": 8}], "mine"),
