@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
@@ -50,7 +51,23 @@ def test_likeness_falls_as_edits_grow(spark):
     pairs = signed.join(signed.where("edits = 0").toDF("seed", "none", "original"), "seed")
     means = pairs.groupBy("edits").agg(F.avg(likeness(F.col("signatures"), F.col("original")))).collect()
     same, slight, some, half, unrelated = (mean for _, mean in sorted(means))
-    assert same == 1 and slight > 0.6 > some > half > 0.03 > unrelated
+    assert same == 1 and slight > 0.9 > some > 0.7 and 0.45 > half > 0.2 and unrelated < 0.03
+
+
+def test_likeness_does_not_depend_on_the_length_of_the_texts(spark):
+    vocabulary = 200_000
+    lexicon = spark.range(vocabulary).select(F.concat(F.lit("w"), "id").alias("term"))
+    rows = [
+        (seed, length, shift > 0, " ".join(random_words(seed, length + shift, vocabulary)[shift:]))
+        for seed in range(20)
+        for length in (40, 400, 8000)
+        for shift in (0, length // 20)
+    ]
+    keys = ["seed", "length", "edited"]
+    signed = fingerprint(spark.createDataFrame(rows, [*keys, "text"]), lexicon, keys)
+    pairs = signed.where("edited").join(signed.where("not edited").withColumnRenamed("signatures", "own"), keys[:2])
+    means = pairs.groupBy("length").agg(F.avg(likeness(F.col("signatures"), F.col("own")))).collect()
+    assert [mean for _, mean in means] == pytest.approx([0.8] * 3, abs=0.1)
 
 
 def test_repeated_rows_merge_null_ids_stay_and_no_python_runs(spark, capsys):
