@@ -23,6 +23,19 @@ from factloom.session import apply_defaults
 from factloom.storage.scratch import materialize, materialize_steps
 
 
+def _with_components(classes: DataFrame, links: DataFrame) -> DataFrame:
+    roots = broadcast_if_small(smallest_reachable(links).toDF("class_id", "root"))
+    return classes.join(roots, "class_id", "left").withColumn("component_id", F.coalesce("root", "class_id"))
+
+
+def _links_per_member(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``(class_id, n_links)``: a document is linked with the rest of its class and with all of each linked class."""
+    sizes = materialize(classes.groupBy("class_id").count())
+    both_ways = links.select("a", "b").union(links.select("b", "a")).toDF("class_id", "other")
+    neighbours = both_ways.join(sizes.toDF("other", "count"), "other").select("class_id", "count")
+    return materialize(neighbours.union(sizes).groupBy("class_id").agg((F.sum("count") - 1).alias("n_links")))
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``words``-word shingles have a Jaccard similarity of ``threshold`` or more.
@@ -57,12 +70,24 @@ class JaccardJoin:
         classes = self._classes(docs)
         return classes, self._links(docs, classes, spanning=False)
 
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """The columns of ``components``, and ``n_links``: with how many other documents each one is linked.
+
+        Exact copies are counted without being paired, but the links between classes are all found, as in ``pairs``.
+        """
+
+        def steps() -> DataFrame:
+            classes, links = self.pairs(docs)
+            counted = _with_components(classes, links).join(_links_per_member(classes, links), "class_id")
+            return counted.select("doc_id", "n_shingles", "component_id", "n_links")
+
+        return materialize_steps(docs.sparkSession, steps)
+
     def _components(self, docs: DataFrame) -> DataFrame:
         def steps() -> DataFrame:
             classes = self._classes(docs)
-            roots = smallest_reachable(self._links(docs, classes, spanning=True)).toDF("class_id", "root")
-            placed = classes.join(broadcast_if_small(roots), "class_id", "left")
-            return placed.select("doc_id", "n_shingles", F.coalesce("root", "class_id").alias("component_id"))
+            placed = _with_components(classes, self._links(docs, classes, spanning=True))
+            return placed.select("doc_id", "n_shingles", "component_id")
 
         return materialize_steps(docs.sparkSession, steps)
 
