@@ -32,10 +32,15 @@ class Turn(NamedTuple):
     text: str
 
 
+class RefusedConversation(Exception):
+    """What a template raises for turns that it cannot render, such as roles that do not alternate."""
+
+
 Template = Callable[[Sequence[Turn]], str]
 
 REWRITES_HISTORY = "rewrites_history"
 NEEDS_WHOLE_HISTORY = "needs_whole_history"
+REFUSED = "refused"
 
 # The control strings of the ChatML format.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -104,7 +109,7 @@ def render(template: Template, turns: Sequence[Turn], context: Sequence[Turn] =
     return rendered[origin:], spans
 
 
-def _format_segment(segment: dict, template: Template, loss_roles: Collection[str]) -> dict:
+def _render_segment(segment: dict, template: Template, loss_roles: Collection[str]) -> dict:
     turns = [Turn(turn["role"], turn["text"]) for turn in segment["turns"]]
     known = _CONTEXT_TURNS if segment["segment"] else 0
     text, spans = render(template, turns[known:], turns[:known])
@@ -118,6 +123,13 @@ def _format_segment(segment: dict, template: Template, loss_roles: Collection[st
     return segment | {"text": text, "problem": problem, "turns": masked}
 
 
+def _format_segment(segment: dict, template: Template, loss_roles: Collection[str]) -> dict:
+    try:
+        return _render_segment(segment, template, loss_roles)
+    except RefusedConversation:
+        return segment | {"text": None, "problem": REFUSED, "turns": None}
+
+
 def _segments(rows: DataFrame, size: int) -> DataFrame:
     """``(conv_id, segment, divided, turns)``. Later segments start with the last turns of the one before."""
     order = ["unnumbered", "turn", "role", "text"]
@@ -148,7 +160,8 @@ def format_conversations(
     The texts of a conversation's segments, in order, are its rendering. ``turns`` holds each turn's span and that of
     its own text, in code points of the segment, and whether that text is under the loss mask. It is null if there is
     a ``problem``: the template rewrites history, or the conversation was divided although the template looks further
-    back than two turns. A conversation with a problem in any segment should not be trained on.
+    back than two turns, or the template raised ``RefusedConversation``, which also leaves ``text`` null. A conversation
+    with a problem in any segment should not be trained on.
 
     Each row is a turn, also a repeated one. Turns go by ``turn``, nulls last, then by role and text. A null role or
     text is empty, rows without ``conv_id`` form one conversation, and other columns are ignored.

@@ -66,6 +66,18 @@ def test_problems_of_a_template_are_reported_without_a_mask(spark):
     assert rewritten.collect() == [(chat.REWRITES_HISTORY, None)] * 2
 
 
+def test_a_conversation_that_the_template_refuses_does_not_stop_the_others(spark):
+    def alternating(turns):
+        if any(one.role == other.role for one, other in zip(turns, turns[1:])):
+            raise chat.RefusedConversation
+        return chatml(turns)
+
+    rows = [(1, 0, "user", "a"), (1, 1, "user", "b"), (2, 0, "user", "a"), (2, 1, "assistant", "b")]
+    refused, fine = format_conversations(spark.createDataFrame(rows, COLUMNS), alternating).orderBy("conv_id").collect()
+    assert (refused.problem, refused.text, refused.turns) == (chat.REFUSED, None, None)
+    assert fine.problem is None and texts_at(fine.text, fine.turns) == ["a", "b"]
+
+
 def test_nulls_ties_and_repeated_rows_have_a_fixed_order(spark):
     rows = [(1, None, "user", "last"), (1, 1, "user", "b"), *[(1, 1, "user", "a")] * 2, (1, 0, None, None)]
     rows += [(2, number, "assistant", text) for number, text in enumerate(ODD_TEXTS)]
