@@ -1,12 +1,9 @@
 """I-Match fingerprints, in built-in Spark functions only.
 
 Very common terms say little about a text and very rare ones are often noise, so the lexicon keeps the terms in a
-band of inverse document frequency. The main signature of a text is the hash of its sorted distinct lexicon terms:
+band of inverse document frequency. The first signature of a text is the hash of its sorted distinct lexicon terms:
 texts that agree in it are near duplicates. The others do the same for random subsets of the lexicon. An edit changes
 a signature only if it touches that subset, so the smaller a subset is, the larger the edits that it survives.
-
-No one size suits all texts: a short text has no term in a small subset, and any edit of a long text touches a large
-one. The subsets therefore come in ladders, in which each is a random quarter of the one before.
 """
 
 import math
@@ -19,8 +16,8 @@ from factloom.llm.corpus import broadcast_if_small
 from factloom.session import apply_defaults
 from factloom.storage.scratch import materialize_steps
 
-# A term is in a subset if these bits of its draw are zero: 1/4 of the lexicon, 1/16, and so on down to a millionth.
-_RUNG_MASKS = [4**rung - 1 for rung in range(1, 11)]
+# The share of the lexicon in each random subset: four subsets of each size from 1/4 to 1/128.
+SUBSET_SHARES = tuple(2.0**-power for power in range(2, 8) for _ in range(4))
 
 
 def _distinct_terms() -> Column:
@@ -39,29 +36,26 @@ def build_lexicon(docs: DataFrame, min_idf: float = math.log(10), max_idf: float
     return materialize_steps(apply_defaults(docs.sparkSession), lambda: in_band)
 
 
-def _ladder(codes: Column, number: Column) -> Column:
-    """The hashes of the sorted ``codes`` in each subset of ladder ``number``, down to the last that holds any."""
-
-    def descend(subsets: Column, mask: Column) -> Column:
-        members = F.filter(F.element_at(subsets, -1), lambda code: F.hash(code, number).bitwiseAND(mask) == 0)
-        return F.concat(subsets, F.array(members))
-
-    subsets = F.aggregate(F.lit(_RUNG_MASKS), F.array(codes), descend)
-    held = F.filter(subsets, lambda members, rung: (rung > 0) & (F.size(members) > 0))
-    return F.transform(held, lambda members: F.hash(members))
+def _subset_signature(codes: Column, number: int, share: float) -> Column:
+    """The hash of those of the sorted ``codes`` that are in subset ``number``, or null if none is."""
+    bound = min(int(share * 2**32) - 2**31, 2**31 - 1)
+    members = F.filter(codes, lambda code: F.hash(code, F.lit(number)) <= bound)
+    return F.get(F.array_remove(F.array(F.xxhash64(members)), F.xxhash64(F.array())), 0)
 
 
 def fingerprint(
-    docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",), ladders: int = 16, min_terms: int = 5
+    docs: DataFrame,
+    lexicon: DataFrame,
+    keys: Sequence[str] = ("doc_id",),
+    shares: Sequence[float] = SUBSET_SHARES,
+    min_terms: int = 5,
 ) -> DataFrame:
-    """The ``keys`` and the ``signatures`` of each text: ``whole`` for the lexicon, and ``ladders`` for its subsets.
+    """The ``keys`` and the ``signatures`` of each text: that of the whole lexicon, then one for each of ``shares``.
 
-    A ladder ends with the last subset in which the text has a term. A text with fewer than ``min_terms`` lexicon terms
-    would match unrelated ones, so its only signature is the hash of the text itself. Null is the empty text. Rows that
-    repeat both keys and text give one row, null keys are keys like any other, and other columns are ignored.
+    A subset in which a text has no term gives null. A text with fewer than ``min_terms`` lexicon terms would match
+    unrelated ones, so its only signature is the hash of the text itself. Null is the empty text. Rows that repeat
+    both keys and text give one row, null keys are keys like any other, and other columns are ignored.
     """
-    if ladders < 1:
-        raise ValueError("a fingerprint needs a ladder or more")
     group = [*(f"key_{number}" for number in range(len(keys))), "whole"]
     texts = docs.select(*keys, F.xxhash64(F.coalesce("text", F.lit(""))), "text").toDF(*group, "text")
     terms = texts.select(*group, F.posexplode_outer(_distinct_terms()).alias("place", "term"))
@@ -70,36 +64,20 @@ def fingerprint(
     known = terms.join(codes, F.xxhash64("term") == F.col("hash"), "left")
     known = known.where("code is not null or coalesce(place, 0) = 0")
     listed = known.groupBy(*group).agg(F.sort_array(F.collect_set("code")).alias("codes"))
-    enough = F.size("codes") >= min_terms
-    numbers = F.when(enough, F.sequence(F.lit(1), F.lit(ladders))).otherwise(F.array())
-    signatures = F.struct(
-        F.when(enough, F.xxhash64("codes")).otherwise(F.col("whole")).alias("whole"),
-        F.transform(numbers, lambda number: _ladder(F.col("codes"), number)).alias("ladders"),
-    )
-    return listed.select(*group[:-1], signatures).toDF(*keys, "signatures")
-
-
-def _agree(first: Column, second: Column) -> Column:
-    """Whether two texts agree in the smallest subset of a ladder in which either has a term; null without one."""
-    last = F.greatest(F.size(first), F.size(second)) - 1
-    return F.when(last >= 0, F.get(first, last).eqNullSafe(F.get(second, last)))
+    subsets = [_subset_signature(F.col("codes"), number, share) for number, share in enumerate(shares)]
+    signatures = F.when(F.size("codes") >= min_terms, F.array(F.xxhash64("codes"), *subsets))
+    return listed.select(*group[:-1], signatures.otherwise(F.array("whole"))).toDF(*keys, "signatures")
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The share of agreements, with a vote for the whole lexicon and one per ladder: 1 for equal texts.
+    """The share of equal signatures among those that at least one of two texts has: 1 for equal texts.
 
-    At any length of the texts it is a little below the Jaccard similarity of their lexicon terms.
+    The same share of edits touches more subsets in a long text, so very long texts call for smaller ``shares``.
     """
-    votes = F.array_compact(F.zip_with(first["ladders"], second["ladders"], _agree))
-    agreed = F.size(F.array_remove(votes, False)) + (first["whole"] == second["whole"]).cast("int")
-    return agreed / (F.size(votes) + 1)
+    compared = F.zip_with(first, second, lambda a, b: F.when(a.isNotNull() | b.isNotNull(), a.eqNullSafe(b)))
+    return F.size(F.filter(compared, lambda equal: equal)) / F.size(F.array_compact(compared))
 
 
 def as_text(signatures: Column) -> Column:
-    """The signature of the whole lexicon and those of each ladder in hexadecimal, joined by hyphens."""
-
-    def spell(ladder: Column) -> Column:
-        return F.array_join(F.transform(ladder, lambda one: F.lpad(F.hex(one.bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
-
-    whole = F.lpad(F.hex(signatures["whole"]), 16, "0")
-    return F.lower(F.concat_ws("-", whole, F.transform(signatures["ladders"], spell)))
+    """The signatures in hexadecimal, joined by hyphens."""
+    return F.lower(F.array_join(F.transform(signatures, lambda one: F.lpad(F.hex(one), 16, "0")), "-", ""))
