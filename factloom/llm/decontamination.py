@@ -1,13 +1,15 @@
 """Finding benchmark items in training documents, also when they were reworded.
 
 Passages of documents and items are embedded in one latent semantic space. A document passage whose cosine with an
-item passage is high is a candidate. The stretch of the document around it is then checked against the whole item: by
-the longest common subsequence of their terms, and by whether it holds the item's answer word for word.
+item passage is high is a candidate. A short item is drowned there by the words around it, so verbatim and lightly
+edited copies are also looked up exactly, and are candidates at any cosine. The stretch of the document around a
+candidate is then checked against the whole item: by the longest common subsequence of their terms, and by whether it
+holds the item's answer word for word.
 """
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factloom.llm.anchors import CloseCopies
 from factloom.llm.batches import annotate, texts_of
 from factloom.llm.corpus import broadcast_if_small
 from factloom.llm.latent_space import STRIDE, LatentSpace, Passages, features_of, fit_space
@@ -34,7 +37,8 @@ class Thresholds:
 
     ``overlap`` is the share of the item's terms in their longest common subsequence; ``overlap_with_answer`` is enough
     if the answer stands there too. Common words alone do not count: the terms that both hold must carry ``weight`` of
-    the item's inverse document frequency. ``cosine`` admits candidates, and should be below both overlaps.
+    the item's inverse document frequency. A copy with edits to at most ``1 - overlap`` of the item's terms is always a
+    candidate. ``cosine`` admits looser rewordings, and should be below both overlaps.
     """
 
     cosine: float = 0.4
@@ -78,22 +82,34 @@ class ItemIndex:
         self._answers = Passages([answer or _SENTENCE_END.split(text)[-1] for text, answer in zip(texts, answers)])
         self._vectors = space.embed(self._items)
         self._least_shared = _MIN_SHARED_WEIGHT * self._items.times(space.idf[:, None]).ravel()
+        self._copies = CloseCopies(self._items, thresholds.overlap)
 
     def search(self, texts: Sequence[bytes]) -> list[list[Leak]]:
         """The leaks in each text."""
         passages = Passages(texts)
+        vectors = self._space.embed(passages)
         alignments: dict[tuple[int, int, int], float] = {}
-        for own, theirs, cosine in self._candidates(passages):
+        for own, theirs, cosine in self._candidates(passages, vectors):
             key = passages.owners[own], self._items.owners[theirs], passages.starts[own] - self._items.starts[theirs]
             alignments[key] = max(cosine, alignments.get(key, 0))
+        for key, cosine in self._aligned(passages, vectors, self._copies.find(passages)):
+            alignments[key] = max(cosine, alignments.get(key, cosine))
         leaks: list[list[Leak]] = [[] for _ in texts]
         for (text, item, start), cosine in alignments.items():
             if leak := self._check(passages.terms(text), item, start, cosine):
                 leaks[text].append(leak)
         return leaks
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        vectors = self._space.embed(passages)
+    def _aligned(
+        self, passages: Passages, vectors: np.ndarray, matches: Iterable[tuple[np.ndarray, np.ndarray]]
+    ) -> Iterator[tuple[tuple[int, int, int], float]]:
+        """``(text, item, start)`` for pairs of corresponding places, with the cosine of the passages that hold them."""
+        for in_texts, in_items in matches:
+            (own, at), (theirs, offset) = passages.locate(in_texts), self._items.locate(in_items)
+            cosines = np.minimum(np.einsum("ij,ij->i", vectors[own], self._vectors[theirs]), 1)
+            yield from zip(zip(passages.owners[own], self._items.owners[theirs], at - offset), cosines.tolist())
+
+    def _candidates(self, passages: Passages, vectors: np.ndarray) -> Iterator[tuple[int, int, float]]:
         step = max(1, _COSINES_AT_ONCE // max(1, len(self._vectors)))
         for start in range(0, len(vectors), step):
             cosines = vectors[start : start + step] @ self._vectors.T

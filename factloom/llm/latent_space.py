@@ -24,11 +24,14 @@ _PASSAGES_PER_TASK = 3_000_000
 
 
 class Passages:
-    """The passages of a batch of texts. Passage i lies in text ``owners[i]``, from its term ``starts[i]`` on."""
+    """The passages of a batch of texts. Passage i lies in text ``owners[i]``, from its term ``starts[i]`` on.
+
+    ``all_terms`` holds the hashes of the terms of all texts, those of text i from ``offsets[i]`` on.
+    """
 
     def __init__(self, texts: Sequence[bytes]):
         words = split_terms(texts)
-        self._terms, self._offsets = words.hashes(), words.offsets
+        self.all_terms, self.offsets = words.hashes(), words.offsets
         halves = np.maximum(-(-words.counts // STRIDE), 2) * (words.counts > 0)
         first_halves, counts = ragged.offsets_of(halves)[:-1], np.maximum(halves - 1, 0)
         self._first_half = ragged.ranges(first_halves, counts)
@@ -37,13 +40,24 @@ class Passages:
 
         # Feature 0 fills the places that hold no term or a repeated one.
         features = np.zeros(halves.sum() * STRIDE, np.uint16)
-        features[ragged.ranges(STRIDE * first_halves, words.counts)] = features_of(self._terms)
+        features[ragged.ranges(STRIDE * first_halves, words.counts)] = features_of(self.all_terms)
         self.halves = np.sort(features.reshape(-1, STRIDE).astype(np.int32)).astype(np.uint16)
         self.halves[:, 1:] *= self.halves[:, 1:] != self.halves[:, :-1]
 
     def terms(self, text: int) -> np.ndarray:
         """The hashes of the terms of one text."""
-        return self._terms[self._offsets[text] : self._offsets[text + 1]]
+        return self.all_terms[self.offsets[text] : self.offsets[text + 1]]
+
+    def text_at(self, places: np.ndarray) -> np.ndarray:
+        """The text that holds each of the ``places`` of ``all_terms``."""
+        return np.searchsorted(self.offsets, places, "right") - 1
+
+    def locate(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For ``places`` of ``all_terms``: the last passage that holds each, and its place within its own text."""
+        texts = self.text_at(places)
+        first, end = np.searchsorted(self.owners, [texts, texts + 1])
+        within = places - self.offsets[texts]
+        return np.minimum(first + within // STRIDE, end - 1), within
 
     def features(self, chosen: np.ndarray) -> np.ndarray:
         """A column of features for each of the ``chosen`` passages."""

@@ -60,6 +60,22 @@ def test_copies_and_rewordings_are_found_in_every_block_and_clean_texts_are_left
     assert found == {at: number for at, (number, _) in enumerate(leaking)}
 
 
+def test_no_close_copy_is_missed_among_thousands_of_items_however_short(spark):
+    lengths = [1, 2, 3, 4, 6, 8, 10, 15, 20, 40]
+    items = [[f"item{number}x{at}" for at in range(lengths[number % 10])] for number in range(3000)]
+    texts = []
+    for number, item in enumerate(items):
+        edits = 3 * len(item) // 10
+        replaced = edited(item, edits, number)
+        dropped = [word for word in replaced if word in item]
+        added = [word for one, other in zip(item, replaced) for word in dict.fromkeys([one, other])]
+        texts.append(planted([item, replaced, dropped, added][number // 10 % 4], number))
+    halves = [" ".join(half) for half in (items[4][:3], items[4][3:])] * 10
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), "item_id long, text string")
+    found = find_leaks(documents(spark, texts + halves), benchmark).where("leak is not null")
+    assert by_id(found, "leak.item_id") == {number: number for number in range(len(items))}
+
+
 def test_the_answer_decides_for_a_loose_rewording(spark):
     question, answer = random_words(1, 30), ["forty", "two", "apples"]
     item = (5, " ".join(question), " ".join(answer))
