@@ -4,6 +4,10 @@ Very common terms say little about a text and very rare ones are often noise, so
 band of inverse document frequency. The first signature of a text is the hash of its sorted distinct lexicon terms:
 texts that agree in it are near duplicates. The others do the same for random subsets of the lexicon. An edit changes
 a signature only if it touches that subset, so the smaller a subset is, the larger the edits that it survives.
+
+No one size suits all texts: a short text has no term in a small subset, and any edit of a long text touches a large
+one. The subsets therefore come in ladders, which start with the lexicon and keep a random quarter at each rung. Of each
+ladder, a text is signed in the smallest subset in which it still has a term.
 """
 
 import math
@@ -16,8 +20,7 @@ from factloom.llm.corpus import broadcast_if_small
 from factloom.session import apply_defaults
 from factloom.storage.scratch import materialize_steps
 
-# The share of the lexicon in each random subset: four subsets of each size from 1/4 to 1/128.
-SUBSET_SHARES = tuple(2.0**-power for power in range(2, 8) for _ in range(4))
+_LOWEST_DRAW = -(2**31)
 
 
 def _distinct_terms() -> Column:
@@ -36,25 +39,33 @@ def build_lexicon(docs: DataFrame, min_idf: float = math.log(10), max_idf: float
     return materialize_steps(apply_defaults(docs.sparkSession), lambda: in_band)
 
 
-def _subset_signature(codes: Column, number: int, share: float) -> Column:
-    """The hash of those of the sorted ``codes`` that are in subset ``number``, or null if none is."""
-    bound = min(int(share * 2**32) - 2**31, 2**31 - 1)
-    members = F.filter(codes, lambda code: F.hash(code, F.lit(number)) <= bound)
-    return F.get(F.array_remove(F.array(F.xxhash64(members)), F.xxhash64(F.array())), 0)
+def _rung_end(draw: Column) -> Column:
+    """The highest draw in the smallest subset that holds ``draw``. Subsets hold the lowest 4, 16, 64, ... draws."""
+    bits = F.length(F.bin(draw.cast("long") - _LOWEST_DRAW))
+    return (F.pow(4.0, F.ceil(bits / 2)) + (_LOWEST_DRAW - 1)).cast("int")
+
+
+def _subset_signatures(codes: Column, least_draws: Column) -> Column:
+    """Per ladder, the hash of those of the sorted ``codes`` that are in the smallest subset that holds any."""
+
+    def sign(end: Column, ladder: Column) -> Column:
+        return F.xxhash64(F.filter(codes, lambda code: F.hash(code, ladder) <= end))
+
+    return F.transform(F.transform(least_draws, _rung_end), sign)
 
 
 def fingerprint(
     docs: DataFrame,
     lexicon: DataFrame,
     keys: Sequence[str] = ("doc_id",),
-    shares: Sequence[float] = SUBSET_SHARES,
+    ladders: int = 24,
     min_terms: int = 5,
 ) -> DataFrame:
-    """The ``keys`` and the ``signatures`` of each text: that of the whole lexicon, then one for each of ``shares``.
+    """The ``keys`` and the ``signatures`` of each text: that of the whole lexicon, then one for each of the ``ladders``.
 
-    A subset in which a text has no term gives null. A text with fewer than ``min_terms`` lexicon terms would match
-    unrelated ones, so its only signature is the hash of the text itself. Null is the empty text. Rows that repeat
-    both keys and text give one row, null keys are keys like any other, and other columns are ignored.
+    A text with fewer than ``min_terms`` lexicon terms would match unrelated ones, so its only signature is the hash of
+    the text itself. Null is the empty text. Rows that repeat both keys and text give one row, null keys are keys like
+    any other, and other columns are ignored.
     """
     group = [*(f"key_{number}" for number in range(len(keys))), "whole"]
     texts = docs.select(*keys, F.xxhash64(F.coalesce("text", F.lit(""))), "text").toDF(*group, "text")
@@ -63,16 +74,17 @@ def fingerprint(
     codes = broadcast_if_small(lexicon.select(F.xxhash64("term").alias("hash"), F.hash("term").alias("code")))
     known = terms.join(codes, F.xxhash64("term") == F.col("hash"), "left")
     known = known.where("code is not null or coalesce(place, 0) = 0")
-    listed = known.groupBy(*group).agg(F.sort_array(F.collect_set("code")).alias("codes"))
-    subsets = [_subset_signature(F.col("codes"), number, share) for number, share in enumerate(shares)]
-    signatures = F.when(F.size("codes") >= min_terms, F.array(F.xxhash64("codes"), *subsets))
+    least_draws = F.array(*(F.min(F.hash("code", F.lit(ladder))) for ladder in range(ladders)))
+    listed = known.groupBy(*group).agg(F.sort_array(F.collect_set("code")).alias("codes"), least_draws.alias("least"))
+    subsets = _subset_signatures(F.col("codes"), F.col("least"))
+    signatures = F.when(F.size("codes") >= min_terms, F.concat(F.array(F.xxhash64("codes")), subsets))
     return listed.select(*group[:-1], signatures.otherwise(F.array("whole"))).toDF(*keys, "signatures")
 
 
 def likeness(first: Column, second: Column) -> Column:
     """The share of equal signatures among those that at least one of two texts has: 1 for equal texts.
 
-    The same share of edits touches more subsets in a long text, so very long texts call for smaller ``shares``.
+    At any length of the texts it is, on average, somewhat below the Jaccard similarity of their lexicon terms.
     """
     compared = F.zip_with(first, second, lambda a, b: F.when(a.isNotNull() | b.isNotNull(), a.eqNullSafe(b)))
     return F.size(F.filter(compared, lambda equal: equal)) / F.size(F.array_compact(compared))
