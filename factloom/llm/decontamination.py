@@ -4,13 +4,14 @@ Passages of documents and items are embedded in one latent semantic space. A doc
 item passage is high is a candidate. A short item is drowned there by the words around it, so verbatim and lightly
 edited copies are also looked up exactly, and are candidates at any cosine. The stretch of the document around a
 candidate is then checked against the whole item: by the longest common subsequence of their terms, and by whether it
-holds the item's answer word for word.
+holds the item's answer word for word. A long verbatim run from an item is a leak whatever share of the item it is.
 """
 
 import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factloom.llm.anchors import CloseCopies
+from factloom.llm import ragged
+from factloom.llm.anchors import Anchors, CloseCopies, one_per_alignment
 from factloom.llm.batches import annotate, texts_of
 from factloom.llm.corpus import broadcast_if_small
 from factloom.llm.latent_space import STRIDE, LatentSpace, Passages, features_of, fit_space
@@ -39,12 +41,15 @@ class Thresholds:
     if the answer stands there too. Common words alone do not count: the terms that both hold must carry ``weight`` of
     the item's inverse document frequency. A copy with edits to at most ``1 - overlap`` of the item's terms is always a
     candidate. ``cosine`` admits looser rewordings, and should be below both overlaps.
+
+    ``run`` consecutive terms of an item, word for word, are a leak regardless of all the other thresholds.
     """
 
     cosine: float = 0.4
     overlap: float = 0.7
     overlap_with_answer: float = 0.5
     weight: float = 0.5
+    run: int = 13
 
 
 class Leak(NamedTuple):
@@ -83,6 +88,8 @@ class ItemIndex:
         self._vectors = space.embed(self._items)
         self._least_shared = _MIN_SHARED_WEIGHT * self._items.times(space.idf[:, None]).ravel()
         self._copies = CloseCopies(self._items, thresholds.overlap)
+        counts = np.maximum(np.diff(self._items.offsets) - thresholds.run + 1, 0)
+        self._runs = Anchors(self._items, ragged.ranges(self._items.offsets[:-1], counts), thresholds.run)
 
     def search(self, texts: Sequence[bytes]) -> list[list[Leak]]:
         """The leaks in each text."""
@@ -92,11 +99,12 @@ class ItemIndex:
         for own, theirs, cosine in self._candidates(passages, vectors):
             key = passages.owners[own], self._items.owners[theirs], passages.starts[own] - self._items.starts[theirs]
             alignments[key] = max(cosine, alignments.get(key, 0))
-        for key, cosine in self._aligned(passages, vectors, self._copies.find(passages)):
+        quoted = dict(self._aligned(passages, vectors, self._runs.find(passages)))
+        for key, cosine in chain(quoted.items(), self._aligned(passages, vectors, self._copies.find(passages))):
             alignments[key] = max(cosine, alignments.get(key, cosine))
         leaks: list[list[Leak]] = [[] for _ in texts]
         for (text, item, start), cosine in alignments.items():
-            if leak := self._check(passages.terms(text), item, start, cosine):
+            if leak := self._check(passages.terms(text), item, start, cosine, (text, item, start) in quoted):
                 leaks[text].append(leak)
         return leaks
 
@@ -105,7 +113,8 @@ class ItemIndex:
     ) -> Iterator[tuple[tuple[int, int, int], float]]:
         """``(text, item, start)`` for pairs of corresponding places, with the cosine of the passages that hold them."""
         for in_texts, in_items in matches:
-            (own, at), (theirs, offset) = passages.locate(in_texts), self._items.locate(in_items)
+            chosen = one_per_alignment(passages, self._items, in_texts, in_items)
+            (own, at), (theirs, offset) = passages.locate(in_texts[chosen]), self._items.locate(in_items[chosen])
             cosines = np.minimum(np.einsum("ij,ij->i", vectors[own], self._vectors[theirs]), 1)
             yield from zip(zip(passages.owners[own], self._items.owners[theirs], at - offset), cosines.tolist())
 
@@ -121,17 +130,17 @@ class ItemIndex:
             kept = np.einsum("ij,ij->j", self._space.idf.take(wanted), found) >= self._least_shared[theirs]
             yield from zip(start + own[kept], theirs[kept], np.minimum(cosines[own[kept], theirs[kept]], 1).tolist())
 
-    def _check(self, terms: np.ndarray, item: int, start: int, cosine: float) -> Leak | None:
+    def _check(self, terms: np.ndarray, item: int, start: int, cosine: float, has_run: bool) -> Leak | None:
         """Compare an item with the stretch of ``terms`` in which it would start at about ``start``."""
         wanted, answer, limits = self._items.terms(item), self._answers.terms(item), self._thresholds
         slack = 2 * STRIDE + len(wanted) // 4
         stretch = terms[max(0, start - slack) : start + len(wanted) + slack]
         weights = self._space.idf[features_of(wanted)]
-        if weights[np.isin(wanted, stretch)].sum() < limits.weight * weights.sum():
+        if not has_run and weights[np.isin(wanted, stretch)].sum() < limits.weight * weights.sum():
             return None
         overlap = common_subsequence_length(wanted.tolist(), stretch.tolist()) / len(wanted)
         has_answer = len(answer) > 0 and answer.tobytes() in stretch.tobytes()
-        enough = overlap >= (limits.overlap_with_answer if has_answer else limits.overlap)
+        enough = has_run or overlap >= (limits.overlap_with_answer if has_answer else limits.overlap)
         return Leak(self._ids[item], overlap, has_answer, cosine) if enough else None
 
 

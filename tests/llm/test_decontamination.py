@@ -52,7 +52,10 @@ def test_copies_and_rewordings_are_found_in_every_block_and_clean_texts_are_left
         padded = [word for at, one in enumerate(item) for word in ([one, "um"] if at % 6 == 0 else [one])]
         for version in (item, [f"{word.upper()}!" for word in item], edited(item, len(item) // 5, 1), padded):
             leaking.append((number, planted(version, len(leaking))))
-        clean += [planted(version, number) for version in ([], item[: len(item) // 3], item[::-1])]
+        third = item[: len(item) // 3]
+        if len(third) > 12:
+            leaking.append((number, planted(third, number)))
+        clean += [planted(version, number) for version in ([], third[:12], item[::-1])]
     leaking.append((0, " ".join(random_words(99, 30_000) + items[0])))
     benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), "item_id long, text string")
     docs = documents(spark, [*(text for _, text in leaking), *clean, *ODD_TEXTS])
@@ -76,6 +79,15 @@ def test_no_close_copy_is_missed_among_thousands_of_items_however_short(spark):
     assert by_id(found, "leak.item_id") == {number: number for number in range(len(items))}
 
 
+def test_a_long_run_is_a_leak_whatever_share_of_the_item_it_is(spark):
+    items = [random_words(1, 59), random_words(2, 400)]
+    runs = [items[0][:40], items[1][:133], items[1][201:214], items[1][-13:], items[1][201:213]]
+    across_items = items[0][-7:] + items[1][:7], items[1][-7:] + items[0][:7]
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), "item_id long, text string")
+    docs = documents(spark, [planted(run, number) for number, run in enumerate([*runs, *across_items])])
+    assert by_id(find_leaks(docs, benchmark).where("leak is not null"), "leak.item_id") == {0: 0, 1: 1, 2: 1, 3: 1}
+
+
 def test_the_answer_decides_for_a_loose_rewording(spark):
     question, answer = random_words(1, 30), ["forty", "two", "apples"]
     item = (5, " ".join(question), " ".join(answer))
