@@ -4,8 +4,9 @@ The template renders the first turn, the first two, and so on. What a rendering
 the new turn; if it changes the one before, the template rewrites history and no span can be trusted. Two more
 renderings with stand-in texts show which part of the span is the turn's own text.
 
-A long conversation is rendered in segments, each after the last turns of the one before. That bounds both the memory
-of a task and the quadratic cost of rendering prefixes.
+A long conversation is rendered in segments, each after all the turns before it: no probe can show how far an unknown
+template looks back. Where that is known, only so many turns are sent along, which bounds both the memory of a task and
+the quadratic cost of rendering prefixes.
 """
 
 import re
@@ -39,13 +40,11 @@ class RefusedConversation(Exception):
 Template = Callable[[Sequence[Turn]], str]
 
 REWRITES_HISTORY = "rewrites_history"
-NEEDS_WHOLE_HISTORY = "needs_whole_history"
 REFUSED = "refused"
 
 # The control strings of the ChatML format.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
-_CONTEXT_TURNS = 2
 _SEGMENTS_PER_BATCH = 256
 _SEGMENT = (
     "segment long, text string, problem string, "
@@ -109,29 +108,20 @@ def render(template: Template, turns: Sequence[Turn], context: Sequence[Turn] =
     return rendered[origin:], spans
 
 
-def _render_segment(segment: dict, template: Template, loss_roles: Collection[str]) -> dict:
-    turns = [Turn(turn["role"], turn["text"]) for turn in segment["turns"]]
-    known = _CONTEXT_TURNS if segment["segment"] else 0
-    text, spans = render(template, turns[known:], turns[:known])
-    problem = None
-    if spans is None:
-        problem = REWRITES_HISTORY
-    elif segment["divided"]:
-        last, _ = render(template, turns[-1:], turns[-1 - _CONTEXT_TURNS : -1])
-        problem = None if last == text[spans[-1]["start"] :] else NEEDS_WHOLE_HISTORY
-    masked = None if problem else [span | {"loss": span["role"] in loss_roles} for span in spans]
-    return segment | {"text": text, "problem": problem, "turns": masked}
-
-
 def _format_segment(segment: dict, template: Template, loss_roles: Collection[str]) -> dict:
+    turns, known = [Turn(turn["role"], turn["text"]) for turn in segment["turns"]], segment["known"]
     try:
-        return _render_segment(segment, template, loss_roles)
+        text, spans = render(template, turns[known:], turns[:known])
     except RefusedConversation:
         return segment | {"text": None, "problem": REFUSED, "turns": None}
+    if spans is None:
+        return segment | {"text": text, "problem": REWRITES_HISTORY, "turns": None}
+    masked = [span | {"loss": span["role"] in loss_roles} for span in spans]
+    return segment | {"text": text, "problem": None, "turns": masked}
 
 
-def _segments(rows: DataFrame, size: int) -> DataFrame:
-    """``(conv_id, segment, divided, turns)``. Later segments start with the last turns of the one before."""
+def _segments(rows: DataFrame, size: int, context_turns: int | None) -> DataFrame:
+    """``(conv_id, segment, known, turns)``. The first ``known`` turns are context from the segments before."""
     order = ["unnumbered", "turn", "role", "text"]
     turns = rows.select(
         F.struct("conv_id").alias("key"),
@@ -139,35 +129,45 @@ def _segments(rows: DataFrame, size: int) -> DataFrame:
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    long_ones = materialize(turns.groupBy("key").count().where(F.col("count") > size).select("key"))
+    long_ones = materialize(turns.groupBy("key").count().where(F.col("count") > size))
     any_long, long_ones = not long_ones.isEmpty(), broadcast_if_small(long_ones)
-    dealt = turns.join(long_ones, "key", "anti").selectExpr("*", "0L as segment", "false as divided")
+    dealt = turns.join(long_ones, "key", "anti").selectExpr("*", "0L as segment", "false as is_context")
     if any_long:
         numbered = number_repeated_rows(turns.join(long_ones, "key", "semi"), "place", order, ["key"])
-        segment = F.explode(F.expr(f"sequence(place div {size}, (place + {_CONTEXT_TURNS}) div {size})"))
-        dealt = dealt.union(numbered.select("key", *order, segment, F.lit(True)))
+        reach = "count - 1" if context_turns is None else f"least(count - 1, place + {context_turns})"
+        segment = F.explode(F.expr(f"sequence(place div {size}, ({reach}) div {size})"))
+        copies = numbered.join(long_ones, "key").withColumn("segment", segment)
+        dealt = dealt.union(copies.select("key", *order, "segment", F.col("place") < F.col("segment") * size))
     in_order = F.sort_array(F.collect_list(F.struct(*order)))
-    segments = dealt.groupBy("key", "segment", "divided").agg(in_order.alias("turns"))
-    with_new_turns = segments.where(f"segment = 0 or size(turns) > {_CONTEXT_TURNS}")
-    return with_new_turns.select("key.conv_id", "segment", "divided", "turns")
+    segments = dealt.groupBy("key", "segment").agg(F.count_if("is_context").alias("known"), in_order.alias("turns"))
+    return segments.select("key.conv_id", "segment", "known", "turns")
 
 
 def format_conversations(
-    rows: DataFrame, template: Template = chatml, loss_roles: Collection[str] = ("assistant",), segment_turns: int = 64
+    rows: DataFrame,
+    template: Template = chatml,
+    loss_roles: Collection[str] = ("assistant",),
+    segment_turns: int = 64,
+    context_turns: int | None = None,
 ) -> DataFrame:
     """``(conv_id, segment, text, problem, turns)`` for rows ``(conv_id, turn, role, text)``.
 
     The texts of a conversation's segments, in order, are its rendering. ``turns`` holds each turn's span and that of
     its own text, in code points of the segment, and whether that text is under the loss mask. It is null if there is
-    a ``problem``: the template rewrites history, or the conversation was divided although the template looks further
-    back than two turns, or the template raised ``RefusedConversation``, which also leaves ``text`` null. A conversation
-    with a problem in any segment should not be trained on.
+    a ``problem``: the template rewrites history, or it raised ``RefusedConversation``, which also leaves ``text`` null.
+    A conversation with a problem in any segment should not be trained on.
+
+    Every turn is rendered after its whole history, at a cost quadratic in the number of turns. ``context_turns``
+    promises that a segment comes out the same after only so many turns, and makes the cost linear. For ``chatml``
+    that is known, and need not be said.
 
     Each row is a turn, also a repeated one. Turns go by ``turn``, nulls last, then by role and text. A null role or
     text is empty, rows without ``conv_id`` form one conversation, and other columns are ignored.
     """
-    if segment_turns <= _CONTEXT_TURNS + 1:
-        raise ValueError(f"a segment needs more than {_CONTEXT_TURNS + 1} turns")
+    if segment_turns < 1 or (context_turns is not None and context_turns < 0):
+        raise ValueError("segment_turns must be positive, and context_turns must not be negative")
+    if template is chatml:
+        context_turns = 0
     schema = StructType([rows.select("conv_id").schema[0], *StructType.fromDDL(_SEGMENT)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -178,4 +178,4 @@ def format_conversations(
                 formatted = [_format_segment(segment, template, loss_roles) for segment in segments]
                 yield pa.RecordBatch.from_pylist(formatted, arrow_schema)
 
-    return map_batches(_segments(rows, segment_turns), run, schema)
+    return map_batches(_segments(rows, segment_turns, context_turns), run, schema)

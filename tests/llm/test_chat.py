@@ -1,5 +1,7 @@
 """Locating turns under templates that are known only by their output. All conversations are made up."""
 
+from itertools import count
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -55,13 +57,35 @@ def test_segments_of_long_conversations_join_to_the_whole_rendering(spark, sever
         assert masked == [turn.text for turn in turns[1::2]]
 
 
-def test_problems_of_a_template_are_reported_without_a_mask(spark):
-    def numbering(turns):
-        return "".join(f"{number}: {turn.text}\n" for number, turn in enumerate(turns))
+def numbers_turns(turns):
+    return "".join(f"{number}: {turn.text}\n" for number, turn in enumerate(turns))
+
+
+def numbers_questions(turns):
+    numbers = count(1)
+    return "".join(f"Q{next(numbers)}: {text}\n" if role == "user" else f"A: {text}\n" for role, text in turns)
+
 
+def starts_with_user(turns):
+    if turns[0].role != "user":
+        raise chat.RefusedConversation
+    return chatml(turns)
+
+
+@pytest.mark.parametrize(
+    ("template", "options"),
+    [(numbers_turns, {}), (numbers_questions, {}), (starts_with_user, {}), (starts_with_user, {"context_turns": 2})],
+)
+def test_dividing_a_conversation_does_not_change_what_a_template_renders(spark, template, options):
+    turns = [Turn(("user", "assistant")[number % 2], f"t{number}") for number in range(140)]
+    rows = spark.createDataFrame([(1, place, *turn) for place, turn in enumerate(turns)], COLUMNS)
+    segments = sorted(format_conversations(rows, template, **options).collect())
+    assert [row.problem for row in segments] == [None] * 3 and "".join(row.text for row in segments) == template(turns)
+    assert [text for row in segments for text in texts_at(row.text, row.turns)] == [turn.text for turn in turns]
+
+
+def test_problems_of_a_template_are_reported_without_a_mask(spark):
     rows = spark.createDataFrame([(number // 6, number, "user", "hi") for number in range(8)], COLUMNS)
-    first = format_conversations(rows, numbering, segment_turns=4).where("segment = 0").orderBy("conv_id").collect()
-    assert [(row.problem, row.turns is None) for row in first] == [(chat.NEEDS_WHOLE_HISTORY, True), (None, False)]
     rewritten = format_conversations(rows, lambda turns: f"{len(turns)} turns").select("problem", "turns")
     assert rewritten.collect() == [(chat.REWRITES_HISTORY, None)] * 2
 
