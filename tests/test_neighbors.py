@@ -63,6 +63,17 @@ def test_few_vectors_and_crowds_of_copies(spark, values):
     assert_good_answers(rows_of(found), {(key,): array for key, array in vectors.items()}, vectors, 4)
 
 
+def test_by_default_85_percent_are_found_within_one_percent_of_the_true_distances(spark):
+    vectors = np.random.default_rng(0).normal(size=(2000, 20))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), ["id", "vals"])
+    points = np.random.default_rng(1).normal(size=(100, 20))
+    questions = spark.createDataFrame(list(enumerate(points.tolist())), ["question", "vals"])
+    rows = sorted(rows_of(neighbors.nearest(questions, table, 5, 20)))
+    found = np.array([distance for *_, distance in rows]).reshape(100, 5)
+    best = np.sort(np.abs(points[:, None] - vectors).sum(axis=2))[:, :5]
+    assert (found <= best[:, -1:] + 1e-6).mean() >= 0.85 and found.sum() <= 1.01 * best.sum()
+
+
 def test_the_share_of_compared_pairs_falls_as_a_deep_index_grows(spark, monkeypatch):
     search_cells, shares = neighbors.search_cells, []
 
