@@ -3,11 +3,13 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from factloom.embedding import neighbors
+from factloom.embedding import cell_tree, neighbors
 from factloom.embedding.cell_tree import Shape
 from factloom.plans import evaluation
+from factloom.storage import scratch
 from tests.brute_force import saved_arrays
 from tests.compare import rows_of, table_rows
+from tests.test_descent import shuffled_bytes
 
 
 def assert_good_answers(rows, points, vectors, k, skip_self=False):
@@ -90,3 +92,24 @@ def test_the_share_of_compared_pairs_falls_as_a_deep_index_grows(spark, monkeypa
         found = neighbors.nearest(table.where("id < 100").toDF("question", "vals"), table, 5, 6, search)
         assert_good_answers(rows_of(found), {(key,): vectors[key] for key in range(100)}, vectors, 5)
     assert shares[1] < shares[0] / 3
+
+
+def random_vectors(spark, count, dimension):
+    vectors = np.random.default_rng(0).normal(size=(count, dimension))
+    return scratch.materialize(spark.createDataFrame(list(enumerate(vectors.tolist())), ["id", "vals"]).coalesce(2))
+
+
+def test_a_wide_search_does_not_shuffle_a_vector_per_visited_cell(spark):
+    table, before = random_vectors(spark, 1000, 100), shuffled_bytes(spark)
+    assert len(rows_of(neighbors.nearest(table.toDF("question", "vals"), table, 10, 100))) == 10_000
+    assert shuffled_bytes(spark) - before < 12 * 1000 * 100 * 8
+
+
+def test_searching_by_block_finds_what_searching_by_cell_does(spark, monkeypatch):
+    monkeypatch.setattr(cell_tree, "BLOCK_BYTES", 2000)
+    table = random_vectors(spark, 400, 4)
+    tree, questions = cell_tree.CellTree(table, 4, Shape(root_cells=5, iterations=1)), table.toDF("question", "vals")
+    visits = scratch.materialize(tree.nearest_cells(questions, 2, 3).drop("position"))
+    by_block = cell_tree.search_cells(visits, tree.homes, ["cell"], 20, 4, tree.route(questions))
+    by_cell = cell_tree.search_cells(visits.join(questions, "question"), tree.homes, ["cell"], 20, 4)
+    assert sorted(rows_of(by_block)) == sorted(rows_of(by_cell))
