@@ -113,3 +113,12 @@ def test_searching_by_block_finds_what_searching_by_cell_does(spark, monkeypatch
     by_block = cell_tree.search_cells(visits, tree.homes, ["cell"], 20, 4, tree.route(questions))
     by_cell = cell_tree.search_cells(visits.join(questions, "question"), tree.homes, ["cell"], 20, 4)
     assert sorted(rows_of(by_block)) == sorted(rows_of(by_cell))
+
+
+def test_questions_answered_in_portions_get_the_same_answers(spark, monkeypatch):
+    table, search = random_vectors(spark, 200, 4), neighbors.Search(shape=Shape(iterations=0))
+    at_once = rows_of(neighbors.nearest(table.toDF("question", "vals"), table, 3, 4, search))
+    monkeypatch.setattr(scratch, "PORTION_BYTES", 600_000)
+    portioned = neighbors.nearest(table.toDF("question", "vals"), table, 3, 4, search)
+    assert len({path.rpartition("/")[0] for path in portioned.inputFiles()}) == 2
+    assert sorted(rows_of(portioned)) == sorted(at_once)
