@@ -1,5 +1,7 @@
 """Distributed steps give the result of taking the same steps one pair at a time."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -96,3 +98,33 @@ def test_unused_entities_add_nothing_to_the_shuffle_of_a_step(spark):
         written.append(shuffled_bytes(spark))
     one_step, six_steps = np.diff(written)
     assert one_step > 3000 * 100 * 8 and six_steps - one_step < 5 * 20_000
+
+
+def shuffle_files(spark):
+    """The shuffle files that are on disk now."""
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    return {path for folder in manager.localDirsString() for path in Path(folder).glob("*/shuffle_*.data")}
+
+
+def test_large_steps_free_their_shuffles_as_they_go(spark, monkeypatch):
+    objective = MarginLoss(built_in_model(dimension=4), margin=9.0)
+    vectors = spark.range(30).selectExpr("id", "transform(sequence(1, 4), at -> sin(id * at + 1)) AS vals")
+    tables = {"entity": vectors.toDF("id", "entity"), "relation": vectors.where("id = 0").toDF("id", "relation")}
+    pairs = spark.range(6).selectExpr("int(id) batch_no", "1L h", "id + 2 t", "1L nh", "9L nt", "0L r", "0.0 share")
+    start, before, kept = Parameters(objective.parameters, tables), shuffle_files(spark), []
+
+    class Watched(descent.LoopState):
+        def save(self, rows):
+            saved = super().save(rows)
+            kept.append(len({path.name.split("_")[1] for path in shuffle_files(spark) - before}))
+            return saved
+
+    monkeypatch.setattr(descent, "LoopState", Watched)
+    monkeypatch.setattr(descent, "JOB_BYTES_PER_CORE", 1)
+    batches = Batches(pairs, dict.fromkeys(range(6), 1))
+    trained, _ = descent.descend(Checkpoint(start), batches, objective, GradientDescent())
+    # The two shuffles of the last step, and those that counted the two tables.
+    assert max(kept) <= 4
+    monkeypatch.undo()
+    in_one_job, _ = descent.descend(Checkpoint(start), batches, objective, GradientDescent())
+    assert_same_arrays(arrays_of(trained.parameters.rows()), arrays_of(in_one_job.parameters.rows()))
