@@ -184,3 +184,10 @@ def test_embedding_a_dump_goes_on_after_a_stop(spark, medium_dir, tmp_path, monk
         assert np.array_equal(exported, [arrays["entity", name] for name in entities])
         links = [triple for triple in own if triple[2]]
         assert brute_force.mean_loss("translation", arrays, brute_force.fresh_pairs(links, entities)) < 0.85
+
+
+def test_a_run_keeps_the_losses_of_all_epochs_and_the_arrays_of_the_last_two(spark, small_dir, tmp_path):
+    training.train_for_relation_prediction(spark, small_dir, str(tmp_path), dimension=2, batches=1, epochs=3)
+    store = ModelStore(spark, str(tmp_path / "model"))
+    assert [checkpoint.notes["epoch"] for checkpoint in store.history()] == [2, 3]
+    assert [(notes["epoch"], notes["loss"][0] > 0) for notes in store.notes()] == [(1, True), (2, True), (3, True)]
