@@ -4,10 +4,15 @@ import numpy as np
 import pytest
 
 from factloom.embedding.checkpoints import ModelStore
+from factloom.embedding.scoring import Scorer
+from factloom.embedding.start_values import random_parameters
 from factloom.embedding.training import LossTarget, Settings, TargetMissed
 from factloom.jobs import embed
+from factloom.operators.sampling import PairSampler
 from factloom.plans import training
 from factloom.plans.shared_sql import PARSED
+from factloom.sources.tables import read_training_set
+from factloom.storage import scratch
 from factloom.storage.versions import VersionedTable
 from tests import brute_force
 from tests.compare import arrays_of, rows_of, run_sql, table_rows, vectors_in_parts
@@ -191,3 +196,15 @@ def test_a_run_keeps_the_losses_of_all_epochs_and_the_arrays_of_the_last_two(spa
     store = ModelStore(spark, str(tmp_path / "model"))
     assert [checkpoint.notes["epoch"] for checkpoint in store.history()] == [2, 3]
     assert [(notes["epoch"], notes["loss"][0] > 0) for notes in store.notes()] == [(1, True), (2, True), (3, True)]
+
+
+def test_the_loss_of_a_large_set_is_measured_in_portions_over_all_rows(spark, small_dir, monkeypatch):
+    training_set, objective = read_training_set(spark, small_dir), Settings(dimension=2).objective()
+    sampler = PairSampler.over(training_set.valid(), training_set.dictionaries.entity_ids, seed=0)
+    start = random_parameters(objective.parameters, training_set.dictionaries, seed=0)
+    at_once, hinge, sizes = LossTarget(0.5).measure(sampler, start, objective, 0), Scorer.hinge, []
+    monkeypatch.setattr(Scorer, "hinge", lambda *given: sizes.append(given[1].count()) or hinge(*given))
+    monkeypatch.setattr(scratch, "PORTION_BYTES", 16 * sampler.urn.size)
+    monkeypatch.setattr(scratch, "PORTION_FACTOR", 0)
+    assert LossTarget(0.5).measure(sampler, start, objective, 0) == pytest.approx(at_once, rel=1e-12)
+    assert len(sizes) == 2 and sum(sizes) == sampler.urn.size
