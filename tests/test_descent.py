@@ -1,5 +1,6 @@
 """Distributed steps give the result of taking the same steps one pair at a time."""
 
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -128,3 +129,22 @@ def test_large_steps_free_their_shuffles_as_they_go(spark, monkeypatch):
     monkeypatch.undo()
     in_one_job, _ = descent.descend(Checkpoint(start), batches, objective, GradientDescent())
     assert_same_arrays(arrays_of(trained.parameters.rows()), arrays_of(in_one_job.parameters.rows()))
+
+
+def peak_bytes(results):
+    """The most memory that it takes at any moment to produce ``results`` one by one."""
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in results)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_step_of_adam_makes_no_copy_of_a_tasks_state():
+    work = parcels.StepTasks(MarginLoss(built_in_model()), Adam(), tasks=1)
+    state = parcels.Parcel(parcels.STATE, 0, 0, np.arange(10_000), np.zeros((10_000, 300)))
+    gradient = parcels.Parcel(parcels.GRADIENT, 0, 0, np.array([0, 5000, 9999]), np.ones((3, 100)))
+    held = [(0, parcel) for parcel in (*state.pieces(), gradient)]
+    assert peak_bytes(work.update(0, held, step=1, batch_no=0)) < state.vals.nbytes / 4
+    assert np.flatnonzero(state.vals[:, 0]).tolist() == [0, 5000, 9999]
