@@ -175,9 +175,12 @@ def test_embedding_a_dump_goes_on_after_a_stop(spark, medium_dir, tmp_path, monk
         patch.setattr(embed, "write_vector_files", stop)
         training.embed_dump(spark, medium_dir, str(tmp_path))
     epochs = len(ModelStore(spark, str(tmp_path / "training")).history())
+    recorded = ModelStore(spark, str(tmp_path / "training")).notes()
+    assert epochs == 1 and len(recorded) >= 3
     monkeypatch.setattr(embed, "encode_lines", stop)
     rows = rows_of(training.embed_dump(spark, medium_dir, str(tmp_path)))
     assert len(ModelStore(spark, str(tmp_path / "training")).history()) == epochs
+    assert ModelStore(spark, str(tmp_path / "training")).notes() == recorded
 
     statements = run_sql(f"WITH {PARSED} SELECT lang, s, p, if(o_kind = 'uri', o, NULL) FROM flush", medium_dir)[1]
     for lang in {row[0] for row in statements}:
