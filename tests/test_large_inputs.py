@@ -17,6 +17,7 @@ from factloom.operators.statements import statements
 from factloom.operators.top_k import top_k
 from factloom.plans import evaluation, scores, store, training_data
 from factloom.sources.tables import read_parameters, read_table
+from factloom.storage import scratch
 from factloom.storage.scratch import materialize
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.test_queries_match_sql import STATED_IN_SQL
@@ -127,3 +128,13 @@ def test_kind_filters_reach_the_scan(spark, odd_dir, set_conf, final_plan):
 
 def test_gap_free_dictionaries_need_no_join_for_validity(spark, small_dir, final_plan):
     assert "Join" not in final_plan(training_data.approx_relation_statistics(spark, small_dir))
+
+
+def test_a_large_grid_is_met_in_portions_that_hold_every_pair_once(hub_triples, monkeypatch):
+    def sum_right(left, right):
+        return left.append_column("met", [[right["h"].to_numpy().sum()] * len(left)])
+
+    monkeypatch.setattr(scratch, "PORTION_BYTES", 1)
+    met = tiles.meet_in_tiles(hub_triples, hub_triples, [], sum_right, schema_with(hub_triples, "met long"), (100, 100))
+    assert len({path.rpartition("/")[0] for path in met.inputFiles()}) > 1
+    assert sorted(rows_of(met.groupBy("h").sum("met"))) == [(h, 8999 * 4500) for h in range(9000)]
