@@ -211,3 +211,16 @@ def test_the_loss_of_a_large_set_is_measured_in_portions_over_all_rows(spark, sm
     monkeypatch.setattr(scratch, "PORTION_FACTOR", 0)
     assert LossTarget(0.5).measure(sampler, start, objective, 0) == pytest.approx(at_once, rel=1e-12)
     assert len(sizes) == 2 and sum(sizes) == sampler.urn.size
+
+
+def test_strides_are_limited_only_once_plain_descent_has_diverged(spark, small_dir, tmp_path):
+    def train(rate):
+        output = tmp_path / str(rate)
+        arrays = arrays_of(training.train_transfer(spark, small_dir, str(output), epochs=1, batches=8, rate=rate))
+        return arrays, ModelStore(spark, str(output / "model")).restore()
+
+    # A high rate on a small set takes the strides that the usual rate takes on a large one.
+    arrays, saved = train(rate=1.0)
+    assert (saved.step, saved.notes["max_stride"]) == (8, training.TRANSFER_STRIDE)
+    assert brute_force.mean_loss("transfer", arrays, fresh_pairs(small_dir)) < 0.75
+    assert "max_stride" not in train(rate=0.001)[1].notes
