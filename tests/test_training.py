@@ -8,13 +8,14 @@ from factloom.embedding.scoring import Scorer
 from factloom.embedding.start_values import random_parameters
 from factloom.embedding.training import LossTarget, Settings, TargetMissed
 from factloom.jobs import embed
+from factloom.jobs import training as training_jobs
 from factloom.operators.sampling import PairSampler
 from factloom.plans import training
 from factloom.plans.shared_sql import PARSED
 from factloom.sources.tables import read_training_set
 from factloom.storage import scratch
 from factloom.storage.versions import VersionedTable
-from tests import brute_force
+from tests import brute_force, compare
 from tests.compare import arrays_of, rows_of, run_sql, table_rows, vectors_in_parts
 
 
@@ -224,3 +225,25 @@ def test_strides_are_limited_only_once_plain_descent_has_diverged(spark, small_d
     assert (saved.step, saved.notes["max_stride"]) == (8, training.TRANSFER_STRIDE)
     assert brute_force.mean_loss("transfer", arrays, fresh_pairs(small_dir)) < 0.75
     assert "max_stride" not in train(rate=0.001)[1].notes
+
+
+def test_tuning_in_groups_gives_the_same_result_also_after_a_stop(spark, small_dir, tmp_path, monkeypatch):
+    def tune(name):
+        report = training.tune_training(spark, small_dir, str(tmp_path / name), [1], dimension=2, batches=1, epochs=1)
+        return rows_of(report), arrays_of(ModelStore(spark, str(tmp_path / name / "best")).restore().parameters.rows())
+
+    def stop_at_the_last_group(objective, trained, held_out):
+        if trained.recipe["rated"]:
+            raise InterruptedError
+        return ratings(objective, trained, held_out)
+
+    ratings, (report, best) = training_jobs._ratings, tune("together")
+    entities, relations = map(len, brute_force.dictionary_ids(small_dir))
+    monkeypatch.setattr(training_jobs, "SIDE_BY_SIDE_BYTES", 24 * (12 * entities + 24 * relations))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(training_jobs, "_ratings", stop_at_the_last_group)
+        tune("grouped")
+    grouped_report, grouped_best = tune("grouped")
+    compare.assert_same_rows(grouped_report, report)
+    compare.assert_same_arrays(grouped_best, best)
+    assert [len(notes["loss"]) for notes in ModelStore(spark, str(tmp_path / "grouped" / "model")).notes()] == [6, 2]
