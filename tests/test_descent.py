@@ -148,3 +148,10 @@ def test_a_step_of_adam_makes_no_copy_of_a_tasks_state():
     held = [(0, parcel) for parcel in (*state.pieces(), gradient)]
     assert peak_bytes(work.update(0, held, step=1, batch_no=0)) < state.vals.nbytes / 4
     assert np.flatnonzero(state.vals[:, 0]).tolist() == [0, 5000, 9999]
+
+
+@pytest.mark.parametrize(("number", "size"), [(-2.0, 1), (128.0, 2), (0.5, 4), (0.1, 8), (1e300, 8), (np.nan, 8)])
+def test_numbers_travel_in_the_smallest_type_that_changes_none(number, size):
+    work, vals = parcels.StepTasks(MarginLoss(built_in_model()), GradientDescent(), 1), np.array([[1.0], [number]])
+    ((_, sent),) = work.send_home(parcels.Parcel(parcels.GRADIENT, 0, 0, np.arange(2), vals))
+    assert sent.vals.itemsize == size and np.array_equal(sent.vals, vals, equal_nan=True)
