@@ -138,3 +138,8 @@ def test_a_large_grid_is_met_in_portions_that_hold_every_pair_once(hub_triples,
     met = tiles.meet_in_tiles(hub_triples, hub_triples, [], sum_right, schema_with(hub_triples, "met long"), (100, 100))
     assert len({path.rpartition("/")[0] for path in met.inputFiles()}) > 1
     assert sorted(rows_of(met.groupBy("h").sum("met"))) == [(h, 8999 * 4500) for h in range(9000)]
+
+
+def test_ranking_among_broadcast_relations_takes_one_python_worker_per_task(spark, odd_dir, final_plan):
+    scorer = Scorer(read_parameters(spark, odd_dir), {"transfer": built_in_model("transfer")})
+    assert final_plan(rank_relations(read_table(spark, odd_dir, "test_triples"), scorer)).count("MapInArrow") == 1
