@@ -155,3 +155,11 @@ def test_numbers_travel_in_the_smallest_type_that_changes_none(number, size):
     work, vals = parcels.StepTasks(MarginLoss(built_in_model()), GradientDescent(), 1), np.array([[1.0], [number]])
     ((_, sent),) = work.send_home(parcels.Parcel(parcels.GRADIENT, 0, 0, np.arange(2), vals))
     assert sent.vals.itemsize == size and np.array_equal(sent.vals, vals, equal_nan=True)
+
+
+def test_gradients_from_many_tasks_are_summed_without_a_copy_of_them_all():
+    work = parcels.StepTasks(MarginLoss(built_in_model()), GradientDescent(), tasks=40)
+    arrived = [(0, parcels.Parcel(parcels.GRADIENT, 0, 0, np.arange(500), np.ones((500, 100))))] * 40
+    assert peak_bytes(work.total(0, arrived)) < 40 * 500 * 100 * 8 / 3
+    ((_, total),) = work.total(0, arrived)
+    assert (total.vals == 40).all()
