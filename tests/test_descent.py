@@ -163,3 +163,9 @@ def test_gradients_from_many_tasks_are_summed_without_a_copy_of_them_all():
     assert peak_bytes(work.total(0, arrived)) < 40 * 500 * 100 * 8 / 3
     ((_, total),) = work.total(0, arrived)
     assert (total.vals == 40).all()
+
+
+def test_a_loss_that_travelled_as_a_whole_number_is_stored_unchanged():
+    loss = parcels.Parcel(parcels.LOSS, 0, 7, np.array([5]), np.array([[3.0]]))
+    (row,) = parcels.to_stored(loss.narrowed())
+    assert parcels.from_stored(*row).vals.tolist() == [[3.0]]
