@@ -143,3 +143,12 @@ def test_a_large_grid_is_met_in_portions_that_hold_every_pair_once(hub_triples,
 def test_ranking_among_broadcast_relations_takes_one_python_worker_per_task(spark, odd_dir, final_plan):
     scorer = Scorer(read_parameters(spark, odd_dir), {"transfer": built_in_model("transfer")})
     assert final_plan(rank_relations(read_table(spark, odd_dir, "test_triples"), scorer)).count("MapInArrow") == 1
+
+
+def test_the_tiles_of_a_grid_are_not_crowded_into_few_tasks(spark, hub_triples):
+    def first_left(left, right):
+        return left.slice(0, 1)
+
+    met = tiles.meet_in_tiles(hub_triples, hub_triples, [], first_left, hub_triples.schema, (100, 100))
+    per_task = [count for _, count in rows_of(met.groupBy(F.spark_partition_id()).count())]
+    assert len(per_task) > 2 * spark.sparkContext.defaultParallelism and max(per_task) <= sum(per_task) / 8

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from factloom.embedding import distances
 from factloom.embedding.derivatives import Traced
 from factloom.embedding.distances import closest, count_closer
 from factloom.embedding.models import BUILT_IN, NORMS, Packing, built_in_model
@@ -98,3 +99,30 @@ def test_screening_in_single_precision_changes_no_result(seed, scale, noise, cou
     assert ahead.tolist() == [order.index((exact[n, own[n]], ids[own[n]])) for n, order in enumerate(orders)]
     expected = [(n, key, distance) for n, order in enumerate(orders) for distance, key in order[:3]]
     assert list(zip(*closest(points, vectors, ids, 3))) == expected
+
+
+@pytest.mark.parametrize("scale", [0.0, 1e-40, 1.0, 1e38])
+@pytest.mark.parametrize(("dimension", "noise", "tolerance"), [(1, 0.3, 0), (5, 0, 0), (5, 1e-9, 1e-9), (300, 0.3, 0)])
+def test_many_rows_with_ties_and_outliers_get_exact_counts(scale, dimension, noise, tolerance):
+    rng = np.random.default_rng(dimension)
+    shapes = (400, dimension), (300, dimension)
+    points, vectors = (scale * (rng.integers(-1, 2, shape) + noise * rng.random(shape)) for shape in shapes)
+    points[:9] = -vectors[:9]
+    points[20] *= 1e6
+    vectors[30] *= 1e6
+    ids, own = rng.permutation(300), rng.integers(300, size=400)
+    exact = np.array([np.abs(point - vectors).sum(axis=1) for point in points])
+    limits = exact[np.arange(400), own]
+    lead = limits[:, None] - exact
+    expected = np.where(ids < ids[own, None], lead >= -tolerance, lead > tolerance).sum(axis=1)
+    assert count_closer(points, limits, ids[own], vectors, ids, tolerance).tolist() == expected.tolist()
+
+
+def test_integers_settle_nearly_all_pairs_despite_an_outlier(monkeypatch):
+    points, vectors = np.random.default_rng(0).normal(size=(2, 600, 100))
+    vectors[7] *= 1e9
+    screen, measure, pairs = distances._screen, distances.l1_distances, []
+    monkeypatch.setattr(distances, "_screen", lambda a, b: pairs.append(len(a) * len(b)) or screen(a, b))
+    monkeypatch.setattr(distances, "l1_distances", lambda a, b: pairs.append(len(a)) or measure(a, b))
+    count_closer(points, measure(points, vectors), np.arange(600), vectors, np.arange(600))
+    assert sum(pairs) < 0.03 * 600 * 600
