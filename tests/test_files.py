@@ -120,3 +120,31 @@ def test_problems_with_model_files_are_listed(spark, odd_dir, tmp_path):
         (3, "id beyond its vector file", 4),
         (3, "wrong length or no numbers", 8),
     ]
+
+
+@pytest.mark.parametrize("layout", Layout)
+def test_bzip2_files_of_many_streams_are_read_whole_and_in_splits(spark, tmp_path, set_conf, layout):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    set_conf("spark.sql.files.maxPartitionBytes", "333")
+    lines = [f"é{n}" * (n % 4) if n % 50 else None for n in range(900)]
+    rows = [(f"{lang}/types_{lang}.ttl.bz2", n, line) for lang in ("de", "en") for n, line in enumerate(lines)]
+    random.Random(0).shuffle(rows)
+    table = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    write_in_order(table, str(tmp_path), "bzip2", layout)
+    written, expected = tmp_path / "en" / "types_en.ttl.bz2", [line or "" for line in lines]
+    parts = [written] if layout == Layout.FILE else sorted(written.glob("part-*.bz2"))
+    assert bz2.decompress(b"".join(part.read_bytes() for part in parts)).decode().splitlines() == expected
+    read = read_editions(spark, str(tmp_path), ["de", "en"], ["types"]).select("lang", "line")
+    assert sorted(rows_of(read)) == sorted((lang, line) for lang in ("de", "en") for line in expected)
+
+
+def test_a_compressed_file_is_spread_over_tasks_beside_a_larger_plain_one(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.openCostInBytes", "1")
+    text = "".join(f"<http://kb.example/{n}> <http://kb.example/type> _:thing .\n" for n in range(20_000)).encode()
+    (tmp_path / "en").mkdir()
+    (tmp_path / "en" / "links_en.ttl").write_bytes(text)
+    (tmp_path / "en" / "types_en.ttl.bz2").write_bytes(bz2.compress(text, 1))
+    lines = read_editions(spark, str(tmp_path), ["en"], ["links", "types"])
+    shares = lines.selectExpr("dataset", "spark_partition_id() AS task").groupBy("dataset", "task").count()
+    compressed = [count for dataset, _, count in rows_of(shares) if dataset == "types"]
+    assert sum(compressed) == 20_000 and max(compressed) < 10_000
