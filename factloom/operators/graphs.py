@@ -31,6 +31,10 @@ def _connect(edges: DataFrame, vertices: DataFrame, name: Column) -> DataFrame:
     return edges
 
 
+def _short(name: Column) -> Column:
+    return F.xxhash64(name)
+
+
 def _graph_between(edges: DataFrame) -> Graph:
     """The graph whose vertices are the distinct structs in the columns ``src`` and ``dst``."""
     ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "vertex"))
@@ -41,7 +45,11 @@ def _graph_between(edges: DataFrame) -> Graph:
     vertices = materialize(
         degrees.select(*naming, F.monotonically_increasing_id().alias("vertex_id"), "out_degree", "in_degree")
     )
-    return Graph(vertices, _connect(edges, vertices, F.struct(naming)))
+    # Hashes are much cheaper to shuffle than names. They stand in for them only if no two vertices share one.
+    name = F.struct(naming)
+    if vertices.groupBy(_short(name)).count().where("count > 1").isEmpty():
+        edges, name = edges.withColumns({end: _short(F.col(end)) for end in ("src", "dst")}), _short(name)
+    return Graph(vertices, _connect(edges, vertices, name))
 
 
 def graph_of_terms(triples: DataFrame) -> Graph:

@@ -8,6 +8,7 @@ from factloom.operators.graphs import graph_of_links
 from factloom.plans import dumps_sql, graphs, store_sql
 from tests import brute_force
 from tests.compare import rows_of, run_sql, table_rows
+from tests.test_descent import shuffled_bytes
 
 
 def term_edges(triples):
@@ -73,3 +74,20 @@ def test_the_written_edges_decode_to_the_triples(spark, odd_dir, tmp_path):
     edges = rows_of(spark.read.parquet(str(tmp_path / "edges")))
     expected = Counter(zip(term_edges(triples), (triple[2] for triple in triples)))
     assert Counter(((term[src], term[dst]), predicate) for src, dst, predicate in edges) == expected
+
+
+def test_long_names_are_not_shuffled_with_the_edges(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    graph = graph_of_links(spark.range(3000).selectExpr("sha2(string(id), 512) AS s", "sha2(string(id + 1), 512) AS o"))
+    before = shuffled_bytes(spark)
+    assert len(set(rows_of(graph.edges.select("src", "dst")))) == 3000
+    assert shuffled_bytes(spark) - before < 3000 * 128
+
+
+def test_vertices_with_the_same_hash_stay_apart(spark):
+    # Spark's hashes skip nulls, so those of ("a", null) and (null, "a") are equal.
+    links = [("a", None, "b"), (None, "a", "c")]
+    graph = graph_of_links(spark.createDataFrame(links, "lang string, s string, o string"), by=["lang"])
+    ids = {row[:2]: row[2] for row in rows_of(graph.vertices.select("lang", "name", "vertex_id"))}
+    expected = [(ids[lang, s], ids[lang, o]) for lang, s, o in links]
+    assert sorted(rows_of(graph.edges.select("src", "dst"))) == sorted(expected)
