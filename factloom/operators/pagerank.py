@@ -6,6 +6,7 @@ most of a graph, stay out of the iterations and get their values from one last p
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,56 +36,60 @@ class _Iteration:
         spark = graph.vertices.sparkSession
         edges, most = graph.vertices.agg(F.sum("out_degree"), F.max("out_degree")).fillna(0).first()
         tasks = task_count(spark, edges, EDGES_PER_SMALL_TASK, EDGES_PER_TASK)
-        per_slice = max(EDGES_PER_SMALL_TASK, edges // tasks) // 4
-        self._key = ["src", "slice"] if most > per_slice else ["src"]
-        self._inner, self._outer = materialize_by(
-            self._weighted_edges(per_slice), "into", ("sender", "sink"), fixed_plan_session(spark, tasks)
-        )
-        self._cached = self._inner.repartition(tasks, *self._key).persist()
-
-    def _weighted_edges(self, per_slice: int) -> DataFrame:
-        def slices(degree: str) -> Column:
-            return F.ceil(F.col(degree) / per_slice).cast("int")
-
-        weighted = self._graph.edges.groupBy("src", "dst", "src_degree", "dst_degree").count().select(
+        self._per_slice = max(EDGES_PER_SMALL_TASK, edges // tasks) // 4
+        self._sliced = most > self._per_slice
+        self._key = ["src", "slice"] if self._sliced else ["src"]
+        self._vertex = ["src", "slices"] if self._sliced else ["src"]
+        fixed = fixed_plan_session(spark, tasks)
+        inner, outer = materialize_by(self._placed_edges(), "into", ("sender", "sink"), fixed)
+        self._cached, self._outer = self._weighted(inner, tasks).persist(), self._weighted(outer, tasks)
+
+    def _slices(self, degree: str) -> Column:
+        return F.ceil(F.col(degree) / self._per_slice).cast("int")
+
+    def _placed_edges(self) -> DataFrame:
+        """Each edge in a slice of its source, chosen by its row, so that the repeats of an edge spread out too."""
+        return self._graph.edges.select(
             "src",
-            F.pmod(F.xxhash64("dst"), slices("src_degree")).cast("int").alias("slice"),
+            F.pmod(F.xxhash64(F.monotonically_increasing_id()), self._slices("src_degree")).cast("int").alias("slice"),
             "dst",
-            slices("dst_degree").alias("slices"),
-            (F.col("count") / F.col("src_degree")).alias("weight"),
+            self._slices("dst_degree").alias("slices"),
+            "src_degree",
+            F.when(F.col("dst_degree") > 0, "sender").otherwise("sink").alias("into"),
         )
-        # A weightless loop keeps each sender in the result and brings its previous value along, sparing a join.
-        senders = self._graph.vertices.where(F.col("out_degree") > 0)
-        loops = senders.select("vertex_id", F.lit(0), "vertex_id", slices("out_degree"), F.lit(0.0))
-        return weighted.union(loops).withColumn("into", F.when(F.col("slices") > 0, "sender").otherwise("sink"))
+
+    def _weighted(self, edges: DataFrame, tasks: int) -> DataFrame:
+        merged = edges.repartition(tasks, *self._key).groupBy(edges.columns).count()
+        return merged.select(*self._key, "dst", "slices", (F.col("count") / F.col("src_degree")).alias("weight"))
 
     def start(self, value: float) -> DataFrame:
         """The same value ``x`` for every sender."""
-        return self._cached.where(F.col("weight") == 0).select("src", "slices", F.lit(value).alias("x"))
-
-    def _pass(self, values: DataFrame, edges: DataFrame) -> DataFrame:
-        """The next ``x``. A sender also keeps its ``previous`` value and, if it has one, its ``first``."""
-        kept = {"previous": "x", "first": "first" if "first" in values.columns else "x"}
-        if "slice" in self._key:
-            values = values.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        received = edges.join(values.drop("slices").hint("shuffle_hash"), self._key).groupBy("dst").agg(
-            F.max("slices").alias("slices"),
-            F.expr(f"{self._reset}D + {1 - self._reset}D * sum(weight * x) AS x"),
-            *[F.expr(f"max(if(src = dst, {old}, NULL)) AS {new}") for new, old in kept.items()],
-        )
-        return received.withColumnRenamed("dst", "src")
+        senders = self._graph.vertices.where(F.col("out_degree") > 0)
+        columns = {"src": F.col("vertex_id"), "slices": self._slices("out_degree"), "x": F.lit(float(value))}
+        return senders.withColumns(columns).select(*self._vertex, "x")
+
+    def _pass(self, values: DataFrame, *edges: DataFrame) -> DataFrame:
+        """The next ``x`` of the vertices that ``edges`` lead to. Any other is left out, which stands for ``reset``."""
+        if self._sliced:
+            values = values.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices")
+        sent = reduce(DataFrame.union, [some.join(values.hint("shuffle_hash"), self._key, "left") for some in edges])
+        x = f"{self._reset}D + {1 - self._reset}D * sum(weight * coalesce(x, {self._reset}D))"
+        return sent.groupBy("dst", *self._vertex[1:]).agg(F.expr(x)).toDF(*self._vertex, "x")
 
     def advance(self, values: DataFrame, iterations: int) -> DataFrame:
-        """The senders' values after some more iterations, which run as one Spark job."""
-        values = values.drop("first")
+        """The senders' ``x`` after some more iterations, which run as one job, with its ``previous`` and ``first``."""
+        first = previous = values = values.select(*self._vertex, "x")
         for _ in range(iterations):
-            values = self._pass(values, self._cached)
+            previous, values = values, self._pass(values, self._cached)
+        # These joins read the shuffles that the passes have already written.
+        for name, earlier in (("previous", previous), ("first", first)):
+            values = values.join(earlier.toDF(*self._vertex, name).hint("shuffle_hash"), self._vertex, "left")
         return self._state.save(values)
 
     def finish(self, values: DataFrame, by: Sequence[str]) -> DataFrame:
         """One more iteration, for all vertices, scaled so that the ranks of each graph average one."""
         vertices = self._graph.vertices
-        last = self._pass(values, self._inner.union(self._outer)).select(F.col("src").alias("vertex_id"), "x")
+        last = self._pass(values, self._cached, self._outer).select(F.col("src").alias("vertex_id"), "x")
         reached = self._state.save(last, vertices.sparkSession)
         self._cached.unpersist()
         unscaled = vertices.join(reached, "vertex_id", "left").fillna(self._reset, "x")

@@ -91,3 +91,12 @@ def test_vertices_with_the_same_hash_stay_apart(spark):
     ids = {row[:2]: row[2] for row in rows_of(graph.vertices.select("lang", "name", "vertex_id"))}
     expected = [(ids[lang, s], ids[lang, o]) for lang, s, o in links]
     assert sorted(rows_of(graph.edges.select("src", "dst"))) == sorted(expected)
+
+
+def test_an_iteration_shuffles_nothing_for_senders_that_receive_nothing(spark):
+    graph = graph_of_links(spark.range(5000).selectExpr("string(id) AS s", "'0' AS o"))
+    written = [shuffled_bytes(spark)]
+    for iterations in (2, 7):
+        pagerank.rank_for_iterations(graph, iterations)
+        written.append(shuffled_bytes(spark))
+    assert (written[2] - written[1]) - (written[1] - written[0]) < 5 * 5000
