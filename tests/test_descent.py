@@ -169,3 +169,12 @@ def test_a_loss_that_travelled_as_a_whole_number_is_stored_unchanged():
     loss = parcels.Parcel(parcels.LOSS, 0, 7, np.array([5]), np.array([[3.0]]))
     (row,) = parcels.to_stored(loss.narrowed())
     assert parcels.from_stored(*row).vals.tolist() == [[3.0]]
+
+
+def test_gradients_meet_the_state_without_a_python_worker_in_between(spark):
+    steps = descent._Steps(spark, MarginLoss(built_in_model()), GradientDescent(), step_bytes=1)
+    delivered = steps._deliver(spark.sparkContext.parallelize([(0, "a"), (1, "b"), (1, "c")], 2))
+    met = steps._run(delivered, lambda task, held: held, in_place=True).union(delivered)
+    # The worker of the state, and that of the senders, which both sides list.
+    assert met.toDebugString().count(b"PythonRDD[") == 3
+    assert [sorted(held) for held in met.glom().collect()] == [[(0, "a")] * 2, [(1, "b")] * 2 + [(1, "c")] * 2]
