@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from factloom.functions.measures import full_hour
 from factloom.jobs.corpus import write_corpus
-from factloom.operators.dictionaries import PER_LANGUAGE, Dictionaries, count_entries, mentions, new_entries
+from factloom.operators.dictionaries import PER_LANGUAGE, Dictionaries, count_entries, mentions, number_after
 from factloom.operators.namespaces import without_mentions
 from factloom.operators.statements import (
     MALFORMED,
@@ -25,6 +25,9 @@ from factloom.storage.versions import run_once
 from factloom.streaming.runner import StreamJob
 from factloom.streaming.sinks import BatchTable
 
+# A batch is small if the dictionary has more than this many entries for each of its statements.
+SMALL_BATCH = 4
+
 _LOAD_COUNTS = ("statements", "links", "malformed", "skipped")
 _LINK = ("lang", "s", "p", "o")
 
@@ -112,20 +115,30 @@ class EncodeDump(StreamJob):
         statements, malformed = sort_out(use_all_cores(rows, "line_id"), literals=False, flush_only=True)
         names, _ = run_together(
             self.spark,
-            lambda: materialize(mentions(statements, PER_LANGUAGE).distinct()),
+            lambda: self._look_up(statements),
             lambda: self.malformed.add(malformed, batch),
         )
         needed = Dictionaries.from_entries(self._entries(names, batch), PER_LANGUAGE)
         self.triples.add(needed.encode(links(statements)).select("line_id", "dataset", *_LINK, *TRIPLE), batch)
 
+    def _look_up(self, statements: DataFrame) -> DataFrame:
+        """The distinct names of ``statements`` with their ``id``, null if new, from one scan of the dictionary."""
+        names = mentions(statements, PER_LANGUAGE).distinct()
+        if not self.dictionary.exists():
+            return materialize(names.withColumn("id", F.lit(None).cast("long")))
+        known = self.dictionary.read()
+        if known.count() > SMALL_BATCH * statements.count():
+            # From this side, Spark can broadcast the names and need not shuffle the dictionary.
+            names = materialize(names)
+            known = materialize(known.join(names, names.columns, "left_semi"))
+        return materialize(names.join(known, names.columns, "left"))
+
     def _entries(self, names: DataFrame, batch: int) -> DataFrame:
-        """The entries of ``names``, from one scan of the dictionary. New ids are committed before their use."""
-        entries = names.selectExpr("*", "0L AS id").limit(0)
-        if self.dictionary.exists():
-            entries = materialize(self.dictionary.read().join(names, names.columns, "left_semi"))
+        """The entries of names that were looked up. New ids are committed before their use."""
+        entries = names.where(F.col("id").isNotNull())
         if not self.dictionary.has(batch):
-            in_use = entries.unionByName(self.last_entries.read()) if self.dictionary.exists() else None
-            added = new_entries(names, in_use)
+            highest = self.last_entries.read() if self.dictionary.exists() else None
+            added = number_after(names.where(F.col("id").isNull()), highest)
             self.dictionary.add(added, batch)
             entries = entries.unionByName(added)
         self.last_entries.add(entries, batch)

@@ -24,6 +24,7 @@ from factloom.streaming.runner import read_arrivals
 from factloom.streaming.sinks import BatchTable
 from tests import brute_force
 from tests.compare import arrays_of, assert_matches_sql, rows_of
+from tests.test_descent import shuffled_bytes
 
 
 @pytest.fixture
@@ -165,3 +166,24 @@ def test_upserts_are_the_same_before_and_after_compaction(spark, tmp_path):
         for _ in range(2):
             table.add(spark.range(batch + 1).withColumn("n", F.lit(1)), batch)
         assert dict(rows_of(table.read())) == {key: batch + 1 - key for key in range(batch + 1)}
+
+
+def test_a_batch_shuffles_its_names_once_and_a_small_one_no_dictionary(spark, tmp_path, set_conf):
+    job, name_bytes = EncodeDump(spark, str(tmp_path)), 4000 * 128
+
+    def shuffled_by(batch, first, last):
+        lines = spark.range(first, last).selectExpr(
+            "id AS line_id", "'en' AS lang", "'d' AS dataset", "'<' || sha2(string(id), 512) || '> <p> _:o .' AS line"
+        )
+        before = shuffled_bytes(spark)
+        job.process(lines, batch)
+        return shuffled_bytes(spark) - before
+
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "50k")
+    shuffled_by(0, 0, 4000)
+    known = set(rows_of(job.dictionary.read()))
+    # Three tables of names move: the batch's, the dictionary, and the entries that encode the links.
+    assert shuffled_by(1, 10, 4010) < 3.3 * name_bytes
+    assert shuffled_by(2, 4000, 4020) < 0.2 * name_bytes
+    assert known <= set(rows_of(job.dictionary.read()))
+    assert sorted(rows_of(job.dictionary.read().where("kind = 'entity'").select("id"))) == [(n,) for n in range(4020)]
