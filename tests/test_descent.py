@@ -1,9 +1,11 @@
 """Distributed steps give the result of taking the same steps one pair at a time."""
 
+import os
 import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from factloom.embedding import descent, parcels
@@ -14,6 +16,7 @@ from factloom.embedding.objective import MarginLoss
 from factloom.embedding.optimizers import Adam, GradientDescent
 from factloom.embedding.parameters import Parameters
 from factloom.embedding.start_values import random_parameters
+from factloom.embedding.tasks import map_batches
 from factloom.jobs.training import replay_log
 from factloom.operators.sampling import PairSampler
 from factloom.plans import training
@@ -178,3 +181,34 @@ def test_gradients_meet_the_state_without_a_python_worker_in_between(spark):
     # The worker of the state, and that of the senders, which both sides list.
     assert met.toDebugString().count(b"PythonRDD[") == 3
     assert [sorted(held) for held in met.glom().collect()] == [[(0, "a")] * 2, [(1, "b")] * 2 + [(1, "c")] * 2]
+
+
+def test_dataframe_and_rdd_functions_draw_on_one_pool_of_python_workers(spark):
+    def name_pool(batches):
+        return (pa.record_batch({"pool": [os.getppid()]}) for _ in batches)
+
+    (of_frames,) = map_batches(spark.range(1), name_pool, "pool long").collect()
+    assert spark.sparkContext.range(1).map(lambda _: os.getppid()).collect() == [of_frames.pool]
+
+
+def test_a_task_has_packed_its_state_before_it_needs_a_worker_to_send_it(spark, tmp_path):
+    packed, overlapped = tmp_path / "packed", tmp_path / "overlapped"
+
+    def pack(batches):
+        yield from parcels.pack_state(batches, owner=0)
+        packed.touch()
+
+    class Watched(parcels.StepTasks):
+        def send_home(self, parcel):
+            if not packed.exists():
+                overlapped.touch()
+            return super().send_home(parcel)
+
+    objective, cached = MarginLoss(built_in_model()), set(spark.sparkContext._jsc.getPersistentRDDs())
+    steps = descent._Steps(spark, objective, GradientDescent(), step_bytes=1)
+    steps._work = Watched(objective, GradientDescent(), steps.tasks)
+    vectors = spark.range(50_000, numPartitions=1).selectExpr("id", "array_repeat(0.5d, 100) AS vals")
+    homes = steps._move_in(map_batches(vectors, pack, parcels.STORED), shares=spark.range(0))
+    assert homes.map(lambda held: len(held[1].ids)).sum() == 50_000
+    assert not overlapped.exists()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
