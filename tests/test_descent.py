@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from factloom.embedding import descent, parcels
+from factloom.embedding.arrays import to_lists
 from factloom.embedding.checkpoints import Checkpoint, ModelStore
 from factloom.embedding.descent import Batches
 from factloom.embedding.models import built_in_model
@@ -212,3 +213,28 @@ def test_a_task_has_packed_its_state_before_it_needs_a_worker_to_send_it(spark,
     assert homes.map(lambda held: len(held[1].ids)).sum() == 50_000
     assert not overlapped.exists()
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_a_batch_of_state_is_packed_without_a_copy_of_it_all():
+    vals = np.random.default_rng(0).random((10_000, 200), np.float32)
+    batch = pa.record_batch({"id": np.arange(len(vals)), "vals": to_lists(vals)})
+    stored = pa.Table.from_batches(parcels.pack_state([batch], owner=0)).to_pylist()
+    assert np.array_equal(np.vstack([parcels.from_stored(**row).vals for row in stored]), vals)
+    assert peak_bytes(parcels.pack_state([batch], owner=0)) < vals.nbytes / 2
+
+
+def test_gradients_are_sent_without_a_copy_of_them_all():
+    work = parcels.StepTasks(MarginLoss(built_in_model("transfer"), margin=1e6), GradientDescent(), tasks=40)
+    ids, vals = np.arange(8000), np.random.default_rng(0).random((8000, 200))
+    pairs = np.column_stack([ids.reshape(-1, 4), np.zeros(2000, np.int64)])
+    held = [
+        (0, parcels.Parcel(parcels.PAIRS, 0, 0, pairs)),
+        (0, parcels.Parcel(parcels.VALUES, 0, 0, ids, vals)),
+        (0, parcels.Parcel(parcels.VALUES, 1, 0, ids[:1], vals[:1])),
+    ]
+    tracemalloc.start()
+    try:
+        in_use = [tracemalloc.get_traced_memory()[0] for _ in work.differentiate(0, held)]
+    finally:
+        tracemalloc.stop()
+    assert len(in_use) > 40 and max(in_use) < 1.25 * vals.nbytes
