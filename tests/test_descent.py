@@ -1,8 +1,11 @@
 """Distributed steps give the result of taking the same steps one pair at a time."""
 
+import gc
 import os
+import sys
 import tracemalloc
 from pathlib import Path
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,7 @@ from factloom.embedding.objective import MarginLoss
 from factloom.embedding.optimizers import Adam, GradientDescent
 from factloom.embedding.parameters import Parameters
 from factloom.embedding.start_values import random_parameters
-from factloom.embedding.tasks import map_batches
+from factloom.embedding.tasks import for_tasks, map_batches
 from factloom.jobs.training import replay_log
 from factloom.operators.sampling import PairSampler
 from factloom.plans import training
@@ -238,3 +241,13 @@ def test_gradients_are_sent_without_a_copy_of_them_all():
     finally:
         tracemalloc.stop()
     assert len(in_use) > 40 and max(in_use) < 1.25 * vals.nbytes
+
+
+def test_modules_that_a_task_imported_are_frozen_once_by_the_next(spark, monkeypatch):
+    task, freezes = for_tasks(spark, lambda: None), []
+    monkeypatch.setattr(gc, "freeze", lambda: freezes.append("imported_late" in sys.modules))
+    task()
+    monkeypatch.setitem(sys.modules, "imported_late", ModuleType("imported_late"))
+    task()
+    task()
+    assert freezes.count(True) == 1
